@@ -1,0 +1,52 @@
+"""Strict decoding of JSON payloads.
+
+``from_json`` with the target types is too forgiving for a gate: it reads numbers as text, drops what it
+cannot convert and ignores whatever follows the first object. So fields are read as variants, which keep
+their JSON type, and each is checked before it is converted.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StructField, StructType, VariantType
+
+from doorstep.functions.text import parse_strictly
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
+
+
+def parse_objects(payload: Column, schema: StructType) -> Column:
+    """The input of :func:`decode`: the payload parsed as the first element of an array.
+
+    The second element is a seal made from the payload's hash. The parser reaches it in second place only
+    if the payload is exactly one complete JSON value.
+    """
+    fields = StructType([StructField(name, VariantType()) for name in (*schema.names, _SEAL)])
+    sealed = F.concat(F.lit("["), payload, F.lit(f',{{"{_SEAL}":'), F.xxhash64(payload).cast("string"), F.lit("}]"))
+    return F.from_json(sealed, ArrayType(fields), _STANDARD_JSON)
+
+
+def _typed(value: Column, data_type: DataType) -> Column:
+    """The variant as ``data_type`` if JSON wrote it as such, else null. Dates and times are strings."""
+    json_type = F.schema_of_variant(value)
+    if isinstance(data_type, LongType | BooleanType):
+        return F.when(json_type == data_type.simpleString().upper(), value.try_cast(data_type))
+    return F.when(json_type == "STRING", parse_strictly(value.try_cast("string"), data_type))
+
+
+def decode(payload: Column, objects: Column, schema: StructType) -> Column:
+    """A struct of the fields of ``schema`` and ``reason``, which says what is wrong and is null if nothing is.
+
+    A payload is good if it is one JSON object whose declared fields are each absent, null or well typed.
+    Names must match exactly, and other fields are ignored.
+    """
+    document, seal = F.get(objects, 0), F.get(objects, 1)[_SEAL].try_cast("long")
+    is_object = (F.size(objects) == 2) & document.isNotNull() & (seal == F.xxhash64(payload))
+    reason = F.when(~is_object.eqNullSafe(True), "not one JSON object")
+    values = []
+    for field in schema:
+        written = document[field.name]
+        value = _typed(written, field.dataType)
+        reason = reason.when(written.isNotNull() & ~F.is_variant_null(written) & value.isNull(), f"bad {field.name}")
+        values.append(value.alias(field.name))
+    return F.struct(*values, reason.alias("reason"))
