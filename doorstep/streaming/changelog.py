@@ -1,0 +1,76 @@
+"""State per key that never expires, kept in a table to which each batch adds the rows that it changed."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from doorstep.operators.joins import narrow_to_keys
+from doorstep.storage.warehouse import Warehouse
+
+# In the aggregates of a merge, this column is true on the key's stored row and false on the batch's rows.
+IS_STORED = "is_stored"
+
+_VERSION = "version"
+
+
+@dataclass(frozen=True)
+class Changelog:
+    """A table with one partition per version, in which a key's state is its row of the highest version.
+
+    Batch n reads only the versions before its own, ``2n + 1``, and replaces that partition. So repeating it
+    after a failure at any point gives the same state. Even versions are snapshots that stand for all before.
+
+    Attributes:
+        warehouse: Holds the table.
+        table: The table's name.
+        key: The column by which state is kept; never null.
+        max_versions: How many partitions may pile up before they are folded into a snapshot.
+    """
+
+    warehouse: Warehouse
+    table: str
+    key: str
+    max_versions: int = 50
+
+    def create(self, deltas: DataFrame, aggregates: Sequence[Column]) -> None:
+        """Create the table for merges of this shape, unless it exists. ``deltas`` is not read."""
+        states = deltas.withColumn(IS_STORED, F.lit(False)).groupBy(self.key).agg(*aggregates)
+        self.warehouse.create(self.table, states.withColumn(_VERSION, F.lit(0).cast("long")).schema, _VERSION)
+
+    def current(self) -> DataFrame:
+        """The latest state of every key."""
+        return self._latest(self.warehouse.read(self.table))
+
+    def merge(self, deltas: DataFrame, batch_id: int, aggregates: Sequence[Column]) -> DataFrame:
+        """Aggregate each key's ``deltas`` with its stored state; store and return the new states."""
+        version = 2 * batch_id + 1
+        self._compact_before(version)
+        earlier = self.warehouse.read(self.table).where(F.col(_VERSION) < version)
+        stored = self._latest(narrow_to_keys(earlier, deltas, self.key)).select(deltas.columns)
+        changed = (
+            stored.withColumn(IS_STORED, F.lit(True))
+            .union(deltas.withColumn(IS_STORED, F.lit(False)))
+            .groupBy(self.key)
+            .agg(*aggregates, F.bool_and(IS_STORED).alias("untouched"))
+            .where(~F.col("untouched"))
+        )
+        self.warehouse.overwrite_partitions(changed.withColumn(_VERSION, F.lit(version)), self.table)
+        return self.warehouse.read(self.table).where(F.col(_VERSION) == version).drop(_VERSION)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
+        return versions.withColumn("age", age).where("age = 1").drop("age", _VERSION)
+
+    def _compact_before(self, version: int) -> None:
+        stored, snapshot = self.warehouse.partitions(self.table), version - 1
+        if max(stored, default=version) > version:
+            raise RuntimeError(f"{self.table} is ahead of the stream; was the stream's checkpoint replaced?")
+        superseded = {number for number in stored if number < snapshot}
+        if snapshot not in stored:
+            if len(superseded) < self.max_versions:
+                return
+            states = self._latest(self.warehouse.read(self.table).where(F.col(_VERSION) < snapshot))
+            self.warehouse.overwrite_partitions(states.withColumn(_VERSION, F.lit(snapshot)), self.table)
+        self.warehouse.drop_partitions(self.table, superseded)
