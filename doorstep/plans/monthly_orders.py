@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from doorstep.plans.builds import Model, Project
 from doorstep.quality.data_tests import RowTest, not_null
 from doorstep.schemas import DESCRIPTOR_SCHEMA
-from doorstep.sources.csv_files import LINE_DETAILS, read_csv_lines
+from doorstep.sources.csv_files import LINE_DETAILS, read_csv_files
 from doorstep.storage.scratch import Scratch
 from doorstep.storage.warehouse import Warehouse
 
@@ -77,10 +77,10 @@ def load_seed(warehouse: Warehouse, csv_path: str, target: str, line_end: str |
     """
     if target != SEED_TARGET:
         return False
-    rejected = F.col("reason").isNotNull()
-    lines = read_csv_lines(warehouse.spark, csv_path, DESCRIPTOR_SCHEMA, line_end)
+    loaded, rejected = F.col("outcome") == "loaded", F.col("outcome") == "rejected"
+    lines = read_csv_files(warehouse.spark, csv_path, DESCRIPTOR_SCHEMA, line_end)
     with Scratch(warehouse.spark) as scratch:
         parsed = scratch.store(lines.withColumn("line_text", F.when(rejected, F.col("line_text"))))
         warehouse.overwrite(parsed.where(rejected).select(*LINE_DETAILS), REJECTED_LINES)
-        warehouse.overwrite(parsed.where(~rejected).drop(*LINE_DETAILS), SOURCE_TABLE)
+        warehouse.overwrite(parsed.where(loaded).select(DESCRIPTOR_SCHEMA.names), SOURCE_TABLE)
     return True

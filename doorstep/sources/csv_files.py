@@ -1,56 +1,55 @@
-"""Strict reading of CSV exports, in which every line is either typed or rejected with a reason."""
+"""Strict reading of CSV files with a header and a declared schema, in which every line is accounted for.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's CSV source mends broken quotes, drops blank lines unseen and keeps no exact copy of a bad line. So
+the files are read line by line, and each line is checked and then given to the same parser by ``from_csv``.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from doorstep.functions.text import parse_strictly
 
-LINE_DETAILS = ("file_name", "line_text", "reason")
+LINE_DETAILS = ("file_path", "line_text", "reason")
 
 # One CSV cell: quoted, with inner quotes doubled, or bare.
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def _data_lines(spark: SparkSession, path: str, line_end: str | None) -> DataFrame:
-    """The text of each line, without each file's header and without blank lines.
-
-    Spark's CSV reader mends broken quotes and keeps no copy of the line. So it is asked only for whole
-    lines here, by way of a separator that text does not hold; a line that does hold it comes back whole in
-    the corrupt-record column.
-    """
-    lines = spark.read.csv(
-        path,
-        schema="line_text string, unsplit string",
-        header=True,
-        sep="\x1f",
-        quote="",
-        lineSep=line_end,
-        columnNameOfCorruptRecord="unsplit",
-        recursiveFileLookup=True,
+def _lines(spark: SparkSession, path: str, line_end: str | None) -> DataFrame:
+    """``file_path``, ``line_text`` and ``is_header``. The window spans one input split, not a whole file."""
+    lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
     )
-    return lines.select("_metadata.file_name", F.coalesce("unsplit", "line_text").alias("line_text"))
+    place = F.row_number().over(Window.partitionBy("file_path", "file_block_start").orderBy("position"))
+    return lines.withColumn("is_header", (F.col("file_block_start") == 0) & (place == 1))
 
 
-def read_csv_lines(
-    spark: SparkSession, path: str, schema: StructType, line_end: str | None = None
-) -> DataFrame:
-    """One row per data line of the CSV files at ``path``: the columns of ``schema``, then ``LINE_DETAILS``.
+def read_csv_files(spark: SparkSession, path: str, schema: StructType, line_end: str | None = None) -> DataFrame:
+    """One row per line of the files at ``path``: the columns of ``schema``, ``LINE_DETAILS`` and ``outcome``.
 
-    A line is good, with a null ``reason``, if it has exactly the declared cells and each is empty or a
-    well-written value of its type. Empty means null, and nothing is trimmed. Lines end with ``line_end``,
-    by default with any of CR, LF and CRLF. Large files are read in parallel.
+    The outcome is 'header' for a file's first line and 'skipped' for an empty one. Any other line is
+    'loaded' if it has exactly the declared cells, each empty or a well-written value of its type, and else
+    'rejected' with a ``reason``. Empty means null, and nothing is trimmed. Lines end with ``line_end``, by
+    default with any of CR, LF and CRLF.
     """
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    lines = _data_lines(spark, path, line_end).withColumn(
-        "cells", F.from_csv("line_text", as_text.toDDL(), {"escape": '"'})
-    )
+    cells = F.from_csv("line_text", as_text.toDDL(), {"escape": '"'})
     well_formed = F.col("line_text").rlike(rf"\A{','.join([_CELL] * len(schema))}\z")
     reason = F.when(~well_formed, f"not {len(schema)} cells")
-    values = []
+    values = {}
     for column in schema:
         text = F.nullif(F.col("cells")[column.name], F.lit(""))
-        value = parse_strictly(text, column.dataType)
-        reason = reason.when(text.isNotNull() & value.isNull(), f"bad {column.name}")
-        values.append(value.alias(column.name))
-    return lines.withColumn("reason", reason).select(*values, *LINE_DETAILS)
+        values[column.name] = parse_strictly(text, column.dataType)
+        reason = reason.when(text.isNotNull() & values[column.name].isNull(), f"bad {column.name}")
+    outcome = (
+        F.when(F.col("is_header"), "header")
+        .when(F.col("line_text") == "", "skipped")
+        .when(F.col("reason").isNull(), "loaded")
+        .otherwise("rejected")
+    )
+    parsed = _lines(spark, path, line_end).withColumn("cells", cells).withColumns({**values, "reason": reason})
+    return parsed.select(*values, *LINE_DETAILS, outcome.alias("outcome"))
