@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.sequences import Ordering, runs
+from doorstep.operators.sequences import Ordering
 
 CHANGE_TYPES = ("insert", "update", "delete")
 
@@ -51,7 +51,7 @@ def order_versions(events: DataFrame) -> DataFrame:
         .agg(F.max("change").alias("change"))
     )
     values = F.when(is_live(), F.struct("change.city_code", "change.creation_time"))
-    spells = runs(instants.withColumn("values", values), Ordering(["order_id"], "changed_at"), "values")
+    spells = Ordering(["order_id"], "changed_at").runs(instants.withColumn("values", values), "values")
     return spells.where(F.col("values").isNotNull()).select(
         "order_id",
         F.col("started_at").alias("valid_from"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.clock import day_of, epoch_micros, seconds_between
-from doorstep.functions.senders import COURIER, CUSTOMER, sender_type, sent_by
+from doorstep.functions.senders import COURIER, CUSTOMER, UNIDENTIFIED, sender_type, sent_by
 from doorstep.operators.joins import lookup_join, rows_missing_from
 from doorstep.schemas import DAY
 
@@ -44,6 +44,12 @@ def timed(messages: DataFrame) -> DataFrame:
     return with_order(messages).where(F.col("message_sent_time").isNotNull())
 
 
+def two_sided_instants(messages: DataFrame, *keys: str) -> DataFrame:
+    """The ``count`` of the courier's and the customer's messages per order, ``keys``, time and ``user_type``."""
+    two_sided = timed(messages).where(~sent_by(UNIDENTIFIED))
+    return two_sided.groupBy("order_id", *keys, "message_sent_time", sender_type().alias("user_type")).count()
+
+
 def opening_message() -> Column:
     """Aggregate: ``sent_at`` and ``sender`` of the first message; among ties, the smallest label."""
     return F.min(F.struct(F.col("message_sent_time").alias("sent_at"), sender_type().alias("sender")))

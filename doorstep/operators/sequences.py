@@ -16,185 +16,184 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.clock import period_number
 
-SLICE = "time_slice"
+COPIES_PER_CHUNK = 100_000
 
+_SLICE = "time_slice"
 _UNTIMED_SLICE = -(2**63)
-_COPIES_PER_CHUNK = 100_000
+
+Aggregate = Callable[[Column | str], Column]
+
+# How the result inside a slice and the result over the other slices make the whole.
+_COMBINERS: dict[Aggregate, Callable[[Column, Column], Column]] = {
+    F.min: F.least,
+    F.max: F.greatest,
+    F.sum: lambda near, far: F.zeroifnull(near) + F.zeroifnull(far),
+}
 
 
 class Reach(Enum):
-    """Which rows of the same key a running aggregate covers."""
+    """Which rows of the same key a running aggregate covers.
+
+    ``BEFORE`` and ``AFTER`` leave the row itself out. The other two take in all rows of its instant.
+    """
 
     BEFORE = auto()
     AFTER = auto()
     UNTIL_NOW = auto()
     FROM_NOW = auto()
 
-    @property
-    def looks_ahead(self) -> bool:
-        return self in (Reach.AFTER, Reach.FROM_NOW)
+    def sort_keys(self, *names: str) -> list[Column]:
+        # Looking ahead is done by sorting backwards: Spark recomputes an open-ended frame for every row.
+        return [F.desc(name) if self in (Reach.AFTER, Reach.FROM_NOW) else F.asc(name) for name in names]
 
-    @property
-    def covers_own_instant(self) -> bool:
-        return self in (Reach.UNTIL_NOW, Reach.FROM_NOW)
+
+@dataclass(frozen=True)
+class Measure:
+    """A window function taken apart.
+
+    Attributes:
+        near: Its result inside the row's own slice.
+        summary: The aggregate by which a slice is known to the others.
+        far: The window over those summaries that gives what the other slices contribute.
+        combine: Makes the result from the near and the far part.
+    """
+
+    near: Column
+    summary: Column
+    far: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """How rows line up: per ``keys``, by ``time`` and then by ``ties``, nulls first. Keys must not be null."""
+    """How rows line up: per ``keys``, which must not be null, by ``time`` and then ``ties``, nulls first."""
 
     keys: Sequence[str]
     time: str
     ties: Sequence[str] = ()
     slice_seconds: int = 3600
 
-    @property
-    def slice_keys(self) -> list[str]:
-        return [*self.keys, SLICE]
+    def running(self, aggregate: Aggregate, value: Column | str, reach: Reach) -> Measure:
+        """``F.min``, ``F.max`` or ``F.sum`` over the rows in ``reach``. The sum over no rows is zero."""
+        rows, slices = Window.partitionBy(self._slice_keys), Window.partitionBy(*self.keys)
+        if reach in (Reach.BEFORE, Reach.AFTER):
+            frame = rows.orderBy(reach.sort_keys(self.time, *self.ties)).rowsBetween(Window.unboundedPreceding, -1)
+        else:
+            frame = rows.orderBy(reach.sort_keys(self.time)).rangeBetween(Window.unboundedPreceding, 0)
+        others = slices.orderBy(reach.sort_keys(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+        return Measure(
+            near=aggregate(value).over(frame),
+            summary=aggregate(value),
+            far=lambda summary: aggregate(summary).over(others),
+            combine=_COMBINERS[aggregate],
+        )
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        number = period_number(self.time, self.slice_seconds)
-        return rows.withColumn(SLICE, F.coalesce(number, F.lit(_UNTIMED_SLICE)))
-
-    def in_slice(self, reach: Reach | None = None) -> WindowSpec:
-        """The rows of one slice in order, framed by ``reach`` if that is given."""
-        rows = Window.partitionBy(self.slice_keys)
-        if reach is None:
-            return rows.orderBy(self.time, *self.ties)
-        direction = F.desc if reach.looks_ahead else F.asc
-        if reach.covers_own_instant:
-            return rows.orderBy(direction(self.time)).rangeBetween(Window.unboundedPreceding, 0)
-        in_order = rows.orderBy([direction(name) for name in (self.time, *self.ties)])
-        return in_order.rowsBetween(Window.unboundedPreceding, -1)
-
-    def across_slices(self, reach: Reach | None = None) -> WindowSpec:
-        """The slice summaries of one key in order; with ``reach``, only the other slices on that side."""
+    def overall(self, aggregate: Aggregate, value: Column | str) -> Measure:
+        """``F.min``, ``F.max`` or ``F.sum`` over all rows of the key."""
         slices = Window.partitionBy(*self.keys)
-        if reach is None:
-            return slices.orderBy(SLICE)
-        # Looking ahead is done by sorting backwards: Spark recomputes a frame with an open end for every row.
-        direction = F.desc if reach.looks_ahead else F.asc
-        return slices.orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-
-
-@dataclass(frozen=True)
-class Running:
-    """An aggregate of ``value`` over the rows in ``reach``, and how two of its results combine."""
-
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
-    value: Column | str
-    reach: Reach
-
-
-def running_min(value: Column | str, reach: Reach) -> Running:
-    return Running(F.min, F.least, value, reach)
-
-
-def running_max(value: Column | str, reach: Reach) -> Running:
-    return Running(F.max, F.greatest, value, reach)
-
-
-def running_sum(value: Column | str, reach: Reach) -> Running:
-    """The sum over no rows is zero."""
-    return Running(F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far), value, reach)
-
-
-def with_running(rows: DataFrame, ordering: Ordering, **measures: Running) -> DataFrame:
-    """Add one column per running aggregate in ``measures``."""
-    sliced = ordering.sliced(rows)
-    far = {name: f"{name}_in_other_slices" for name in measures}
-    carried = (
-        sliced.groupBy(ordering.slice_keys)
-        .agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
-        .select(
-            *ordering.slice_keys,
-            *[
-                m.aggregate(name).over(ordering.across_slices(m.reach)).alias(far[name])
-                for name, m in measures.items()
-            ],
+        return Measure(F.lit(None), aggregate(value), lambda summary: aggregate(summary).over(slices))
+
+    def previous(self, value: Column) -> Measure:
+        """The ``value`` of the row before. Wrap a value that may be null in a struct."""
+        last = F.max(self._in_order(value))["value"]
+        return Measure(F.lag(value).over(self._rows), last, lambda summary: F.lag(summary).over(self._slices))
+
+    def following(self, value: Column) -> Measure:
+        """The ``value`` of the next row. Wrap a value that may be null in a struct."""
+        first = F.min(self._in_order(value))["value"]
+        return Measure(F.lead(value).over(self._rows), first, lambda summary: F.lead(summary).over(self._slices))
+
+    def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """Add one column per measure."""
+        sliced = self._sliced(rows)
+        far = {f"{name}_from_afar": measure.far(F.col(name)) for name, measure in measures.items()}
+        carried = (
+            sliced.groupBy(self._slice_keys)
+            .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
+            .withColumns(far)
+            .select(*self._slice_keys, *far)
+            .dropna(how="all", subset=list(far))
+        )
+        whole = {name: m.combine(F.col(name), F.col(f"{name}_from_afar")) for name, m in measures.items()}
+        # The windows would shuffle like this anyway, but only after widening the rows by their arguments.
+        return (
+            sliced.repartition(*self._slice_keys)
+            .withColumns({name: measure.near for name, measure in measures.items()})
+            .join(carried, self._slice_keys, "left")
+            .withColumns(whole)
+            .select(*rows.columns, *measures)
         )
-        .dropna(how="all", subset=list(far.values()))
-    )
-    near = {name: m.aggregate(m.value).over(ordering.in_slice(m.reach)) for name, m in measures.items()}
-    return (
-        sliced.withColumns(near)
-        .join(carried, ordering.slice_keys, "left")
-        .withColumns({name: m.combine(F.col(name), F.col(far[name])) for name, m in measures.items()})
-        .drop(SLICE, *far.values())
-    )
 
+    def runs(self, rows: DataFrame, state: str, weight: str | None = None) -> DataFrame:
+        """One row per longest stretch of consecutive rows with the same ``state``. Times must not be null.
+
+        Beside the keys and ``state``, a run has ``run_no`` (from 1 per key), ``started_at``, ``ended_at``,
+        ``weight`` (the sum of the weight column, or its number of rows), and ``previous_ended_at`` and
+        ``next_started_at`` of its neighbours.
+        """
+        neighbours = {
+            "previous_time": F.lag(self.time).over(self._rows),
+            "next_time": F.lead(self.time).over(self._rows),
+            "previous_state": F.lag(state).over(self._rows),
+        }
+        changed = F.col("previous_time").isNotNull() & ~F.col(state).eqNullSafe(F.col("previous_state"))
+        marked = self._sliced(rows).withColumns(neighbours).withColumn("changed", changed)
+        changes_so_far = F.count_if("changed").over(self._rows.rowsBetween(Window.unboundedPreceding, 0))
+        numbered = (
+            marked.withColumn("changes_so_far", changes_so_far)
+            .join(self._seams(marked, state), self._slice_keys, "left")
+            .withColumn("run_no", F.coalesce("first_run_no", F.lit(1)) + F.col("changes_so_far"))
+        )
+        previous_time, next_time = F.coalesce("previous_time", "time_before"), F.coalesce("next_time", "time_after")
+        return numbered.groupBy(*self.keys, "run_no", state).agg(
+            F.min(self.time).alias("started_at"),
+            F.max(self.time).alias("ended_at"),
+            F.sum(weight or F.lit(1)).alias("weight"),
+            F.when(F.col("run_no") > 1, F.min(previous_time)).alias("previous_ended_at"),
+            F.when(F.bool_and(next_time.isNotNull()), F.max(next_time)).alias("next_started_at"),
+        )
 
-def _runs_within_slices(rows: DataFrame, ordering: Ordering, state: str, weight: Column) -> DataFrame:
-    """The runs of each slice by itself, numbered by ``piece_no`` from 0, with their neighbouring times."""
-    in_order = ordering.in_slice()
-    changed = (F.row_number().over(in_order) > 1) & ~F.col(state).eqNullSafe(F.lag(state).over(in_order))
-    marked = ordering.sliced(rows).withColumns(
-        {
-            "changed": changed,
-            "previous_time": F.lag(ordering.time).over(in_order),
-            "next_time": F.lead(ordering.time).over(in_order),
+    def _seams(self, marked: DataFrame, state: str) -> DataFrame:
+        """Per slice that has a neighbour: the number of its first run, and the times just outside it."""
+        slices = marked.groupBy(self._slice_keys).agg(
+            F.max(F.when(F.col("previous_time").isNull(), F.col(state))).alias("first_state"),
+            F.max(F.when(F.col("next_time").isNull(), F.col(state))).alias("last_state"),
+            F.count_if("changed").alias("changes"),
+            F.min(self.time).alias("first_time"),
+            F.max(self.time).alias("last_time"),
+        )
+        neighbours = {
+            "time_before": F.lag("last_time").over(self._slices),
+            "time_after": F.lead("first_time").over(self._slices),
+            "state_before": F.lag("last_state").over(self._slices),
         }
-    )
-    piece_no = F.count_if("changed").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        marked.withColumn("piece_no", piece_no)
-        .groupBy(*ordering.slice_keys, "piece_no", state)
-        .agg(
-            F.min(ordering.time).alias("started_at"),
-            F.max(ordering.time).alias("ended_at"),
-            F.sum(weight).alias("weight"),
-            F.min(F.when(F.col("changed"), F.col("previous_time"))).alias("previous_time"),
-            F.when(F.count("next_time") == F.count("*"), F.max("next_time")).alias("next_time"),
+        opens_run = F.col("time_before").isNull() | ~F.col("first_state").eqNullSafe(F.col("state_before"))
+        last_run_no = F.sum(opens_run.cast("long") + F.col("changes")).over(self._slices)
+        return (
+            slices.withColumns(neighbours)
+            .dropna(how="all", subset=["time_before", "time_after"])
+            .withColumn("first_run_no", last_run_no - F.col("changes"))
+            .select(*self._slice_keys, "first_run_no", "time_before", "time_after")
         )
-    )
 
+    def _in_order(self, value: Column) -> Column:
+        return F.struct(self.time, *self.ties, value.alias("value"))
 
-def _slice_seams(pieces: DataFrame, ordering: Ordering, state: str) -> DataFrame:
-    """Per slice that has a neighbour: the number of its first run, and the times just outside it."""
-    slices = pieces.groupBy(ordering.slice_keys).agg(
-        F.min_by(state, "piece_no").alias("first_state"),
-        F.max_by(state, "piece_no").alias("last_state"),
-        F.max("piece_no").alias("inner_changes"),
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-    )
-    in_order = ordering.across_slices()
-    continues = F.col("first_state").eqNullSafe(F.lag("last_state").over(in_order))
-    seams = slices.withColumns(
-        {
-            "opens_run": ((F.row_number().over(in_order) == 1) | ~continues).cast("long"),
-            "time_before": F.lag("ended_at").over(in_order),
-            "time_after": F.lead("started_at").over(in_order),
-        }
-    )
-    last_run_no = F.sum(F.col("opens_run") + F.col("inner_changes")).over(in_order)
-    first_run_no = (last_run_no - F.col("inner_changes")).alias("first_run_no")
-    return seams.select(*ordering.slice_keys, first_run_no, "time_before", "time_after").dropna(
-        how="all", subset=["time_before", "time_after"]
-    )
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        number = period_number(self.time, self.slice_seconds)
+        return rows.withColumn(_SLICE, F.coalesce(number, F.lit(_UNTIMED_SLICE)))
 
+    @property
+    def _slice_keys(self) -> list[str]:
+        return [*self.keys, _SLICE]
 
-def runs(rows: DataFrame, ordering: Ordering, state: str, weight: str | None = None) -> DataFrame:
-    """One row per longest stretch of consecutive rows with the same ``state``. Times must not be null.
+    @property
+    def _rows(self) -> WindowSpec:
+        return Window.partitionBy(self._slice_keys).orderBy(self.time, *self.ties)
 
-    Beside the keys and ``state``, a run has ``run_no`` (from 1 per key), ``started_at``, ``ended_at``,
-    ``weight`` (the sum of the weight column, or its number of rows), and ``previous_ended_at`` and
-    ``next_started_at`` of its neighbours.
-    """
-    pieces = _runs_within_slices(rows, ordering, state, F.col(weight) if weight else F.lit(1))
-    run_no = F.coalesce("first_run_no", F.lit(1)) + F.col("piece_no")
-    return (
-        pieces.join(_slice_seams(pieces, ordering, state), ordering.slice_keys, "left")
-        .groupBy(*ordering.keys, run_no.alias("run_no"), state)
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("weight").alias("weight"),
-            F.min_by(F.coalesce("previous_time", "time_before"), SLICE).alias("previous_ended_at"),
-            F.max_by(F.coalesce("next_time", "time_after"), SLICE).alias("next_started_at"),
-        )
-    )
+    @property
+    def _slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
@@ -202,9 +201,9 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 
     The copies are made in chunks that are dealt over all tasks, however many one row has.
     """
-    chunk_start = F.explode(F.sequence(F.lit(1).cast("long"), copies, F.lit(_COPIES_PER_CHUNK)))
+    chunk_start = F.explode(F.sequence(F.lit(1).cast("long"), copies, F.lit(COPIES_PER_CHUNK)))
     chunks = rows.withColumn("chunk_start", chunk_start)
-    chunk_end = F.least(F.col("chunk_start") + (_COPIES_PER_CHUNK - 1), copies)
+    chunk_end = F.least(F.col("chunk_start") + (COPIES_PER_CHUNK - 1), copies)
     return (
         chunks.repartition(*chunks.columns)
         .withColumn("copy_no", F.explode(F.sequence("chunk_start", chunk_end)))

@@ -9,7 +9,7 @@ from doorstep.functions.senders import UNIDENTIFIED, sender_type, sender_type_by
 from doorstep.operators.calendar import fill_gaps
 from doorstep.operators.conversations import reported_stage, timed, with_order
 from doorstep.operators.joins import lookup_join, salted_lookup_join
-from doorstep.operators.sequences import Ordering, Reach, running_min, with_running
+from doorstep.operators.sequences import Ordering, Reach
 from doorstep.quality.data_tests import DataTest, RelationshipTest, RowTest, UniqueTest, not_null
 from doorstep.schemas import DAY, MESSAGE_COLUMNS
 
@@ -173,12 +173,10 @@ def _mark_overtaken(records: DataFrame) -> DataFrame:
         .groupBy(instant)
         .agg(F.min("arrival").alias("first_arrival"), F.max("arrival").alias("last_arrival"))
     )
-    overtaken = with_running(
-        instants,
-        Ordering(["order_id"], "message_sent_time"),
-        overtaken_at=running_min("first_arrival", Reach.AFTER),
-    ).where(F.col("overtaken_at") < F.col("last_arrival"))
-    marked = lookup_join(records.select(*instant, "arrival"), overtaken.select(*instant, "overtaken_at"), instant)
+    as_sent = Ordering(["order_id"], "message_sent_time")
+    instants = as_sent.annotate(instants, overtaken_at=as_sent.running(F.min, "first_arrival", Reach.AFTER))
+    overtaken = instants.where(F.col("overtaken_at") < F.col("last_arrival")).select(*instant, "overtaken_at")
+    marked = lookup_join(records.select(*instant, "arrival"), overtaken, instant)
     return marked.withColumn("out_of_order", F.col("overtaken_at") < F.col("arrival"))
 
 

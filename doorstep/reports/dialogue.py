@@ -8,18 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.clock import period_number, seconds, seconds_between
-from doorstep.functions.senders import COURIER, CUSTOMER, UNIDENTIFIED, sender_type, sent_by
+from doorstep.functions.senders import COURIER, CUSTOMER, sender_type
 from doorstep.functions.text import clean_code
-from doorstep.operators.conversations import opening_message, timed, with_order
-from doorstep.operators.sequences import (
-    Ordering,
-    Reach,
-    repeat_rows,
-    running_max,
-    running_min,
-    runs,
-    with_running,
-)
+from doorstep.operators.conversations import opening_message, timed, two_sided_instants, with_order
+from doorstep.operators.sequences import Ordering, Reach, repeat_rows
 
 SESSION_GAP_SECONDS = 1800
 
@@ -39,30 +31,25 @@ def timeline(messages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     known_stage = F.when(stage.isNotNull(), F.struct(sent_at, stage))
-    annotated = with_running(
+    in_order = Ordering(["order_id"], _SENT_AT, ties=["user_type", "order_stage"])
+    annotated = in_order.annotate(
         distinct,
-        Ordering(["order_id"], _SENT_AT, ties=["user_type", "order_stage"]),
-        opening=running_min(F.struct(sent_at, "user_type"), Reach.UNTIL_NOW),
-        reached=running_max(known_stage, Reach.UNTIL_NOW),
-        following=running_min(F.struct(sent_at), Reach.AFTER),
-        to_come=running_max(known_stage, Reach.AFTER),
+        opening=in_order.overall(F.min, F.struct(sent_at, "user_type")),
+        following=in_order.following(F.struct(sent_at)),
+        reached=in_order.running(F.max, known_stage, Reach.UNTIL_NOW),
+        final=in_order.overall(F.max, known_stage),
     ).select(
         *distinct.columns,
         F.col("opening.user_type").alias("first_message_by"),
         F.col("following")[_SENT_AT].alias("next_message_at"),
         F.col("reached.order_stage").alias("stage_so_far"),
-        F.greatest("reached", "to_come")["order_stage"].alias("final_stage"),
+        F.col("final.order_stage").alias("final_stage"),
     )
     # Each copy but the last is followed by another copy.
     next_message_at = F.when(F.col("copy_no") < F.col("copies"), sent_at).otherwise(F.col("next_message_at"))
     return repeat_rows(annotated, "copies").withColumn("next_message_at", next_message_at).drop("copies", "copy_no")
 
 
-def _messages_per_instant_and_side(messages: DataFrame) -> DataFrame:
-    two_sided = timed(messages).where(~sent_by(UNIDENTIFIED))
-    return two_sided.groupBy("order_id", _SENT_AT, sender_type().alias("user_type")).count()
-
-
 def first_replies(messages: DataFrame) -> DataFrame:
     """Per conversation, how long the side that opened it waited for the other, and how much it wrote meanwhile.
 
@@ -70,11 +57,11 @@ def first_replies(messages: DataFrame) -> DataFrame:
     ignored, and the courier opens where both sides write first at one instant.
     """
     sent_at, side = F.col(_SENT_AT), F.col("user_type")
-    instants = with_running(
-        _messages_per_instant_and_side(messages),
-        Ordering(["order_id"], _SENT_AT),
-        courier_has_written=running_max(side == COURIER, Reach.UNTIL_NOW),
-        customer_has_written=running_max(side == CUSTOMER, Reach.UNTIL_NOW),
+    in_order = Ordering(["order_id"], _SENT_AT)
+    instants = in_order.annotate(
+        two_sided_instants(messages),
+        courier_has_written=in_order.running(F.max, side == COURIER, Reach.UNTIL_NOW),
+        customer_has_written=in_order.running(F.max, side == CUSTOMER, Reach.UNTIL_NOW),
     )
     replied = F.col("courier_has_written") & F.col("customer_has_written")
     conversations = instants.groupBy("order_id").agg(
@@ -95,8 +82,8 @@ def first_replies(messages: DataFrame) -> DataFrame:
 
 def turns(messages: DataFrame) -> DataFrame:
     """Each longest run of messages from one side, with the wait since the other side's turn ended."""
-    ordering = Ordering(["order_id"], _SENT_AT, ties=["user_type"])
-    return runs(_messages_per_instant_and_side(messages), ordering, "user_type", weight="count").select(
+    in_order = Ordering(["order_id"], _SENT_AT, ties=["user_type"])
+    return in_order.runs(two_sided_instants(messages), "user_type", weight="count").select(
         "order_id",
         F.col("run_no").alias("turn_no"),
         "user_type",
@@ -140,11 +127,8 @@ def stage_moves(messages: DataFrame) -> DataFrame:
     of all moves that leave its ``from_stage``.
     """
     stages = timed(messages).select("order_id", _SENT_AT, clean_code("order_stage").alias("to_stage"))
-    steps = with_running(
-        stages.dropna().distinct(),
-        Ordering(["order_id"], _SENT_AT, ties=["to_stage"]),
-        previous=running_max(F.struct(_SENT_AT, "to_stage"), Reach.BEFORE),
-    ).withColumn("from_stage", F.col("previous.to_stage"))
+    in_order = Ordering(["order_id"], _SENT_AT, ties=["to_stage"])
+    steps = in_order.annotate(stages.dropna().distinct(), from_stage=in_order.previous(F.col("to_stage")))
     moves = (
         steps.where(F.col("from_stage") != F.col("to_stage"))
         .groupBy("from_stage", "to_stage")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.clock import day_of, month_of, seconds_between
-from doorstep.functions.senders import CUSTOMER, UNIDENTIFIED, messages_by_side, sent_by
-from doorstep.operators.conversations import timed
+from doorstep.functions.senders import COURIER, CUSTOMER, UNIDENTIFIED, messages_by_side, sent_by
+from doorstep.operators.conversations import timed, two_sided_instants
 from doorstep.operators.percentiles import percentile_of, value_places
-from doorstep.operators.sequences import Ordering, Reach, running_min, running_sum, with_running
+from doorstep.operators.sequences import Ordering, Reach
 
 _SENT_AT = "message_sent_time"
 
@@ -49,12 +49,12 @@ def open_conversation_peaks(messages: DataFrame) -> DataFrame:
         .groupBy("at")
         .agg(F.count_if(~F.col("is_end")).alias("starts"), F.count_if("is_end").alias("ends"))
     )
-    balanced = with_running(
-        instants, Ordering([], "at"), balance=running_sum(F.col("starts") - F.col("ends"), Reach.UNTIL_NOW)
-    )
+    in_time = Ordering([], "at")
+    balance = in_time.running(F.sum, F.col("starts") - F.col("ends"), Reach.UNTIL_NOW)
     now_open = F.col("balance") + F.col("ends")
     return (
-        balanced.where(F.col("starts") > 0)
+        in_time.annotate(instants, balance=balance)
+        .where(F.col("starts") > 0)
         .groupBy(day_of("at").alias("start_date"))
         .agg(
             F.sum("starts").alias("num_started"),
@@ -75,11 +75,11 @@ def overlapping_chats(messages: DataFrame) -> DataFrame:
     are running counts, so a busy courier's chats are never compared in pairs.
     """
     is_end = F.col("is_end")
-    edges = with_running(
+    starts_first = Ordering(["courier_id"], "at", ties=["is_end"])
+    edges = starts_first.annotate(
         _span_edges(_with_courier(messages), "courier_id", "order_id"),
-        Ordering(["courier_id"], "at", ties=["is_end"]),
-        starts=running_sum((~is_end).cast("long"), Reach.BEFORE),
-        ends=running_sum(is_end.cast("long"), Reach.BEFORE),
+        starts=starts_first.running(F.sum, (~is_end).cast("long"), Reach.BEFORE),
+        ends=starts_first.running(F.sum, is_end.cast("long"), Reach.BEFORE),
     )
     others = F.sum(F.when(is_end, F.col("starts")).otherwise(-F.col("ends"))) - 1
     return (
@@ -96,16 +96,15 @@ def courier_scorecards(messages: DataFrame) -> DataFrame:
     """
     chats = _with_courier(messages)
     volumes = chats.groupBy("courier_id").agg(F.count_distinct("order_id").alias("num_orders"), *messages_by_side())
-    instants = with_running(
-        chats.groupBy("courier_id", "order_id", _SENT_AT).agg(*messages_by_side()),
-        Ordering(["courier_id", "order_id"], _SENT_AT),
-        answered_at=running_min(F.when(F.col("courier_messages") > 0, F.col(_SENT_AT)), Reach.FROM_NOW),
-    )
-    questions = instants.where(F.col("customer_messages") > 0).withColumn(
-        "wait", seconds_between(_SENT_AT, "answered_at")
+    side, in_order = F.col("user_type"), Ordering(["courier_id", "order_id"], _SENT_AT)
+    answered_at = in_order.running(F.min, F.when(side == COURIER, F.col(_SENT_AT)), Reach.FROM_NOW)
+    questions = (
+        in_order.annotate(two_sided_instants(chats, "courier_id"), answered_at=answered_at)
+        .where(side == CUSTOMER)
+        .withColumn("wait", seconds_between(_SENT_AT, "answered_at"))
     )
     waits = (
-        value_places(questions, ["courier_id"], "wait", weight="customer_messages")
+        value_places(questions, ["courier_id"], "wait", weight="count")
         .groupBy("courier_id")
         .agg(F.sum("frequency").alias("answered"), percentile_of("wait", 50).alias("median_wait_seconds"))
     )

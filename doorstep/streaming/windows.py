@@ -10,7 +10,7 @@ from doorstep.functions.clock import from_epoch_micros, seconds
 from doorstep.functions.senders import CUSTOMER, UNIDENTIFIED, messages_by_side, sent_by
 from doorstep.operators.conversations import with_order
 from doorstep.operators.joins import narrow_to_keys
-from doorstep.operators.sequences import Ordering, Reach, running_min, with_running
+from doorstep.operators.sequences import Ordering, Reach
 from doorstep.reports.dialogue import SESSION_GAP_SECONDS
 from doorstep.streaming.feeds import EVENT_TIME, on_time_events
 from doorstep.streaming.runner import StreamRunner
@@ -92,11 +92,9 @@ def _held_until_decided(marks: DataFrame, wait_seconds: int) -> DataFrame:
 def _first_responses(closed: DataFrame, wait_seconds: int) -> DataFrame:
     """``order_id``, ``at`` and ``responded_at``, null if not within the wait, of the closed windows' calls."""
     at, responded_at, wait = F.col("at"), F.col("responded_at"), seconds(wait_seconds)
-    instants = with_running(
-        closed,
-        Ordering(["order_id", "window_start"], "at", slice_seconds=10),
-        responded_at=running_min(F.when(F.col("has_response"), at), Reach.FROM_NOW),
-    )
+    in_order = Ordering(["order_id", "window_start"], "at", slice_seconds=10)
+    next_response = in_order.running(F.min, F.when(F.col("has_response"), at), Reach.FROM_NOW)
+    instants = in_order.annotate(closed, responded_at=next_response)
     calls = instants.where(F.col("has_call") & (at < F.col("window_start") + wait))
     return calls.select("order_id", at, F.when(responded_at <= at + wait, responded_at).alias("responded_at"))
 
