@@ -21,7 +21,8 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def _microsecond() -> Column:
+def microsecond() -> Column:
+    """The smallest step between two timestamps."""
     return F.expr("INTERVAL '0.000001' SECOND")
 
 
@@ -32,12 +33,12 @@ def seconds(count: int) -> Column:
 
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970 on the timestamp's own clock."""
-    return F.call_function("div", _column(time) - _epoch(), _microsecond())
+    return F.call_function("div", _column(time) - _epoch(), microsecond())
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """The inverse of :func:`epoch_micros`."""
-    return _epoch() + _microsecond() * micros
+    return _epoch() + microsecond() * micros
 
 
 def floor_div(number: Column, divisor: int) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.sequences import Ordering
+from doorstep.operators.sequences import Ordering, Reach, repeat_rows
+from doorstep.storage.scratch import checkpoint
 
 CHANGE_TYPES = ("insert", "update", "delete")
 
@@ -45,7 +46,7 @@ def order_versions(events: DataFrame) -> DataFrame:
     A version lasts until its values change or the order is deleted, so updates that change nothing and
     deletes of absent orders leave no trace. Of changes made at one instant only the last delivered counts.
     """
-    instants = (
+    instants = checkpoint(
         counted_changes(events)
         .groupBy("order_id", F.col("change.changed_at").alias("changed_at"))
         .agg(F.max("change").alias("change"))
@@ -60,3 +61,26 @@ def order_versions(events: DataFrame) -> DataFrame:
         "values.creation_time",
         F.col("next_started_at").isNull().alias("is_current"),
     )
+
+
+def with_order_version(rows: DataFrame, time: str, versions: DataFrame) -> DataFrame:
+    """Each row with the version of its order that was valid at its ``time``.
+
+    Adds ``valid_from``, ``city_code`` and ``creation_time`` from :func:`order_versions`, all null if the order
+    did not exist then. Order id and time must not be null. Rows and versions are lined up in one sequence,
+    because a range join would pair every row of an order with every version of it.
+    """
+    version = F.struct("valid_from", "valid_to", "city_code", "creation_time")
+    openings = versions.select("order_id", F.col("valid_from").alias(time), version.alias("version"))
+    in_time = Ordering(["order_id"], time)
+    lined_up = in_time.annotate(
+        rows.unionByName(openings, allowMissingColumns=True),
+        unmerge=lambda merged: repeat_rows(merged).drop("copy_no"),
+        latest=in_time.running(F.max, "version", Reach.UNTIL_NOW),
+    )
+    has_ended = F.col("latest.valid_to") <= F.col(time)
+    return (
+        lined_up.where(F.col("version").isNull())
+        .withColumn("valid", F.when(has_ended, None).otherwise(F.col("latest")))
+        .select(*rows.columns, "valid.valid_from", "valid.city_code", "valid.creation_time")
+    )

@@ -44,10 +44,10 @@ def timed(messages: DataFrame) -> DataFrame:
     return with_order(messages).where(F.col("message_sent_time").isNotNull())
 
 
-def two_sided_instants(messages: DataFrame, *keys: str) -> DataFrame:
-    """The ``count`` of the courier's and the customer's messages per order, ``keys``, time and ``user_type``."""
-    two_sided = timed(messages).where(~sent_by(UNIDENTIFIED))
-    return two_sided.groupBy("order_id", *keys, "message_sent_time", sender_type().alias("user_type")).count()
+def two_sided(messages: DataFrame, *columns: str) -> DataFrame:
+    """Order, time, ``user_type`` and ``columns`` of the timed messages from the courier or the customer."""
+    identified = timed(messages).where(~sent_by(UNIDENTIFIED))
+    return identified.select("order_id", "message_sent_time", sender_type().alias("user_type"), *columns)
 
 
 def opening_message() -> Column:
@@ -122,32 +122,25 @@ def merged_state() -> list[Column]:
     ]
 
 
-def summarize_states(states: DataFrame) -> DataFrame:
-    """``order_id`` and the ``SUMMARY_COLUMNS`` of each conversation state."""
-    measures = {
+def derived_measures() -> dict[str, Column]:
+    """The ``SUMMARY_COLUMNS`` that a conversation state does not hold under their own names."""
+    return {
         "first_message_by": F.col("opening.sender"),
         "second_message_sent_at": F.col("second.sent_at"),
         "last_message_order_stage": F.col("stage.order_stage"),
         "first_response_time_delay_seconds": seconds_between("conversation_started_at", "second.sent_at"),
     }
-    return states.withColumns(measures).select("order_id", *SUMMARY_COLUMNS)
 
 
 def summarize_conversations(messages: DataFrame, stage: StageRule = "last") -> DataFrame:
     """``order_id`` and the ``SUMMARY_COLUMNS`` of each conversation. Repeated messages count."""
-    return summarize_states(conversation_states(messages, stage))
-
-
-def attach_summaries(orders: DataFrame, summaries: DataFrame, *extra: Column) -> DataFrame:
-    """The gold columns, then ``extra``, for every order row. Without a conversation its measures are null."""
-    return lookup_join(orders, summaries, ["order_id"]).select(
-        "order_id",
-        "city_code",
-        *SUMMARY_COLUMNS,
-        F.col("creation_time").alias("order_created_at"),
-        day_of("creation_time").alias(DAY),
-        *extra,
-    )
+    return conversation_states(messages, stage).withColumns(derived_measures()).select("order_id", *SUMMARY_COLUMNS)
+
+
+def gold_columns() -> list[Column | str]:
+    """The columns of the gold table, from an order's columns and its conversation's measures."""
+    created = [F.col("creation_time").alias("order_created_at"), day_of("creation_time").alias(DAY)]
+    return ["order_id", "city_code", *SUMMARY_COLUMNS, *created]
 
 
 def has_conversation() -> Column:
@@ -156,9 +149,9 @@ def has_conversation() -> Column:
 
 
 def order_conversations(orders: DataFrame, messages: DataFrame, stage: StageRule = "last") -> DataFrame:
-    """The rows of the gold table: every order row with the measures of its conversation."""
+    """The rows of the gold table: every order row with its conversation's measures, null if it has none."""
     orders = orders.select("order_id", "city_code", "creation_time")
-    return attach_summaries(orders, summarize_conversations(messages, stage))
+    return lookup_join(orders, summarize_conversations(messages, stage), ["order_id"]).select(gold_columns())
 
 
 def match_orders_and_conversations(orders: DataFrame, messages: DataFrame, keep: Keep = "both") -> DataFrame:
@@ -176,5 +169,6 @@ def match_orders_and_conversations(orders: DataFrame, messages: DataFrame, keep:
     found_in = (
         F.when(~F.col("is_order"), "messages_only").when(has_conversation(), "both").otherwise("orders_only")
     )
-    rows = attach_summaries(subjects, summarize_conversations(messages), found_in.alias("found_in"))
+    matched = lookup_join(subjects, summarize_conversations(messages), ["order_id"])
+    rows = matched.select(*gold_columns(), found_in.alias("found_in"))
     return rows.where(has_conversation()) if keep == "conversations" else rows

@@ -1,30 +1,20 @@
 """Joins that stay balanced when one key, or the null key, holds a large share of the rows."""
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.operators.skew import heavy_keys
+
 # Two million 64-bit keys make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 
-# A key outside the hundred heaviest holds less than a hundredth of the rows.
-SALTED_KEYS = 100
-
 _SALT = "join_salt"
 
 
-def heaviest_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The ``SALTED_KEYS`` values of ``key`` that have the most rows; the same ones on every evaluation."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    return counts.orderBy(F.desc("count"), key).limit(SALTED_KEYS).select(key)
-
-
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["left", "inner"] = "left"
-) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key, where a hot key is possible but unusual.
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` to a ``lookup`` that has one row per key, where a hot key is possible but unusual.
 
     An extra join column does two things. It scatters the rows with a null key, which match nothing. And it
     makes both sides reach the join straight from a shuffle, which Spark requires before it splits a skewed
@@ -32,21 +22,19 @@ def lookup_join(
     """
     unmatchable = F.greatest(F.lit(False), *[F.col(key).isNull() for key in keys])
     scattered = rows.withColumn(_SALT, F.when(unmatchable, F.xxhash64(*rows.columns)).otherwise(0))
-    return scattered.join(lookup.withColumn(_SALT, unmatchable.cast("long")), [*keys, _SALT], how).drop(_SALT)
+    return scattered.join(lookup.withColumn(_SALT, unmatchable.cast("long")), [*keys, _SALT], "left").drop(_SALT)
 
 
-def salted_lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """A left :func:`lookup_join` for rows that are known to have hot keys, such as messages by order.
+def split_lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A :func:`lookup_join` for rows that are known to have hot keys, such as messages by order.
 
-    One counting pass finds the heaviest keys. Their rows are dealt over all shuffle partitions, and their
-    lookup rows are copied to each. Salts come from a row's content, so a retried task deals alike.
+    One counting pass finds the heavy keys. Their rows, and those without a key, are not shuffled at all: the
+    lookup's single row for each heavy key is broadcast to them.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heavy = F.broadcast(heaviest_keys(rows, key).withColumn("salts", F.lit(salts)))
-    key_salts = F.coalesce("salts", F.lit(1))
-    dealt = rows.join(heavy, key, "left").withColumn("salt", F.pmod(F.hash(*rows.columns), key_salts))
-    copied = lookup.join(heavy, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), key_salts - 1)))
-    return lookup_join(dealt.drop("salts"), copied.drop("salts"), [key, "salt"]).drop("salt")
+    is_heavy = F.col(key).isin(heavy_keys(rows, key))
+    stays = is_heavy | F.col(key).isNull()
+    in_place = rows.where(stays).join(F.broadcast(lookup.where(is_heavy)), key, "left")
+    return rows.where(~stays).join(lookup, key, "left").unionByName(in_place)
 
 
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

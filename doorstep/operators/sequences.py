@@ -1,10 +1,9 @@
-"""Ordered calculations per key that never bring a whole key into one task.
+"""Ordered calculations per key that never bring a heavy key into one task.
 
-A plain window over ``order_id`` would sort all messages of the busiest order in one place. Here each key's
-rows are cut into slices of time. Windows run inside the slices, a second window runs over one summary row
-per slice, and what it carries from slice to slice is joined back. The results are those of the plain window.
-
-Rows of one instant share a slice, so callers merge copies into one weighted row first.
+A plain window over ``order_id`` would sort all messages of the busiest order in one place. So only ordinary
+keys take the plain window, with its single shuffle. A heavy key's copies are merged and its rows cut into
+slices of time. Windows run inside the slices, a second window runs over one summary row per slice, and what
+it carries from slice to slice is joined back. Both ways give the same results.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,14 +13,16 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from doorstep.functions.clock import period_number
+from doorstep.operators.skew import heavy_keys, shuffle_partitions, with_time_slices
 
-COPIES_PER_CHUNK = 100_000
+# The column that says how many equal input rows a row stands for.
+COPIES = "copies"
+COPIES_PER_CHUNK = 10_000
 
 _SLICE = "time_slice"
-_UNTIMED_SLICE = -(2**63)
 
 Aggregate = Callable[[Column | str], Column]
+Step = Callable[[DataFrame], DataFrame]
 
 # How the result inside a slice and the result over the other slices make the whole.
 _COMBINERS: dict[Aggregate, Callable[[Column, Column], Column]] = {
@@ -34,7 +35,8 @@ _COMBINERS: dict[Aggregate, Callable[[Column, Column], Column]] = {
 class Reach(Enum):
     """Which rows of the same key a running aggregate covers.
 
-    ``BEFORE`` and ``AFTER`` leave the row itself out. The other two take in all rows of its instant.
+    ``BEFORE`` and ``AFTER`` leave the row itself out, and so suit only rows without copies. The other two
+    take in all rows of its instant.
     """
 
     BEFORE = auto()
@@ -52,7 +54,7 @@ class Measure:
     """A window function taken apart.
 
     Attributes:
-        near: Its result inside the row's own slice.
+        near: Its result inside the row's own slice, which for an ordinary key holds all its rows.
         summary: The aggregate by which a slice is known to the others.
         far: The window over those summaries that gives what the other slices contribute.
         combine: Makes the result from the near and the far part.
@@ -66,15 +68,20 @@ class Measure:
 
 @dataclass(frozen=True)
 class Ordering:
-    """How rows line up: per ``keys``, which must not be null, by ``time`` and then ``ties``, nulls first."""
+    """How rows line up: per ``keys``, which must not be null, by ``time`` and then ``ties``, nulls first.
+
+    The first of the keys decides which rows are heavy. Without keys all rows form one heavy sequence.
+    """
 
     keys: Sequence[str]
     time: str
     ties: Sequence[str] = ()
-    slice_seconds: int = 3600
 
     def running(self, aggregate: Aggregate, value: Column | str, reach: Reach) -> Measure:
-        """``F.min``, ``F.max`` or ``F.sum`` over the rows in ``reach``. The sum over no rows is zero."""
+        """``F.min``, ``F.max`` or ``F.sum`` over the rows in ``reach``.
+
+        The sum over no rows is zero. Where rows may repeat, a summed value has to be weighted by ``COPIES``.
+        """
         rows, slices = Window.partitionBy(self._slice_keys), Window.partitionBy(*self.keys)
         if reach in (Reach.BEFORE, Reach.AFTER):
             frame = rows.orderBy(reach.sort_keys(self.time, *self.ties)).rowsBetween(Window.unboundedPreceding, -1)
@@ -88,77 +95,110 @@ class Ordering:
             combine=_COMBINERS[aggregate],
         )
 
-    def overall(self, aggregate: Aggregate, value: Column | str) -> Measure:
-        """``F.min``, ``F.max`` or ``F.sum`` over all rows of the key."""
-        slices = Window.partitionBy(*self.keys)
-        return Measure(F.lit(None), aggregate(value), lambda summary: aggregate(summary).over(slices))
+    def overall(self, extreme: Aggregate, value: Column | str) -> Measure:
+        """``F.min`` or ``F.max`` over all rows of the key."""
+        whole_slice = self._rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return Measure(
+            near=extreme(value).over(whole_slice),
+            summary=extreme(value),
+            far=lambda summary: extreme(summary).over(Window.partitionBy(*self.keys)),
+            combine=lambda near, far: F.coalesce(far, near),
+        )
 
     def previous(self, value: Column) -> Measure:
-        """The ``value`` of the row before. Wrap a value that may be null in a struct."""
+        """The ``value`` of the row before, seen from the first of its copies. Wrap a nullable value in a struct."""
         last = F.max(self._in_order(value))["value"]
         return Measure(F.lag(value).over(self._rows), last, lambda summary: F.lag(summary).over(self._slices))
 
     def following(self, value: Column) -> Measure:
-        """The ``value`` of the next row. Wrap a value that may be null in a struct."""
+        """The ``value`` of the next row, seen from the last of its copies. Wrap a nullable value in a struct."""
         first = F.min(self._in_order(value))["value"]
         return Measure(F.lead(value).over(self._rows), first, lambda summary: F.lead(summary).over(self._slices))
 
-    def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure."""
-        sliced = self._sliced(rows)
-        far = {f"{name}_from_afar": measure.far(F.col(name)) for name, measure in measures.items()}
-        carried = (
-            sliced.groupBy(self._slice_keys)
-            .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
-            .withColumns(far)
-            .select(*self._slice_keys, *far)
-            .dropna(how="all", subset=list(far))
-        )
-        whole = {name: m.combine(F.col(name), F.col(f"{name}_from_afar")) for name, m in measures.items()}
-        # The windows would shuffle like this anyway, but only after widening the rows by their arguments.
-        return (
-            sliced.repartition(*self._slice_keys)
-            .withColumns({name: measure.near for name, measure in measures.items()})
-            .join(carried, self._slice_keys, "left")
-            .withColumns(whole)
-            .select(*rows.columns, *measures)
-        )
+    def annotate(self, rows: DataFrame, unmerge: Step | None = None, **measures: Measure) -> DataFrame:
+        """Add ``COPIES`` and one column per measure.
 
-    def runs(self, rows: DataFrame, state: str, weight: str | None = None) -> DataFrame:
+        Equal rows of a heavy key come back as one. ``unmerge`` is applied to those keys' rows alone, for a
+        caller that needs every copy; see :func:`repeat_rows`.
+        """
+        near = {name: measure.near for name, measure in measures.items()}
+
+        def in_one_piece(whole: DataFrame) -> DataFrame:
+            results = [measure.combine(F.col(name), F.lit(None)).alias(name) for name, measure in measures.items()]
+            return whole.withColumns(near).select(*rows.columns, COPIES, *results)
+
+        def in_slices(sliced: DataFrame) -> DataFrame:
+            summaries = sliced.groupBy(self._slice_keys).agg(*[m.summary.alias(name) for name, m in measures.items()])
+            far = F.struct(*[measure.far(F.col(name)).alias(name) for name, measure in measures.items()])
+            results = [m.combine(F.col(name), F.col("far")[name]).alias(name) for name, m in measures.items()]
+            annotated = (
+                self._gathered(sliced)
+                .withColumns(near)
+                .join(summaries.select(*self._slice_keys, far.alias("far")), self._slice_keys, "left")
+                .select(*rows.columns, COPIES, *results)
+            )
+            return unmerge(annotated) if unmerge else annotated
+
+        return self._by_weight(rows, in_one_piece, in_slices)
+
+    def runs(self, rows: DataFrame, state: str) -> DataFrame:
         """One row per longest stretch of consecutive rows with the same ``state``. Times must not be null.
 
         Beside the keys and ``state``, a run has ``run_no`` (from 1 per key), ``started_at``, ``ended_at``,
-        ``weight`` (the sum of the weight column, or its number of rows), and ``previous_ended_at`` and
-        ``next_started_at`` of its neighbours.
+        ``num_rows``, and ``previous_ended_at`` and ``next_started_at`` of its neighbours.
         """
+
+        def in_one_piece(whole: DataFrame) -> DataFrame:
+            numbered = self._mark_changes(whole, state).withColumn("run_no", F.col("changes") + 1)
+            return self._collapse_runs(numbered, state)
+
+        def in_slices(sliced: DataFrame) -> DataFrame:
+            marked = self._mark_changes(self._gathered(sliced), state)
+            across_seams = {
+                "run_no": F.col("first_run_no") + F.col("changes"),
+                "previous_time": F.coalesce("previous_time", "time_before"),
+                "next_time": F.coalesce("next_time", "time_after"),
+            }
+            numbered = marked.join(self._seams(marked, state), self._slice_keys, "left").withColumns(across_seams)
+            return self._collapse_runs(numbered, state)
+
+        return self._by_weight(rows, in_one_piece, in_slices)
+
+    def _by_weight(self, rows: DataFrame, in_one_piece: Step, in_slices: Step) -> DataFrame:
+        """The first step on the ordinary keys, each gathered as one slice, and the second on the heavy ones."""
+        rows = rows.withColumn(COPIES, F.lit(1).cast("long"))
+        if not self.keys:
+            return in_slices(with_time_slices(rows, self.time, _SLICE))
+        heavy = heavy_keys(rows, self.keys[0])
+        is_heavy = F.col(self.keys[0]).isin(heavy)
+        ordinary = in_one_piece(rows.where(~is_heavy).repartition(*self.keys).withColumn(_SLICE, F.lit(0)))
+        if not heavy:
+            return ordinary
+        return ordinary.unionByName(in_slices(with_time_slices(rows.where(is_heavy), self.time, _SLICE)))
+
+    def _gathered(self, sliced: DataFrame) -> DataFrame:
+        """Each slice in one task. An instant cannot be cut, so its copies are merged before they travel."""
+        merged = sliced.groupBy(sliced.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
+        # The windows would shuffle like this anyway, but only after widening the rows by their arguments.
+        return merged.repartition(*self._slice_keys)
+
+    def _mark_changes(self, rows: DataFrame, state: str) -> DataFrame:
+        """Inside each slice: the neighbours' times, and the number of ``changes`` of state up to each row."""
         neighbours = {
             "previous_time": F.lag(self.time).over(self._rows),
             "next_time": F.lead(self.time).over(self._rows),
             "previous_state": F.lag(state).over(self._rows),
         }
         changed = F.col("previous_time").isNotNull() & ~F.col(state).eqNullSafe(F.col("previous_state"))
-        marked = self._sliced(rows).withColumns(neighbours).withColumn("changed", changed)
-        changes_so_far = F.count_if("changed").over(self._rows.rowsBetween(Window.unboundedPreceding, 0))
-        numbered = (
-            marked.withColumn("changes_so_far", changes_so_far)
-            .join(self._seams(marked, state), self._slice_keys, "left")
-            .withColumn("run_no", F.coalesce("first_run_no", F.lit(1)) + F.col("changes_so_far"))
-        )
-        previous_time, next_time = F.coalesce("previous_time", "time_before"), F.coalesce("next_time", "time_after")
-        return numbered.groupBy(*self.keys, "run_no", state).agg(
-            F.min(self.time).alias("started_at"),
-            F.max(self.time).alias("ended_at"),
-            F.sum(weight or F.lit(1)).alias("weight"),
-            F.when(F.col("run_no") > 1, F.min(previous_time)).alias("previous_ended_at"),
-            F.when(F.bool_and(next_time.isNotNull()), F.max(next_time)).alias("next_started_at"),
-        )
+        so_far = self._rows.rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns(neighbours).withColumn("changes", F.count_if(changed).over(so_far))
 
     def _seams(self, marked: DataFrame, state: str) -> DataFrame:
-        """Per slice that has a neighbour: the number of its first run, and the times just outside it."""
+        """Per slice: the number of its first run, and the times just outside it."""
         slices = marked.groupBy(self._slice_keys).agg(
             F.max(F.when(F.col("previous_time").isNull(), F.col(state))).alias("first_state"),
             F.max(F.when(F.col("next_time").isNull(), F.col(state))).alias("last_state"),
-            F.count_if("changed").alias("changes"),
+            F.max("changes").alias("changes"),
             F.min(self.time).alias("first_time"),
             F.max(self.time).alias("last_time"),
         )
@@ -168,21 +208,23 @@ class Ordering:
             "state_before": F.lag("last_state").over(self._slices),
         }
         opens_run = F.col("time_before").isNull() | ~F.col("first_state").eqNullSafe(F.col("state_before"))
-        last_run_no = F.sum(opens_run.cast("long") + F.col("changes")).over(self._slices)
-        return (
-            slices.withColumns(neighbours)
-            .dropna(how="all", subset=["time_before", "time_after"])
-            .withColumn("first_run_no", last_run_no - F.col("changes"))
-            .select(*self._slice_keys, "first_run_no", "time_before", "time_after")
+        first_run_no = F.sum(opens_run.cast("long") + F.col("changes")).over(self._slices) - F.col("changes")
+        return slices.withColumns(neighbours).select(
+            *self._slice_keys, first_run_no.alias("first_run_no"), "time_before", "time_after"
+        )
+
+    def _collapse_runs(self, numbered: DataFrame, state: str) -> DataFrame:
+        return numbered.groupBy(*self.keys, "run_no", state).agg(
+            F.min(self.time).alias("started_at"),
+            F.max(self.time).alias("ended_at"),
+            F.sum(COPIES).alias("num_rows"),
+            F.when(F.col("run_no") > 1, F.min("previous_time")).alias("previous_ended_at"),
+            F.when(F.bool_and(F.col("next_time").isNotNull()), F.max("next_time")).alias("next_started_at"),
         )
 
     def _in_order(self, value: Column) -> Column:
         return F.struct(self.time, *self.ties, value.alias("value"))
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        number = period_number(self.time, self.slice_seconds)
-        return rows.withColumn(_SLICE, F.coalesce(number, F.lit(_UNTIMED_SLICE)))
-
     @property
     def _slice_keys(self) -> list[str]:
         return [*self.keys, _SLICE]
@@ -196,16 +238,17 @@ class Ordering:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Undo the merging of copies: each row ``copies`` times, numbered by ``copy_no`` from 1.
+def repeat_rows(rows: DataFrame) -> DataFrame:
+    """Each row ``COPIES`` times, numbered by ``copy_no`` from 1.
 
     The copies are made in chunks that are dealt over all tasks, however many one row has.
     """
-    chunk_start = F.explode(F.sequence(F.lit(1).cast("long"), copies, F.lit(COPIES_PER_CHUNK)))
+    chunk_start = F.explode(F.sequence(F.lit(1).cast("long"), COPIES, F.lit(COPIES_PER_CHUNK)))
     chunks = rows.withColumn("chunk_start", chunk_start)
-    chunk_end = F.least(F.col("chunk_start") + (COPIES_PER_CHUNK - 1), copies)
+    chunk_end = F.least(F.col("chunk_start") + (COPIES_PER_CHUNK - 1), COPIES)
+    # With a stated number of partitions, Spark does not merge them for being small before they have grown.
     return (
-        chunks.repartition(*chunks.columns)
+        chunks.repartition(shuffle_partitions(rows), *chunks.columns)
         .withColumn("copy_no", F.explode(F.sequence("chunk_start", chunk_end)))
         .drop("chunk_start")
     )

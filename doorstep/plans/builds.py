@@ -3,11 +3,13 @@
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from string import Formatter
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.quality.data_tests import DataTest, run_tests
+from doorstep.quality.data_tests import DataTest, count_failures
 from doorstep.storage.warehouse import Warehouse
 
 DEFAULT_TARGET = "local"
@@ -35,6 +37,16 @@ class Model:
     period_column: str | None = None
     description: str = ""
 
+    @classmethod
+    def from_sql(cls, name: str, table: str, statement: str, **details: str | None) -> Self:
+        """A model written in Spark SQL, in which ``{name}`` stands for a source or another model."""
+        inputs = sorted({field for _, field, _, _ in Formatter().parse(statement) if field})
+
+        def query(*tables: DataFrame) -> DataFrame:
+            return tables[0].sparkSession.sql(statement, **dict(zip(inputs, tables, strict=True)))
+
+        return cls(name, table, inputs, query, **details)
+
 
 def schema_for(target: str, own_schema: str | None, default_schema: str) -> str:
     """Production and local targets use a model's own schema. All others, sandboxes too, share the default."""
@@ -109,10 +121,7 @@ class BuildReport:
 
 def _test_sources(warehouse: Warehouse, project: Project, models: Sequence[Model]) -> dict[str, int]:
     tests = [test for test in project.tests if any(test.table in model.inputs for model in models)]
-    if not tests:
-        return {}
-    results = run_tests(lambda source: warehouse.read(project.sources[source]), tests)
-    return dict(results.select("test_name", "failures").collect())
+    return count_failures(lambda source: warehouse.read(project.sources[source]), tests)
 
 
 def _store(warehouse: Warehouse, project: Project, model: Model, target: str, recount_from: date | None) -> None:

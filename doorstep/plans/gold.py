@@ -26,9 +26,7 @@ def build_gold(
     rows = order_conversations(warehouse.read(orders_table), warehouse.read(messages_table), stage)
     warehouse.overwrite(rows, GOLD_TABLE, DAY)
     if preview:
-        stored = warehouse.read(GOLD_TABLE)
-        stored.printSchema()
-        stored.show(5, truncate=False, vertical=True)
+        warehouse.preview(GOLD_TABLE)
 
 
 def backfill_gold(
@@ -36,6 +34,7 @@ def backfill_gold(
     days: DayRange,
     orders_table: str = BRONZE_ORDERS,
     messages_table: str = BRONZE_MESSAGES,
+    stage: StageRule = "last",
 ) -> None:
     """Recompute the gold rows of the orders placed on ``days``, and rewrite no other day.
 
@@ -43,7 +42,7 @@ def backfill_gold(
     """
     orders = warehouse.read(orders_table)
     orders = orders.where(days.covers(DAY if DAY in orders.columns else "creation_time"))
-    rows = order_conversations(orders, narrow_to_keys(warehouse.read(messages_table), orders, "order_id"))
+    rows = order_conversations(orders, narrow_to_keys(warehouse.read(messages_table), orders, "order_id"), stage)
     warehouse.create(GOLD_TABLE, rows.schema, DAY)
     warehouse.replace_where(rows, GOLD_TABLE, days.covers(DAY))
 

@@ -58,11 +58,10 @@ def monthly_orders_project(
         period_column=MONTH,
         description="Orders per creation month, for use within the team",
     )
-    published = Model(
+    published = Model.from_sql(
         name="published",
         table="monthly_orders",
-        inputs=[internal.name],
-        query=lambda counts: counts,
+        statement="SELECT * FROM {internal}",
         schema=published_schema,
         description="Orders per creation month, as published to other teams",
     )

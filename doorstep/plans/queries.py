@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.clock import month_of
+from doorstep.functions.senders import sender_type
+from doorstep.operators.changes import with_order_version
 from doorstep.operators.conversations import (
     match_orders_and_conversations,
     order_conversations,
     summarize_conversations,
+    timed,
 )
 from doorstep.plans import bronze, silver
 from doorstep.plans.builds import build
@@ -88,6 +91,13 @@ def order_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(silver.ORDER_HISTORY)
 
 
+def messages_with_order_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each timed record of the message feed with its order's city and creation time as they stood at that time."""
+    messages = timed(load_table(spark, data_dir, "message_feed"))
+    sent = messages.select("order_id", "message_sent_time", sender_type().alias("user_type"))
+    return with_order_version(sent, "message_sent_time", order_history_snapshot(spark, data_dir))
+
+
 def orders_and_messages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "delivery_orders"), load_table(spark, data_dir, "chat_messages")
 

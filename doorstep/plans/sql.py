@@ -144,6 +144,15 @@ FROM boundaries
 QUALIFY live
 """
 
+MESSAGE_ORDER_VERSIONS_SQL = f"""
+SELECT m.order_id, message_sent_time, {SENDER} AS user_type, valid_from, city_code, creation_time
+FROM message_feed m
+LEFT JOIN ({ORDER_HISTORY_SQL}) v
+       ON v.order_id = m.order_id
+      AND message_sent_time >= valid_from AND message_sent_time < coalesce(valid_to, 'infinity')
+WHERE m.order_id IS NOT NULL AND message_sent_time IS NOT NULL
+"""
+
 # Gold
 
 CONVERSATION_SUMMARY_SQL = summaries()

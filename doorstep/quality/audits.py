@@ -8,10 +8,11 @@ from doorstep.functions.clock import day_of, month_of
 from doorstep.functions.senders import UNIDENTIFIED, sender_type, sender_type_by_app, sent_by
 from doorstep.operators.calendar import fill_gaps
 from doorstep.operators.conversations import reported_stage, timed, with_order
-from doorstep.operators.joins import lookup_join, salted_lookup_join
+from doorstep.operators.joins import lookup_join, split_lookup_join
 from doorstep.operators.sequences import Ordering, Reach
 from doorstep.quality.data_tests import DataTest, RelationshipTest, RowTest, UniqueTest, not_null
 from doorstep.schemas import DAY, MESSAGE_COLUMNS
+from doorstep.storage.scratch import checkpoint
 
 BASELINE_DAYS_BACK = (7, 14, 21, 28)
 ANOMALY_FACTOR = 2
@@ -102,7 +103,7 @@ def account_for_messages(orders: DataFrame, messages: DataFrame) -> DataFrame:
     needed = messages.select("order_id", "message_sent_time", sent_by(UNIDENTIFIED).alias("is_unidentified"))
     is_known, is_unidentified = F.col("is_known").isNotNull(), F.col("is_unidentified")
     return (
-        salted_lookup_join(needed, known_orders, "order_id")
+        split_lookup_join(needed, known_orders, "order_id")
         .groupBy(day_of("message_sent_time").alias("sent_date"))
         .agg(
             F.count("*").alias("num_messages"),
@@ -168,7 +169,7 @@ def volume_anomalies(orders: DataFrame, messages: DataFrame) -> DataFrame:
 def _mark_overtaken(records: DataFrame) -> DataFrame:
     """Add ``out_of_order``: whether a message of the same order that was sent later has arrived earlier."""
     instant = ["order_id", "message_sent_time"]
-    instants = (
+    instants = checkpoint(
         timed(records)
         .groupBy(instant)
         .agg(F.min("arrival").alias("first_arrival"), F.max("arrival").alias("last_arrival"))

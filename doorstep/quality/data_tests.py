@@ -1,6 +1,6 @@
 """Declarative tests on tables: missing values, repeated keys, broken links and any rule on single rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -94,8 +94,13 @@ def run_tests(read: TableReader, tests: Sequence[DataTest]) -> DataFrame:
     return reduce(DataFrame.unionByName, results).withColumn("status", status)
 
 
-def require_passed(results: DataFrame) -> None:
-    """Raise ``DataTestsFailed`` if any result of :func:`run_tests` is a failure."""
-    failed = results.where(F.col("status") == "fail").select("test_name", "failures").collect()
+def count_failures(read: TableReader, tests: Sequence[DataTest]) -> dict[str, int]:
+    """Run the tests now, and return each one's number of failures by its name."""
+    return dict(run_tests(read, tests).select("test_name", "failures").collect()) if tests else {}
+
+
+def require_passed(failures: Mapping[str, int]) -> None:
+    """Raise ``DataTestsFailed`` if any test of :func:`count_failures` has failures."""
+    failed = [f"{name}: {count} failures" for name, count in sorted(failures.items()) if count]
     if failed:
-        raise DataTestsFailed(", ".join(f"{name}: {failures} failures" for name, failures in sorted(failed)))
+        raise DataTestsFailed(", ".join(failed))

@@ -1,16 +1,24 @@
 """The tests, profiles and audits, each run on a folder of Parquet tables."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.plans.bronze import extract_table, with_day
 from doorstep.plans.monthly_orders import COUNTED_FROM, TESTED_FROM, order_id_test
 from doorstep.plans.queries import orders_and_messages
 from doorstep.quality import audits
 from doorstep.quality.data_tests import run_tests
+from doorstep.quality.freshness import SOURCE_FRESHNESS_RULES, check_freshness
 from doorstep.quality.profile import profile_columns
-from doorstep.sources.files import load_table
+from doorstep.quality.reconcile import compare_partitions
+from doorstep.schemas import DAY
+from doorstep.sources.files import ParquetSource, load_table
+from doorstep.storage.warehouse import Warehouse
+
+RUN_DATE = date(2023, 1, 1)
 
 
 def source_not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +34,19 @@ def source_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_tests(partial(load_table, spark, data_dir), tests).drop("rows_checked")
 
 
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recent the newest rows of the three source tables are on the day of the run."""
+    return check_freshness(partial(load_table, spark, data_dir), SOURCE_FRESHNESS_RULES, RUN_DATE)
+
+
+def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, whether the bronze orders equal the source's after an extract."""
+    warehouse = Warehouse.isolated(spark)
+    table = extract_table(warehouse, ParquetSource(data_dir), "delivery_orders", partition_column="creation_time")
+    source = with_day(load_table(spark, data_dir, "delivery_orders"), "creation_time")
+    return compare_partitions(source, warehouse.read(table), DAY)
+
+
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, skew and text length of every column of the orders and the messages."""
     orders, messages = (

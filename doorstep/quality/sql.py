@@ -1,6 +1,7 @@
 """What the checks return, stated in plain DuckDB SQL over the input tables. The tests compare the two."""
 
 from doorstep.plans.sql import MESSAGE_FIELDS, SENDER, summaries
+from doorstep.quality.freshness import SOURCE_FRESHNESS_RULES
 from doorstep.schemas import MESSAGE_SCHEMA, ORDER_SCHEMA
 
 _STATUS = "CASE WHEN failures > 0 THEN 'fail' ELSE 'pass' END AS status"
@@ -32,6 +33,22 @@ SOURCE_TEST_RESULTS_SQL = "\nUNION ALL\n".join(
     for name, rows in _FAILING_ROWS.items()
 )
 
+SOURCE_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"""
+    SELECT '{table}' AS table_name, max(day) FILTER (day <= DATE '2023-01-01') AS latest_day,
+           (DATE '2023-01-01' - latest_day)::INTEGER AS age_days,
+           count(*) FILTER (day > DATE '2023-01-01') AS future_rows,
+           CASE WHEN age_days <= {max_age_days} THEN 'fresh' ELSE 'stale' END AS status
+    FROM (SELECT {column}::DATE AS day FROM {table})"""
+    for table, column, max_age_days in SOURCE_FRESHNESS_RULES
+)
+
+FAITHFUL_EXTRACT_SQL = """
+SELECT creation_time::DATE AS p_creation_date, count(*) AS expected_rows, count(*) AS stored_rows,
+       'same' AS verdict
+FROM delivery_orders GROUP BY 1
+"""
+
 COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS num_rows,

@@ -8,23 +8,28 @@ from doorstep.functions.senders import COURIER, CUSTOMER, UNIDENTIFIED
 from doorstep.operators.calendar import fill_gaps
 from doorstep.operators.conversations import has_conversation
 from doorstep.operators.percentiles import percentile_of, value_places
+from doorstep.plans.gold import GOLD_TABLE
 from doorstep.plans.monthly_orders import MONTH, count_orders_by_month
 from doorstep.schemas import DAY
+from doorstep.storage.warehouse import Warehouse
 
 QUICK_RESPONSE_SECONDS = 60
 
 _DELAY = "first_response_time_delay_seconds"
 
 
-def contact_rates(gold: DataFrame) -> DataFrame:
-    """The share of orders with a conversation per city and day, and over that day and the six before."""
-    return gold.sparkSession.sql(
+def contact_rates(warehouse: Warehouse) -> DataFrame:
+    """The share of orders with a conversation per city and day, and over that day and the six before.
+
+    It is plain SQL on the gold table's catalog name, as an analyst or a dashboard tool would send it.
+    """
+    return warehouse.spark.sql(
         """
         WITH daily AS (
             SELECT city_code, p_creation_date,
                    count(*) AS num_orders,
                    count(num_messages_courier) AS num_contacted
-            FROM {gold}
+            FROM IDENTIFIER(:gold)
             WHERE p_creation_date IS NOT NULL
             GROUP BY city_code, p_creation_date
         )
@@ -34,7 +39,7 @@ def contact_rates(gold: DataFrame) -> DataFrame:
         FROM daily
         WINDOW last_week AS (PARTITION BY city_code ORDER BY p_creation_date RANGE 6 PRECEDING)
         """,
-        gold=gold,
+        args={"gold": warehouse.catalog_name(GOLD_TABLE)},
     )
 
 

@@ -1,7 +1,7 @@
 """How conversations unfold: message by message, turn by turn, session by session and stage by stage.
 
-One standing order can hold a large share of all messages, so no window here spans a whole conversation's
-messages; see :mod:`doorstep.operators.sequences`.
+One standing order can hold a large share of all messages, so no window here spans the whole of such a
+conversation; see :mod:`doorstep.operators.sequences`.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from doorstep.functions.clock import period_number, seconds, seconds_between
 from doorstep.functions.senders import COURIER, CUSTOMER, sender_type
 from doorstep.functions.text import clean_code
-from doorstep.operators.conversations import opening_message, timed, two_sided_instants, with_order
-from doorstep.operators.sequences import Ordering, Reach, repeat_rows
+from doorstep.operators.conversations import opening_message, timed, two_sided, with_order
+from doorstep.operators.sequences import COPIES, Ordering, Reach, repeat_rows
 
 SESSION_GAP_SECONDS = 1800
 
 _SENT_AT = "message_sent_time"
 
 
+def _single_messages(merged: DataFrame) -> DataFrame:
+    """One row per copy again. Each but the last is followed by another copy."""
+    following = F.when(F.col("copy_no") < F.col(COPIES), F.struct(_SENT_AT)).otherwise(F.col("following"))
+    return repeat_rows(merged).withColumn("following", following).drop("copy_no")
+
+
 def timeline(messages: DataFrame) -> DataFrame:
     """Every message with its conversation's first sender, the next message's time and two stages.
 
@@ -25,29 +31,24 @@ def timeline(messages: DataFrame) -> DataFrame:
     whole conversation. Messages of one instant are ordered by sender label and then by stage.
     """
     sent_at, stage = F.col(_SENT_AT), F.col("order_stage")
-    distinct = (
-        with_order(messages)
-        .groupBy("order_id", sent_at, sender_type().alias("user_type"), stage)
-        .agg(F.count("*").alias("copies"))
-    )
+    labelled = with_order(messages).select("order_id", sent_at, sender_type().alias("user_type"), stage)
     known_stage = F.when(stage.isNotNull(), F.struct(sent_at, stage))
     in_order = Ordering(["order_id"], _SENT_AT, ties=["user_type", "order_stage"])
     annotated = in_order.annotate(
-        distinct,
+        labelled,
+        unmerge=_single_messages,
         opening=in_order.overall(F.min, F.struct(sent_at, "user_type")),
         following=in_order.following(F.struct(sent_at)),
-        reached=in_order.running(F.max, known_stage, Reach.UNTIL_NOW),
         final=in_order.overall(F.max, known_stage),
-    ).select(
-        *distinct.columns,
+        reached=in_order.running(F.max, known_stage, Reach.UNTIL_NOW),
+    )
+    return annotated.select(
+        *labelled.columns,
         F.col("opening.user_type").alias("first_message_by"),
         F.col("following")[_SENT_AT].alias("next_message_at"),
         F.col("reached.order_stage").alias("stage_so_far"),
         F.col("final.order_stage").alias("final_stage"),
     )
-    # Each copy but the last is followed by another copy.
-    next_message_at = F.when(F.col("copy_no") < F.col("copies"), sent_at).otherwise(F.col("next_message_at"))
-    return repeat_rows(annotated, "copies").withColumn("next_message_at", next_message_at).drop("copies", "copy_no")
 
 
 def first_replies(messages: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def first_replies(messages: DataFrame) -> DataFrame:
     sent_at, side = F.col(_SENT_AT), F.col("user_type")
     in_order = Ordering(["order_id"], _SENT_AT)
     instants = in_order.annotate(
-        two_sided_instants(messages),
+        two_sided(messages),
         courier_has_written=in_order.running(F.max, side == COURIER, Reach.UNTIL_NOW),
         customer_has_written=in_order.running(F.max, side == CUSTOMER, Reach.UNTIL_NOW),
     )
@@ -68,7 +69,7 @@ def first_replies(messages: DataFrame) -> DataFrame:
         F.bool_and("courier_has_written").alias("courier_opened"),
         F.min(sent_at).alias("opened_at"),
         F.min(F.when(replied, sent_at)).alias("replied_at"),
-        F.sum(F.when(replied, 0).otherwise(F.col("count"))).alias("messages_before_reply"),
+        F.sum(F.when(replied, 0).otherwise(F.col(COPIES))).alias("messages_before_reply"),
     )
     return conversations.select(
         "order_id",
@@ -83,13 +84,13 @@ def first_replies(messages: DataFrame) -> DataFrame:
 def turns(messages: DataFrame) -> DataFrame:
     """Each longest run of messages from one side, with the wait since the other side's turn ended."""
     in_order = Ordering(["order_id"], _SENT_AT, ties=["user_type"])
-    return in_order.runs(two_sided_instants(messages), "user_type", weight="count").select(
+    return in_order.runs(two_sided(messages), "user_type").select(
         "order_id",
         F.col("run_no").alias("turn_no"),
         "user_type",
         "started_at",
         "ended_at",
-        F.col("weight").alias("num_messages"),
+        F.col("num_rows").alias("num_messages"),
         seconds_between("previous_ended_at", "started_at").alias("wait_seconds"),
     )
 
@@ -128,7 +129,7 @@ def stage_moves(messages: DataFrame) -> DataFrame:
     """
     stages = timed(messages).select("order_id", _SENT_AT, clean_code("order_stage").alias("to_stage"))
     in_order = Ordering(["order_id"], _SENT_AT, ties=["to_stage"])
-    steps = in_order.annotate(stages.dropna().distinct(), from_stage=in_order.previous(F.col("to_stage")))
+    steps = in_order.annotate(stages.dropna(), from_stage=in_order.previous(F.col("to_stage")))
     moves = (
         steps.where(F.col("from_stage") != F.col("to_stage"))
         .groupBy("from_stage", "to_stage")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators.conversations import order_conversations
-from doorstep.plans.queries import conversation_metrics, orders_and_messages
+from doorstep.plans.queries import orders_and_messages, warehouse_with_gold
 from doorstep.reports import dashboards, dialogue, sketches, workload
 from doorstep.sources.files import load_table
 from doorstep.storage.warehouse import Warehouse
@@ -20,7 +20,7 @@ def _gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_daily_contact_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of orders with a conversation per city and day, in SQL on the stored gold table."""
-    return dashboards.contact_rates(conversation_metrics(spark, data_dir))
+    return dashboards.contact_rates(warehouse_with_gold(spark, data_dir))
 
 
 def contact_cube(spark: SparkSession, data_dir: str) -> DataFrame:

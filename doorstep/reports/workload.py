@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.functions.clock import day_of, month_of, seconds_between
+from doorstep.functions.clock import day_of, microsecond, month_of, seconds_between
 from doorstep.functions.senders import COURIER, CUSTOMER, UNIDENTIFIED, messages_by_side, sent_by
-from doorstep.operators.conversations import timed, two_sided_instants
+from doorstep.operators.conversations import timed, two_sided
 from doorstep.operators.percentiles import percentile_of, value_places
-from doorstep.operators.sequences import Ordering, Reach
+from doorstep.operators.sequences import COPIES, Ordering, Reach
+from doorstep.storage.scratch import checkpoint
 
 _SENT_AT = "message_sent_time"
 
@@ -33,7 +34,7 @@ def weekly_load(messages: DataFrame) -> DataFrame:
 
 def _span_edges(messages: DataFrame, *keys: str) -> DataFrame:
     """Two rows per group: its first time as ``at`` with ``is_end`` false, and its last with it true."""
-    spans = messages.groupBy(*keys).agg(F.array(F.min(_SENT_AT), F.max(_SENT_AT)).alias("span"))
+    spans = checkpoint(messages.groupBy(*keys).agg(F.array(F.min(_SENT_AT), F.max(_SENT_AT)).alias("span")))
     edges = spans.select(*keys, F.posexplode("span").alias("edge_no", "at"))
     return edges.select(*keys, "at", (F.col("edge_no") == 1).alias("is_end"))
 
@@ -44,20 +45,18 @@ def open_conversation_peaks(messages: DataFrame) -> DataFrame:
     A conversation is open from its first message to its last, both included. The number open is a running
     balance of starts and ends, so conversations are never compared in pairs.
     """
-    instants = (
-        _span_edges(timed(messages), "order_id")
-        .groupBy("at")
-        .agg(F.count_if(~F.col("is_end")).alias("starts"), F.count_if("is_end").alias("ends"))
-    )
-    in_time = Ordering([], "at")
-    balance = in_time.running(F.sum, F.col("starts") - F.col("ends"), Reach.UNTIL_NOW)
-    now_open = F.col("balance") + F.col("ends")
+    is_end, copies = F.col("is_end"), F.col(COPIES)
+    # A conversation still counts at its last instant, so it leaves the balance a microsecond later.
+    takes_effect = F.when(is_end, F.col("at") + microsecond()).otherwise(F.col("at"))
+    edges = _span_edges(timed(messages), "order_id").select(takes_effect.alias("at"), is_end)
+    in_time, now_open = Ordering([], "at"), F.col("now_open")
+    balance = in_time.running(F.sum, F.when(is_end, -copies).otherwise(copies), Reach.UNTIL_NOW)
     return (
-        in_time.annotate(instants, balance=balance)
-        .where(F.col("starts") > 0)
+        in_time.annotate(edges, now_open=balance)
+        .where(~is_end)
         .groupBy(day_of("at").alias("start_date"))
         .agg(
-            F.sum("starts").alias("num_started"),
+            F.sum(copies).alias("num_started"),
             F.max(now_open).alias("peak_open"),
             F.min_by("at", F.struct(-now_open, "at")).alias("peak_at"),
         )
@@ -96,15 +95,15 @@ def courier_scorecards(messages: DataFrame) -> DataFrame:
     """
     chats = _with_courier(messages)
     volumes = chats.groupBy("courier_id").agg(F.count_distinct("order_id").alias("num_orders"), *messages_by_side())
-    side, in_order = F.col("user_type"), Ordering(["courier_id", "order_id"], _SENT_AT)
+    side, in_order = F.col("user_type"), Ordering(["order_id", "courier_id"], _SENT_AT)
     answered_at = in_order.running(F.min, F.when(side == COURIER, F.col(_SENT_AT)), Reach.FROM_NOW)
     questions = (
-        in_order.annotate(two_sided_instants(chats, "courier_id"), answered_at=answered_at)
+        in_order.annotate(two_sided(chats, "courier_id"), answered_at=answered_at)
         .where(side == CUSTOMER)
         .withColumn("wait", seconds_between(_SENT_AT, "answered_at"))
     )
     waits = (
-        value_places(questions, ["courier_id"], "wait", weight="count")
+        value_places(questions, ["courier_id"], "wait", weight=COPIES)
         .groupBy("courier_id")
         .agg(F.sum("frequency").alias("answered"), percentile_of("wait", 50).alias("median_wait_seconds"))
     )

@@ -1,6 +1,6 @@
 """The Spark session that the command line uses, and running independent steps side by side in a session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -9,15 +9,12 @@ from pyspark.sql import SparkSession
 MAX_PARALLEL_STEPS = 4
 
 
-def build_session(
-    app_name: str, persistent_catalog: bool = True, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or join a session. Master, memory and shuffle sizes are left to ``spark-submit``.
+def build_session(app_name: str) -> SparkSession:
+    """A session that records tables in the Hive metastore, where later jobs find them.
 
-    With ``persistent_catalog`` tables are recorded in the Hive metastore, where later jobs find them.
+    Master, memory, shuffle sizes and the metastore's address are left to ``spark-submit``.
     """
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
-    return (builder.enableHiveSupport() if persistent_catalog else builder).getOrCreate()
+    return SparkSession.builder.appName(app_name).enableHiveSupport().getOrCreate()
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -53,6 +53,12 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.catalog_name(table))
         return self.spark.table(self.catalog_name(table))
 
+    def preview(self, table: str) -> None:
+        """Print the table's columns and five of its rows."""
+        stored = self.read(table)
+        stored.printSchema()
+        stored.show(5, truncate=False, vertical=True)
+
     def properties(self, table: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name(table)}").collect())
 

@@ -1,7 +1,7 @@
 """State per key that never expires, kept in a table to which each batch adds the rows that it changed."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,12 @@ IS_STORED = "is_stored"
 _VERSION = "version"
 
 
+def latest_states(versions: DataFrame, key: str) -> DataFrame:
+    """Each key's newest row among rows of a :class:`Changelog` table."""
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(_VERSION)))
+    return versions.withColumn("age", age).where("age = 1").drop("age", _VERSION)
+
+
 @dataclass(frozen=True)
 class Changelog:
     """A table with one partition per version, in which a key's state is its row of the highest version.
@@ -26,42 +32,46 @@ class Changelog:
         warehouse: Holds the table.
         table: The table's name.
         key: The column by which state is kept; never null.
+        aggregates: Merge a key's stored state with a batch's rows for it.
+        derived: Further columns that follow from a state, stored beside it for the table's readers.
         max_versions: How many partitions may pile up before they are folded into a snapshot.
     """
 
     warehouse: Warehouse
     table: str
     key: str
+    aggregates: Sequence[Column]
+    derived: Mapping[str, Column] = field(default_factory=dict)
     max_versions: int = 50
 
-    def create(self, deltas: DataFrame, aggregates: Sequence[Column]) -> None:
+    def create(self, deltas: DataFrame) -> None:
         """Create the table for merges of this shape, unless it exists. ``deltas`` is not read."""
-        states = deltas.withColumn(IS_STORED, F.lit(False)).groupBy(self.key).agg(*aggregates)
-        self.warehouse.create(self.table, states.withColumn(_VERSION, F.lit(0).cast("long")).schema, _VERSION)
+        if not self.warehouse.exists(self.table):
+            self.warehouse.create(self.table, self._merged(deltas, deltas, version=0).schema, _VERSION)
 
     def current(self) -> DataFrame:
         """The latest state of every key."""
-        return self._latest(self.warehouse.read(self.table))
+        return latest_states(self.warehouse.read(self.table), self.key)
 
-    def merge(self, deltas: DataFrame, batch_id: int, aggregates: Sequence[Column]) -> DataFrame:
+    def merge(self, deltas: DataFrame, batch_id: int) -> DataFrame:
         """Aggregate each key's ``deltas`` with its stored state; store and return the new states."""
         version = 2 * batch_id + 1
         self._compact_before(version)
         earlier = self.warehouse.read(self.table).where(F.col(_VERSION) < version)
-        stored = self._latest(narrow_to_keys(earlier, deltas, self.key)).select(deltas.columns)
-        changed = (
-            stored.withColumn(IS_STORED, F.lit(True))
+        stored = latest_states(narrow_to_keys(earlier, deltas, self.key), self.key)
+        self.warehouse.overwrite_partitions(self._merged(stored, deltas, version), self.table)
+        return self.warehouse.read(self.table).where(F.col(_VERSION) == version).drop(_VERSION)
+
+    def _merged(self, stored: DataFrame, deltas: DataFrame, version: int) -> DataFrame:
+        return (
+            stored.select(*deltas.columns, F.lit(True).alias(IS_STORED))
             .union(deltas.withColumn(IS_STORED, F.lit(False)))
             .groupBy(self.key)
-            .agg(*aggregates, F.bool_and(IS_STORED).alias("untouched"))
+            .agg(*self.aggregates, F.bool_and(IS_STORED).alias("untouched"))
             .where(~F.col("untouched"))
+            .drop("untouched")
+            .withColumns({**self.derived, _VERSION: F.lit(version).cast("long")})
         )
-        self.warehouse.overwrite_partitions(changed.withColumn(_VERSION, F.lit(version)), self.table)
-        return self.warehouse.read(self.table).where(F.col(_VERSION) == version).drop(_VERSION)
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
-        return versions.withColumn("age", age).where("age = 1").drop("age", _VERSION)
 
     def _compact_before(self, version: int) -> None:
         stored, snapshot = self.warehouse.partitions(self.table), version - 1
@@ -71,6 +81,6 @@ class Changelog:
         if snapshot not in stored:
             if len(superseded) < self.max_versions:
                 return
-            states = self._latest(self.warehouse.read(self.table).where(F.col(_VERSION) < snapshot))
+            states = latest_states(self.warehouse.read(self.table).where(F.col(_VERSION) < snapshot), self.key)
             self.warehouse.overwrite_partitions(states.withColumn(_VERSION, F.lit(snapshot)), self.table)
         self.warehouse.drop_partitions(self.table, superseded)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.functions.clock import day_of, month_of
-from doorstep.operators.changes import counted_changes, live_orders
+from doorstep.operators.changes import counted_changes, is_live, live_orders
 from doorstep.operators.conversations import (
-    attach_summaries,
+    SUMMARY_COLUMNS,
     conversation_states,
+    derived_measures,
+    gold_columns,
     merged_state,
-    summarize_states,
     with_order,
 )
 from doorstep.plans.gold import GOLD_TABLE
@@ -18,7 +19,7 @@ from doorstep.plans.monthly_orders import MONTH, count_orders_by_month
 from doorstep.schemas import DAY, MESSAGE_COLUMNS
 from doorstep.storage.partitions import in_partitions, partition_values
 from doorstep.storage.warehouse import Warehouse
-from doorstep.streaming.changelog import IS_STORED, Changelog
+from doorstep.streaming.changelog import IS_STORED, Changelog, latest_states
 from doorstep.streaming.runner import StreamRunner
 
 CONVERSATION_STATES = "state.conversations"
@@ -41,23 +42,23 @@ def _empty_batch(stream: DataFrame) -> DataFrame:
 
 
 def track_conversations(runner: StreamRunner, messages: DataFrame) -> list[StreamingQuery]:
-    """Store, after each batch, the new state of every conversation that it extends. Repeats count.
+    """Store, after each batch, the new state and measures of every conversation that it extends. Repeats count.
 
     A batch is reduced to one state per order and merged with the stored one, so earlier messages are never
     read again.
     """
-    states = Changelog(runner.warehouse, CONVERSATION_STATES, "order_id")
-    states.create(conversation_states(_empty_batch(messages)), merged_state())
+    states = Changelog(runner.warehouse, CONVERSATION_STATES, "order_id", merged_state(), derived_measures())
+    states.create(conversation_states(_empty_batch(messages)))
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        states.merge(conversation_states(batch), batch_id, merged_state())
+        states.merge(conversation_states(batch), batch_id)
 
     return [runner.for_each_batch(messages, CONVERSATION_STATES, extend)]
 
 
 def current_conversations(warehouse: Warehouse) -> DataFrame:
     """The measures of every conversation that :func:`track_conversations` has seen."""
-    return summarize_states(Changelog(warehouse, CONVERSATION_STATES, "order_id").current())
+    return latest_states(warehouse.read(CONVERSATION_STATES), "order_id").select("order_id", *SUMMARY_COLUMNS)
 
 
 def _winning_change() -> list[Column]:
@@ -73,7 +74,8 @@ def _gold_deltas(batch: DataFrame) -> DataFrame:
 
 
 def _gold_rows(states: DataFrame) -> DataFrame:
-    return attach_summaries(live_orders(states), summarize_states(states))
+    live = states.where(is_live()).select("*", "change.city_code", "change.creation_time")
+    return live.withColumns(derived_measures()).select(gold_columns())
 
 
 def _update_gold(warehouse: Warehouse, changed: DataFrame) -> None:
@@ -92,13 +94,13 @@ def maintain_gold(runner: StreamRunner, order_events: DataFrame, messages: DataF
     """
     distinct_messages = with_order(messages).select(*MESSAGE_COLUMNS).dropDuplicates()
     records = distinct_messages.unionByName(counted_changes(order_events), allowMissingColumns=True)
-    warehouse, aggregates = runner.warehouse, [*_winning_change(), *merged_state()]
-    states = Changelog(warehouse, GOLD_STATES, "order_id")
-    states.create(_gold_deltas(_empty_batch(records)), aggregates)
+    warehouse = runner.warehouse
+    states = Changelog(warehouse, GOLD_STATES, "order_id", [*_winning_change(), *merged_state()])
+    states.create(_gold_deltas(_empty_batch(records)))
     warehouse.create(GOLD_TABLE, _gold_rows(states.current()).schema, DAY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _update_gold(warehouse, states.merge(_gold_deltas(batch), batch_id, aggregates))
+        _update_gold(warehouse, states.merge(_gold_deltas(batch), batch_id))
 
     return [runner.with_settings(_STATE_ON_DISK).for_each_batch(records, GOLD_TABLE, apply)]
 
@@ -117,15 +119,16 @@ def maintain_monthly_counts(runner: StreamRunner, order_events: DataFrame) -> li
 
     The counts move by what the batch's orders change, so the other orders are not counted again.
     """
-    warehouse, total = runner.warehouse, [F.sum("num_orders").alias("num_orders")]
-    orders, months = Changelog(warehouse, ORDER_STATES, "order_id"), Changelog(warehouse, MONTH_STATES, MONTH)
-    orders.create(counted_changes(_empty_batch(order_events)), _winning_change())
-    months.create(_month_deltas(orders.current()), total)
+    warehouse = runner.warehouse
+    orders = Changelog(warehouse, ORDER_STATES, "order_id", _winning_change())
+    months = Changelog(warehouse, MONTH_STATES, MONTH, [F.sum("num_orders").alias("num_orders")])
+    orders.create(counted_changes(_empty_batch(order_events)))
+    months.create(_month_deltas(orders.current()))
     warehouse.create(LIVE_MONTHLY_ORDERS, months.current().schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = orders.merge(counted_changes(batch), batch_id, _winning_change())
-        months.merge(_month_deltas(changed), batch_id, total)
+        changed = orders.merge(counted_changes(batch), batch_id)
+        months.merge(_month_deltas(changed), batch_id)
         warehouse.overwrite(months.current().where(F.col("num_orders") > 0), LIVE_MONTHLY_ORDERS)
 
     return [runner.for_each_batch(order_events, LIVE_MONTHLY_ORDERS, apply)]

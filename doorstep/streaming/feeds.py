@@ -27,14 +27,14 @@ class FeedFolder:
     path: str
     schema: StructType
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
-        if max_files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(self.path)
-
-    def publish(self, records: DataFrame) -> None:
-        records.select(self.schema.names).write.mode("append").parquet(self.path)
+    def stream(self) -> DataFrame:
+        """The records as a stream. A batch takes all files that have arrived, so their order does not matter."""
+        return self.spark.readStream.schema(self.schema).parquet(self.path)
+
+    def publish(self, records: DataFrame, records_per_file: int = 0) -> None:
+        """Add the records as new files; ``records_per_file`` starts another file after that many."""
+        writer = records.select(self.schema.names).write.option("maxRecordsPerFile", records_per_file)
+        writer.mode("append").parquet(self.path)
 
     def close(self) -> None:
         """Publish the end marker. Windowed jobs take any later record for too late."""

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.functions.arrival import is_early, is_late, is_on_time
 from doorstep.functions.clock import day_of
-from doorstep.functions.payloads import decode, parse_objects
 from doorstep.schemas import DAY, MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from doorstep.sources.payloads import decode_payloads
 from doorstep.streaming.feeds import EVENT_TIME, is_end_marker, on_time_events
 from doorstep.streaming.runner import StreamRunner
 
@@ -17,17 +17,9 @@ DISTINCT_MESSAGES = "silver.feed_messages"
 UNTIMELY_RECORDS = "quarantine.untimely_messages"
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
-    """The payload records with the message columns that they hold, and a ``reason`` if they are invalid."""
-    payload = F.col("payload")
-    parsed = records.withColumn("objects", parse_objects(payload, MESSAGE_SCHEMA))
-    # Unpacked by a generator, so that a filter on the result is not rewritten into many more parses.
-    return parsed.select(*records.columns, F.inline(F.array(decode(payload, F.col("objects"), MESSAGE_SCHEMA))))
-
-
 def land_payloads(runner: StreamRunner, payloads: DataFrame) -> list[StreamingQuery]:
     """Append each valid payload to bronze, decoded, however late or repeated; keep the others whole."""
-    decoded = decode_messages(payloads.where(~is_end_marker()))
+    decoded = decode_payloads(payloads.where(~is_end_marker()), MESSAGE_SCHEMA)
     is_valid = F.col("reason").isNull()
     valid = decoded.where(is_valid).drop("payload", "reason").withColumn(DAY, day_of("message_sent_time"))
     return [

@@ -1,11 +1,10 @@
 """The streaming jobs, each replayed over the archived feeds in a folder of Parquet tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.plans.bronze import BRONZE_ORDERS
 from doorstep.plans.gold import GOLD_TABLE
-from doorstep.sources.files import load_table
+from doorstep.sources.files import load_table, table_path
 from doorstep.storage.warehouse import Warehouse
 from doorstep.streaming import current, ingest, windows
 from doorstep.streaming.replay import Job, replay
@@ -30,8 +29,10 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_city_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time messages per hour and city."""
-    job = partial(windows.count_city_messages, orders=load_table(spark, data_dir, "delivery_orders"))
-    return _replayed(spark, data_dir, job, "message_feed").read(windows.CITY_VOLUME).drop(BATCH)
+    warehouse = Warehouse.isolated(spark)
+    warehouse.register(BRONZE_ORDERS, table_path(data_dir, "delivery_orders"))
+    replay(warehouse, windows.count_city_messages, [load_table(spark, data_dir, "message_feed")])
+    return warehouse.read(windows.CITY_VOLUME).drop(BATCH)
 
 
 def stream_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,16 @@ from doorstep.streaming.runner import StreamRunner, await_all
 
 Job = Callable[..., Sequence[StreamingQuery]]
 
+_MIN_RECORDS_PER_FILE = 2_500
 
-def _delivery_number(archive: DataFrame, clock: str, deliveries: int) -> Column:
-    """Cuts the archive's time span into deliveries of about equal size. Untimed rows come first."""
+
+def _plan_deliveries(archive: DataFrame, clock: str, deliveries: int) -> tuple[Column, int]:
+    """Each row's delivery number, from 0, and a delivery's rough size. Untimed rows come first."""
     micros = epoch_micros(clock)
     shares = [(number + 1) / deliveries for number in range(deliveries)]
-    ends = archive.agg(F.percentile_approx(micros, shares, 100)).first()[0] or []
-    return sum((F.when(micros > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+    ends, records = archive.agg(F.percentile_approx(micros, shares, 100), F.count("*")).first()
+    number = sum((F.when(micros > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
+    return number, records // deliveries
 
 
 def replay(
@@ -29,16 +32,16 @@ def replay(
     """Run ``job(runner, *streams)`` over all rows of the ``archives``, in the order of their ``clock``.
 
     After each delivery the job is started, catches up from its checkpoint and stops, as it would under a
-    scheduler. The last delivery closes the feeds. State is kept in one partition per core.
+    scheduler. The last delivery closes the feeds. Files and state are divided so that every core has a part.
     """
     spark, folder = warehouse.spark, new_folder(warehouse.spark, "replay")
+    cores = spark.sparkContext.defaultParallelism
     feeds = [FeedFolder(spark, f"{folder}/feed-{number}", rows.schema) for number, rows in enumerate(archives)]
-    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    runner = StreamRunner(warehouse, f"{folder}/checkpoints", settings=state_partitions)
-    delivery_number = _delivery_number(archives[0], clock, deliveries)
+    runner = StreamRunner(warehouse, f"{folder}/checkpoints", settings={"spark.sql.shuffle.partitions": str(cores)})
+    delivery_number, size = _plan_deliveries(archives[0], clock, deliveries)
     for number in range(deliveries):
         for feed, archive in zip(feeds, archives, strict=True):
-            feed.publish(archive.where(delivery_number == number))
+            feed.publish(archive.where(delivery_number == number), max(_MIN_RECORDS_PER_FILE, size // cores))
             if number == deliveries - 1:
                 feed.close()
         await_all(job(runner, *[feed.stream() for feed in feeds]))

@@ -1,7 +1,5 @@
 """Jobs that use only on-time records and emit each result once, when no such record can change it any more."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +9,7 @@ from doorstep.functions.senders import CUSTOMER, UNIDENTIFIED, messages_by_side,
 from doorstep.operators.conversations import with_order
 from doorstep.operators.joins import narrow_to_keys
 from doorstep.operators.sequences import Ordering, Reach
+from doorstep.plans.bronze import BRONZE_ORDERS
 from doorstep.reports.dialogue import SESSION_GAP_SECONDS
 from doorstep.streaming.feeds import EVENT_TIME, on_time_events
 from doorstep.streaming.runner import StreamRunner
@@ -31,8 +30,9 @@ def _with_window_start(closed: DataFrame) -> DataFrame:
     return closed.withColumn("window_start", from_epoch_micros(F.unix_micros("window.start"))).drop("window")
 
 
-def _volume_per_city(orders: DataFrame, order_hours: DataFrame) -> DataFrame:
-    cities = narrow_to_keys(orders, order_hours, "order_id").groupBy("order_id").agg(F.min("city_code").alias("city_code"))
+def _volume_per_city(order_hours: DataFrame, orders: DataFrame) -> DataFrame:
+    chatting = narrow_to_keys(orders, order_hours, "order_id")
+    cities = chatting.groupBy("order_id").agg(F.min("city_code").alias("city_code"))
     counts = ("num_messages", "courier_messages", "customer_messages")
     return (
         order_hours.join(cities, "order_id", "left")
@@ -41,10 +41,12 @@ def _volume_per_city(orders: DataFrame, order_hours: DataFrame) -> DataFrame:
     )
 
 
-def count_city_messages(runner: StreamRunner, messages: DataFrame, orders: DataFrame) -> list[StreamingQuery]:
+def count_city_messages(
+    runner: StreamRunner, messages: DataFrame, orders_table: str = BRONZE_ORDERS
+) -> list[StreamingQuery]:
     """Append each hour's message counts per city. An order with several rows has their smallest city code.
 
-    The stream counts per order, and the stored ``orders`` are looked up only when an hour closes. So the
+    The stream counts per order, and the stored orders are looked up only when an hour closes. So the
     busiest order reaches that join as a single row.
     """
     order_hours = (
@@ -52,12 +54,15 @@ def count_city_messages(runner: StreamRunner, messages: DataFrame, orders: DataF
         .groupBy(F.window(EVENT_TIME, "1 hour"), "order_id")
         .agg(F.count("*").alias("num_messages"), *messages_by_side())
     )
+
+    def volumes(closed: DataFrame) -> DataFrame:
+        return _volume_per_city(closed, runner.warehouse.read(orders_table))
+
     columns = (
         "hour_start timestamp_ntz, city_code string, "
         "num_messages bigint, courier_messages bigint, customer_messages bigint"
     )
-    finish = partial(_volume_per_city, orders)
-    return [runner.append_finished(_with_window_start(order_hours), finish, CITY_VOLUME, columns)]
+    return [runner.append_finished(_with_window_start(order_hours), volumes, CITY_VOLUME, columns)]
 
 
 def emit_sessions(runner: StreamRunner, messages: DataFrame) -> list[StreamingQuery]:
@@ -92,7 +97,7 @@ def _held_until_decided(marks: DataFrame, wait_seconds: int) -> DataFrame:
 def _first_responses(closed: DataFrame, wait_seconds: int) -> DataFrame:
     """``order_id``, ``at`` and ``responded_at``, null if not within the wait, of the closed windows' calls."""
     at, responded_at, wait = F.col("at"), F.col("responded_at"), seconds(wait_seconds)
-    in_order = Ordering(["order_id", "window_start"], "at", slice_seconds=10)
+    in_order = Ordering(["order_id", "window_start"], "at")
     next_response = in_order.running(F.min, F.when(F.col("has_response"), at), Reach.FROM_NOW)
     instants = in_order.annotate(closed, responded_at=next_response)
     calls = instants.where(F.col("has_call") & (at < F.col("window_start") + wait))
@@ -122,7 +127,8 @@ def match_first_contacts(runner: StreamRunner, order_events: DataFrame, messages
         order_events, "creation_time", "order_id", F.col("creation_time").alias("at"), "change_type"
     ).where(F.col("change_type") == "insert")
     chats = on_time_events(messages, _SENT_AT, "order_id", F.col(_SENT_AT).alias("at"))
-    marks = orders.drop("change_type").withColumn("is_call", F.lit(True)).union(chats.withColumn("is_call", F.lit(False)))
+    calls = orders.drop("change_type").withColumn("is_call", F.lit(True))
+    marks = calls.unionByName(chats.withColumn("is_call", F.lit(False)))
 
     def contacts(closed: DataFrame) -> DataFrame:
         return _first_responses(closed, FIRST_CONTACT_SECONDS).toDF("order_id", "creation_time", "first_contact_at")

@@ -23,6 +23,7 @@ STATEMENTS = {
     plans.silver_orders: plans_sql.SILVER_ORDERS_SQL,
     plans.silver_messages: plans_sql.SILVER_MESSAGES_SQL,
     plans.order_history_snapshot: plans_sql.ORDER_HISTORY_SQL,
+    plans.messages_with_order_version: plans_sql.MESSAGE_ORDER_VERSIONS_SQL,
     plans.conversation_summary: plans_sql.CONVERSATION_SUMMARY_SQL,
     plans.conversation_metrics: plans_sql.GOLD_SQL,
     plans.conversation_metrics_as_written: plans_sql.GOLD_WITH_FIRST_STAGE_SQL,
@@ -37,6 +38,8 @@ STATEMENTS = {
     plans.shared_orders_monthly_count: plans_sql.BENCHMARK_MONTHLY_COUNTS_SQL,
     quality.source_not_null_check: quality_sql.NULL_DESCRIPTOR_IDS_SQL,
     quality.source_test_suite: quality_sql.SOURCE_TEST_RESULTS_SQL,
+    quality.source_freshness: quality_sql.SOURCE_FRESHNESS_SQL,
+    quality.extract_reconciliation: quality_sql.FAITHFUL_EXTRACT_SQL,
     quality.source_column_profile: quality_sql.COLUMN_PROFILE_SQL,
     quality.classify_sender_by_app: quality_sql.SENDER_LABEL_AGREEMENT_SQL,
     quality.last_stage_variant_diff: quality_sql.STAGE_RULE_DIFFERENCES_SQL,
