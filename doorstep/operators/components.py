@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.joins import split_lookup_join
+from doorstep.operators.joins import lookup_join
 from doorstep.storage.scratch import Scratch, checkpoint
 
 
@@ -55,4 +55,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         components = members.groupBy("target").agg(
             F.min("node").alias("component_id"), F.count("*").alias("component_size")
         )
-        return checkpoint(split_lookup_join(members, components, "target").drop("target"))
+        return checkpoint(lookup_join(members, components, ["target"]).drop("target"))

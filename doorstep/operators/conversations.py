@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.clock import day_of, epoch_micros, seconds_between
 from doorstep.functions.senders import COURIER, CUSTOMER, UNIDENTIFIED, sender_type, sent_by
-from doorstep.operators.joins import lookup_join, rows_missing_from
+from doorstep.operators.joins import lookup_join
 from doorstep.schemas import DAY
 
 StageRule = Literal["last", "first"]
@@ -155,20 +155,13 @@ def order_conversations(orders: DataFrame, messages: DataFrame, stage: StageRule
 
 
 def match_orders_and_conversations(orders: DataFrame, messages: DataFrame, keep: Keep = "both") -> DataFrame:
-    """Gold rows for all orders, all conversations or both, with ``found_in`` telling which side has them.
-
-    Unknown order ids are added to the orders before a left join, because Spark cannot split a skewed
-    partition of a full outer join.
-    """
+    """Gold rows for all orders, all conversations or both, with ``found_in`` telling which side has them."""
     if keep not in ("orders", "conversations", "both"):
         raise ValueError(f"cannot keep {keep!r}")
-    subjects = orders.select("order_id", "city_code", "creation_time", F.lit(True).alias("is_order"))
-    if keep != "orders":
-        unknown = rows_missing_from(with_order(messages).select("order_id"), orders)
-        subjects = subjects.unionByName(unknown.withColumn("is_order", F.lit(False)), allowMissingColumns=True)
+    orders = orders.select("order_id", "city_code", "creation_time", F.lit(True).alias("is_order"))
+    matched = lookup_join(orders, summarize_conversations(messages), ["order_id"], keep_unused=keep != "orders")
     found_in = (
-        F.when(~F.col("is_order"), "messages_only").when(has_conversation(), "both").otherwise("orders_only")
+        F.when(F.col("is_order").isNull(), "messages_only").when(has_conversation(), "both").otherwise("orders_only")
     )
-    matched = lookup_join(subjects, summarize_conversations(messages), ["order_id"])
     rows = matched.select(*gold_columns(), found_in.alias("found_in"))
     return rows.where(has_conversation()) if keep == "conversations" else rows

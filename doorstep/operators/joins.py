@@ -1,40 +1,59 @@
 """Joins that stay balanced when one key, or the null key, holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.skew import heavy_keys
+from doorstep.operators.skew import find_heavy
 
 # Two million 64-bit keys make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 
-_SALT = "join_salt"
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], keep_unused: bool = False) -> DataFrame:
+    """Left-join ``rows`` to a ``lookup`` that has one row per key; ``keep_unused`` makes it a full join.
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``rows`` to a ``lookup`` that has one row per key, where a hot key is possible but unusual.
-
-    An extra join column does two things. It scatters the rows with a null key, which match nothing. And it
-    makes both sides reach the join straight from a shuffle, which Spark requires before it splits a skewed
-    partition at run time: a lookup that keeps the partitioning of its own aggregation switches that off.
+    A counting pass finds the heavy keys first, because Spark's own skew handling does not cover them: it is
+    off in full joins and where the lookup keeps the partitioning of its aggregation, and it goes by
+    compressed bytes, of which a million equal rows have few.
     """
-    unmatchable = F.greatest(F.lit(False), *[F.col(key).isNull() for key in keys])
-    scattered = rows.withColumn(_SALT, F.when(unmatchable, F.xxhash64(*rows.columns)).otherwise(0))
-    return scattered.join(lookup.withColumn(_SALT, unmatchable.cast("long")), [*keys, _SALT], "left").drop(_SALT)
+    return split_join(rows, lookup, keys, find_heavy(rows, keys), keep_unused)
 
 
-def split_lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """A :func:`lookup_join` for rows that are known to have hot keys, such as messages by order.
+def split_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_heavy: Column | None, keep_unused: bool = False
+) -> DataFrame:
+    """A :func:`lookup_join` for a caller that has found the heavy keys of ``rows`` already.
 
-    One counting pass finds the heavy keys. Their rows, and those without a key, are not shuffled at all: the
-    lookup's single row for each heavy key is broadcast to them.
+    Their rows are not shuffled at all: the lookup's single row for each of those few keys is broadcast.
+    """
+    keys, how = list(keys), "full" if keep_unused else "left"
+    if is_heavy is None:
+        return rows.join(lookup, keys, how)
+    heavy_rows, heavy_lookup = rows.where(is_heavy), lookup.where(is_heavy)
+    parts = [
+        rows.where(~is_heavy).join(lookup.where(~is_heavy), keys, how),
+        heavy_rows.join(F.broadcast(heavy_lookup), keys, "left"),
+    ]
+    if keep_unused:
+        parts.append(heavy_lookup.join(heavy_rows.select(keys).distinct(), keys, "left_anti"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def divide_by_keys(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is in ``listed``, which has each key once, and all other rows.
+
+    The keys are broadcast if a count shows that they are few, and else go through a :func:`lookup_join`.
     """
-    is_heavy = F.col(key).isin(heavy_keys(rows, key))
-    stays = is_heavy | F.col(key).isNull()
-    in_place = rows.where(stays).join(F.broadcast(lookup.where(is_heavy)), key, "left")
-    return rows.where(~stays).join(lookup, key, "left").unionByName(in_place)
+    marks = listed.select(key, F.lit(True).alias("is_listed"))
+    if marks.count() <= MAX_BROADCAST_KEYS:
+        marked = rows.join(F.broadcast(marks), key, "left")
+    else:
+        marked = lookup_join(rows, marks, [key])
+    is_listed = F.col("is_listed").isNotNull()
+    return marked.where(is_listed).select(rows.columns), marked.where(~is_listed).select(rows.columns)
 
 
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -5,22 +5,28 @@ customer. Here the second set's effects are eliminated from the normal equations
 ``(diag(own) - C C') x = b`` is solved by preconditioned conjugate gradients, each product being two joins.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.joins import lookup_join
+from doorstep.operators.joins import split_join
+from doorstep.operators.skew import find_heavy
 from doorstep.storage.scratch import Scratch, checkpoint
 
 MAX_STEPS = 500
 
+# For "subject" and for "other", the condition that tells the ids with very many partners.
+Hubs = Mapping[str, Column | None]
+
 
-def _links(pairs: DataFrame, penalty: float) -> DataFrame:
+def _links(pairs: DataFrame, hubs: Hubs, penalty: float) -> DataFrame:
     """Per pair of ids: its entry ``coupling`` of C, and its parts of the right-hand side and the row sum."""
     mean = pairs.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0
     centred = pairs.withColumn("total", F.col("total") - F.col("n") * mean)
     others = centred.groupBy("other").agg(F.sum("n").alias("other_n"), F.sum("total").alias("other_total"))
     n, damped_n = F.col("n"), F.col("other_n") + penalty
-    return lookup_join(centred, others, ["other"]).select(
+    return split_join(centred, others, ["other"], hubs["other"]).select(
         "subject",
         "other",
         n,
@@ -43,16 +49,16 @@ def _starting_point(links: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def _with_product(state: DataFrame, links: DataFrame) -> DataFrame:
+def _with_product(state: DataFrame, links: DataFrame, hubs: Hubs) -> DataFrame:
     """Add ``product``, the system's matrix times the ``direction`` column."""
     couplings = links.select("subject", "other", "coupling")
     outward = (
-        couplings.join(state.select("subject", "direction"), "subject")
+        split_join(couplings, state.select("subject", "direction"), ["subject"], hubs["subject"])
         .groupBy("other")
         .agg(F.sum(F.col("coupling") * F.col("direction")).alias("outward"))
     )
     back = (
-        lookup_join(couplings, outward, ["other"])
+        split_join(couplings, outward, ["other"], hubs["other"])
         .groupBy("subject")
         .agg(F.sum(F.col("coupling") * F.col("outward")).alias("back"))
     )
@@ -75,14 +81,16 @@ def crossed_effects(
     residual, direction = F.col("residual"), F.col("direction")
     scaled = residual / F.col("diagonal")
     with Scratch(rows.sparkSession) as scratch:
-        links = scratch.store(_links(scratch.store(pairs), penalty))
+        pairs = scratch.store(pairs)
+        hubs = {side: find_heavy(pairs, [side]) for side in ("subject", "other")}
+        links = scratch.store(_links(pairs, hubs, penalty))
         state, last_norm = scratch.store(_starting_point(links, penalty)), float("inf")
         for _ in range(MAX_STEPS):
             norm, error = state.agg(F.sum(residual * scaled), F.max(F.abs(residual) / F.col("row_sum"))).first()
             if error is None or error <= tolerance:
                 return checkpoint(state.select("subject", "n", "effect").toDF(subject, "num_rows", "effect"))
             state = state.withColumn("direction", scaled + direction * (norm / last_norm))
-            state = scratch.store(_with_product(state, links))
+            state = scratch.store(_with_product(state, links, hubs))
             step = norm / state.agg(F.sum(direction * F.col("product"))).first()[0]
             moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * F.col("product")}
             state, last_norm = state.withColumns(moved), norm

@@ -13,7 +13,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from doorstep.operators.skew import heavy_keys, shuffle_partitions, with_time_slices
+from doorstep.operators.skew import find_heavy, shuffle_partitions, with_time_slices
 
 # The column that says how many equal input rows a row stands for.
 COPIES = "copies"
@@ -70,7 +70,7 @@ class Measure:
 class Ordering:
     """How rows line up: per ``keys``, which must not be null, by ``time`` and then ``ties``, nulls first.
 
-    The first of the keys decides which rows are heavy. Without keys all rows form one heavy sequence.
+    Without keys all rows form one heavy sequence.
     """
 
     keys: Sequence[str]
@@ -169,12 +169,12 @@ class Ordering:
         rows = rows.withColumn(COPIES, F.lit(1).cast("long"))
         if not self.keys:
             return in_slices(with_time_slices(rows, self.time, _SLICE))
-        heavy = heavy_keys(rows, self.keys[0])
-        is_heavy = F.col(self.keys[0]).isin(heavy)
-        ordinary = in_one_piece(rows.where(~is_heavy).repartition(*self.keys).withColumn(_SLICE, F.lit(0)))
-        if not heavy:
-            return ordinary
-        return ordinary.unionByName(in_slices(with_time_slices(rows.where(is_heavy), self.time, _SLICE)))
+        is_heavy = find_heavy(rows, self.keys)
+        ordinary = rows if is_heavy is None else rows.where(~is_heavy)
+        result = in_one_piece(ordinary.repartition(*self.keys).withColumn(_SLICE, F.lit(0)))
+        if is_heavy is None:
+            return result
+        return result.unionByName(in_slices(with_time_slices(rows.where(is_heavy), self.time, _SLICE)))
 
     def _gathered(self, sliced: DataFrame) -> DataFrame:
         """Each slice in one task. An instant cannot be cut, so its copies are merged before they travel."""

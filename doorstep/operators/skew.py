@@ -3,16 +3,18 @@
 What is measured here only decides where rows are processed. It never changes a result.
 """
 
+from collections.abc import Sequence
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.clock import epoch_micros
 
-# A key is heavy if it alone would fill more than this part of an average shuffle partition.
+# A key is heavy if it fills more than this part of an average shuffle partition, and has more rows than this.
 HEAVY_SHARE = 0.25
+MIN_HEAVY_ROWS = 1_000
 # Slices reach tasks by their hash, which spreads them evenly only if there are enough.
 MIN_SLICES = 64
 
@@ -21,11 +23,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_keys(rows: DataFrame, key: str) -> list:
-    """The non-null values of ``key`` that are heavy: fewer than four per shuffle partition, whatever the data."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+def find_heavy(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Count the rows per key, null being a key too, and return a condition that holds for the heavy keys.
+
+    There are fewer than four of them per shuffle partition, whatever the data. ``None`` means that there are
+    none. The condition is never null, and fits any table with these key columns.
+    """
+    fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    counts = rows.groupBy(*keys).count()
     average_partition = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
-    return sorted(row[key] for row in counts.where(F.col("count") > average_partition * HEAVY_SHARE).collect())
+    heavy = counts.where(F.col("count") > F.greatest(average_partition * HEAVY_SHARE, F.lit(MIN_HEAVY_ROWS)))
+    fingerprints = sorted(row[0] for row in heavy.select(fingerprint).collect())
+    return fingerprint.isin(fingerprints) if fingerprints else None
 
 
 def with_time_slices(rows: DataFrame, time: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from doorstep.functions.clock import DayRange, day_of
 from doorstep.operators.changes import latest_changes, live_orders, unusable_reason
-from doorstep.operators.joins import rows_missing_from
+from doorstep.operators.joins import divide_by_keys, rows_missing_from
 from doorstep.schemas import DAY, MESSAGE_COLUMNS
 from doorstep.sources.base import TableSource
 from doorstep.storage.partitions import in_partitions, partition_values
@@ -92,11 +92,9 @@ def upsert_orders(warehouse: Warehouse, events: DataFrame, table: str = BRONZE_O
     _quarantine_changes(warehouse, events)
     with Scratch(warehouse.spark) as scratch:
         changes = scratch.store(latest_changes(events))
-        stored = warehouse.read(table)
-        leaving = stored.join(changes, "order_id", "left_semi")
+        leaving, staying = divide_by_keys(warehouse.read(table), changes, "order_id")
         entering = with_day(live_orders(changes), "creation_time")
         touched = in_partitions(DAY, partition_values(leaving.unionByName(entering), DAY))
-        staying = stored.join(changes, "order_id", "left_anti")
         warehouse.replace_where(staying.unionByName(entering), table, touched)
 
 

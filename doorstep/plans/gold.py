@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.clock import DayRange
 from doorstep.operators.conversations import StageRule, order_conversations
-from doorstep.operators.joins import narrow_to_keys
+from doorstep.operators.joins import divide_by_keys, narrow_to_keys
 from doorstep.plans.bronze import BRONZE_MESSAGES, BRONZE_ORDERS, new_messages
 from doorstep.schemas import DAY
 from doorstep.storage.partitions import in_partitions, partition_values
@@ -59,13 +59,10 @@ def merge_late_messages(
     with Scratch(warehouse.spark) as scratch:
         added = scratch.store(new_messages(delivered, stored))
         affected_ids = scratch.store(added.select("order_id").distinct())
-        orders = scratch.store(
-            gold.join(affected_ids, "order_id", "left_semi").select(
-                "order_id", "city_code", F.col("order_created_at").alias("creation_time"), DAY
-            )
-        )
-        messages = narrow_to_keys(stored.unionByName(added), affected_ids, "order_id")
-        same_days = gold.where(in_partitions(DAY, partition_values(orders, DAY)))
-        unaffected = same_days.join(affected_ids, "order_id", "left_anti")
-        warehouse.overwrite_partitions(unaffected.unionByName(order_conversations(orders, messages)), GOLD_TABLE)
+        affected, unaffected = divide_by_keys(gold, affected_ids, "order_id")
+        created_at = F.col("order_created_at").alias("creation_time")
+        orders = scratch.store(affected.select("order_id", "city_code", created_at, DAY))
+        recomputed = order_conversations(orders, narrow_to_keys(stored.unionByName(added), affected_ids, "order_id"))
+        same_days = unaffected.where(in_partitions(DAY, partition_values(orders, DAY)))
+        warehouse.overwrite_partitions(same_days.unionByName(recomputed), GOLD_TABLE)
         warehouse.append(added, messages_table)

@@ -8,7 +8,7 @@ from doorstep.functions.clock import day_of, month_of
 from doorstep.functions.senders import UNIDENTIFIED, sender_type, sender_type_by_app, sent_by
 from doorstep.operators.calendar import fill_gaps
 from doorstep.operators.conversations import reported_stage, timed, with_order
-from doorstep.operators.joins import lookup_join, split_lookup_join
+from doorstep.operators.joins import lookup_join
 from doorstep.operators.sequences import Ordering, Reach
 from doorstep.quality.data_tests import DataTest, RelationshipTest, RowTest, UniqueTest, not_null
 from doorstep.schemas import DAY, MESSAGE_COLUMNS
@@ -103,7 +103,7 @@ def account_for_messages(orders: DataFrame, messages: DataFrame) -> DataFrame:
     needed = messages.select("order_id", "message_sent_time", sent_by(UNIDENTIFIED).alias("is_unidentified"))
     is_known, is_unidentified = F.col("is_known").isNotNull(), F.col("is_unidentified")
     return (
-        split_lookup_join(needed, known_orders, "order_id")
+        lookup_join(needed, known_orders, ["order_id"])
         .groupBy(day_of("message_sent_time").alias("sent_date"))
         .agg(
             F.count("*").alias("num_messages"),

@@ -1,7 +1,8 @@
-"""The Spark session that the command line uses, and running independent steps side by side in a session."""
+"""Starting a Spark session, changing its settings for a moment, and running steps side by side in it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,6 +18,22 @@ def build_session(app_name: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).enableHiveSupport().getOrCreate()
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings until the ``with`` block ends."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run the steps at once and return their results. A failure is raised once all steps have ended."""
     with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:

@@ -1,7 +1,6 @@
 """Starting streams so that a restart loses nothing and doubles nothing."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from doorstep.session import settings_applied
 from doorstep.storage.partitions import arranged_for_writing
 from doorstep.storage.scratch import Scratch
 from doorstep.storage.warehouse import Warehouse
@@ -17,22 +17,6 @@ from doorstep.storage.warehouse import Warehouse
 BATCH = "batch_id"
 
 
-@contextmanager
-def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back right after."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @dataclass(frozen=True)
 class StreamRunner:
     """Where streams write, where they record their progress and how often they run.
@@ -42,7 +26,7 @@ class StreamRunner:
         checkpoints: A shared folder, in which each stream keeps a subfolder named after its table.
         interval: The time between batches, such as ``1 minute``. Without one a stream works off what is
             there and stops.
-        settings: Spark settings that apply to the streams but not to the rest of the session.
+        settings: Spark settings for the streams alone, which copy the session's settings as they start.
     """
 
     warehouse: Warehouse
@@ -58,7 +42,7 @@ class StreamRunner:
         """Append the stream to a table through Spark's file sink, whose log hides unfinished batches."""
         self.warehouse.create_database(table.split(".")[0])
         writer = self._writer(arranged_for_writing(rows, partition_by), table)
-        with _with_settings(rows.sparkSession, self.settings):
+        with settings_applied(rows.sparkSession, self.settings):
             return writer.toTable(
                 self.warehouse.catalog_name(table), format=self.warehouse.table_format, partitionBy=partition_by
             )
@@ -76,7 +60,7 @@ class StreamRunner:
                 if not stored.isEmpty():
                     handle(stored, batch_id)
 
-        with _with_settings(rows.sparkSession, self.settings):
+        with settings_applied(rows.sparkSession, self.settings):
             return self._writer(rows, table).foreachBatch(store_and_handle).start()
 
     def append_finished(
