@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from doorstep.operators import skew
 from doorstep.storage.warehouse import Warehouse
 from tests.messy_tables import messy_tables, write_tables
 
@@ -29,6 +30,12 @@ def spark(tmp_path_factory):
         yield session
 
 
+@pytest.fixture(autouse=True)
+def small_keys_can_be_heavy(monkeypatch):
+    """Let the busiest keys of small tables take the way that is meant for huge ones."""
+    monkeypatch.setattr(skew, "MIN_HEAVY_ROWS", 20)
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.isolated(spark)

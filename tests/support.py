@@ -1,13 +1,17 @@
 """Making small inputs, and comparing results with expected rows, with DuckDB and with stored files."""
 
-from collections import Counter
-from collections.abc import Iterable
+import io
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,11 +35,46 @@ def message(order_id: int | None, sent: str | None, sender: int | None = CUSTOME
     return {"order_id": order_id, "message_sent_time": at(sent), **parties, **others}
 
 
+def change(
+    offset: int, kind: str, changed: str | None, order_id: int | None = 1, created: str | None = None, city: str = "AAA"
+) -> dict:
+    """A record of the order feed that arrived at once."""
+    envelope = {"feed_offset": offset, "received_at": at(changed or "00:00")}
+    return {**envelope, "change_type": kind, "changed_at": at(changed), **order(order_id, created, city)}
+
+
 def frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
     """The rows as a DataFrame; columns that a row lacks are null."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame with ``columns``, which are written as in SQL."""
+    schema = StructType.fromDDL(columns)
+    return frame(spark, [dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def failing_midway(rows: DataFrame, column: str, value: object) -> DataFrame:
+    """Rows whose computation fails once it reaches ``value``."""
+    failure = F.when(F.col(column) == value, F.raise_error("made-up failure"))
+    return rows.withColumn(column, failure.otherwise(F.col(column)))
+
+
+@contextmanager
+def fail_once(monkeypatch: pytest.MonkeyPatch, method: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to die at its first call of a warehouse ``method``, before that takes effect or ``after``."""
+    original = getattr(Warehouse, method)
+
+    def dying(*args: object, **kwargs: object) -> None:
+        if after:
+            original(*args, **kwargs)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(Warehouse, method, dying)
+        yield
+
+
 def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
     """The rows without their order, and with fractions rounded."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
@@ -50,6 +89,10 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in run_sql(data_dir, statement).columns], strict=True))
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The same column names, types and rows as the statement gives."""
     expected = run_sql(data_dir, statement)
@@ -68,3 +111,28 @@ def files_by_partition(warehouse: Warehouse, table: str) -> dict[str, set[str]]:
 
 def changed_partitions(before: dict[str, set[str]], after: dict[str, set[str]]) -> set[str]:
     return {value for value in before | after if before.get(value) != after.get(value)}
+
+
+def explained(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def components_by_search(links: Sequence[tuple]) -> list[tuple[int, int, int]]:
+    """Each node with the smallest node and the size of its component, by a plain search."""
+    neighbours = defaultdict(set)
+    for ends in links:
+        for node in set(ends) - {None}:
+            neighbours[node] |= set(ends) - {None}
+    rows, unseen = [], set(neighbours)
+    while unseen:
+        members = [unseen.pop()]
+        for node in members:
+            reached = neighbours[node] & unseen
+            unseen -= reached
+            members += reached
+        smallest = min(members)
+        rows += [(node, smallest, len(members)) for node in members]
+    return rows
