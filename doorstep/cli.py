@@ -21,6 +21,7 @@ from doorstep.sources.jdbc import JdbcSource
 from doorstep.storage.warehouse import Warehouse
 from doorstep.streaming import current, ingest, windows
 from doorstep.streaming.feeds import FeedFolder
+from doorstep.streaming.replay import Job, replay
 from doorstep.streaming.runner import StreamRunner, await_all
 
 # The source database is named in the environment, because anyone on a machine can read a command line.
@@ -34,7 +35,7 @@ STREAMS = {
     "sessions": (windows.emit_sessions, [schemas.MESSAGE_FEED_SCHEMA]),
     "alerts": (windows.alert_unanswered, [schemas.MESSAGE_FEED_SCHEMA]),
     "first-contacts": (windows.match_first_contacts, [schemas.ORDER_FEED_SCHEMA, schemas.MESSAGE_FEED_SCHEMA]),
-    "conversations": (current.track_conversations, [schemas.MESSAGE_SCHEMA]),
+    "conversations": (current.track_conversations, [schemas.MESSAGE_FEED_SCHEMA]),
     "gold": (current.maintain_gold, [schemas.ORDER_FEED_SCHEMA, schemas.MESSAGE_FEED_SCHEMA]),
     "monthly-counts": (current.maintain_monthly_counts, [schemas.ORDER_FEED_SCHEMA]),
 }
@@ -49,7 +50,8 @@ def _source(args: Namespace) -> TableSource:
         return ParquetSource(args.source_dir)
     if JDBC_URL not in os.environ:
         raise UsageError(f"give --source-dir or set {JDBC_URL}")
-    return JdbcSource(os.environ[JDBC_URL], os.getenv(JDBC_USER), os.getenv(JDBC_PASSWORD), args.connections)
+    account = os.getenv(JDBC_USER), os.getenv(JDBC_PASSWORD)
+    return JdbcSource(os.environ[JDBC_URL], *account, args.connections, args.split_column)
 
 
 def _extract(warehouse: Warehouse, args: Namespace) -> None:
@@ -114,20 +116,31 @@ def _check(warehouse: Warehouse, args: Namespace) -> None:
     require_passed(count_failures(warehouse.read, source_tests(args.orders, args.messages, args.descriptors)))
 
 
-def _stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Run a streaming job on folders of feed records."""
+def _job_and_feeds(warehouse: Warehouse, args: Namespace) -> tuple[Job, list[FeedFolder]]:
     job, feed_schemas = STREAMS[args.job]
     if len(args.feeds) != len(feed_schemas):
         raise UsageError(f"{args.job} reads {len(feed_schemas)} feed folder(s)")
-    feeds = [FeedFolder(warehouse.spark, *feed) for feed in zip(args.feeds, feed_schemas, strict=True)]
+    return job, [FeedFolder(warehouse.spark, *feed) for feed in zip(args.feeds, feed_schemas, strict=True)]
+
+
+def _stream(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a streaming job on folders to which feed records are added."""
+    job, feeds = _job_and_feeds(warehouse, args)
     await_all(job(StreamRunner(warehouse, args.checkpoints, args.interval), *[feed.stream() for feed in feeds]))
 
 
+def _replay(warehouse: Warehouse, args: Namespace) -> None:
+    """Fill a streaming job's tables, which must not exist yet, from archives of its feeds."""
+    job, archives = _job_and_feeds(warehouse, args)
+    replay(warehouse, job, [archive.read() for archive in archives], args.deliveries)
+
+
 def _source_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--source-dir", help=f"a folder of Parquet exports; without it, the database in {JDBC_URL}")
     options.add_argument("--schema", default=bronze.DEFAULT_SCHEMA, help="the schema in the source")
     options.add_argument("--connections", type=int, default=JdbcSource.connections, help="per database table")
+    options.add_argument("--split-column", help="the indexed column by which the connections share a table")
     return options
 
 
@@ -147,6 +160,13 @@ def _write_options() -> ArgumentParser:
     return options
 
 
+def _feed_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("job", choices=STREAMS)
+    options.add_argument("feeds", nargs="+", help="Parquet folders; where there are two, the order feed comes first")
+    return options
+
+
 def build_parser() -> ArgumentParser:
     """The parser. Its result's ``run`` is the chosen job, to be called with a warehouse and that result."""
     parser = ArgumentParser(prog="doorstep", description="Spark jobs for delivery orders and their chats.")
@@ -188,11 +208,12 @@ def build_parser() -> ArgumentParser:
 
     add("check", _check, _stored_input_options()).add_argument("--descriptors", default=SOURCE_TABLE)
 
-    command = add("stream", _stream)
-    command.add_argument("job", choices=STREAMS)
-    command.add_argument("feeds", nargs="+", help="feed folders; where there are two, the order feed comes first")
+    command = add("stream", _stream, _feed_options())
     command.add_argument("--checkpoints", required=True, help="a shared folder that records the job's progress")
     command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+
+    command = add("replay", _replay, _feed_options())
+    command.add_argument("--deliveries", type=int, default=10, help="more of them keep the job's state smaller")
     return parser
 
 

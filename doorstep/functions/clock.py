@@ -9,9 +9,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 MICROS_PER_SECOND = 1_000_000
 
+# The types whose values have a calendar day.
+TIME_TYPES = DateType | TimestampType | TimestampNTZType
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

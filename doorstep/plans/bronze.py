@@ -4,9 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from doorstep.functions.clock import DayRange, day_of
+from doorstep.functions.clock import TIME_TYPES, DayRange, day_of
 from doorstep.operators.changes import latest_changes, live_orders, unusable_reason
 from doorstep.operators.joins import divide_by_keys, rows_missing_from
 from doorstep.schemas import DAY, MESSAGE_COLUMNS
@@ -30,7 +29,7 @@ BRONZE_MESSAGES = bronze_table("chat_messages")
 def with_day(rows: DataFrame, time_column: str, name: str = DAY) -> DataFrame:
     """Add the day of ``time_column``. Text and numbers are refused, as their day would be a guess."""
     data_type = rows.select(time_column).schema[0].dataType
-    if not isinstance(data_type, DateType | TimestampType | TimestampNTZType):
+    if not isinstance(data_type, TIME_TYPES):
         raise TypeError(f"{time_column} is a {data_type.simpleString()}, not a date or timestamp")
     return rows.withColumn(name, day_of(time_column))
 
@@ -83,19 +82,28 @@ def _quarantine_changes(warehouse: Warehouse, events: DataFrame) -> None:
     warehouse.append(unseen, REJECTED_CHANGES)
 
 
+def _not_yet_outdone(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    outdoes = F.expr("applied.order_id = delivered.order_id AND applied.change >= delivered.change")
+    return changes.alias("delivered").join(applied.alias("applied"), outdoes, "left_anti")
+
+
 def upsert_orders(warehouse: Warehouse, events: DataFrame, table: str = BRONZE_ORDERS) -> None:
     """Apply order feed ``events``: each order's latest change replaces or removes all its stored rows.
 
     Only the days that a changed order leaves or enters are rewritten. Events that don't count go to the
-    quarantine. Applying the same events again changes nothing.
+    quarantine. What has been applied is noted last, in ``<table>_changes``. So a failed merge can be repeated,
+    and a later delivery of the same or an older change does nothing.
     """
     _quarantine_changes(warehouse, events)
+    delivered, applied_table = latest_changes(events), f"{table}_changes"
+    warehouse.create(applied_table, delivered.schema)
     with Scratch(warehouse.spark) as scratch:
-        changes = scratch.store(latest_changes(events))
+        changes = scratch.store(_not_yet_outdone(delivered, warehouse.read(applied_table)))
         leaving, staying = divide_by_keys(warehouse.read(table), changes, "order_id")
         entering = with_day(live_orders(changes), "creation_time")
         touched = in_partitions(DAY, partition_values(leaving.unionByName(entering), DAY))
         warehouse.replace_where(staying.unionByName(entering), table, touched)
+        warehouse.append(changes, applied_table)
 
 
 def new_messages(delivered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -121,26 +121,20 @@ def inconsistent_conversations(messages: DataFrame) -> DataFrame:
 
     Repeated rows count once, so a redelivered opening message is not taken for a second one.
     """
-    pairings = (
-        with_order(messages)
+    chats = with_order(messages)
+    customers = chats.groupBy("order_id").agg(F.count_distinct("customer_id").alias("num_customers"))
+    couriers = chats.groupBy("order_id").agg(F.count_distinct("courier_id").alias("num_couriers"))
+    opens, to_self = F.col("chat_started_by_message"), F.col("from_id") == F.col("to_id")
+    # Only the few messages that are counted here are compared in all their columns.
+    flags = (
+        chats.where(opens | to_self)
         .select(*MESSAGE_COLUMNS)
         .distinct()
-        .groupBy("order_id", "customer_id", "courier_id")
-        .agg(
-            F.count_if("chat_started_by_message").alias("start_flags"),
-            F.count_if(F.col("from_id") == F.col("to_id")).alias("self_addressed"),
-        )
-    )
-    return (
-        pairings.groupBy("order_id")
-        .agg(
-            F.count_distinct("customer_id").alias("num_customers"),
-            F.count_distinct("courier_id").alias("num_couriers"),
-            F.sum("start_flags").alias("start_flags"),
-            F.sum("self_addressed").alias("self_addressed"),
-        )
-        .where("num_customers <> 1 OR num_couriers <> 1 OR start_flags <> 1 OR self_addressed > 0")
+        .groupBy("order_id")
+        .agg(F.count_if(opens).alias("start_flags"), F.count_if(to_self).alias("self_addressed"))
     )
+    counts = customers.join(couriers, "order_id").join(flags, "order_id", "left").fillna(0)
+    return counts.where("num_customers <> 1 OR num_couriers <> 1 OR start_flags <> 1 OR self_addressed > 0")
 
 
 def volume_anomalies(orders: DataFrame, messages: DataFrame) -> DataFrame:

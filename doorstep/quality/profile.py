@@ -1,41 +1,30 @@
 """An exact profile of every column of a table."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField
+from pyspark.sql.types import StringType, StructField
 
 
-def _cell(position: int, column: StructField, slots: dict[DataType, str]) -> Column:
-    """A column's value in the slot of its type, so that no number or time has to be turned into text."""
-    values = [
-        (F.col(column.name) if data_type == column.dataType else F.lit(None).cast(data_type)).alias(slot)
-        for data_type, slot in slots.items()
-    ]
-    return F.struct(F.lit(position).alias("position"), F.col(column.name).isNull().alias("is_null"), *values)
+def _profile_column(table: DataFrame, column: StructField) -> DataFrame:
+    value, count = F.col("value"), F.col("count")
+    length = F.length(value) if isinstance(column.dataType, StringType) else F.lit(None).cast("int")
+    frequencies = table.groupBy(F.col(column.name).alias("value")).count()
+    return frequencies.agg(
+        F.lit(column.name).alias("column_name"),
+        F.zeroifnull(F.sum(count)).alias("num_rows"),
+        F.zeroifnull(F.sum(F.when(value.isNull(), count))).alias("num_nulls"),
+        F.count(value).alias("num_distinct"),
+        F.zeroifnull(F.max(F.when(value.isNotNull(), count))).alias("top_count"),
+        F.max(length).alias("max_length"),
+    )
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """One row per column, also of an empty table, from a single scan.
+    """One row per column, also of an empty table. Each is read on its own, so columnar files are read once.
 
     ``num_distinct`` counts the distinct non-null values and ``top_count`` the rows that hold the most
     frequent one, which shows skew. ``max_length`` is that of the longest text, in characters.
     """
-    data_types = dict.fromkeys([StringType(), *(column.dataType for column in table.schema)])
-    slots = {data_type: f"slot_{number}" for number, data_type in enumerate(data_types)}
-    cells = table.select(F.inline(F.array(*[_cell(i, column, slots) for i, column in enumerate(table.schema)])))
-    frequencies = cells.groupBy(cells.columns).count()
-    every_column = table.sparkSession.range(len(table.columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("position"), F.lit(True).alias("is_null"), F.lit(0).alias("count")
-    )
-    is_null, count = F.col("is_null"), F.col("count")
-    return (
-        frequencies.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(F.lit(table.columns)[F.col("position")].alias("column_name"))
-        .agg(
-            F.sum(count).alias("num_rows"),
-            F.sum(F.when(is_null, count)).alias("num_nulls"),
-            F.count_if(~is_null).alias("num_distinct"),
-            F.max(F.when(is_null, 0).otherwise(count)).alias("top_count"),
-            F.max(F.length(slots[StringType()])).alias("max_length"),
-        )
-    )
+    return reduce(DataFrame.union, [_profile_column(table, column) for column in table.schema])

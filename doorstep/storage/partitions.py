@@ -1,6 +1,7 @@
 """Helpers for tables and folders that are partitioned by one column."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ def partition_values(rows: DataFrame, column: str) -> set:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def in_partitions(column: str, values: Collection) -> Column:
-    """A filter that prunes a scan to these partitions; ``None`` stands for the null partition."""
-    listed = F.col(column).isin(sorted(value for value in values if value is not None))
-    return listed | F.col(column).isNull() if None in values else listed
+def in_partitions(column: str, days: Collection[date | None]) -> Column:
+    """A filter that prunes a scan to these days; ``None`` stands for the null partition."""
+    literals = ", ".join(sorted(f"DATE '{day}'" for day in days if day))
+    listed = F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+    return listed | F.col(column).isNull() if None in days else listed
 
 
 def arranged_for_writing(rows: DataFrame, column: str | None) -> DataFrame:

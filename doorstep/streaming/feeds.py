@@ -5,18 +5,21 @@ which says that nothing more will come, so that jobs emit what they are still ho
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep.functions.arrival import ALLOWED_LAG_SECONDS, is_on_time
-from doorstep.functions.clock import epoch_micros
+from doorstep.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 
 EVENT_TIME = "event_time"
 
-# Microseconds since 1970, beyond the year 9999 and so after every real record.
-_END_OF_TIME = 3 * 10**17
+# Spark's watermark starts at 1970 and drops all before, so event times count from the year 1 instead.
+_MICROS_BEFORE_1970 = date(1970, 1, 1).toordinal() * 86_400 * MICROS_PER_SECOND
+# An event time beyond the year 9999, and so after every real record.
+_END_OF_TIME = 4 * 10**17
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,10 @@ class FeedFolder:
     path: str
     schema: StructType
 
+    def read(self) -> DataFrame:
+        """All records so far."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
     def stream(self) -> DataFrame:
         """The records as a stream. A batch takes all files that have arrived, so their order does not matter."""
         return self.spark.readStream.schema(self.schema).parquet(self.path)
@@ -46,6 +53,15 @@ def is_end_marker() -> Column:
     return F.col("feed_offset").isNull()
 
 
+def _to_event_time(time: Column) -> Column:
+    return F.timestamp_micros(epoch_micros(time) + _MICROS_BEFORE_1970)
+
+
+def from_event_time(event_time: Column | str) -> Column:
+    """The time on the records' own clock that an ``EVENT_TIME``, or the edge of a window over it, stands for."""
+    return from_epoch_micros(F.unix_micros(event_time) - _MICROS_BEFORE_1970)
+
+
 def on_time_events(records: DataFrame, time_column: str, *columns: Column | str) -> DataFrame:
     """``columns`` and a watermarked ``EVENT_TIME`` of the records that arrived on time.
 
@@ -55,7 +71,7 @@ def on_time_events(records: DataFrame, time_column: str, *columns: Column | str)
     """
     time = F.col(time_column)
     end_of_time = F.timestamp_micros(F.lit(_END_OF_TIME))
-    event_time = F.when(is_end_marker(), end_of_time).otherwise(F.timestamp_micros(epoch_micros(time)))
+    event_time = F.when(is_end_marker(), end_of_time).otherwise(_to_event_time(time))
     clocked = (
         records.where(is_on_time(time) | is_end_marker())
         .withColumn(EVENT_TIME, event_time)

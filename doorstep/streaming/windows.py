@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doorstep.functions.clock import from_epoch_micros, seconds
+from doorstep.functions.clock import seconds
 from doorstep.functions.senders import CUSTOMER, UNIDENTIFIED, messages_by_side, sent_by
 from doorstep.operators.conversations import with_order
 from doorstep.operators.joins import narrow_to_keys
 from doorstep.operators.sequences import Ordering, Reach
 from doorstep.plans.bronze import BRONZE_ORDERS
 from doorstep.reports.dialogue import SESSION_GAP_SECONDS
-from doorstep.streaming.feeds import EVENT_TIME, on_time_events
+from doorstep.streaming.feeds import EVENT_TIME, from_event_time, on_time_events
 from doorstep.streaming.runner import StreamRunner
 
 CITY_VOLUME = "gold.hourly_city_messages"
@@ -27,7 +27,7 @@ _PARTY_IDS = ("from_id", "courier_id", "customer_id")
 
 
 def _with_window_start(closed: DataFrame) -> DataFrame:
-    return closed.withColumn("window_start", from_epoch_micros(F.unix_micros("window.start"))).drop("window")
+    return closed.withColumn("window_start", from_event_time("window.start")).drop("window")
 
 
 def _volume_per_city(order_hours: DataFrame, orders: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from doorstep.plans.gold import GOLD_TABLE
 from doorstep.quality.data_tests import DataTestsFailed
 from doorstep.sources.files import load_table
 from doorstep.streaming.ingest import DISTINCT_MESSAGES
-from doorstep.streaming.sql import DISTINCT_ON_TIME_MESSAGES_SQL
+from doorstep.streaming.sql import DISTINCT_ON_TIME_MESSAGES_SQL, FEED_SESSIONS_SQL
+from doorstep.streaming.windows import SESSIONS
 from tests.support import assert_matches_sql
 
 
@@ -51,6 +52,11 @@ def test_a_stream_catches_up_and_stops(spark, warehouse, messy_dir, tmp_path):
     assert_matches_sql(warehouse.read(DISTINCT_MESSAGES), messy_dir, DISTINCT_ON_TIME_MESSAGES_SQL)
 
 
+def test_a_replay_emits_even_the_last_sessions(warehouse, messy_dir):
+    run(warehouse, "replay", "sessions", f"{messy_dir}/message_feed.parquet", "--deliveries", 1)
+    assert_matches_sql(warehouse.read(SESSIONS), messy_dir, FEED_SESSIONS_SQL)
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [

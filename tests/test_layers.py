@@ -142,6 +142,12 @@ def test_an_upsert_moves_an_order_out_of_its_old_day_even_if_it_failed_before(sp
     assert bag(built.read(bronze.REJECTED_CHANGES).select("feed_offset", "reason")) == bag([(3, "unknown change_type")])
 
 
+def test_an_older_change_in_a_later_delivery_does_not_undo_a_newer_one(spark, built):
+    for event in (change(1, "delete", "10:00"), change(2, "update", "09:00", created=f"{MONDAY} 08:00")):
+        bronze.upsert_orders(built, frame(spark, [event], ORDER_FEED_SCHEMA))
+    assert bag(built.read(BRONZE_ORDERS).select("order_id")) == bag([(2,), (3,), (4,)])
+
+
 def test_appending_a_delivery_twice_adds_its_new_messages_once(spark, built):
     delivery = frame(spark, [*MESSAGES, *[message(2, f"{MONDAY} 09:00")] * 2], MESSAGE_SCHEMA)
     files_before = set(built.read(BRONZE_MESSAGES).inputFiles())

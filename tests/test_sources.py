@@ -42,15 +42,23 @@ def database_url(spark):
     return url
 
 
-@pytest.mark.parametrize("connections", [1, 4])
-def test_a_database_read_delivers_every_row_once_however_it_is_divided(spark, database_url, connections):
-    rows = JdbcSource(database_url, connections=connections).read(spark, "shop", "orders")
+@pytest.mark.parametrize(("connections", "split_column", "parts"), [(1, None, 1), (4, "order_id", 4), (5, None, 3)])
+def test_a_database_read_delivers_every_row_once(spark, database_url, connections, split_column, parts):
+    rows = JdbcSource(database_url, connections=connections, split_column=split_column).read(spark, "shop", "orders")
     assert rows.schema.simpleString() == ORDER_SCHEMA.simpleString()
-    assert rows.rdd.getNumPartitions() == connections
+    assert rows.rdd.getNumPartitions() == parts
     assert bag(rows) == bag(row.values() for row in ORDERS)
+    assert rows.where("order_id = 6").count() == 1
 
 
-def test_a_database_table_needs_neither_rows_nor_a_number_column(spark, database_url):
+def test_a_database_read_is_even_despite_a_hot_id_and_a_stray_date(spark, database_url):
+    days = [date(1970, 1, 1)] + [date(2022, 10, number) for number in range(1, 20)]
+    table(spark, "id long, day date", [(7, day) for day in days]).write.jdbc(database_url, '"shop"."visits"')
+    rows = JdbcSource(database_url, connections=4).read(spark, "shop", "visits")
+    assert bag(rows.select(F.spark_partition_id())) == {(part,): 5 for part in range(4)}
+
+
+def test_a_database_table_needs_neither_rows_nor_a_column_to_split_by(spark, database_url):
     source = JdbcSource(database_url)
     assert source.read(spark, "shop", "nothing").collect() == []
     assert source.read(spark, "shop", "cities").count() == len(ORDERS)

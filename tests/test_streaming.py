@@ -76,6 +76,12 @@ def test_an_alert_waits_for_delayed_answers_and_survives_a_failed_write(warehous
     assert bag(warehouse.read(windows.ALERTS).drop(BATCH)) == bag([(2, at("08:00"), at("08:05"))])
 
 
+def test_records_from_before_1970_are_not_taken_for_late(spark, warehouse):
+    asked = "1969-07-01 08:00"
+    replay(warehouse, windows.alert_unanswered, [frame(spark, [arrived(message(1, asked))], MESSAGE_FEED_SCHEMA)])
+    assert bag(warehouse.read(windows.ALERTS).select("asked_at")) == bag([(at(asked),)])
+
+
 def test_a_batch_that_is_run_again_is_not_counted_twice(warehouse, monkeypatch):
     job = ScheduledJob(warehouse, current.track_conversations, MESSAGE_FEED_SCHEMA)
     job.deliver([arrived(message(1, "08:10")), arrived(message(1, "08:20"))])
