@@ -14,6 +14,7 @@ def is_early(happened_at: Column) -> Column:
 
 
 def is_late(happened_at: Column) -> Column:
+    """The record arrived more than the allowed lag after its own time."""
     return F.col("received_at") > happened_at + seconds(ALLOWED_LAG_SECONDS)
 
 

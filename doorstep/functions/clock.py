@@ -53,9 +53,7 @@ def floor_div(number: Column, divisor: int) -> Column:
 def epoch_seconds(time: Column | str) -> Column:
     """Whole seconds since 1970, floored. ``unix_timestamp`` is quicker, but cuts toward zero."""
     time = _column(time)
-    return F.when(time >= _epoch(), F.unix_timestamp(time)).otherwise(
-        floor_div(epoch_micros(time), MICROS_PER_SECOND)
-    )
+    return F.when(time >= _epoch(), F.unix_timestamp(time)).otherwise(floor_div(epoch_micros(time), MICROS_PER_SECOND))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -99,4 +97,5 @@ class DayRange:
         return (_column(time) >= F.lit(self.start)) & (_column(time) < F.lit(self.end))
 
     def days(self) -> list[date]:
+        """Every day of the range, in order."""
         return [self.start + timedelta(offset) for offset in range((self.end - self.start).days)]

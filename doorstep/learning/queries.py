@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.clock import DayRange
 from doorstep.learning import contact, delay, forecast, outliers, segments
-from doorstep.plans.queries import orders_and_messages
-from doorstep.sources.files import load_table
+from doorstep.sources.files import load_table, orders_and_messages
 from doorstep.storage.scratch import checkpoint, new_folder
 
 HELD_OUT_FROM = date(2022, 12, 1)

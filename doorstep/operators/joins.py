@@ -60,23 +60,30 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Discard, without a shuffle, rows whose ``key`` is not in ``wanted``. Some of them may remain.
 
     Meant to go before an aggregation whose result is joined to ``wanted`` anyway. The keys' range is pushed
-    into the scan, and the keys themselves are broadcast only if a count shows that they are few.
+    into the scan, and the keys are broadcast if a count shows that they are few. Otherwise they must be
+    integers: their range is cut into no more blocks than may be broadcast, and those with a wanted key are.
     """
     count, lowest, highest = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
+    if count <= MAX_BROADCAST_KEYS:
+        block, blocks = F.col(key), wanted.select(key)
+    else:
+        block = F.shiftright(key, min(63, ((highest - lowest) // MAX_BROADCAST_KEYS).bit_length()))
+        blocks = wanted.select(block).distinct()
     in_range = rows.where(F.col(key).between(lowest, highest))
-    if count > MAX_BROADCAST_KEYS:
-        return in_range
-    return in_range.join(F.broadcast(wanted.select(key).dropna()), key, "left_semi")
+    return in_range.join(F.broadcast(blocks.toDF("wanted_block")), block == F.col("wanted_block"), "left_semi")
 
 
 def rows_missing_from(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``candidates`` that equal no ``stored`` row, null being equal to null.
 
-    Grouping both sides together, unlike an anti-join, merges any number of copies before the shuffle.
+    Stored rows whose hash no candidate has are set aside first. The rest are compared whole, by grouping both
+    sides together, which unlike an anti-join merges any number of copies before the shuffle.
     """
     columns = candidates.columns
-    both = candidates.withColumn("is_stored", F.lit(False)).unionByName(
-        stored.select(*columns, F.lit(True).alias("is_stored"))
-    )
+    row_hash = F.xxhash64(*columns).alias("row_hash")
+    # Equal values hash alike only if their types are equal too.
+    candidates = candidates.to(stored.select(columns).schema.toNullable())
+    similar = narrow_to_keys(stored.select(*columns, row_hash), candidates.select(row_hash), "row_hash")
+    both = candidates.withColumn("is_stored", F.lit(False)).union(similar.select(*columns, F.lit(True)))
     seen = both.groupBy(columns).agg(F.bool_or("is_stored").alias("is_stored"))
     return seen.where(~F.col("is_stored")).drop("is_stored")

@@ -45,7 +45,7 @@ class Reach(Enum):
     FROM_NOW = auto()
 
     def sort_keys(self, *names: str) -> list[Column]:
-        # Looking ahead is done by sorting backwards: Spark recomputes an open-ended frame for every row.
+        """Looking ahead is done by sorting backwards: Spark recomputes an open-ended frame for every row."""
         return [F.desc(name) if self in (Reach.AFTER, Reach.FROM_NOW) else F.asc(name) for name in names]
 
 

@@ -20,6 +20,7 @@ MIN_SLICES = 64
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -19,6 +19,7 @@ REJECTED_CHANGES = "quarantine.order_changes"
 
 
 def bronze_table(table: str, schema: str = DEFAULT_SCHEMA) -> str:
+    """The name under which a source table is landed."""
     return f"bronze.{schema}_{table}"
 
 

@@ -71,6 +71,7 @@ class Project:
             known.add(model.name)
 
     def model(self, name: str) -> Model:
+        """The model of this name."""
         for model in self.models:
             if model.name == name:
                 return model
@@ -84,6 +85,7 @@ class Project:
         return f"{schema_for(target, model.schema, self.default_schema)}.{model.table}"
 
     def with_upstream(self, names: Collection[str]) -> set[str]:
+        """The names, and every model and source that they are built from."""
         found = set(names)
         for model in reversed(self.models):
             if model.name in found:
@@ -91,6 +93,7 @@ class Project:
         return found
 
     def with_downstream(self, names: Collection[str]) -> set[str]:
+        """The names, and every model that is built from them."""
         found = set(names)
         for model in self.models:
             if found.intersection(model.inputs):
@@ -116,6 +119,7 @@ class BuildReport:
 
     @property
     def succeeded(self) -> bool:
+        """Whether all tests passed, so that nothing was skipped."""
         return not any(self.failures.values())
 
 

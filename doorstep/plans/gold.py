@@ -47,9 +47,7 @@ def backfill_gold(
     warehouse.replace_where(rows, GOLD_TABLE, days.covers(DAY))
 
 
-def merge_late_messages(
-    warehouse: Warehouse, delivered: DataFrame, messages_table: str = BRONZE_MESSAGES
-) -> None:
+def merge_late_messages(warehouse: Warehouse, delivered: DataFrame, messages_table: str = BRONZE_MESSAGES) -> None:
     """Add the ``delivered`` messages that bronze lacks to both bronze and gold.
 
     Only the affected orders are recomputed, and only their days rewritten. Bronze is written last: after a

@@ -27,7 +27,7 @@ from doorstep.plans.monthly_orders import (
     count_orders_by_month,
     monthly_orders_project,
 )
-from doorstep.sources.files import ParquetSource, load_table, table_path
+from doorstep.sources.files import ParquetSource, load_table, orders_and_messages, table_path
 from doorstep.storage.warehouse import Warehouse
 
 ROUTED_TARGETS = ("production", "production-sandbox", "development-sandbox", "localhost", "staging")
@@ -98,10 +98,6 @@ def messages_with_order_version(spark: SparkSession, data_dir: str) -> DataFrame
     return with_order_version(sent, "message_sent_time", order_history_snapshot(spark, data_dir))
 
 
-def orders_and_messages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, data_dir, "delivery_orders"), load_table(spark, data_dir, "chat_messages")
-
-
 def warehouse_with_gold(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse in which the folder's orders and messages serve as bronze, and gold is built from them."""
     warehouse = Warehouse.isolated(spark)

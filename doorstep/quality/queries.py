@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from doorstep.plans.bronze import extract_table, with_day
 from doorstep.plans.monthly_orders import COUNTED_FROM, TESTED_FROM, order_id_test
-from doorstep.plans.queries import orders_and_messages
 from doorstep.quality import audits
 from doorstep.quality.data_tests import run_tests
 from doorstep.quality.freshness import SOURCE_FRESHNESS_RULES, check_freshness
 from doorstep.quality.profile import profile_columns
 from doorstep.quality.reconcile import compare_partitions
 from doorstep.schemas import DAY
-from doorstep.sources.files import ParquetSource, load_table
+from doorstep.sources.files import ParquetSource, load_table, orders_and_messages
 from doorstep.storage.warehouse import Warehouse
 
 RUN_DATE = date(2023, 1, 1)

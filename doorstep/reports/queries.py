@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators.conversations import order_conversations
-from doorstep.plans.queries import orders_and_messages, warehouse_with_gold
+from doorstep.plans.queries import warehouse_with_gold
 from doorstep.reports import dashboards, dialogue, sketches, workload
-from doorstep.sources.files import load_table
+from doorstep.sources.files import load_table, orders_and_messages
 from doorstep.storage.warehouse import Warehouse
 
 

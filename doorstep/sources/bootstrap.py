@@ -25,9 +25,7 @@ def _converted(column: StructField) -> Column:
     return F.col(column.name).cast(column.dataType)
 
 
-def bootstrap_table(
-    warehouse: Warehouse, table: str, batches: Sequence[DataFrame], declared: StructType
-) -> bool:
+def bootstrap_table(warehouse: Warehouse, table: str, batches: Sequence[DataFrame], declared: StructType) -> bool:
     """Create ``table`` from all rows of the text ``batches`` and return true; an existing one is left alone.
 
     Text is converted as a database's explicit cast does it: ``varchar(n)`` keeps the first n characters,

@@ -11,6 +11,7 @@ from doorstep.storage.partitions import arranged_for_writing
 
 
 def table_path(folder: str, table: str) -> str:
+    """Where a folder of source tables keeps this one."""
     return f"{folder}/{table}.parquet"
 
 
@@ -19,6 +20,11 @@ def load_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def orders_and_messages(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The folder's order table and message table."""
+    return load_table(spark, folder, "delivery_orders"), load_table(spark, folder, "chat_messages")
+
+
 @dataclass(frozen=True)
 class ParquetSource:
     """A source system exported as one ``<table>.parquet`` per table.
@@ -31,9 +37,7 @@ class ParquetSource:
     def read(self, spark: SparkSession, schema: str, table: str) -> DataFrame:
         return load_table(spark, self.folder.replace("{schema}", schema), table)
 
-    def read_days(
-        self, spark: SparkSession, schema: str, table: str, time_column: str, days: DayRange
-    ) -> DataFrame:
+    def read_days(self, spark: SparkSession, schema: str, table: str, time_column: str, days: DayRange) -> DataFrame:
         return self.read(spark, schema, table).where(days.covers(time_column))
 
 
@@ -43,9 +47,7 @@ def write_lake_folder(rows: DataFrame, root: str, path: str, time_column: str) -
     by_day.write.partitionBy(DAY).parquet(f"{root}/{path}")
 
 
-def read_lake_folder(
-    spark: SparkSession, root: str, path: str, schema: StructType | None = None
-) -> DataFrame:
+def read_lake_folder(spark: SparkSession, root: str, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet folder by its path under ``root``, without the catalog.
 
     Subfolder names become columns, and a filter on them skips whole folders. Give ``schema`` where the

@@ -46,6 +46,7 @@ class Warehouse:
         return f"{_quoted(database + self.suffix)}.{_quoted(name)}"
 
     def exists(self, table: str) -> bool:
+        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.catalog_name(table))
 
     def read(self, table: str) -> DataFrame:
@@ -60,6 +61,7 @@ class Warehouse:
         stored.show(5, truncate=False, vertical=True)
 
     def properties(self, table: str) -> dict[str, str]:
+        """What the catalog notes about the table, by key."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name(table)}").collect())
 
     def partition_column(self, table: str) -> str:
@@ -162,6 +164,7 @@ class Warehouse:
         self.drop_partitions(table, emptied)
 
     def drop_partitions(self, table: str, values: Collection) -> None:
+        """Drop the partitions of these values; ``None`` stands for the null partition."""
         name, column = self.catalog_name(table), _quoted(self.partition_column(table))
         for value in values:
             text = _NULL_PARTITION if value is None else str(value)

@@ -20,6 +20,7 @@ from doorstep.schemas import DAY, MESSAGE_COLUMNS
 from doorstep.storage.partitions import in_partitions, partition_values
 from doorstep.storage.warehouse import Warehouse
 from doorstep.streaming.changelog import IS_STORED, Changelog, latest_states
+from doorstep.streaming.feeds import first_deliveries
 from doorstep.streaming.runner import StreamRunner
 
 CONVERSATION_STATES = "state.conversations"
@@ -92,7 +93,7 @@ def maintain_gold(runner: StreamRunner, order_events: DataFrame, messages: DataF
     A message may come before its order, so conversations are kept whether or not their order is known. A
     copy may come at any time, so every distinct message is remembered, on disk and not in memory.
     """
-    distinct_messages = with_order(messages).select(*MESSAGE_COLUMNS).dropDuplicates()
+    distinct_messages = first_deliveries(with_order(messages).select(*MESSAGE_COLUMNS))
     records = distinct_messages.unionByName(counted_changes(order_events), allowMissingColumns=True)
     warehouse = runner.warehouse
     states = Changelog(warehouse, GOLD_STATES, "order_id", [*_winning_change(), *merged_state()])
@@ -102,7 +103,7 @@ def maintain_gold(runner: StreamRunner, order_events: DataFrame, messages: DataF
     def apply(batch: DataFrame, batch_id: int) -> None:
         _update_gold(warehouse, states.merge(_gold_deltas(batch), batch_id))
 
-    return [runner.with_settings(_STATE_ON_DISK).for_each_batch(records, GOLD_TABLE, apply)]
+    return [runner.with_settings(_STATE_ON_DISK).for_each_batch(records, GOLD_TABLE, apply, mode="update")]
 
 
 def _month_deltas(changed: DataFrame) -> DataFrame:

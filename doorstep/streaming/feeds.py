@@ -50,6 +50,7 @@ class FeedFolder:
 
 
 def is_end_marker() -> Column:
+    """Whether a record is the one that closes its feed."""
     return F.col("feed_offset").isNull()
 
 
@@ -80,3 +81,18 @@ def on_time_events(records: DataFrame, time_column: str, *columns: Column | str)
     # A generator drops the marker. A filter, here or later, would be pushed down to before the watermark.
     record = F.when(F.col(EVENT_TIME) < end_of_time, F.array(F.struct(*columns)))
     return clocked.select(F.inline(record), EVENT_TIME)
+
+
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. The stream must run in update mode.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task, while an aggregation merges them before
+    the shuffle. Batches are told apart by their start time, which Spark keeps when it runs one again.
+    """
+    return (
+        records.withColumn("batch_time", F.current_timestamp())
+        .groupBy(records.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

@@ -8,7 +8,7 @@ from doorstep.functions.arrival import is_early, is_late, is_on_time
 from doorstep.functions.clock import day_of
 from doorstep.schemas import DAY, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from doorstep.sources.payloads import decode_payloads
-from doorstep.streaming.feeds import EVENT_TIME, is_end_marker, on_time_events
+from doorstep.streaming.feeds import EVENT_TIME, first_deliveries, is_end_marker, on_time_events
 from doorstep.streaming.runner import StreamRunner
 
 DECODED_MESSAGES = "bronze.feed_chat_messages"
@@ -33,8 +33,13 @@ def deduplicate_messages(runner: StreamRunner, messages: DataFrame) -> list[Stre
 
     A message is remembered only for as long as an on-time copy of it can still arrive.
     """
-    distinct = on_time_events(messages, "message_sent_time", *MESSAGE_COLUMNS).dropDuplicates().drop(EVENT_TIME)
+    distinct = first_deliveries(on_time_events(messages, "message_sent_time", *MESSAGE_COLUMNS)).drop(EVENT_TIME)
     sent_at = F.col("message_sent_time")
     reason = F.when(is_early(sent_at), "early").when(is_late(sent_at), "late").otherwise("no time")
     untimely = messages.where(~is_on_time(sent_at) & ~is_end_marker()).withColumn("reason", reason)
-    return [runner.append(distinct, DISTINCT_MESSAGES), runner.append(untimely, UNTIMELY_RECORDS)]
+    # Nothing here waits for the watermark, so forgetting old messages needs no batch of its own.
+    runner = runner.with_settings({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    return [
+        runner.append_batches(distinct, DISTINCT_MESSAGES, MESSAGE_SCHEMA.toDDL(), mode="update"),
+        runner.append(untimely, UNTIMELY_RECORDS),
+    ]

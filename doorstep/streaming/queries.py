@@ -24,7 +24,8 @@ def stream_payloads_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-time messages of the message feed, each once."""
-    return _replayed(spark, data_dir, ingest.deduplicate_messages, "message_feed").read(ingest.DISTINCT_MESSAGES)
+    warehouse = _replayed(spark, data_dir, ingest.deduplicate_messages, "message_feed")
+    return warehouse.read(ingest.DISTINCT_MESSAGES).drop(BATCH)
 
 
 def stream_city_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Self
+from typing import Literal, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from doorstep.storage.warehouse import Warehouse
 
 BATCH = "batch_id"
 
+OutputMode = Literal["append", "update"]
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -47,7 +49,9 @@ class StreamRunner:
                 self.warehouse.catalog_name(table), format=self.warehouse.table_format, partitionBy=partition_by
             )
 
-    def for_each_batch(self, rows: DataFrame, table: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def for_each_batch(
+        self, rows: DataFrame, table: str, handle: Callable[[DataFrame, int], None], mode: OutputMode = "append"
+    ) -> StreamingQuery:
         """Call ``handle`` with each non-empty batch and its id. It must bear a repeat of the last call.
 
         The batch is stored first. That way ``handle`` can read it many times while the stream's state is
@@ -61,10 +65,15 @@ class StreamRunner:
                     handle(stored, batch_id)
 
         with settings_applied(rows.sparkSession, self.settings):
-            return self._writer(rows, table).foreachBatch(store_and_handle).start()
-
-    def append_finished(
-        self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame], table: str, columns: str
+            return self._writer(rows, table).outputMode(mode).foreachBatch(store_and_handle).start()
+
+    def append_batches(
+        self,
+        rows: DataFrame,
+        table: str,
+        columns: str,
+        finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        mode: OutputMode = "append",
     ) -> StreamingQuery:
         """Append ``finish(batch)``, which has ``columns``, in a partition per batch that a repeat replaces."""
         self.warehouse.create(table, StructType.fromDDL(f"{columns}, {BATCH} bigint"), BATCH)
@@ -72,7 +81,7 @@ class StreamRunner:
         def write(batch: DataFrame, batch_id: int) -> None:
             self.warehouse.overwrite_partitions(finish(batch).withColumn(BATCH, F.lit(batch_id)), table)
 
-        return self.for_each_batch(rows, table, write)
+        return self.for_each_batch(rows, table, write, mode)
 
     def _writer(self, rows: DataFrame, table: str) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", f"{self.checkpoints}/{table}")

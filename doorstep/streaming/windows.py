@@ -62,7 +62,7 @@ def count_city_messages(
         "hour_start timestamp_ntz, city_code string, "
         "num_messages bigint, courier_messages bigint, customer_messages bigint"
     )
-    return [runner.append_finished(_with_window_start(order_hours), volumes, CITY_VOLUME, columns)]
+    return [runner.append_batches(_with_window_start(order_hours), CITY_VOLUME, columns, volumes)]
 
 
 def emit_sessions(runner: StreamRunner, messages: DataFrame) -> list[StreamingQuery]:
@@ -118,7 +118,7 @@ def alert_unanswered(runner: StreamRunner, messages: DataFrame) -> list[Streamin
         return unanswered.select("order_id", F.col("at").alias("asked_at"), due_at.alias("due_at"))
 
     columns = "order_id bigint, asked_at timestamp_ntz, due_at timestamp_ntz"
-    return [runner.append_finished(_held_until_decided(marks, ANSWER_DUE_SECONDS), alerts, ALERTS, columns)]
+    return [runner.append_batches(_held_until_decided(marks, ANSWER_DUE_SECONDS), ALERTS, columns, alerts)]
 
 
 def match_first_contacts(runner: StreamRunner, order_events: DataFrame, messages: DataFrame) -> list[StreamingQuery]:
@@ -135,4 +135,4 @@ def match_first_contacts(runner: StreamRunner, order_events: DataFrame, messages
 
     columns = "order_id bigint, creation_time timestamp_ntz, first_contact_at timestamp_ntz"
     held = _held_until_decided(marks, FIRST_CONTACT_SECONDS)
-    return [runner.append_finished(held, contacts, FIRST_CONTACTS, columns)]
+    return [runner.append_batches(held, FIRST_CONTACTS, columns, contacts)]

@@ -9,6 +9,18 @@ from doorstep.operators import skew
 from doorstep.storage.warehouse import Warehouse
 from tests.messy_tables import messy_tables, write_tables
 
+TIME_ZONE = "Australia/Sydney"
+
+# The tests run thousands of tiny jobs, whose time goes into compiling and bookkeeping.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+LESS_OVERHEAD = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,12 +30,12 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Duser.timezone=Australia/Sydney -Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"-Duser.timezone={TIME_ZONE} -Dderby.system.home={folder} {QUICK_JVM}",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.sql.session.timeZone": "Australia/Sydney",
+        "spark.sql.session.timeZone": TIME_ZONE,
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        **LESS_OVERHEAD,
     }
     with SparkSession.builder.master("local[*]").config(map=settings).getOrCreate() as session:
         session.sparkContext.setLogLevel("OFF")

@@ -15,6 +15,7 @@ from doorstep.plans.gold import GOLD_TABLE
 from doorstep.quality.data_tests import DataTestsFailed
 from doorstep.sources.files import load_table
 from doorstep.streaming.ingest import DISTINCT_MESSAGES
+from doorstep.streaming.runner import BATCH
 from doorstep.streaming.sql import DISTINCT_ON_TIME_MESSAGES_SQL, FEED_SESSIONS_SQL
 from doorstep.streaming.windows import SESSIONS
 from tests.support import assert_matches_sql
@@ -49,7 +50,7 @@ def test_one_month_from_extract_to_gold_and_the_checks(warehouse, messy_dir, cap
 def test_a_stream_catches_up_and_stops(spark, warehouse, messy_dir, tmp_path):
     load_table(spark, messy_dir, "message_feed").write.parquet(str(tmp_path / "feed"))
     run(warehouse, "stream", "dedup", tmp_path / "feed", "--checkpoints", tmp_path / "checkpoints")
-    assert_matches_sql(warehouse.read(DISTINCT_MESSAGES), messy_dir, DISTINCT_ON_TIME_MESSAGES_SQL)
+    assert_matches_sql(warehouse.read(DISTINCT_MESSAGES).drop(BATCH), messy_dir, DISTINCT_ON_TIME_MESSAGES_SQL)
 
 
 def test_a_replay_emits_even_the_last_sessions(warehouse, messy_dir):

@@ -4,7 +4,6 @@ import random
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from doorstep.operators import joins
 from doorstep.operators.calendar import fill_gaps
@@ -39,15 +38,17 @@ def test_dividing_by_keys_equals_a_semi_and_an_anti_join(skewed, lookup, monkeyp
     assert [bag(part) for part in parts] == [bag(skewed.join(lookup, "key", how)) for how in ("semi", "anti")]
 
 
-def test_narrowing_is_exact_for_few_keys_and_keeps_their_range_for_many(spark, monkeypatch):
-    rows, wanted = spark.range(10), table(spark, "id long", [(3,), (6,), (None,)])
-    assert bag(joins.narrow_to_keys(rows, wanted, "id")) == bag([(3,), (6,)])
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
-    assert bag(joins.narrow_to_keys(rows, wanted, "id")) == bag([(3,), (4,), (5,), (6,)])
+def test_narrowing_is_exact_for_few_keys_and_goes_by_blocks_for_many(spark, monkeypatch):
+    keys = {-900, *range(500, 600)}
+    rows, wanted = spark.range(-1000, 1000), table(spark, "id long", [(key,) for key in (*keys, None)])
+    assert {row.id for row in joins.narrow_to_keys(rows, wanted, "id").collect()} == keys
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
+    kept = [row.id for row in joins.narrow_to_keys(rows, wanted, "id").collect()]
+    assert keys <= set(kept) and len(kept) < 1.5 * len(keys)
 
 
 def test_missing_rows_are_distinct_and_null_equals_null(spark):
-    candidates = table(spark, "a long, b long", [(1, None), (None, 1), (None, 1), (2, 2)])
+    candidates = table(spark, "a int, b long", [(1, None), (None, 1), (None, 1), (2, 2)])
     stored = table(spark, "a long, b long", [(1, None), (2, 2), (2, 2), (3, 3)])
     assert bag(joins.rows_missing_from(candidates, stored)) == bag([(None, 1)])
 

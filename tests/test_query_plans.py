@@ -15,7 +15,7 @@ from doorstep.reports import dialogue
 from doorstep.reports import queries as reports
 from doorstep.schemas import MESSAGE_SCHEMA
 from doorstep.session import settings_applied
-from doorstep.sources.files import load_table
+from doorstep.sources.files import load_table, orders_and_messages
 from tests.support import explained, frame, message
 
 
@@ -49,7 +49,7 @@ def test_rows_are_never_paired_up_or_sent_to_python(spark, small_dir, query):
 
 
 def test_gold_reduces_messages_before_shuffling_and_reads_only_what_it_needs(spark, small_dir):
-    plan = explained(order_conversations(*plans.orders_and_messages(spark, small_dir)))
+    plan = explained(order_conversations(*orders_and_messages(spark, small_dir)))
     assert "row_number(), 2, Partial" in plan and "partial_min" in plan
     assert not re.search("sender_app_type|to_id|chat_started_by_message|Broadcast", plan)
 
