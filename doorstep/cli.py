@@ -1,5 +1,6 @@
 """The command line: one subcommand per job, for a scheduler or a person to call."""
 
+import logging
 import os
 import sys
 from argparse import ArgumentParser, Namespace
@@ -132,7 +133,7 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 def _replay(warehouse: Warehouse, args: Namespace) -> None:
     """Fill a streaming job's tables, which must not exist yet, from archives of its feeds."""
     job, archives = _job_and_feeds(warehouse, args)
-    replay(warehouse, job, [archive.read() for archive in archives], args.deliveries)
+    replay(warehouse, job, [archive.read() for archive in archives])
 
 
 def _source_options() -> ArgumentParser:
@@ -212,8 +213,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--checkpoints", required=True, help="a shared folder that records the job's progress")
     command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
 
-    command = add("replay", _replay, _feed_options())
-    command.add_argument("--deliveries", type=int, default=10, help="more of them keep the job's state smaller")
+    add("replay", _replay, _feed_options())
     return parser
 
 
@@ -221,6 +221,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return its exit code. The session is stopped whether the job succeeds or not."""
     parser = build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("doorstep").setLevel(logging.INFO)
     with build_session(f"doorstep {args.command}") as spark:
         try:
             args.run(Warehouse(spark, args.root, args.format), args)

@@ -38,13 +38,18 @@ def find_heavy(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin(fingerprints) if fingerprints else None
 
 
+def time_cuts(rows: DataFrame, time: str, parts: int) -> list[float]:
+    """The rising times, in microseconds since 1970, that cut the rows into at most ``parts`` of about equal size."""
+    clock = rows.select(epoch_micros(time).cast("double").alias("micros"))
+    return sorted(set(clock.approxQuantile("micros", [number / parts for number in range(1, parts)], 0.25 / parts)))
+
+
 def with_time_slices(rows: DataFrame, time: str, name: str) -> DataFrame:
     """Add ``name``, a number that grows with ``time`` and cuts the rows into slices of about equal size.
 
     The cuts are quantiles, so a crowded hour is cut as finely as a quiet year. Null times get the first slice.
     """
-    slices = max(MIN_SLICES, shuffle_partitions(rows))
-    clocked = rows.withColumn("micros", epoch_micros(time).cast("double"))
-    cuts = clocked.approxQuantile("micros", [number / slices for number in range(1, slices)], 0.25 / slices)
-    cutter = Bucketizer(splits=[-inf, *sorted(set(cuts or [0.0])), inf], inputCol="micros", outputCol=name)
-    return cutter.transform(clocked).select(*rows.columns, F.coalesce(F.col(name).cast("int"), F.lit(-1)).alias(name))
+    cuts = time_cuts(rows, time, max(MIN_SLICES, shuffle_partitions(rows))) or [0.0]
+    cutter = Bucketizer(splits=[-inf, *cuts, inf], inputCol="micros", outputCol=name)
+    sliced = cutter.transform(rows.withColumn("micros", epoch_micros(time).cast("double")))
+    return sliced.select(*rows.columns, F.coalesce(F.col(name).cast("int"), F.lit(-1)).alias(name))

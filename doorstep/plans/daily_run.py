@@ -1,5 +1,6 @@
 """The daily run from the source system to the gold table."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -12,6 +13,8 @@ from doorstep.sources.base import TableSource
 from doorstep.storage.scratch import unique_token
 from doorstep.storage.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 _RUN_PROPERTY = "doorstep.run_id"
 
 
@@ -38,6 +41,7 @@ def _extract_once(warehouse: Warehouse, source: TableSource, extract: Extract, r
     schema, table, partition_column = extract
     target = bronze_table(table, schema)
     if warehouse.exists(target) and warehouse.properties(target).get(_RUN_PROPERTY) == run_id:
+        _log.info("keeping %s, which run %s has extracted already", target, run_id)
         return
     try:
         extract_table(warehouse, source, table, schema, partition_column, properties={_RUN_PROPERTY: run_id})

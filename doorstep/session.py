@@ -20,11 +20,14 @@ def build_session(app_name: str) -> SparkSession:
 
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Give the session these settings until the ``with`` block ends."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    """Give the session these settings until the ``with`` block ends.
+
+    Only what the block has changed is put back, so overlapping blocks in several threads leave nothing behind.
+    """
+    earlier = {key: found for key, value in settings.items() if (found := spark.conf.get(key, None)) != value}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in earlier:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in earlier.items():

@@ -1,5 +1,6 @@
 """Catalog tables, and the ways in which jobs write them."""
 
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Self
@@ -8,12 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from doorstep.session import settings_applied
 from doorstep.storage.partitions import arranged_for_writing, partition_values
 from doorstep.storage.scratch import new_folder, unique_token
 
+_log = logging.getLogger(__name__)
+
 _PARTITION_PROPERTY = "doorstep.partition_column"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A small write to many partitions spends its time opening files, so it should not shrink to a single task.
+_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
@@ -140,6 +147,7 @@ class Warehouse:
         if partition_by:
             # Spark's in-memory catalog moves the files but keeps pointing at the old partition folders.
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        _log.info("replaced %s", table)
 
     def create_if_absent(self, rows: DataFrame, table: str, partition_by: str | None = None) -> bool:
         """Create the table from ``rows`` and return true, or leave an existing one alone."""
@@ -159,9 +167,11 @@ class Warehouse:
     def replace_where(self, rows: DataFrame, table: str, scope: Column) -> None:
         """Replace all partitions that satisfy ``scope``; those for which there are no rows are dropped."""
         rows = rows.where(scope)
-        emptied = self.partitions(table, scope) - partition_values(rows, self.partition_column(table))
+        filled = partition_values(rows, self.partition_column(table))
+        emptied = self.partitions(table, scope) - filled
         self.overwrite_partitions(rows, table)
         self.drop_partitions(table, emptied)
+        _log.info("wrote %d and dropped %d partitions of %s", len(filled), len(emptied), table)
 
     def drop_partitions(self, table: str, values: Collection) -> None:
         """Drop the partitions of these values; ``None`` stands for the null partition."""
@@ -173,4 +183,5 @@ class Warehouse:
     def _insert(self, rows: DataFrame, table: str, partition_by: str | None, overwrite: bool) -> None:
         name = self.catalog_name(table)
         in_table_order = rows.select([_quoted(column) for column in self.spark.table(name).columns])
-        arranged_for_writing(in_table_order, partition_by).write.insertInto(name, overwrite=overwrite)
+        with settings_applied(self.spark, _USE_ALL_CORES if partition_by else {}):
+            arranged_for_writing(in_table_order, partition_by).write.insertInto(name, overwrite=overwrite)

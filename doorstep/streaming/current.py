@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.functions.clock import day_of, month_of
-from doorstep.operators.changes import counted_changes, is_live, live_orders
+from doorstep.operators.changes import counted_changes, is_live, latest_changes, live_orders
 from doorstep.operators.conversations import (
     SUMMARY_COLUMNS,
     conversation_states,
@@ -50,11 +50,7 @@ def track_conversations(runner: StreamRunner, messages: DataFrame) -> list[Strea
     """
     states = Changelog(runner.warehouse, CONVERSATION_STATES, "order_id", merged_state(), derived_measures())
     states.create(conversation_states(_empty_batch(messages)))
-
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        states.merge(conversation_states(batch), batch_id)
-
-    return [runner.for_each_batch(messages, CONVERSATION_STATES, extend)]
+    return [runner.for_each_batch(messages, CONVERSATION_STATES, states.merge, condense=conversation_states)]
 
 
 def current_conversations(warehouse: Warehouse) -> DataFrame:
@@ -123,13 +119,12 @@ def maintain_monthly_counts(runner: StreamRunner, order_events: DataFrame) -> li
     warehouse = runner.warehouse
     orders = Changelog(warehouse, ORDER_STATES, "order_id", _winning_change())
     months = Changelog(warehouse, MONTH_STATES, MONTH, [F.sum("num_orders").alias("num_orders")])
-    orders.create(counted_changes(_empty_batch(order_events)))
+    orders.create(latest_changes(_empty_batch(order_events)))
     months.create(_month_deltas(orders.current()))
     warehouse.create(LIVE_MONTHLY_ORDERS, months.current().schema)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = orders.merge(counted_changes(batch), batch_id)
-        months.merge(_month_deltas(changed), batch_id)
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        months.merge(_month_deltas(orders.merge(changes, batch_id)), batch_id)
         warehouse.overwrite(months.current().where(F.col("num_orders") > 0), LIVE_MONTHLY_ORDERS)
 
-    return [runner.for_each_batch(order_events, LIVE_MONTHLY_ORDERS, apply)]
+    return [runner.for_each_batch(order_events, LIVE_MONTHLY_ORDERS, apply, condense=latest_changes)]

@@ -9,7 +9,7 @@ from doorstep.functions.clock import day_of
 from doorstep.schemas import DAY, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from doorstep.sources.payloads import decode_payloads
 from doorstep.streaming.feeds import EVENT_TIME, first_deliveries, is_end_marker, on_time_events
-from doorstep.streaming.runner import StreamRunner
+from doorstep.streaming.runner import ONLY_BATCHES_WITH_DATA, StreamRunner
 
 DECODED_MESSAGES = "bronze.feed_chat_messages"
 REJECTED_PAYLOADS = "quarantine.message_payloads"
@@ -38,7 +38,7 @@ def deduplicate_messages(runner: StreamRunner, messages: DataFrame) -> list[Stre
     reason = F.when(is_early(sent_at), "early").when(is_late(sent_at), "late").otherwise("no time")
     untimely = messages.where(~is_on_time(sent_at) & ~is_end_marker()).withColumn("reason", reason)
     # Nothing here waits for the watermark, so forgetting old messages needs no batch of its own.
-    runner = runner.with_settings({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    runner = runner.with_settings(ONLY_BATCHES_WITH_DATA)
     return [
         runner.append_batches(distinct, DISTINCT_MESSAGES, MESSAGE_SCHEMA.toDDL(), mode="update"),
         runner.append(untimely, UNTIMELY_RECORDS),

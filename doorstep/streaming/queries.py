@@ -53,9 +53,9 @@ def stream_order_first_contact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_conversation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation's measures after the stored messages have been streamed in three batches."""
+    """Each conversation's measures after the stored messages have been streamed in several batches."""
     warehouse, messages = Warehouse.isolated(spark), load_table(spark, data_dir, "chat_messages")
-    replay(warehouse, current.track_conversations, [messages], deliveries=3, clock="message_sent_time")
+    replay(warehouse, current.track_conversations, [messages], min_deliveries=3, clock="message_sent_time")
     return current.current_conversations(warehouse)
 
 

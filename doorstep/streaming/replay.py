@@ -1,47 +1,65 @@
 """Feeding archived records through a streaming job, to rebuild its tables or to try it on past data."""
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doorstep.functions.clock import epoch_micros
+from doorstep.functions.clock import from_epoch_micros
+from doorstep.operators.skew import time_cuts
 from doorstep.storage.scratch import new_folder
 from doorstep.storage.warehouse import Warehouse
 from doorstep.streaming.feeds import FeedFolder
-from doorstep.streaming.runner import StreamRunner, await_all
+from doorstep.streaming.runner import ONLY_BATCHES_WITH_DATA, StreamRunner, await_all
 
 Job = Callable[..., Sequence[StreamingQuery]]
 
+# A delivery is one batch, all of which a windowed job holds as state for a while.
+MAX_RECORDS_PER_CORE = 500_000
 _MIN_RECORDS_PER_FILE = 2_500
 
 
-def _plan_deliveries(archive: DataFrame, clock: str, deliveries: int) -> tuple[Column, int]:
-    """Each row's delivery number, from 0, and a delivery's rough size. Untimed rows come first."""
-    micros = epoch_micros(clock)
-    shares = [(number + 1) / deliveries for number in range(deliveries)]
-    ends, records = archive.agg(F.percentile_approx(micros, shares, 100), F.count("*")).first()
-    number = sum((F.when(micros > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
-    return number, records // deliveries
+def _deliveries(archive: DataFrame, clock: str, count: int) -> list[Column]:
+    """One condition per delivery, of which every row meets exactly one. Untimed rows come first."""
+    time, ends = F.col(clock), [from_epoch_micros(F.lit(int(cut))) for cut in time_cuts(archive, clock, count)]
+    if not ends:
+        return [F.lit(True)]
+    inner = [(time > start) & (time <= end) for start, end in pairwise(ends)]
+    return [time.isNull() | (time <= ends[0]), *inner, time > ends[-1]]
 
 
 def replay(
-    warehouse: Warehouse, job: Job, archives: Sequence[DataFrame], deliveries: int = 2, clock: str = "received_at"
+    warehouse: Warehouse, job: Job, archives: Sequence[DataFrame], min_deliveries: int = 2, clock: str = "received_at"
 ) -> None:
     """Run ``job(runner, *streams)`` over all rows of the ``archives``, in the order of their ``clock``.
 
-    After each delivery the job is started, catches up from its checkpoint and stops, as it would under a
-    scheduler. The last delivery closes the feeds. Files and state are divided so that every core has a part.
+    The archives are cut into as many deliveries as their size calls for. After each the job is started, catches
+    up from its checkpoint and stops, as it would under a scheduler. The last delivery closes the feeds. Files
+    and state are divided so that every core has a part.
     """
     spark, folder = warehouse.spark, new_folder(warehouse.spark, "replay")
     cores = spark.sparkContext.defaultParallelism
     feeds = [FeedFolder(spark, f"{folder}/feed-{number}", rows.schema) for number, rows in enumerate(archives)]
     runner = StreamRunner(warehouse, f"{folder}/checkpoints", settings={"spark.sql.shuffle.partitions": str(cores)})
-    delivery_number, size = _plan_deliveries(archives[0], clock, deliveries)
-    for number in range(deliveries):
-        for feed, archive in zip(feeds, archives, strict=True):
-            feed.publish(archive.where(delivery_number == number), max(_MIN_RECORDS_PER_FILE, size // cores))
-            if number == deliveries - 1:
-                feed.close()
+
+    sizes = [archive.count() for archive in archives]
+    count = max(min_deliveries, ceil(sum(sizes) / (cores * MAX_RECORDS_PER_CORE)))
+    *earlier, last = _deliveries(archives[sizes.index(max(sizes))], clock, count)
+
+    def publish(delivery: Column) -> None:
+        for feed, archive, size in zip(feeds, archives, sizes, strict=True):
+            feed.publish(archive.where(delivery), max(_MIN_RECORDS_PER_FILE, size // (count * cores)))
+
+    def catch_up(runner: StreamRunner) -> None:
         await_all(job(runner, *[feed.stream() for feed in feeds]))
+
+    for delivery in earlier:
+        publish(delivery)
+        catch_up(runner.with_settings(ONLY_BATCHES_WITH_DATA))
+    publish(last)
+    for feed in feeds:
+        feed.close()
+    catch_up(runner)

@@ -16,7 +16,11 @@ from doorstep.storage.warehouse import Warehouse
 
 BATCH = "batch_id"
 
+# Spark otherwise runs a batch without new records as soon as the watermark has moved.
+ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 OutputMode = Literal["append", "update"]
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -50,17 +54,22 @@ class StreamRunner:
             )
 
     def for_each_batch(
-        self, rows: DataFrame, table: str, handle: Callable[[DataFrame, int], None], mode: OutputMode = "append"
+        self,
+        rows: DataFrame,
+        table: str,
+        handle: Callable[[DataFrame, int], None],
+        condense: Step = lambda batch: batch,
+        mode: OutputMode = "append",
     ) -> StreamingQuery:
-        """Call ``handle`` with each non-empty batch and its id. It must bear a repeat of the last call.
+        """Call ``handle`` with each non-empty ``condense(batch)`` and its id. It must bear a repeat of the last call.
 
-        The batch is stored first. That way ``handle`` can read it many times while the stream's state is
+        Those rows are stored first. That way ``handle`` can read them many times while the stream's state is
         updated once, and it runs with adaptive execution, which a stateful stream's own session lacks.
         """
 
         def store_and_handle(batch: DataFrame, batch_id: int) -> None:
             with Scratch(self.warehouse.spark) as scratch:
-                stored = scratch.store(batch)
+                stored = scratch.store(condense(batch))
                 if not stored.isEmpty():
                     handle(stored, batch_id)
 
@@ -72,7 +81,7 @@ class StreamRunner:
         rows: DataFrame,
         table: str,
         columns: str,
-        finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        finish: Step = lambda batch: batch,
         mode: OutputMode = "append",
     ) -> StreamingQuery:
         """Append ``finish(batch)``, which has ``columns``, in a partition per batch that a repeat replaces."""
@@ -81,7 +90,7 @@ class StreamRunner:
         def write(batch: DataFrame, batch_id: int) -> None:
             self.warehouse.overwrite_partitions(finish(batch).withColumn(BATCH, F.lit(batch_id)), table)
 
-        return self.for_each_batch(rows, table, write, mode)
+        return self.for_each_batch(rows, table, write, mode=mode)
 
     def _writer(self, rows: DataFrame, table: str) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", f"{self.checkpoints}/{table}")

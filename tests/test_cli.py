@@ -18,6 +18,7 @@ from doorstep.streaming.ingest import DISTINCT_MESSAGES
 from doorstep.streaming.runner import BATCH
 from doorstep.streaming.sql import DISTINCT_ON_TIME_MESSAGES_SQL, FEED_SESSIONS_SQL
 from doorstep.streaming.windows import SESSIONS
+from tests.conftest import QUICK_JVM
 from tests.support import assert_matches_sql
 
 
@@ -54,7 +55,7 @@ def test_a_stream_catches_up_and_stops(spark, warehouse, messy_dir, tmp_path):
 
 
 def test_a_replay_emits_even_the_last_sessions(warehouse, messy_dir):
-    run(warehouse, "replay", "sessions", f"{messy_dir}/message_feed.parquet", "--deliveries", 1)
+    run(warehouse, "replay", "sessions", f"{messy_dir}/message_feed.parquet")
     assert_matches_sql(warehouse.read(SESSIONS), messy_dir, FEED_SESSIONS_SQL)
 
 
@@ -73,9 +74,11 @@ def test_arguments_that_do_not_fit_are_explained(warehouse, monkeypatch, command
 
 
 def test_tables_outlive_their_process_and_a_failed_test_fails_the_build(messy_dir, tmp_path):
+    quick_start = f"--conf spark.sql.shuffle.partitions=8 --conf 'spark.driver.extraJavaOptions={QUICK_JVM}'"
+
     def job(*arguments):
         environment = {**os.environ, "PYTHONPATH": str(Path(doorstep.__file__).parents[1])}
-        environment["PYSPARK_SUBMIT_ARGS"] = "--conf spark.ui.enabled=false pyspark-shell"
+        environment["PYSPARK_SUBMIT_ARGS"] = f"--conf spark.ui.enabled=false {quick_start} pyspark-shell"
         command = [sys.executable, "-m", "doorstep", "--root", str(tmp_path / "lake"), *arguments]
         return subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300)
 

@@ -131,7 +131,7 @@ def test_monthly_counts_follow_moves_and_lose_an_emptied_month(warehouse, monkey
     ids=["sessions", "alerts", "first contacts"],
 )
 def test_more_batches_give_the_same_result(spark, warehouse, messy_dir, job, feeds, output, statement):
-    replay(warehouse, job, [load_table(spark, messy_dir, feed) for feed in feeds], deliveries=5)
+    replay(warehouse, job, [load_table(spark, messy_dir, feed) for feed in feeds], min_deliveries=5)
     assert_matches_sql(warehouse.read(output).drop(BATCH), messy_dir, statement)
 
 
