@@ -12,7 +12,7 @@ from tests.messy_tables import messy_tables, write_tables
 TIME_ZONE = "Australia/Sydney"
 
 # The tests run thousands of tiny jobs, whose time goes into compiling and bookkeeping.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 LESS_OVERHEAD = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
