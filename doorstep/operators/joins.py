@@ -73,17 +73,17 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return in_range.join(F.broadcast(blocks.toDF("wanted_block")), block == F.col("wanted_block"), "left_semi")
 
 
-def rows_missing_from(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def rows_missing_from(candidates: DataFrame, stored: DataFrame, near_key: Sequence[str]) -> DataFrame:
     """The distinct ``candidates`` that equal no ``stored`` row, null being equal to null.
 
-    Stored rows whose hash no candidate has are set aside first. The rest are compared whole, by grouping both
-    sides together, which unlike an anti-join merges any number of copies before the shuffle.
+    ``near_key`` names a few columns that tell most rows apart. Stored rows that no candidate matches in those
+    are set aside first. The rest are compared whole, by grouping both sides together, which unlike an
+    anti-join merges any number of copies before the shuffle.
     """
-    columns = candidates.columns
-    row_hash = F.xxhash64(*columns).alias("row_hash")
+    columns, key_hash = candidates.columns, F.xxhash64(*near_key).alias("key_hash")
     # Equal values hash alike only if their types are equal too.
     candidates = candidates.to(stored.select(columns).schema.toNullable())
-    similar = narrow_to_keys(stored.select(*columns, row_hash), candidates.select(row_hash), "row_hash")
+    similar = narrow_to_keys(stored.select(*columns, key_hash), candidates.select(key_hash), "key_hash")
     both = candidates.withColumn("is_stored", F.lit(False)).union(similar.select(*columns, F.lit(True)))
     seen = both.groupBy(columns).agg(F.bool_or("is_stored").alias("is_stored"))
     return seen.where(~F.col("is_stored")).drop("is_stored")

@@ -113,7 +113,8 @@ def new_messages(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     A message has no id, so it is known by all its columns. Only the days of the delivery are searched.
     """
     candidates = with_day(delivered.select(*MESSAGE_COLUMNS), "message_sent_time")
-    return rows_missing_from(candidates, stored.where(in_partitions(DAY, partition_values(candidates, DAY))))
+    same_days = stored.where(in_partitions(DAY, partition_values(candidates, DAY)))
+    return rows_missing_from(candidates, same_days, near_key=["order_id", "message_sent_time"])
 
 
 def append_new_messages(warehouse: Warehouse, delivered: DataFrame, table: str = BRONZE_MESSAGES) -> DataFrame:

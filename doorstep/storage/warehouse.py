@@ -164,6 +164,11 @@ class Warehouse:
         """Replace the partitions that ``rows`` fall in, and no others. ``rows`` may read the table."""
         self._insert(rows, table, self.partition_column(table), overwrite=True)
 
+    def overwrite_partition(self, rows: DataFrame, table: str, value: object) -> None:
+        """Make ``rows``, if there are any, the partition ``value``. Each task writes its own, without a shuffle."""
+        placed = rows.withColumn(self.partition_column(table), F.lit(value))
+        self._insert(placed, table, gather_by=None, overwrite=True)
+
     def replace_where(self, rows: DataFrame, table: str, scope: Column) -> None:
         """Replace all partitions that satisfy ``scope``; those for which there are no rows are dropped."""
         rows = rows.where(scope)
@@ -180,8 +185,8 @@ class Warehouse:
             text = _NULL_PARTITION if value is None else str(value)
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({column} = ?)", args=[text])
 
-    def _insert(self, rows: DataFrame, table: str, partition_by: str | None, overwrite: bool) -> None:
+    def _insert(self, rows: DataFrame, table: str, gather_by: str | None, overwrite: bool) -> None:
         name = self.catalog_name(table)
         in_table_order = rows.select([_quoted(column) for column in self.spark.table(name).columns])
-        with settings_applied(self.spark, _USE_ALL_CORES if partition_by else {}):
-            arranged_for_writing(in_table_order, partition_by).write.insertInto(name, overwrite=overwrite)
+        with settings_applied(self.spark, _USE_ALL_CORES if gather_by else {}):
+            arranged_for_writing(in_table_order, gather_by).write.insertInto(name, overwrite=overwrite)

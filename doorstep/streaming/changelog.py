@@ -47,7 +47,8 @@ class Changelog:
     def create(self, deltas: DataFrame) -> None:
         """Create the table for merges of this shape, unless it exists. ``deltas`` is not read."""
         if not self.warehouse.exists(self.table):
-            self.warehouse.create(self.table, self._merged(deltas, deltas, version=0).schema, _VERSION)
+            versioned = self._merged(deltas, deltas).withColumn(_VERSION, F.lit(0).cast("long"))
+            self.warehouse.create(self.table, versioned.schema, _VERSION)
 
     def current(self) -> DataFrame:
         """The latest state of every key."""
@@ -59,10 +60,10 @@ class Changelog:
         self._compact_before(version)
         earlier = self.warehouse.read(self.table).where(F.col(_VERSION) < version)
         stored = latest_states(narrow_to_keys(earlier, deltas, self.key), self.key)
-        self.warehouse.overwrite_partitions(self._merged(stored, deltas, version), self.table)
+        self.warehouse.overwrite_partition(self._merged(stored, deltas), self.table, version)
         return self.warehouse.read(self.table).where(F.col(_VERSION) == version).drop(_VERSION)
 
-    def _merged(self, stored: DataFrame, deltas: DataFrame, version: int) -> DataFrame:
+    def _merged(self, stored: DataFrame, deltas: DataFrame) -> DataFrame:
         return (
             stored.select(*deltas.columns, F.lit(True).alias(IS_STORED))
             .union(deltas.withColumn(IS_STORED, F.lit(False)))
@@ -70,7 +71,7 @@ class Changelog:
             .agg(*self.aggregates, F.bool_and(IS_STORED).alias("untouched"))
             .where(~F.col("untouched"))
             .drop("untouched")
-            .withColumns({**self.derived, _VERSION: F.lit(version).cast("long")})
+            .withColumns(dict(self.derived))
         )
 
     def _compact_before(self, version: int) -> None:
@@ -82,5 +83,5 @@ class Changelog:
             if len(superseded) < self.max_versions:
                 return
             states = latest_states(self.warehouse.read(self.table).where(F.col(_VERSION) < snapshot), self.key)
-            self.warehouse.overwrite_partitions(states.withColumn(_VERSION, F.lit(snapshot)), self.table)
+            self.warehouse.overwrite_partition(states, self.table, snapshot)
         self.warehouse.drop_partitions(self.table, superseded)

@@ -5,7 +5,6 @@ from dataclasses import dataclass, field, replace
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -88,7 +87,7 @@ class StreamRunner:
         self.warehouse.create(table, StructType.fromDDL(f"{columns}, {BATCH} bigint"), BATCH)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            self.warehouse.overwrite_partitions(finish(batch).withColumn(BATCH, F.lit(batch_id)), table)
+            self.warehouse.overwrite_partition(finish(batch), table, batch_id)
 
         return self.for_each_batch(rows, table, write, mode=mode)
 

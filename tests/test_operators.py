@@ -48,9 +48,9 @@ def test_narrowing_is_exact_for_few_keys_and_goes_by_blocks_for_many(spark, monk
 
 
 def test_missing_rows_are_distinct_and_null_equals_null(spark):
-    candidates = table(spark, "a int, b long", [(1, None), (None, 1), (None, 1), (2, 2)])
+    candidates = table(spark, "a int, b long", [(1, None), (None, 1), (None, 1), (2, 2), (3, 4)])
     stored = table(spark, "a long, b long", [(1, None), (2, 2), (2, 2), (3, 3)])
-    assert bag(joins.rows_missing_from(candidates, stored)) == bag([(None, 1)])
+    assert bag(joins.rows_missing_from(candidates, stored, near_key=["a"])) == bag([(None, 1), (3, 4)])
 
 
 def test_gaps_are_filled_within_each_series(spark):

@@ -70,7 +70,7 @@ def test_an_alert_waits_for_delayed_answers_and_survives_a_failed_write(warehous
     job = ScheduledJob(warehouse, windows.alert_unanswered, MESSAGE_FEED_SCHEMA)
     job.deliver([arrived(message(1, "08:00")), arrived(message(2, "08:00")), arrived(message(3, "09:00", COURIER_ID))])
     assert warehouse.read(windows.ALERTS).isEmpty()
-    with fail_once(monkeypatch, "overwrite_partitions", after=True):
+    with fail_once(monkeypatch, "overwrite_partition", after=True):
         job.deliver([arrived(message(1, "08:05", COURIER_ID), "09:05"), arrived(message(3, "10:00", COURIER_ID))])
     job.restart()
     assert bag(warehouse.read(windows.ALERTS).drop(BATCH)) == bag([(2, at("08:00"), at("08:05"))])
@@ -85,7 +85,7 @@ def test_records_from_before_1970_are_not_taken_for_late(spark, warehouse):
 def test_a_batch_that_is_run_again_is_not_counted_twice(warehouse, monkeypatch):
     job = ScheduledJob(warehouse, current.track_conversations, MESSAGE_FEED_SCHEMA)
     job.deliver([arrived(message(1, "08:10")), arrived(message(1, "08:20"))])
-    with fail_once(monkeypatch, "overwrite_partitions", after=True):
+    with fail_once(monkeypatch, "overwrite_partition", after=True):
         job.deliver([arrived(message(1, "08:09"))])
     job.restart()
     [measures] = current.current_conversations(warehouse).collect()

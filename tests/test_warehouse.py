@@ -52,6 +52,12 @@ def test_replace_where_rewrites_or_drops_only_the_partitions_in_scope(spark, fil
     assert str(WEDNESDAY) not in changed_partitions(before, files_by_partition(filled, TABLE))
 
 
+def test_a_single_partition_is_written_by_all_tasks(spark, filled):
+    filled.overwrite_partition(spark.range(10, 14, numPartitions=4), TABLE, MONDAY)
+    assert bag(filled.read(TABLE)) == bag([*STORED[1:], *[(number, MONDAY) for number in range(10, 14)]])
+    assert len(files_by_partition(filled, TABLE)[str(MONDAY)]) == 4
+
+
 def test_partitions_of_a_foreign_table_are_not_replaced(spark, warehouse):
     warehouse.create_database("trial")
     days(spark, STORED).write.partitionBy("day").saveAsTable(warehouse.catalog_name(TABLE))
