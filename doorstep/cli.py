@@ -139,7 +139,7 @@ def _replay(warehouse: Warehouse, args: Namespace) -> None:
 def _source_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--source-dir", help=f"a folder of Parquet exports; without it, the database in {JDBC_URL}")
-    options.add_argument("--schema", default=bronze.DEFAULT_SCHEMA, help="the schema in the source")
+    options.add_argument("-s", "--schema", default=bronze.DEFAULT_SCHEMA, help="the schema in the source")
     options.add_argument("--connections", type=int, default=JdbcSource.connections, help="per database table")
     options.add_argument("--split-column", help="the indexed column by which the connections share a table")
     return options
@@ -182,7 +182,7 @@ def build_parser() -> ArgumentParser:
 
     command = add("extract", _extract, _source_options(), _write_options())
     command.add_argument("table")
-    command.add_argument("--partition-column", help="a date or time column by whose day to partition")
+    command.add_argument("-p", "--partition-column", help="a date or time column by whose day to partition")
     command.add_argument("--partition-name", default=schemas.DAY, help="what to call that day")
 
     command = add("gold", _gold, _stored_input_options(), _write_options())
