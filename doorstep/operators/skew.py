@@ -15,6 +15,8 @@ from doorstep.functions.clock import epoch_micros
 # A key is heavy if it fills more than this part of an average shuffle partition, and has more rows than this.
 HEAVY_SHARE = 0.25
 MIN_HEAVY_ROWS = 1_000
+# Keys are counted in a sample, of such a rate that the lightest heavy key is expected in it this often.
+SAMPLED_HEAVY_ROWS = 20
 # Slices reach tasks by their hash, which spreads them evenly only if there are enough.
 MIN_SLICES = 64
 
@@ -25,16 +27,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def find_heavy(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Count the rows per key, null being a key too, and return a condition that holds for the heavy keys.
+    """Estimate the rows per key, null being a key too, and return a condition that holds for the heavy keys.
 
     There are fewer than four of them per shuffle partition, whatever the data. ``None`` means that there are
     none. The condition is never null, and fits any table with these key columns.
     """
     fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    counts = rows.groupBy(*keys).count()
+    rate = min(1.0, SAMPLED_HEAVY_ROWS / MIN_HEAVY_ROWS)
+    counts = rows.select(fingerprint.alias("fingerprint")).sample(rate, seed=0).groupBy("fingerprint").count()
     average_partition = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
-    heavy = counts.where(F.col("count") > F.greatest(average_partition * HEAVY_SHARE, F.lit(MIN_HEAVY_ROWS)))
-    fingerprints = sorted(row[0] for row in heavy.select(fingerprint).collect())
+    heavy = counts.where(F.col("count") > F.greatest(average_partition * HEAVY_SHARE, F.lit(MIN_HEAVY_ROWS * rate)))
+    fingerprints = sorted(row.fingerprint for row in heavy.collect())
     return fingerprint.isin(fingerprints) if fingerprints else None
 
 

@@ -1,24 +1,21 @@
 """Intermediate results, kept in the folder that all executors share so that they outlive any of them."""
 
-import tempfile
 import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.session import settings_applied
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once a table is written, the shuffle files that led to it are of no further use.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="doorstep-"))
-    return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``; if that is unset, one inside the session's warehouse."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch").rstrip("/")
 
 
 def unique_token() -> str:
@@ -34,12 +31,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, so that they stay readable when their inputs change or disappear."""
     spark = rows.sparkSession
-    folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with settings_applied(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, where they stay, and return them as read back."""
+    return _written(rows, new_folder(rows.sparkSession, "result"))
+
+
 class Scratch:
     """A folder of its own for one job's intermediate tables, removed when the ``with`` block ends.
 
@@ -60,6 +67,4 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read back, without their lineage."""
-        path = f"{self._folder}/{unique_token()}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return _written(rows, f"{self._folder}/{unique_token()}")
