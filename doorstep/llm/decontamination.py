@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from doorstep.llm.columns import keyed_texts, matching_documents, row_key
 from doorstep.llm.simhash import HammingIndex, SlidingSimHash
 from doorstep.llm.tasks import Columns, map_partitions, map_texts, pieces
-from doorstep.llm.words import Words, ranges
+from doorstep.llm.words import Words, find_hashes, ranges
 from doorstep.storage.scratch import Scratch, stored
 
 _MAX_WEIGHT = 4
@@ -60,9 +60,8 @@ class _Weights:
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         result = np.full(len(hashes), _MAX_WEIGHT)
-        maybe = np.flatnonzero(np.isin(hashes.astype(np.uint16), self.common.astype(np.uint16), kind="table"))
-        places = np.minimum(np.searchsorted(self.common, hashes[maybe]), len(self.common) - 1)
-        result[maybe] = np.where(self.common[places] == hashes[maybe], self.weights[places], _MAX_WEIGHT)
+        found, places = find_hashes(hashes, self.common)
+        result[found] = self.weights[places]
         return result
 
 

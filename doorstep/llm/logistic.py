@@ -10,7 +10,7 @@ import numpy as np
 # The rows in which a feature is not zero, and its values there.
 Feature = tuple[np.ndarray, np.ndarray]
 
-_L1, _L2 = 0.25, 0.01
+_L1, _L2 = 0.1, 0.1
 _PASSES, _SWEEPS_PER_PASS = 3, 15
 
 

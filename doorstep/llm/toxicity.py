@@ -1,10 +1,10 @@
 """Toxicity by a chain of linear classifiers, one per category.
 
-Each classifier sees a document's words and the probabilities of the categories before it. In training, those
-probabilities are out-of-fold predictions, so that a later model learns how far to trust an earlier one on text that
-it has not seen. Copies and near copies share a fold and a single vote.
+Each classifier sees a document's *terms*, its words and their stems, and the probabilities of the categories before
+it. In training, those probabilities are out-of-fold predictions, so that a later model learns how far to trust an
+earlier one on text that it has not seen. Copies and near copies share a fold and a single vote.
 
-Spark chooses the vocabulary and scores all documents. Only the bounded training sample, reduced to the chosen words,
+Spark chooses the vocabulary and scores all documents. Only the bounded training sample, reduced to the chosen terms,
 is collected to fit the coefficients. See Read and others, "Classifier chains for multi-label classification" (2011).
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.columns import whole_text
 from doorstep.llm.logistic import Feature, fit_logistic, scores_of, sigmoid
-from doorstep.llm.tasks import Columns, map_partitions, map_texts, pieces, ship_package
-from doorstep.llm.words import Words
+from doorstep.llm.tasks import Columns, map_texts, pieces, ship_package
+from doorstep.llm.words import Words, find_hashes
 from doorstep.storage.scratch import Scratch
 
 # Words that tell the kinds of toxicity apart, for labels that only say whether a text is toxic.
@@ -30,6 +30,7 @@ CATEGORY_CUES = {
     "threat": "destroy|hurt|kill|murder|shoot|stab|strangle",
 }
 _FAMILY_SHINGLE_WORDS = 8
+_STEM_BYTES = (5, 7)
 _MIN_Z_SCORE = 3.0
 
 
@@ -40,12 +41,24 @@ def cue_categories() -> dict[str, Column]:
     return {**kinds, "toxic": toxic}
 
 
-def _vocabulary_hits(vocabulary: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a word of the sorted vocabulary that it has."""
-    maybe = np.flatnonzero(np.isin(hashes.astype(np.uint16), vocabulary.astype(np.uint16), kind="table"))
-    words = np.minimum(np.searchsorted(vocabulary, hashes[maybe]), len(vocabulary) - 1)
-    pairs = (np.searchsorted(bounds, maybe, "right") - 1) << 32 | words
-    return np.divmod(np.unique(pairs[vocabulary[words] == hashes[maybe]]), 1 << 32)
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every word and stem."""
+    places, hashes = zip((slice(None), words.hashes), *map(words.stems, _STEM_BYTES), strict=True)
+    texts = np.repeat(np.arange(len(words.counts)), words.counts)
+    return np.concatenate([texts[some] for some in places]), np.concatenate(hashes).view(np.int64)
+
+
+def _term_values(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, term and value for the terms of the sorted vocabulary that each text has.
+
+    A term counts for more the more often it occurs, and for less in a long text, where it may occur by chance.
+    """
+    words = Words.folded(texts)
+    owners, hashes = _terms(words)
+    found, places = find_hashes(hashes, vocabulary)
+    pairs, counts = np.unique(owners[found] << 32 | places, return_counts=True)
+    rows, terms = np.divmod(pairs, 1 << 32)
+    return rows, terms, (1 + np.log(counts)) * np.sqrt(400 / (words.counts[rows] + 100))
 
 
 @dataclass(frozen=True)
@@ -57,11 +70,10 @@ class ClassifierChain:
     coefficients: tuple[np.ndarray, ...]
 
     def _predict(self, texts: pa.Array) -> np.ndarray:
-        words = Words.folded(texts)
-        rows, used = _vocabulary_hits(self.vocabulary, words.hashes.view(np.int64), words.bounds)
+        rows, terms, values = _term_values(texts, self.vocabulary)
         earlier = np.empty((0, len(texts)))
         for model in self.coefficients:
-            scores = np.bincount(rows, model[used], len(texts)) + model[len(self.vocabulary) : -1] @ earlier
+            scores = np.bincount(rows, model[terms] * values, len(texts)) + model[len(self.vocabulary) : -1] @ earlier
             earlier = np.vstack([earlier, sigmoid(scores + model[-1])])
         return earlier
 
@@ -76,29 +88,33 @@ class ClassifierChain:
         return F.arrow_udf(predict, ", ".join(f"`{name}` double" for name in self.categories))(whole_text())
 
 
-def _describe(batch: pa.RecordBatch) -> Columns:
-    words = Words.folded(batch["text"])
-    families = [int(runs[0] >> 1) if len(runs) else 0 for runs in words.shingle_sets(_FAMILY_SHINGLE_WORDS)]
-    hashes = pa.ListArray.from_arrays(words.bounds.astype(np.int32), words.hashes.view(np.int64))
-    return batch["doc_id"], batch["labels"], families, hashes
+def _with_family(batch: pa.RecordBatch) -> Columns:
+    sets = Words.folded(batch["text"]).shingle_sets(_FAMILY_SHINGLE_WORDS)
+    return *batch.columns, [int(runs[0] >> 1) if len(runs) else 0 for runs in sets]
 
 
 def _examples(documents: DataFrame, labels: DataFrame, categories: Mapping[str, Column], max_rows: int) -> DataFrame:
-    """``labels``, distinct ``words``, ``family`` (one MinHash) and ``weight`` of at most ``max_rows`` documents."""
+    """``doc_id``, ``text``, ``labels``, ``family`` (one MinHash) and ``weight`` of at most ``max_rows`` documents."""
     flags = [name for name in labels.columns if name not in ("doc_id", "text")]
     agreed = labels.dropna(subset="doc_id").groupBy("doc_id").agg(*[F.max(name).alias(name) for name in flags])
     chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     values = F.array(*[label.cast("int") for label in categories.values()])
-    labelled = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", values.alias("labels"))
-    described = map_texts(labelled, _describe, "doc_id long, labels array<int>, family long, words array<long>")
-    example = F.struct("family", "labels", F.array_distinct("words").alias("words"))
-    distinct = described.groupBy("doc_id").agg(F.min(example).alias("example")).select("doc_id", "example.*")
-    return distinct.withColumn("weight", 1 / F.count("*").over(Window.partitionBy("family", "labels")))
+    example = F.min(F.struct("text", values.alias("labels"))).alias("example")
+    labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(example).select("doc_id", "example.*")
+    related = map_texts(labelled, _with_family, "doc_id long, text string, labels array<int>, family long")
+    return related.withColumn("weight", 1 / F.count("*").over(Window.partitionBy("family", "labels")))
 
 
-def _telling_words(examples: DataFrame, n_categories: int, max_words: int) -> np.ndarray:
-    """The words whose presence is most surely tied to any category, by z-score, the surest first."""
+def _list_terms(batch: pa.RecordBatch) -> Columns:
+    rows, hashes = _terms(Words.folded(batch["text"]))
+    order = np.argsort(rows, kind="stable")
+    bounds = np.searchsorted(rows[order], np.arange(len(batch) + 1)).astype(np.int32)
+    return batch["labels"], batch["weight"], pa.ListArray.from_arrays(bounds, hashes[order])
+
+
+def _telling_terms(examples: DataFrame, n_categories: int, max_terms: int) -> np.ndarray:
+    """The terms whose presence is most surely tied to any category, by z-score, the surest first."""
     labels = [F.col("labels")[number] for number in range(n_categories)]
     known = [F.sum(F.when(label.isNotNull(), F.col("weight"))) for label in labels]
     positive = [F.sum(label * F.col("weight")) for label in labels]
@@ -107,22 +123,30 @@ def _telling_words(examples: DataFrame, n_categories: int, max_words: int) -> np
         F.abs(hits - seen * rate) / F.sqrt(seen * rate * (1 - rate) + 0.1)
         for hits, seen, rate in zip(positive, known, rates, strict=True)
     ]
-    uses = examples.select("labels", "weight", F.explode("words").alias("word"))
-    scored = uses.groupBy("word").agg(F.round(F.greatest(F.lit(0.0), *z_scores), 6).alias("z"))
-    best = scored.where(F.col("z") >= _MIN_Z_SCORE).orderBy(F.desc("z"), "word").limit(max_words)
-    return np.array([row.word for row in best.collect()], np.int64)
+    listed = map_texts(examples, _list_terms, "labels array<int>, weight double, terms array<long>")
+    uses = listed.select("labels", "weight", F.explode(F.array_distinct("terms")).alias("term"))
+    scored = uses.groupBy("term").agg(F.round(F.greatest(F.lit(0.0), *z_scores), 6).alias("z"))
+    best = scored.where(F.col("z") >= _MIN_Z_SCORE).orderBy(F.desc("z"), "term").limit(max_terms)
+    return np.array([row.term for row in best.collect()], np.int64)
+
+
+def _collect_features(examples: DataFrame, doc_ids: np.ndarray, vocabulary: np.ndarray) -> list[Feature]:
+    """Each term of the vocabulary as a sparse column over the examples, which have the sorted ``doc_ids``."""
 
+    def entries(batch: pa.RecordBatch) -> Columns:
+        rows, terms, values = _term_values(batch["text"], vocabulary)
+        return terms, batch["doc_id"].take(rows), values
 
-def _presence_bits(vocabulary: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    present = np.zeros((len(batch), len(vocabulary)), bool)
-    words, bounds = batch["words"].flatten().to_numpy(), batch["words"].offsets.to_numpy()
-    present[_vocabulary_hits(vocabulary, words, bounds - bounds[0])] = True
-    return *batch.select(["doc_id", "family", "weight", "labels"]).columns, list(map(bytes, np.packbits(present, 1)))
+    collected = map_texts(examples, entries, "term int, doc_id long, value float").toArrow()
+    terms, owners, values = (column.to_numpy() for column in collected.columns)
+    order = np.lexsort([owners, terms])
+    columns = np.split(order, np.searchsorted(terms[order], np.arange(len(vocabulary))))[1:]
+    return [(np.searchsorted(doc_ids, owners[column]), values[column].astype(float)) for column in columns]
 
 
-def fit_chain(words: list[Feature], labels: np.ndarray, weights: np.ndarray, folds: np.ndarray) -> list[np.ndarray]:
+def fit_chain(terms: list[Feature], labels: np.ndarray, weights: np.ndarray, folds: np.ndarray) -> list[np.ndarray]:
     """The coefficients for each row of ``labels``, in which NaN marks an example whose label is unknown."""
-    features, models, everyone = list(words), [], np.arange(len(weights))
+    features, models, everyone = list(terms), [], np.arange(len(weights))
     for category in labels:
         truth, known = np.nan_to_num(category), weights * ~np.isnan(category)
         models.append(fit_logistic(features, truth, known))
@@ -140,10 +164,10 @@ def train_chain(
     labels: DataFrame,
     categories: Mapping[str, Column],
     max_rows: int = 20_000,
-    max_words: int = 2_048,
+    max_terms: int = 2_048,
     folds: int = 4,
 ) -> ClassifierChain:
-    """Fit a chain on at most ``max_rows`` labelled documents, chosen by a hash of their ids, and ``max_words`` words.
+    """Fit a chain on at most ``max_rows`` labelled documents, chosen by a hash of their ids, and ``max_terms`` terms.
 
     ``categories`` gives each category's label, in the order of the chain, as an expression over ``text`` and the
     columns of ``labels``. The last category is the overall verdict.
@@ -154,15 +178,12 @@ def train_chain(
     """
     with Scratch(documents.sparkSession) as scratch:
         examples = scratch.store(_examples(documents, labels, categories, max_rows))
-        ranked = _telling_words(examples, len(categories), max_words)
+        ranked = _telling_terms(examples, len(categories), max_terms)
         vocabulary = np.sort(ranked)
-        schema = "doc_id long, family long, weight double, labels array<int>, bits binary"
-        reduced = map_partitions(examples, partial(map, partial(_presence_bits, vocabulary)), schema)
-        sample = sorted(reduced.collect(), key=lambda row: row.doc_id)
-    bits = np.array([np.frombuffer(row.bits, np.uint8) for row in sample])
-    holders = [np.flatnonzero(bits[:, word // 8] & (128 >> word % 8)) for word in np.searchsorted(vocabulary, ranked)]
+        sample = sorted(examples.drop("text").collect(), key=lambda row: row.doc_id)
+        features = _collect_features(examples, np.array([row.doc_id for row in sample], np.int64), vocabulary)
     models = fit_chain(
-        [(rows, np.broadcast_to(1.0, len(rows))) for rows in holders],
+        [features[place] for place in np.searchsorted(vocabulary, ranked)],
         np.array([row.labels for row in sample], float).reshape(-1, len(categories)).T,
         np.array([row.weight for row in sample]),
         np.array([row.family % folds for row in sample]),
@@ -174,7 +195,7 @@ def train_chain(
 def score_toxicity(documents: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
     """Per input row: ``doc_id``, ``p_<category>`` for each category, and ``is_toxic`` if the last reaches ``threshold``.
 
-    Nothing is shuffled. A null or empty text gets the probabilities of a text without telling words. Ids are only
+    Nothing is shuffled. A null or empty text gets the probabilities of a text without telling terms. Ids are only
     carried along, so they may be null or repeated. Texts may have any length, other columns are ignored, and no
     rows give none.
     """

@@ -40,6 +40,14 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def find_hashes(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the hashes that are among a few sorted ``known`` ones, and their places there."""
+    maybe = np.flatnonzero(np.isin(hashes.astype(np.uint16), known.astype(np.uint16), kind="table"))
+    places = np.minimum(np.searchsorted(known, hashes[maybe]), len(known) - 1)
+    is_known = known[places] == hashes[maybe]
+    return maybe[is_known], places[is_known]
+
+
 class Words:
     """The words of texts without nulls, numbered through the whole batch. White space separates them.
 
@@ -63,8 +71,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word, which are read eight at a time."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        lengths = self.ends - self.starts
+        eights, lengths = self._eights(), self.ends - self.starts
         hashes = scramble(eights[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
         long = np.flatnonzero(lengths > 8)
         owners, parts = ranges(np.ones_like(long), (lengths[long] - 1) // 8)
@@ -73,6 +80,15 @@ class Words:
         np.add.at(hashes, words, scramble(scramble(rest) + skipped.view(np.uint64)))
         return scramble(hashes)
 
+    def stems(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that have at least ``n_bytes``, which must be eight or fewer, and a hash of those first bytes."""
+        long = np.flatnonzero(self.ends - self.starts >= n_bytes)
+        return long, scramble(self._eights()[self.starts[long]] & _FIRST_BYTES[n_bytes])
+
+    def _eights(self) -> np.ndarray:
+        """The eight bytes from each position on, as one number."""
+        return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+
     def run_hashes(self, firsts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         """A 64-bit hash of the ``length`` consecutive words from each of ``firsts`` on."""
         totals, inverse_powers = self._polynomial
