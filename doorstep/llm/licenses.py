@@ -13,7 +13,7 @@ Everything is one expression of built-in functions: there is no shuffle and no P
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.llm.columns import let, whole_text, word_runs
@@ -22,7 +22,7 @@ from doorstep.llm.license_templates import TEMPLATES, Template
 MAX_PARAGRAPHS = 5
 _SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.)\s+"
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n[^\p{L}\p{N}]*+"
-_TEMPLATE_ROWS = "array<struct<license: string, terms: string, text: string, bigrams: array<string>>>"
+_TEMPLATE_ROWS = "array<struct<license string, terms string, text string, bigrams array<string>, quotes array<string>>>"
 _ROUNDING = 1e-9
 
 
@@ -41,10 +41,15 @@ def _constant(templates: Sequence[dict]) -> Column:
 
 
 def _with_bigrams(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
-    """The templates, normalised by the very expression that documents go through."""
+    """The templates, normalised just as documents are, each with the other licences whose wording it ``quotes``."""
     rows = spark.range(1).select(F.inline(_constant([template._asdict() for template in templates])))
     prepared = rows.select("license", "terms", _bigrams(F.col("text")).alias("bigrams")).collect()
-    return [row.asDict() for row in prepared if row.bigrams]
+    wordings = [(row.license, set(row.bigrams)) for row in prepared if row.bigrams]
+
+    def quoted(row: Row) -> list[str]:
+        return sorted({name for name, bigrams in wordings if bigrams < set(row.bigrams)} - {row.license})
+
+    return [{**row.asDict(), "quotes": quoted(row)} for row in prepared if row.bigrams]
 
 
 def _key_words(bigrams: Sequence[str], ratio: float) -> set[str]:
@@ -77,22 +82,23 @@ def _best_match(bigrams: Column, templates: Column, ratio: float) -> Column:
     def compared(template: Column) -> Column:
         shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
         dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-        return F.struct(dice.alias("dice"), template["license"].alias("license"), template["terms"].alias("terms"))
+        return F.struct(dice.alias("dice"), *[template[name].alias(name) for name in ("license", "terms", "quotes")])
 
     return F.array_max(F.transform(F.filter(templates, fits), compared))
 
 
 def _best_per_license(matches: Column) -> Column:
-    names = F.array_distinct(matches["license"])
+    names = F.array_except(matches["license"], F.flatten(matches["quotes"]))
     best = F.transform(names, lambda name: F.array_max(F.filter(matches, lambda match: match["license"] == name)))
-    return F.sort_array(best, asc=False)
+    return F.sort_array(F.transform(best, lambda match: match.dropFields("quotes")), asc=False)
 
 
 def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Per input row: ``doc_id``, the best ``license`` with its ``terms`` and ``dice``, and all ``matches``.
 
     A passage matches its nearest template if their coefficient reaches ``threshold``. ``matches`` has the best match
-    of each licence, the best first; without any, it is empty and the other three columns are null.
+    of each licence, the best first; without any, it is empty and the other three columns are null. A licence is left
+    out beside one whose wording contains its own, as BSD's three clauses contain its two.
 
     A null or empty text has no licence. Ids are only carried along, so they may be null or repeated. Texts may have
     any length, other columns are ignored, and no rows give none.
