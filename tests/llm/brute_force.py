@@ -39,15 +39,13 @@ def shingles(text: str | None, length: int) -> set[tuple]:
 
 def duplicate_groups(rows: list[tuple], length: int) -> list[tuple]:
     """Id, shingles, component and whether it is kept, of each row, from a comparison of all pairs."""
-    sets = [(doc_id, set(map(hash, shingles(text, length)))) for doc_id, text in rows]
-    links = [
-        (a, b)
-        for (a, one), (b, other) in combinations([entry for entry in sets if entry[0] is not None and entry[1]], 2)
-        if 5 * min(len(one), len(other)) >= 4 * max(len(one), len(other))
-        and 9 * len(one & other) >= 4 * (len(one) + len(other))
-    ]
+    sets = [(doc_id, frozenset(map(hash, shingles(text, length)))) for doc_id, text in rows]
+    named = [(doc_id, own) for doc_id, own in sets if doc_id is not None and own]
+    first = {own: doc_id for doc_id, own in sorted(named, reverse=True)}
+    links = [(first[a], first[b]) for a, b in combinations(first, 2) if 9 * len(a & b) >= 4 * (len(a) + len(b))]
     root = {node: smallest for node, smallest, _ in components_by_search(links)}
-    return [(i, len(own), root.get(i, i), root.get(i, i) == i) for i, own in sets]
+    groups = [root.get(first[own], first[own]) if (doc_id, own) in named else doc_id for doc_id, own in sets]
+    return [(doc_id, len(own), group, group == doc_id) for (doc_id, own), group in zip(sets, groups, strict=True)]
 
 
 def quality_measures(text: str | None) -> tuple:
