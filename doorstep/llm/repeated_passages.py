@@ -229,6 +229,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_bytes
         passages = scratch.store(_confirmed_passages(excerpts, window))
         found = _occurrences(passages, excerpts, shard_bytes, scratch)
         spans = stored(found.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    marked = named.join(spans, ["doc_id", "version"], "left").unionByName(unnamed, allowMissingColumns=True)
+    # The spans grow with the corpus, so they are never broadcast; hashing them spares sorting the texts.
+    marked = named.join(spans.hint("shuffle_hash"), ["doc_id", "version"], "left")
+    marked = marked.unionByName(unnamed, allowMissingColumns=True)
     schema = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept_text binary"
     return map_texts(marked, _remove_spans, schema).withColumn("kept_text", F.col("kept_text").cast("string"))
