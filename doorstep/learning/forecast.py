@@ -1,24 +1,23 @@
 """Forecasting each city's daily orders, top down.
 
 Most cities have too few orders to show their own weekly pattern. So the total of all cities is forecast, by
-weekday and with its growth, and then shared out as in recent weeks. Medians keep promotions and outages out
-of the total, and such days are also left out of the shares.
+weekday and with its growth, and then shared out among them. All days since the first order are used, the recent ones
+weighing more. Medians keep promotions and outages out of the total, and such days hardly count for the shares.
 """
 
-from collections.abc import Callable, Sequence
-from datetime import timedelta
-from math import expm1, log1p
-from statistics import median
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.clock import DayRange, day_of
 from doorstep.functions.text import clean_code
 
-HISTORY_DAYS = 56
+HALF_LIFE_DAYS = 28
 # A day is unusual if its total is more than this many times the fitted total, or the other way about.
 _UNUSUAL_FACTOR = 1.5
+_UNUSUAL_WEIGHT = 0.05
 
 
 def daily_city_orders(orders: DataFrame) -> DataFrame:
@@ -27,39 +26,48 @@ def daily_city_orders(orders: DataFrame) -> DataFrame:
     return days.groupBy("city_code", "day").agg(F.count("*").alias("num_orders")).dropna()
 
 
-def _fit_totals(totals: Sequence[int]) -> Callable[[int], float]:
-    """The expected total by day number: a steady growth rate (Theil-Sen) on top of a level per weekday."""
-    logs = [log1p(total) for total in totals]
-    growth = median(
-        (logs[later] - logs[earlier]) / (later - earlier)
-        for earlier in range(len(logs))
-        for later in range(earlier + 7, len(logs), 7)
-    )
-    levels = [median(logs[day] - growth * day for day in range(weekday, len(logs), 7)) for weekday in range(7)]
-    return lambda day: max(0.0, expm1(levels[day % 7] + growth * day))
+def _weighted_median(values: np.ndarray, weights: np.ndarray, default: float = 0.0) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf") if weights.sum() > 0 else default
+
 
+def _fit_totals(totals: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The expected total by day number: a steady growth rate on top of a level per weekday.
 
-def _is_usual(total: int, fitted: float) -> bool:
-    return 1 / _UNUSUAL_FACTOR <= (total + 1) / (fitted + 1) <= _UNUSUAL_FACTOR
+    The rate is the median slope between days with orders that lie 1, 2, 4, 8 and so on weeks apart.
+    """
+    days, logs = np.arange(len(totals)), np.log1p(totals)
+    weights = 0.5 ** (days[::-1] / HALF_LIFE_DAYS)
+    later, lag = np.meshgrid(np.flatnonzero(totals), 7 << np.arange(len(totals).bit_length()))
+    is_pair = (later >= lag) & (totals[np.maximum(later - lag, 0)] > 0)
+    later, lag = later[is_pair], lag[is_pair]
+    growth = _weighted_median((logs[later] - logs[later - lag]) / lag, weights[later] * lag)
+    level = logs - growth * days
+    overall = _weighted_median(level, weights)
+    levels = np.array([_weighted_median(level[first::7], weights[first::7], overall) for first in range(7)])
+    return lambda day: np.maximum(0.0, np.expm1(levels[day % 7] + growth * day))
 
 
 def forecast_orders(daily: DataFrame, horizon: DayRange) -> DataFrame:
     """``forecast_orders`` per ``forecast_date`` of ``horizon`` and city of :func:`daily_city_orders`.
 
-    Only days before the horizon are used, and only the ``HISTORY_DAYS`` totals leave the cluster.
+    Only days before the horizon are used, and only one total per day leaves the cluster.
     """
-    history = DayRange(horizon.start - timedelta(HISTORY_DAYS), horizon.start)
-    found = dict(daily.where(history.covers("day")).groupBy("day").sum("num_orders").collect())
-    totals = {day: found.get(day, 0) for day in history.days()}
-    fitted = _fit_totals(list(totals.values()))
-    usual_days = [day for number, day in enumerate(totals) if _is_usual(totals[day], fitted(number))]
-
-    usual_orders = F.sum(F.when(F.col("day").isin(usual_days), F.col("num_orders")).otherwise(0))
-    share = usual_orders / max(1, sum(totals[day] for day in usual_days))
-    shares = daily.where(F.col("day") < F.lit(horizon.start)).groupBy("city_code").agg(share.alias("share"))
-    coming_totals = F.lit([fitted((day - history.start).days) for day in horizon.days()])
+    history = daily.where(F.col("day") < F.lit(horizon.start))
+    found = dict(history.groupBy("day").sum("num_orders").collect())
+    first, last = min(found, default=horizon.start), max(found, default=horizon.start)
+    numbers = np.array([(day - first).days for day in found], int)
+    totals = np.zeros((horizon.start - first).days)
+    totals[numbers] = list(found.values())
+    fitted = _fit_totals(totals)
+    is_unusual = np.abs(np.log1p(totals[numbers]) - np.log1p(fitted(numbers))) > np.log(_UNUSUAL_FACTOR)
+    unusual_days = [day for day, unusual in zip(found, is_unusual, strict=True) if unusual]
+
+    recency = F.pow(F.lit(0.5), F.datediff(F.lit(last), "day") / HALF_LIFE_DAYS)
+    weight = F.sum(F.col("num_orders") * recency * F.when(F.col("day").isin(unusual_days), _UNUSUAL_WEIGHT).otherwise(1))
+    shares = history.groupBy("city_code").agg((weight / (history.agg(weight).first()[0] or 1)).alias("share"))
+    coming_totals = F.lit(fitted(len(totals) + np.arange(len(horizon.days()))).tolist())
     return shares.select("*", F.posexplode(coming_totals).alias("days_ahead", "total")).select(
         "city_code",
         F.date_add(F.lit(horizon.start), "days_ahead").alias("forecast_date"),
-        (F.col("share") * F.col("total")).alias("forecast_orders"),
+        F.round(F.col("share") * F.col("total"), 6).alias("forecast_orders"),
     )
