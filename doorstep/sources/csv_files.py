@@ -4,7 +4,7 @@ Spark's CSV source mends broken quotes, drops blank lines unseen and keeps no ex
 the files are read line by line, and each line is checked and then given to the same parser by ``from_csv``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -17,15 +17,17 @@ _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def _lines(spark: SparkSession, path: str, line_end: str | None) -> DataFrame:
-    """``file_path``, ``line_text`` and ``is_header``. The window spans one input split, not a whole file."""
+    """``file_path``, ``line_text`` and ``is_header``. No line is shuffled."""
     lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
-    place = F.row_number().over(Window.partitionBy("file_path", "file_block_start").orderBy("position"))
-    return lines.withColumn("is_header", (F.col("file_block_start") == 0) & (place == 1))
+    # One number per file, which is less than the list of the files that Spark holds in one place anyway.
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min("position").alias("position"))
+    marks = headers.select("position", F.lit(True).alias("is_header"))
+    return lines.join(F.broadcast(marks), "position", "left").fillna(False, "is_header")
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: StructType, line_end: str | None = None) -> DataFrame:

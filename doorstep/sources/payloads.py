@@ -46,7 +46,8 @@ def decode_payloads(records: DataFrame, schema: StructType, column: str = "paylo
     """Add the fields of ``schema`` and ``reason``, which says what is wrong and is null if nothing is.
 
     A payload is good if it is one JSON object whose declared fields are each absent, null or well typed.
-    Names must match exactly, and other fields are ignored.
+    Names must match exactly, and other fields are ignored. Spark's parser gives up on more than 1,000 levels of
+    nesting or digits in a number, wherever they are, so such a payload is set aside as not being an object.
     """
     payload, items = F.col(column), F.col("parsed.items")
     document, seal = F.get(items, 0), F.get(items, 1)["_seal"]

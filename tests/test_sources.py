@@ -42,7 +42,7 @@ def database_url(spark):
     return url
 
 
-@pytest.mark.parametrize(("connections", "split_column", "parts"), [(1, None, 1), (4, "order_id", 4), (5, None, 3)])
+@pytest.mark.parametrize(("connections", "split_column", "parts"), [(1, None, 1), (4, "order_id", 4), (5, None, 5)])
 def test_a_database_read_delivers_every_row_once(spark, database_url, connections, split_column, parts):
     rows = JdbcSource(database_url, connections=connections, split_column=split_column).read(spark, "shop", "orders")
     assert rows.schema.simpleString() == ORDER_SCHEMA.simpleString()
@@ -58,6 +58,16 @@ def test_a_database_read_is_even_despite_a_hot_id_and_a_stray_date(spark, databa
     assert bag(rows.select(F.spark_partition_id())) == {(part,): 5 for part in range(4)}
 
 
+def test_a_single_day_is_read_over_all_connections(spark, database_url):
+    name, times = '"shop"."busy_day"', [at(f"{hour:02}:00") for hour in range(24)]
+    table(spark, "sent timestamp_ntz", []).write.jdbc(database_url, name)
+    table(spark, "sent string", [(str(time),) for time in times]).write.jdbc(database_url, name, "append")
+    monday = DayRange(date(2022, 10, 3), date(2022, 10, 4))
+    rows = JdbcSource(database_url, connections=4).read_days(spark, "shop", "busy_day", "sent", monday)
+    assert bag(rows.select(F.spark_partition_id())) == {(part,): 6 for part in range(4)}
+    assert bag(rows) == bag(zip(times))
+
+
 def test_a_database_table_needs_neither_rows_nor_a_column_to_split_by(spark, database_url):
     source = JdbcSource(database_url)
     assert source.read(spark, "shop", "nothing").collect() == []
@@ -194,3 +204,16 @@ def test_streamed_payloads_equal_those_decoded_one_by_one(spark, data_dir):
         if (fields := decoded_one_by_one(record["payload"]))
     ]
     assert bag(stream_payloads_to_bronze(spark, data_dir)) == bag(expected)
+
+
+def test_csv_lines_are_neither_shuffled_nor_sorted(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n1,2022-10-01\n")
+    plan = explained(read_csv_files(spark, str(tmp_path), DESCRIPTOR_SCHEMA))
+    assert "Window" not in plan and not re.search(r"\) (Exchange|Sort)\nInput.*(line_text|value)", plan)
+
+
+def test_unknown_fields_are_ignored_up_to_the_parsers_limits_of_depth_and_digits(spark):
+    extras = ["[" * 900 + "]" * 900, "9" * 900, "[" * 1200 + "]" * 1200, "9" * 1200]
+    payloads = table(spark, "payload string", [(f'{{"order_id": 1, "extra": {extra}}}',) for extra in extras])
+    reasons = [row.reason for row in decode_payloads(payloads, MESSAGE_SCHEMA).collect()]
+    assert reasons == [None, None, "not one JSON object", "not one JSON object"]
