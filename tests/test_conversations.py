@@ -20,19 +20,20 @@ from tests.support import COURIER_ID, at, bag, frame, message, order
 
 @pytest.fixture
 def orders(spark):
-    return frame(spark, [order(1, "08:00"), order(2, "09:00"), order(3, "10:00"), order(4, "11:00")], ORDER_SCHEMA)
+    placed = [order(1, "18:05", "LIS"), order(2, "19:40"), order(3, "2022-10-02 23:58"), order(4, "21:15", None)]
+    return frame(spark, placed, ORDER_SCHEMA)
 
 
 @pytest.fixture
 def messages(spark):
     chats = [
-        message(1, "08:01:47", order_stage="AT_STORE"),
-        message(1, "08:10:47", COURIER_ID, order_stage="AT_STORE"),
-        message(1, "08:11:47", order_stage="AT_STORE"),
-        message(1, "08:12:47", COURIER_ID, order_stage="ON_ROUTE"),
-        message(2, "08:00:47", COURIER_ID, order_stage="ON_ROUTE"),
-        message(3, "08:00:47", COURIER_ID, order_stage="AT_STORE"),
-        message(3, "08:10:48", order_stage="AT_STORE", sender_app_type="Courier Phone"),
+        message(1, "18:20:05", COURIER_ID, order_stage="AT_STORE"),
+        message(1, "18:20:30", COURIER_ID, order_stage="ON_ROUTE"),
+        message(1, "18:31:00", order_stage="AT_DOOR"),
+        message(2, "19:55:10", order_stage="CALLED_OFF"),
+        message(3, "2022-10-02 23:59:50", order_stage="ASSIGNED"),
+        message(3, "00:01:15", sender=None, order_stage="TO_STORE"),
+        message(3, "00:04:00", COURIER_ID),
         message(5, "12:00:00"),
         message(None, "12:00:00"),
     ]
@@ -51,25 +52,25 @@ def summary(spark, *chats, stage="last"):
 def test_every_order_gets_the_measures_of_its_conversation(orders, messages):
     assert by_column(order_conversations(orders, messages)) == {
         "order_id": [1, 2, 3, 4],
-        "city_code": ["AAA"] * 4,
-        "first_courier_message": [at("08:10:47"), at("08:00:47"), at("08:00:47"), None],
-        "first_customer_message": [at("08:01:47"), None, at("08:10:48"), None],
-        "num_messages_courier": [2, 1, 1, None],
-        "num_messages_customer": [2, 0, 1, None],
-        "conversation_started_at": [at("08:01:47"), at("08:00:47"), at("08:00:47"), None],
-        "last_message_time": [at("08:12:47"), at("08:00:47"), at("08:10:48"), None],
-        "first_message_by": [CUSTOMER, COURIER, COURIER, None],
-        "second_message_sent_at": [at("08:10:47"), None, at("08:10:48"), None],
-        "last_message_order_stage": ["ON_ROUTE", "ON_ROUTE", "AT_STORE", None],
-        "first_response_time_delay_seconds": [540, None, 601, None],
-        "order_created_at": [at("08:00"), at("09:00"), at("10:00"), at("11:00")],
-        "p_creation_date": [date(2022, 10, 3)] * 4,
+        "city_code": ["LIS", "AAA", "AAA", None],
+        "first_courier_message": [at("18:20:05"), None, at("00:04:00"), None],
+        "first_customer_message": [at("18:31:00"), at("19:55:10"), at("2022-10-02 23:59:50"), None],
+        "num_messages_courier": [2, 0, 1, None],
+        "num_messages_customer": [1, 1, 1, None],
+        "conversation_started_at": [at("18:20:05"), at("19:55:10"), at("2022-10-02 23:59:50"), None],
+        "last_message_time": [at("18:31:00"), at("19:55:10"), at("00:04:00"), None],
+        "first_message_by": [COURIER, CUSTOMER, CUSTOMER, None],
+        "second_message_sent_at": [at("18:20:30"), None, at("00:01:15"), None],
+        "last_message_order_stage": ["AT_DOOR", "CALLED_OFF", "TO_STORE", None],
+        "first_response_time_delay_seconds": [25, None, 85, None],
+        "order_created_at": [at("18:05"), at("19:40"), at("2022-10-02 23:58"), at("21:15")],
+        "p_creation_date": [date(2022, 10, 3), date(2022, 10, 3), date(2022, 10, 2), date(2022, 10, 3)],
     }
 
 
 def test_the_older_stage_rule_reports_the_first_stage(orders, messages):
     stages = by_column(order_conversations(orders, messages, stage="first"))["last_message_order_stage"]
-    assert stages == ["AT_STORE", "ON_ROUTE", "AT_STORE", None]
+    assert stages == ["AT_STORE", "CALLED_OFF", "ASSIGNED", None]
 
 
 @pytest.mark.parametrize("stage", ["last", "first"])
@@ -80,7 +81,7 @@ def test_narrow_ids_and_zoned_times_give_the_same_delays(orders, messages, stage
     gold = order_conversations(
         as_other_types(orders, "creation_time"), as_other_types(messages, "message_sent_time"), stage
     )
-    assert by_column(gold)["first_response_time_delay_seconds"] == [540, None, 601, None]
+    assert by_column(gold)["first_response_time_delay_seconds"] == [25, None, 85, None]
 
 
 @pytest.mark.parametrize(
