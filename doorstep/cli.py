@@ -12,6 +12,8 @@ from doorstep.functions.clock import DayRange
 from doorstep.plans import bronze, gold
 from doorstep.plans.builds import DEFAULT_TARGET, build
 from doorstep.plans.daily_run import Extract, run_daily
+from doorstep.plans.deliveries import apply_delivery, merge_late_messages
+from doorstep.plans.erasure import erase_customers
 from doorstep.plans.monthly_orders import SEED_TARGET, SOURCE_TABLE, load_seed, monthly_orders_project
 from doorstep.quality.audits import source_tests
 from doorstep.quality.data_tests import DataTestsFailed, count_failures, require_passed
@@ -19,6 +21,7 @@ from doorstep.session import build_session
 from doorstep.sources.base import TableSource
 from doorstep.sources.files import ParquetSource
 from doorstep.sources.jdbc import JdbcSource
+from doorstep.storage.compaction import TARGET_FILE_BYTES, compact
 from doorstep.storage.warehouse import Warehouse
 from doorstep.streaming import current, ingest, windows
 from doorstep.streaming.feeds import FeedFolder
@@ -70,10 +73,11 @@ def _extract(warehouse: Warehouse, args: Namespace) -> None:
 
 def _gold(warehouse: Warehouse, args: Namespace) -> None:
     """Build the gold table from stored orders and messages, whole or for a range of order days."""
+    choices = {name: value for name in gold.GoldRecipe._fields if (value := getattr(args, name))}
     if args.days:
-        gold.backfill_gold(warehouse, DayRange(*args.days), args.orders, args.messages, args.stage)
+        gold.backfill_gold(warehouse, DayRange(*args.days), **choices)
     else:
-        gold.build_gold(warehouse, args.orders, args.messages, args.stage)
+        gold.build_gold(warehouse, **choices)
     if args.preview:
         warehouse.preview(gold.GOLD_TABLE)
 
@@ -95,7 +99,22 @@ def _merge_orders(warehouse: Warehouse, args: Namespace) -> None:
 
 def _merge_messages(warehouse: Warehouse, args: Namespace) -> None:
     """Add the new messages of a delivery to bronze and gold."""
-    gold.merge_late_messages(warehouse, warehouse.spark.read.parquet(args.path))
+    merge_late_messages(warehouse, warehouse.spark.read.parquet(args.path))
+
+
+def _deliver(warehouse: Warehouse, args: Namespace) -> None:
+    """Carry a delivery of order changes and messages through every layer up to gold."""
+    apply_delivery(warehouse, *map(warehouse.spark.read.parquet, (args.order_changes, args.messages)))
+
+
+def _erase(warehouse: Warehouse, args: Namespace) -> None:
+    """Erase the messages of listed customers, and correct the gold table."""
+    erase_customers(warehouse, warehouse.spark.read.parquet(args.customers))
+
+
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the small files of a table that is partitioned by day."""
+    print(f"{len(compact(warehouse, args.table, args.target_bytes))} day(s) compacted")
 
 
 def _seed(warehouse: Warehouse, args: Namespace) -> None:
@@ -106,7 +125,9 @@ def _seed(warehouse: Warehouse, args: Namespace) -> None:
 
 def _build(warehouse: Warehouse, args: Namespace) -> None:
     """Test the source of the monthly models, then build and publish them."""
-    report = build(warehouse, monthly_orders_project(), args.target, args.select, args.full_refresh, args.recount_from)
+    source = ".".join(filter(None, (args.source_catalog, args.source_schema, args.source_table)))
+    project = monthly_orders_project(source_table=source)
+    report = build(warehouse, project, args.target, args.select, args.full_refresh, args.recount_from)
     for model, status in report.models.items():
         print(f"{model}: {status}")
     require_passed(report.failures)
@@ -127,7 +148,8 @@ def _job_and_feeds(warehouse: Warehouse, args: Namespace) -> tuple[Job, list[Fee
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job on folders to which feed records are added."""
     job, feeds = _job_and_feeds(warehouse, args)
-    await_all(job(StreamRunner(warehouse, args.checkpoints, args.interval), *[feed.stream() for feed in feeds]))
+    streams = [feed.stream(args.batch_bytes) for feed in feeds]
+    await_all(job(StreamRunner(warehouse, args.checkpoints, args.interval), *streams))
 
 
 def _replay(warehouse: Warehouse, args: Namespace) -> None:
@@ -145,13 +167,6 @@ def _source_options() -> ArgumentParser:
     return options
 
 
-def _stored_input_options() -> ArgumentParser:
-    options = ArgumentParser(add_help=False)
-    options.add_argument("--orders", default=bronze.BRONZE_ORDERS, help="the stored order table")
-    options.add_argument("--messages", default=bronze.BRONZE_MESSAGES, help="the stored message table")
-    return options
-
-
 def _write_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument(
@@ -185,8 +200,10 @@ def build_parser() -> ArgumentParser:
     command.add_argument("-p", "--partition-column", help="a date or time column by whose day to partition")
     command.add_argument("--partition-name", default=schemas.DAY, help="what to call that day")
 
-    command = add("gold", _gold, _stored_input_options(), _write_options())
-    command.add_argument("--stage", choices=["last", "first"], default="last", help="whose order stage to report")
+    command = add("gold", _gold, _write_options())
+    command.add_argument("--orders", dest="orders_table", help="the stored order table")
+    command.add_argument("--messages", dest="messages_table", help="the stored message table")
+    command.add_argument("--stage", choices=["last", "first"], help="whose order stage to report")
 
     command = add("daily-run", _daily_run, _source_options())
     command.add_argument("--orders", default="delivery_orders", help="the order table in the source")
@@ -197,21 +214,39 @@ def build_parser() -> ArgumentParser:
     add("merge-orders", _merge_orders).add_argument("path", help="Parquet records of the order feed")
     add("merge-messages", _merge_messages).add_argument("path", help="Parquet records of the message feed")
 
+    command = add("deliver", _deliver)
+    command.add_argument("order_changes", help="Parquet records of the order feed")
+    command.add_argument("messages", help="Parquet records of the message feed")
+
+    add("erase", _erase).add_argument("customers", help="a Parquet table with the column customer_id")
+
+    command = add("compact", _compact)
+    command.add_argument("table")
+    command.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of a full file")
+
     command = add("seed", _seed)
     command.add_argument("path", help="a CSV file or a folder of them")
     command.add_argument("--target", default=DEFAULT_TARGET)
 
     command = add("build", _build)
     command.add_argument("--target", default=DEFAULT_TARGET, help="decides the schemas that the models go to")
+    schema, table = SOURCE_TABLE.split(".")
+    command.add_argument("--source-catalog", help="the catalog of the source table; by default the session's")
+    command.add_argument("--source-schema", default=schema)
+    command.add_argument("--source-table", default=table, help="an existing table of order descriptors")
     command.add_argument("--select", nargs="+", default=[], help="+model adds its upstream, model+ its downstream")
     command.add_argument("--recount-from", type=date.fromisoformat, help="keep the stored months before this one")
     command.add_argument("--full-refresh", action="store_true", help="rebuild whole, despite --recount-from")
 
-    add("check", _check, _stored_input_options()).add_argument("--descriptors", default=SOURCE_TABLE)
+    command = add("check", _check)
+    command.add_argument("--orders", default=bronze.BRONZE_ORDERS, help="the stored order table")
+    command.add_argument("--messages", default=bronze.BRONZE_MESSAGES, help="the stored message table")
+    command.add_argument("--descriptors", default=SOURCE_TABLE, help="the stored order descriptors")
 
     command = add("stream", _stream, _feed_options())
     command.add_argument("--checkpoints", required=True, help="a shared folder that records the job's progress")
     command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    command.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of this size, oldest first")
 
     add("replay", _replay, _feed_options())
     return parser

@@ -1,5 +1,7 @@
 """Cleaning of codes, and strict conversion of text to typed values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -30,3 +32,10 @@ def parse_strictly(text: Column, data_type: DataType) -> Column:
     if type_name not in _WRITTEN_FORMS:
         raise ValueError(f"no text form is defined for type {type_name}")
     return F.when(text.rlike(rf"\A{_WRITTEN_FORMS[type_name]}\z"), text.try_cast(data_type))
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """The SHA-256 of these columns' values, by which rows can be compared. Null equals null and nothing else."""
+    exact = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    written = F.to_json(F.struct(*columns), {"timestampNTZFormat": exact, "timestampFormat": f"{exact}XXX"})
+    return F.unhex(F.sha2(written, 256))

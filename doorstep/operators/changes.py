@@ -67,14 +67,15 @@ def with_order_version(rows: DataFrame, time: str, versions: DataFrame) -> DataF
     """Each row with the version of its order that was valid at its ``time``.
 
     Adds ``valid_from``, ``city_code`` and ``creation_time`` from :func:`order_versions`, all null if the order
-    did not exist then. Order id and time must not be null. Rows and versions are lined up in one sequence,
+    did not exist then, or if the row has no order id or no time. Rows and versions are lined up in one sequence,
     because a range join would pair every row of an order with every version of it.
     """
+    is_placed = F.col("order_id").isNotNull() & F.col(time).isNotNull()
     version = F.struct("valid_from", "valid_to", "city_code", "creation_time")
     openings = versions.select("order_id", F.col("valid_from").alias(time), version.alias("version"))
     in_time = Ordering(["order_id"], time)
     lined_up = in_time.annotate(
-        rows.unionByName(openings, allowMissingColumns=True),
+        rows.where(is_placed).unionByName(openings, allowMissingColumns=True),
         unmerge=lambda merged: repeat_rows(merged).drop("copy_no"),
         latest=in_time.running(F.max, "version", Reach.UNTIL_NOW),
     )
@@ -83,4 +84,5 @@ def with_order_version(rows: DataFrame, time: str, versions: DataFrame) -> DataF
         lined_up.where(F.col("version").isNull())
         .withColumn("valid", F.when(has_ended, None).otherwise(F.col("latest")))
         .select(*rows.columns, "valid.valid_from", "valid.city_code", "valid.creation_time")
+        .unionByName(rows.where(~is_placed), allowMissingColumns=True)
     )

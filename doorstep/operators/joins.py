@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.functions.text import row_digest
 from doorstep.operators.skew import find_heavy
 
 # Two million 64-bit keys make a hash table of some tens of megabytes.
@@ -15,7 +16,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], keep_unused: bool = False) -> DataFrame:
     """Left-join ``rows`` to a ``lookup`` that has one row per key; ``keep_unused`` makes it a full join.
 
-    A counting pass finds the heavy keys first, because Spark's own skew handling does not cover them: it is
+    A sample shows the heavy keys first, because Spark's own skew handling does not cover them: it is
     off in full joins and where the lookup keeps the partitioning of its aggregation, and it goes by
     compressed bytes, of which a million equal rows have few.
     """
@@ -42,48 +43,44 @@ def split_join(
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def divide_by_keys(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` is in ``listed``, which has each key once, and all other rows.
+def mark_listed(rows: DataFrame, listed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``is_listed``: whether any of the ``columns`` has a value of ``listed``, a table of one column.
 
-    The keys are broadcast if a count shows that they are few, and else go through a :func:`lookup_join`.
+    The values are broadcast if a count shows that they are few, and else go through a :func:`lookup_join`.
     """
-    marks = listed.select(key, F.lit(True).alias("is_listed"))
-    if marks.count() <= MAX_BROADCAST_KEYS:
-        marked = rows.join(F.broadcast(marks), key, "left")
-    else:
-        marked = lookup_join(rows, marks, [key])
-    is_listed = F.col("is_listed").isNotNull()
-    return marked.where(is_listed).select(rows.columns), marked.where(~is_listed).select(rows.columns)
+    are_few = listed.count() <= MAX_BROADCAST_KEYS
+    marked, marks = rows, [f"{column}_is_listed" for column in columns]
+    for column, mark in zip(columns, marks, strict=True):
+        values = listed.toDF(column).distinct().withColumn(mark, F.lit(True))
+        marked = marked.join(F.broadcast(values), column, "left") if are_few else lookup_join(marked, values, [column])
+    return marked.select(*rows.columns, F.coalesce(*marks, F.lit(False)).alias("is_listed"))
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Discard, without a shuffle, rows whose ``key`` is not in ``wanted``. Some of them may remain.
+def divide_by_keys(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is in ``listed``, and all other rows."""
+    marked = mark_listed(rows, listed.select(key), [key])
+    return marked.where("is_listed").drop("is_listed"), marked.where("NOT is_listed").drop("is_listed")
 
-    Meant to go before an aggregation whose result is joined to ``wanted`` anyway. The keys' range is pushed
-    into the scan, and the keys are broadcast if a count shows that they are few. Otherwise they must be
-    integers: their range is cut into no more blocks than may be broadcast, and those with a wanted key are.
-    """
-    count, lowest, highest = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
-    if count <= MAX_BROADCAST_KEYS:
-        block, blocks = F.col(key), wanted.select(key)
-    else:
-        block = F.shiftright(key, min(63, ((highest - lowest) // MAX_BROADCAST_KEYS).bit_length()))
-        blocks = wanted.select(block).distinct()
-    in_range = rows.where(F.col(key).between(lowest, highest))
-    return in_range.join(F.broadcast(blocks.toDF("wanted_block")), block == F.col("wanted_block"), "left_semi")
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows whose ``key`` is in ``wanted``. The keys' range is pushed into the scan."""
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    return divide_by_keys(rows.where(F.col(key).between(lowest, highest)), wanted, key)[0]
 
 
 def rows_missing_from(candidates: DataFrame, stored: DataFrame, near_key: Sequence[str]) -> DataFrame:
     """The distinct ``candidates`` that equal no ``stored`` row, null being equal to null.
 
-    ``near_key`` names a few columns that tell most rows apart. Stored rows that no candidate matches in those
-    are set aside first. The rest are compared whole, by grouping both sides together, which unlike an
-    anti-join merges any number of copies before the shuffle.
+    ``near_key`` names a few columns that tell most rows apart. Stored rows that no candidate matches in those are
+    set aside first, and the rest are compared by a digest of all columns. No stored row is ever shuffled whole.
     """
-    columns, key_hash = candidates.columns, F.xxhash64(*near_key).alias("key_hash")
+    columns = candidates.columns
+    key_hash, digest = F.xxhash64(*near_key).alias("key_hash"), row_digest(columns).alias("digest")
     # Equal values hash alike only if their types are equal too.
     candidates = candidates.to(stored.select(columns).schema.toNullable())
-    similar = narrow_to_keys(stored.select(*columns, key_hash), candidates.select(key_hash), "key_hash")
-    both = candidates.withColumn("is_stored", F.lit(False)).union(similar.select(*columns, F.lit(True)))
-    seen = both.groupBy(columns).agg(F.bool_or("is_stored").alias("is_stored"))
-    return seen.where(~F.col("is_stored")).drop("is_stored")
+    similar, _ = divide_by_keys(stored.select(key_hash, digest), candidates.select(key_hash), "key_hash")
+    # Grouping, unlike an anti-join, merges any number of copies before the shuffle.
+    offered = candidates.select(digest, F.struct(columns).alias("row"))
+    both = offered.unionByName(similar.select("digest"), allowMissingColumns=True)
+    seen = both.groupBy("digest").agg(F.first("row").alias("row"), F.bool_or(F.col("row").isNull()).alias("is_stored"))
+    return seen.where("NOT is_stored").select("row.*")

@@ -47,12 +47,13 @@ def time_cuts(rows: DataFrame, time: str, parts: int) -> list[float]:
     return sorted(set(clock.approxQuantile("micros", [number / parts for number in range(1, parts)], 0.25 / parts)))
 
 
-def with_time_slices(rows: DataFrame, time: str, name: str) -> DataFrame:
+def with_time_slices(rows: DataFrame, time: str, name: str, cuts: Sequence[float] = ()) -> DataFrame:
     """Add ``name``, a number that grows with ``time`` and cuts the rows into slices of about equal size.
 
-    The cuts are quantiles, so a crowded hour is cut as finely as a quiet year. Null times get the first slice.
+    Unless ``cuts`` are given they are quantiles, so a crowded hour is cut as finely as a quiet year. Null times get
+    the slice -1.
     """
-    cuts = time_cuts(rows, time, max(MIN_SLICES, shuffle_partitions(rows))) or [0.0]
+    cuts = cuts or time_cuts(rows, time, max(MIN_SLICES, shuffle_partitions(rows))) or [0.0]
     cutter = Bucketizer(splits=[-inf, *cuts, inf], inputCol="micros", outputCol=name)
     sliced = cutter.transform(rows.withColumn("micros", epoch_micros(time).cast("double")))
     return sliced.select(*rows.columns, F.coalesce(F.col(name).cast("int"), F.lit(-1)).alias(name))

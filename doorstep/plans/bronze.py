@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.clock import TIME_TYPES, DayRange, day_of
 from doorstep.operators.changes import latest_changes, live_orders, unusable_reason
-from doorstep.operators.joins import divide_by_keys, rows_missing_from
+from doorstep.operators.joins import rows_missing_from
 from doorstep.schemas import DAY, MESSAGE_COLUMNS
 from doorstep.sources.base import TableSource
+from doorstep.storage.merges import replace_rows_of
 from doorstep.storage.partitions import in_partitions, partition_values
 from doorstep.storage.scratch import Scratch, checkpoint
 from doorstep.storage.warehouse import Warehouse
@@ -84,26 +85,23 @@ def _quarantine_changes(warehouse: Warehouse, events: DataFrame) -> None:
 
 
 def _not_yet_outdone(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    outdoes = F.expr("applied.order_id = delivered.order_id AND applied.change >= delivered.change")
+    outdoes = F.expr("applied.order_id = delivered.order_id AND applied.change > delivered.change")
     return changes.alias("delivered").join(applied.alias("applied"), outdoes, "left_anti")
 
 
 def upsert_orders(warehouse: Warehouse, events: DataFrame, table: str = BRONZE_ORDERS) -> None:
     """Apply order feed ``events``: each order's latest change replaces or removes all its stored rows.
 
-    Only the days that a changed order leaves or enters are rewritten. Events that don't count go to the
-    quarantine. What has been applied is noted last, in ``<table>_changes``. So a failed merge can be repeated,
-    and a later delivery of the same or an older change does nothing.
+    Only the days in which this changes a row are rewritten. Events that don't count go to the quarantine. The
+    changes are noted beside the table until its next full extract, so that an older one in a later delivery does
+    nothing. The notes never hold back the same change again: a merge can be repeated after a failure or an extract.
     """
     _quarantine_changes(warehouse, events)
-    delivered, applied_table = latest_changes(events), f"{table}_changes"
+    delivered, applied_table = latest_changes(events), warehouse.companion(table, "changes")
     warehouse.create(applied_table, delivered.schema)
     with Scratch(warehouse.spark) as scratch:
         changes = scratch.store(_not_yet_outdone(delivered, warehouse.read(applied_table)))
-        leaving, staying = divide_by_keys(warehouse.read(table), changes, "order_id")
-        entering = with_day(live_orders(changes), "creation_time")
-        touched = in_partitions(DAY, partition_values(leaving.unionByName(entering), DAY))
-        warehouse.replace_where(staying.unionByName(entering), table, touched)
+        replace_rows_of(warehouse, table, changes, with_day(live_orders(changes), "creation_time"))
         warehouse.append(changes, applied_table)
 
 

@@ -81,6 +81,5 @@ def run_daily(
             lambda: refine_orders(warehouse, warehouse.read(orders_table)),
             lambda: refine_messages(warehouse, warehouse.read(messages_table)),
         )
-        build_gold(warehouse, SILVER_ORDERS, SILVER_MESSAGES)
-    else:
-        build_gold(warehouse, orders_table, messages_table)
+        orders_table, messages_table = SILVER_ORDERS, SILVER_MESSAGES
+    build_gold(warehouse, orders_table=orders_table, messages_table=messages_table)

@@ -1,66 +1,77 @@
 """The gold table: every order with the measures of its conversation, partitioned by the order's day."""
 
+import json
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from doorstep.functions.clock import DayRange
 from doorstep.operators.conversations import StageRule, order_conversations
-from doorstep.operators.joins import divide_by_keys, narrow_to_keys
-from doorstep.plans.bronze import BRONZE_MESSAGES, BRONZE_ORDERS, new_messages
+from doorstep.operators.joins import narrow_to_keys
+from doorstep.plans.bronze import BRONZE_MESSAGES, BRONZE_ORDERS
 from doorstep.schemas import DAY
-from doorstep.storage.partitions import in_partitions, partition_values
-from doorstep.storage.scratch import Scratch
+from doorstep.storage.merges import replace_rows_of
 from doorstep.storage.warehouse import Warehouse
 
 GOLD_TABLE = "gold.customer_courier_conversations"
+_RECIPE_PROPERTY = "doorstep.built_from"
+
+
+class GoldRecipe(NamedTuple):
+    """What the gold table is built from. It is noted on the table, and every later change to its rows follows it."""
+
+    orders_table: str = BRONZE_ORDERS
+    messages_table: str = BRONZE_MESSAGES
+    stage: StageRule = "last"
+
+
+def gold_recipe(warehouse: Warehouse) -> GoldRecipe:
+    """How the stored gold table was built. One that a stream maintains has no recipe, and is refused."""
+    noted = warehouse.properties(GOLD_TABLE).get(_RECIPE_PROPERTY)
+    if noted is None:
+        raise ValueError(f"{GOLD_TABLE} was not built from stored tables; build it whole first")
+    return GoldRecipe(*json.loads(noted))
+
+
+def _write(warehouse: Warehouse, rows: DataFrame, recipe: GoldRecipe) -> None:
+    warehouse.overwrite(rows, GOLD_TABLE, DAY, {_RECIPE_PROPERTY: json.dumps(recipe)})
 
 
-def build_gold(
-    warehouse: Warehouse,
-    orders_table: str = BRONZE_ORDERS,
-    messages_table: str = BRONZE_MESSAGES,
-    stage: StageRule = "last",
-    preview: bool = False,
-) -> None:
-    """Replace the gold table from two stored tables. ``preview`` prints its schema and five of its rows."""
-    rows = order_conversations(warehouse.read(orders_table), warehouse.read(messages_table), stage)
-    warehouse.overwrite(rows, GOLD_TABLE, DAY)
+def build_gold(warehouse: Warehouse, preview: bool = False, **choices: str) -> None:
+    """Replace the gold table. ``choices`` are fields of :class:`GoldRecipe`; ``preview`` prints a few rows."""
+    recipe = GoldRecipe(**choices)
+    orders, messages = warehouse.read(recipe.orders_table), warehouse.read(recipe.messages_table)
+    _write(warehouse, order_conversations(orders, messages, recipe.stage), recipe)
     if preview:
         warehouse.preview(GOLD_TABLE)
 
 
-def backfill_gold(
-    warehouse: Warehouse,
-    days: DayRange,
-    orders_table: str = BRONZE_ORDERS,
-    messages_table: str = BRONZE_MESSAGES,
-    stage: StageRule = "last",
-) -> None:
+def backfill_gold(warehouse: Warehouse, days: DayRange, **choices: str) -> None:
     """Recompute the gold rows of the orders placed on ``days``, and rewrite no other day.
 
-    An order's messages may be from any day, so they are picked by order id and not by time.
+    An order's messages may be from any day, so they are picked by order id and not by time. ``choices`` are fields of
+    :class:`GoldRecipe`. They are refused if they differ from those of the stored table, whose days would then disagree.
     """
-    orders = warehouse.read(orders_table)
+    exists = warehouse.exists(GOLD_TABLE)
+    recipe = gold_recipe(warehouse) if exists else GoldRecipe(**choices)
+    if recipe._replace(**choices) != recipe:
+        raise ValueError(f"{GOLD_TABLE} was built by {recipe}; build it whole to change that")
+    orders = warehouse.read(recipe.orders_table)
     orders = orders.where(days.covers(DAY if DAY in orders.columns else "creation_time"))
-    rows = order_conversations(orders, narrow_to_keys(warehouse.read(messages_table), orders, "order_id"), stage)
-    warehouse.create(GOLD_TABLE, rows.schema, DAY)
-    warehouse.replace_where(rows, GOLD_TABLE, days.covers(DAY))
+    messages = narrow_to_keys(warehouse.read(recipe.messages_table), orders, "order_id")
+    rows = order_conversations(orders, messages, recipe.stage)
+    if exists:
+        warehouse.replace_where(rows, GOLD_TABLE, days.covers(DAY))
+    else:
+        _write(warehouse, rows, recipe)
 
 
-def merge_late_messages(warehouse: Warehouse, delivered: DataFrame, messages_table: str = BRONZE_MESSAGES) -> None:
-    """Add the ``delivered`` messages that bronze lacks to both bronze and gold.
+def refresh_gold(warehouse: Warehouse, order_ids: DataFrame, messages: DataFrame) -> None:
+    """Recompute the listed orders by the table's recipe, and rewrite the days in which that changes a row.
 
-    Only the affected orders are recomputed, and only their days rewritten. Bronze is written last: after a
-    failure the same messages are still found new, and the merge can simply be repeated.
+    ``messages`` must include all those of these orders.
     """
-    stored, gold = warehouse.read(messages_table), warehouse.read(GOLD_TABLE)
-    with Scratch(warehouse.spark) as scratch:
-        added = scratch.store(new_messages(delivered, stored))
-        affected_ids = scratch.store(added.select("order_id").distinct())
-        affected, unaffected = divide_by_keys(gold, affected_ids, "order_id")
-        created_at = F.col("order_created_at").alias("creation_time")
-        orders = scratch.store(affected.select("order_id", "city_code", created_at, DAY))
-        recomputed = order_conversations(orders, narrow_to_keys(stored.unionByName(added), affected_ids, "order_id"))
-        same_days = unaffected.where(in_partitions(DAY, partition_values(orders, DAY)))
-        warehouse.overwrite_partitions(same_days.unionByName(recomputed), GOLD_TABLE)
-        warehouse.append(added, messages_table)
+    recipe = gold_recipe(warehouse)
+    orders = narrow_to_keys(warehouse.read(recipe.orders_table), order_ids, "order_id")
+    rows = order_conversations(orders, narrow_to_keys(messages, order_ids, "order_id"), recipe.stage)
+    replace_rows_of(warehouse, GOLD_TABLE, order_ids, rows)

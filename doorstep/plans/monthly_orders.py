@@ -47,8 +47,12 @@ def monthly_orders_project(
     internal_schema: str | None = "refined",
     published_schema: str | None = "shared",
     default_schema: str = "sandbox",
+    source_table: str = SOURCE_TABLE,
 ) -> Project:
-    """The ``internal`` model, which counts, and the ``published`` one, its copy for other teams."""
+    """The ``internal`` model, which counts, and the ``published`` one, its copy for other teams.
+
+    ``source_table`` is ``schema.table`` or ``catalog.schema.table``. It is read where it lies and never written.
+    """
     internal = Model(
         name="internal",
         table="monthly_order_counts",
@@ -65,7 +69,7 @@ def monthly_orders_project(
         schema=published_schema,
         description="Orders per creation month, as published to other teams",
     )
-    return Project({SOURCE: SOURCE_TABLE}, [order_id_test(tested_from)], [internal, published], default_schema)
+    return Project({SOURCE: source_table}, [order_id_test(tested_from)], [internal, published], default_schema)
 
 
 def load_seed(warehouse: Warehouse, csv_path: str, target: str, line_end: str | None = None) -> bool:

@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 from doorstep.functions.clock import month_of
 from doorstep.functions.senders import sender_type
 from doorstep.operators.changes import with_order_version
-from doorstep.operators.conversations import (
-    match_orders_and_conversations,
-    order_conversations,
-    summarize_conversations,
-    timed,
-)
+from doorstep.operators.conversations import match_orders_and_conversations, order_conversations, summarize_conversations
 from doorstep.plans import bronze, silver
 from doorstep.plans.builds import build
 from doorstep.plans.daily_run import run_daily
-from doorstep.plans.gold import GOLD_TABLE, build_gold, merge_late_messages
+from doorstep.plans.deliveries import apply_delivery, merge_late_messages
+from doorstep.plans.gold import GOLD_TABLE, build_gold
 from doorstep.plans.monthly_orders import (
     MONTH,
     SOURCE,
@@ -31,6 +27,7 @@ from doorstep.sources.files import ParquetSource, load_table, orders_and_message
 from doorstep.storage.warehouse import Warehouse
 
 ROUTED_TARGETS = ("production", "production-sandbox", "development-sandbox", "localhost", "staging")
+DELIVERY_CUTS = (date(2022, 10, 1), date(2022, 12, 1))
 BENCHMARK_COUNTED_FROM = date(1998, 1, 1)
 
 
@@ -92,9 +89,9 @@ def order_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages_with_order_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each timed record of the message feed with its order's city and creation time as they stood at that time."""
-    messages = timed(load_table(spark, data_dir, "message_feed"))
-    sent = messages.select("order_id", "message_sent_time", sender_type().alias("user_type"))
+    """Each record of the message feed with its order's city and creation time as they stood when it was sent."""
+    messages = load_table(spark, data_dir, "message_feed")
+    sent = messages.select("feed_offset", "order_id", "message_sent_time", sender_type().alias("user_type"))
     return with_order_version(sent, "message_sent_time", order_history_snapshot(spark, data_dir))
 
 
@@ -154,6 +151,17 @@ def gold_late_message_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(GOLD_TABLE)
 
 
+def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table of a run through silver after both feeds are carried through all layers in three deliveries."""
+    warehouse = Warehouse.isolated(spark)
+    run_daily(warehouse, ParquetSource(data_dir), through_silver=True)
+    delivery = sum((F.col("received_at") >= F.lit(cut)).cast("int") for cut in DELIVERY_CUTS)
+    feeds = [load_table(spark, data_dir, feed) for feed in ("order_feed", "message_feed")]
+    for number in range(len(DELIVERY_CUTS) + 1):
+        apply_delivery(warehouse, *[feed.where(delivery == number) for feed in feeds])
+    return warehouse.read(GOLD_TABLE)
+
+
 def warehouse_with_descriptors(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse in which the folder's order descriptors are the source of the monthly models."""
     warehouse = Warehouse.isolated(spark)

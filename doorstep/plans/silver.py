@@ -9,9 +9,11 @@ from doorstep.functions.clock import day_of
 from doorstep.functions.senders import sender_type
 from doorstep.functions.text import clean_code
 from doorstep.operators.changes import order_versions
+from doorstep.operators.joins import divide_by_keys, narrow_to_keys
 from doorstep.operators.orders import earliest_order_rows
 from doorstep.schemas import DAY, MESSAGE_COLUMNS
 from doorstep.session import run_together
+from doorstep.storage.merges import replace_rows_of
 from doorstep.storage.warehouse import Warehouse
 
 SILVER_ORDERS = "silver.orders"
@@ -40,6 +42,11 @@ def _rejection_reason(*required: str) -> Column:
     return F.coalesce(*[F.when(F.col(name).isNull(), f"missing {name}") for name in required])
 
 
+def _rejected(raw: DataFrame, reason: Column) -> DataFrame:
+    # The few rejected rows of each input partition are gathered, or each would become a file.
+    return raw.where(reason.isNotNull()).withColumn("reason", reason).hint("rebalance")
+
+
 def _refine(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -48,12 +55,10 @@ def _refine(
     table: str,
     quarantine: str,
 ) -> None:
-    # The few rejected rows of each input partition are gathered, or each would become a file.
-    rejected = raw.where(reason.isNotNull()).withColumn("reason", reason).hint("rebalance")
     run_together(
         warehouse.spark,
         lambda: warehouse.overwrite(clean(raw.where(reason.isNull())), table, DAY),
-        lambda: warehouse.overwrite(rejected, quarantine),
+        lambda: warehouse.overwrite(_rejected(raw, reason), quarantine),
     )
 
 
@@ -77,6 +82,23 @@ def refine_messages(warehouse: Warehouse, messages: DataFrame) -> None:
     _refine(warehouse, messages, reason, _one_row_per_message, SILVER_MESSAGES, REJECTED_MESSAGES)
 
 
+def refresh_orders(warehouse: Warehouse, bronze: DataFrame, order_ids: DataFrame) -> None:
+    """Make silver and its quarantine what :func:`refine_orders` would, after only the listed orders have changed."""
+    raw, reason = narrow_to_keys(bronze, order_ids, "order_id"), _rejection_reason("order_id", "creation_time")
+    _, others = divide_by_keys(warehouse.read(REJECTED_ORDERS), order_ids, "order_id")
+    warehouse.overwrite(others.unionByName(_rejected(raw, reason)), REJECTED_ORDERS)
+    replace_rows_of(warehouse, SILVER_ORDERS, order_ids, _one_row_per_order(raw.where(reason.isNull())))
+
+
+def refresh_messages(warehouse: Warehouse, bronze: DataFrame, order_ids: DataFrame, days: Column) -> None:
+    """Likewise for :func:`refine_messages`, after changes on ``days`` to messages of the listed orders or of none."""
+    raw, reason = bronze.where(days), _rejection_reason("order_id", "message_sent_time")
+    others = warehouse.read(REJECTED_MESSAGES).where(~days.eqNullSafe(True))
+    warehouse.overwrite(others.unionByName(_rejected(raw, reason)), REJECTED_MESSAGES)
+    accepted = narrow_to_keys(raw.where(reason.isNull()), order_ids, "order_id")
+    replace_rows_of(warehouse, SILVER_MESSAGES, order_ids, _one_row_per_message(accepted), days)
+
+
 def write_order_history(warehouse: Warehouse, events: DataFrame) -> None:
     """Replace the history table with every version of each order that the order feed has seen."""
     warehouse.overwrite(order_versions(events), ORDER_HISTORY)

@@ -68,6 +68,27 @@ def gold(orders: str = "delivery_orders", messages: str = "chat_messages", first
     FROM {orders} o LEFT JOIN ({summaries(messages, first_stage)}) s ON o.order_id = s.order_id"""
 
 
+def silver_orders(orders: str = "delivery_orders") -> str:
+    return f"""
+    SELECT *, count(*) OVER (PARTITION BY order_id) AS source_rows, creation_time::DATE AS p_creation_date
+    FROM (SELECT order_id, {cleaned("city_code")} AS city_code, creation_time FROM {orders})
+    WHERE order_id IS NOT NULL AND creation_time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY creation_time, city_code NULLS LAST) = 1"""
+
+
+def silver_messages(messages: str = "chat_messages") -> str:
+    return f"""
+    SELECT {MESSAGE_FIELDS}, {SENDER} AS user_type, count(*) AS source_rows,
+           message_sent_time::DATE AS p_creation_date
+    FROM (
+        SELECT * REPLACE ({cleaned("sender_app_type")} AS sender_app_type,
+                          {cleaned("order_stage")} AS order_stage)
+        FROM {messages}
+    )
+    WHERE order_id IS NOT NULL AND message_sent_time IS NOT NULL
+    GROUP BY {MESSAGE_FIELDS}"""
+
+
 def monthly_counts(source: str = "order_descriptors") -> str:
     return f"""
     SELECT p_creation_month, count(*) AS num_orders
@@ -106,24 +127,9 @@ GROUP BY 1
 
 # Silver
 
-SILVER_ORDERS_SQL = f"""
-SELECT *, count(*) OVER (PARTITION BY order_id) AS source_rows, creation_time::DATE AS p_creation_date
-FROM (SELECT order_id, {cleaned("city_code")} AS city_code, creation_time FROM delivery_orders)
-WHERE order_id IS NOT NULL AND creation_time IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY creation_time, city_code NULLS LAST) = 1
-"""
+SILVER_ORDERS_SQL = silver_orders()
 
-SILVER_MESSAGES_SQL = f"""
-SELECT {MESSAGE_FIELDS}, {SENDER} AS user_type, count(*) AS source_rows,
-       message_sent_time::DATE AS p_creation_date
-FROM (
-    SELECT * REPLACE ({cleaned("sender_app_type")} AS sender_app_type,
-                      {cleaned("order_stage")} AS order_stage)
-    FROM chat_messages
-)
-WHERE order_id IS NOT NULL AND message_sent_time IS NOT NULL
-GROUP BY {MESSAGE_FIELDS}
-"""
+SILVER_MESSAGES_SQL = silver_messages()
 
 ORDER_HISTORY_SQL = f"""
 WITH instants AS (
@@ -145,12 +151,11 @@ QUALIFY live
 """
 
 MESSAGE_ORDER_VERSIONS_SQL = f"""
-SELECT m.order_id, message_sent_time, {SENDER} AS user_type, valid_from, city_code, creation_time
+SELECT feed_offset, m.order_id, message_sent_time, {SENDER} AS user_type, valid_from, city_code, creation_time
 FROM message_feed m
 LEFT JOIN ({ORDER_HISTORY_SQL}) v
        ON v.order_id = m.order_id
       AND message_sent_time >= valid_from AND message_sent_time < coalesce(valid_to, 'infinity')
-WHERE m.order_id IS NOT NULL AND message_sent_time IS NOT NULL
 """
 
 # Gold
@@ -165,6 +170,12 @@ GOLD_FROM_SILVER_SQL = gold(f"({SILVER_ORDERS_SQL})", f"({SILVER_MESSAGES_SQL})"
 
 GOLD_WITH_LATE_MESSAGES_SQL = gold(messages=f"(FROM chat_messages UNION ALL FROM {_NEW_MESSAGES})")
 
+INCREMENTAL_GOLD_SQL = f"""
+WITH changed_orders AS (SELECT * EXCLUDE (p_creation_date) FROM ({UPSERTED_ORDERS_SQL})),
+     all_messages AS (FROM chat_messages UNION ALL FROM {_NEW_MESSAGES})
+{gold(f"({silver_orders('changed_orders')})", f"({silver_messages('all_messages')})")}
+"""
+
 ALL_ORDERS_AND_CONVERSATIONS_SQL = f"""
 SELECT coalesce(o.order_id, s.order_id) AS order_id, o.city_code, s.* EXCLUDE (order_id),
        o.creation_time AS order_created_at, o.creation_time::DATE AS p_creation_date,

@@ -1,7 +1,13 @@
-"""Catalog tables, and the ways in which jobs write them."""
+"""Catalog tables, and the ways in which jobs write them.
 
+A table's name is a view of its current *version*, a managed table beside it. An overwrite fills a new version and
+then points the view at it, in one catalog statement. No folder is renamed or copied, and readers never miss the table.
+"""
+
+import json
 import logging
-from collections.abc import Collection, Mapping
+import re
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -16,11 +22,15 @@ from doorstep.storage.scratch import new_folder, unique_token
 _log = logging.getLogger(__name__)
 
 _PARTITION_PROPERTY = "doorstep.partition_column"
+_EMPTIED_PROPERTY = "doorstep.emptied_partitions"
+_VERSION = "_v[0-9a-f]{12}"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A small write to many partitions spends its time opening files, so it should not shrink to a single task.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+Arrange = Callable[[DataFrame], DataFrame]
+
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
@@ -48,9 +58,22 @@ class Warehouse:
         return cls(spark, root=new_folder(spark, "warehouse"), suffix=f"_{unique_token()}")
 
     def catalog_name(self, table: str) -> str:
-        """The quoted name under which SQL finds the table."""
-        database, name = table.split(".")
-        return f"{_quoted(database + self.suffix)}.{_quoted(name)}"
+        """The quoted name under which SQL finds the table. Another catalog's table has that catalog in front."""
+        *catalog, database, name = table.split(".")
+        return ".".join(map(_quoted, [*catalog, database + self.suffix, name]))
+
+    def version(self, table: str) -> str:
+        """The table that holds this one's rows now. One that a warehouse did not create holds them itself."""
+        if re.search(f"{_VERSION}$", table):
+            return table
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.catalog_name(table)}").collect()
+        view_text = next((row.data_type for row in described if row.col_name == "View Text"), "")
+        found = re.search(f"({_VERSION})`$", view_text)
+        return table + found[1] if found else table
+
+    def companion(self, table: str, purpose: str) -> str:
+        """A name for notes on the table's present rows. A table of this name goes when they are overwritten."""
+        return f"{self.version(table)}_{purpose}"
 
     def exists(self, table: str) -> bool:
         """Whether the catalog knows the table."""
@@ -61,6 +84,11 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.catalog_name(table))
         return self.spark.table(self.catalog_name(table))
 
+    def read_for_update(self, table: str) -> DataFrame:
+        """Finish a :meth:`replace_where` that was stopped, then read. A job that will change the table starts so."""
+        self._finish_replacement(self.version(table))
+        return self.read(table)
+
     def preview(self, table: str) -> None:
         """Print the table's columns and five of its rows."""
         stored = self.read(table)
@@ -69,7 +97,11 @@ class Warehouse:
 
     def properties(self, table: str) -> dict[str, str]:
         """What the catalog notes about the table, by key."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name(table)}").collect())
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name(self.version(table))}").collect())
+
+    def is_partitioned(self, table: str) -> bool:
+        """Whether the table has a :meth:`partition_column`."""
+        return _PARTITION_PROPERTY in self.properties(table)
 
     def partition_column(self, table: str) -> str:
         """The partition column of a table that a warehouse created.
@@ -84,7 +116,7 @@ class Warehouse:
 
     def partitions(self, table: str, scope: Column | None = None) -> set:
         """The stored partition values that satisfy ``scope``, read from the catalog and not from files."""
-        name, column = self.catalog_name(table), self.partition_column(table)
+        name, column = self.catalog_name(self.version(table)), self.partition_column(table)
         text = F.nullif(F.substring_index("partition", "=", -1), F.lit(_NULL_PARTITION))
         value = text.cast(self.spark.table(name).schema[column].dataType)
         stored = self.spark.sql(f"SHOW PARTITIONS {name}").select(value.alias(column))
@@ -101,19 +133,13 @@ class Warehouse:
 
     def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table and its database, unless they exist."""
-        self.create_database(table.split(".")[0])
-        statement = (
-            f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({schema.toNullable().toDDL()}) "
-            f"USING {_quoted(self.table_format)}"
-        )
-        if partition_by is None:
-            self.spark.sql(statement)
-        else:
-            self.spark.sql(
-                f"{statement} OPTIONS (partitionOverwriteMode 'dynamic') "
-                f"PARTITIONED BY ({_quoted(partition_by)}) TBLPROPERTIES ('{_PARTITION_PROPERTY}' = :column)",
-                args={"column": partition_by},
-            )
+        if not self.exists(table):
+            self.switch(table, self._new_version(table, schema, partition_by, {}))
+
+    def create_view(self, view: str, statement: str) -> None:
+        """Create a view and its database, unless they exist."""
+        self.create_database(view.split(".")[0])
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.catalog_name(view)} AS {statement}")
 
     def register(self, table: str, path: str, file_format: str = "parquet") -> None:
         """Give existing files a catalog name. They are not copied, and dropping the table leaves them."""
@@ -129,26 +155,41 @@ class Warehouse:
     ) -> None:
         """Replace the table, its columns and its properties.
 
-        The rows go to a staging table that takes the name only once it is complete. So a failed write
-        leaves the earlier table or none, and ``rows`` may read the table that they replace.
+        Whenever this fails, the name still stands for the earlier rows or already for the new ones, whole. A finished
+        version that has not taken effect stays until the next overwrite. ``rows`` may read the table.
         """
-        staging = f"{table}_staging_{unique_token()}"
-        name, staging_name = self.catalog_name(table), self.catalog_name(staging)
-        self.create(staging, rows.schema, partition_by)
+        version = self._new_version(table, rows.schema, partition_by, properties or {})
         try:
-            self._insert(rows, staging, partition_by, overwrite=False)
-            for key, value in (properties or {}).items():
-                self.spark.sql(f"ALTER TABLE {staging_name} SET TBLPROPERTIES (? = ?)", args=[key, value])
+            self._insert(arranged_for_writing(rows, partition_by), version)
         except BaseException:
-            self.spark.sql(f"DROP TABLE {staging_name}")
+            self.spark.sql(f"DROP TABLE {self.catalog_name(version)}")
             raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"ALTER TABLE {staging_name} RENAME TO {name}")
-        if partition_by:
-            # Spark's in-memory catalog moves the files but keeps pointing at the old partition folders.
-            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        self.switch(table, version)
+        if comment := (properties or {}).get("comment"):
+            self.spark.sql(f"ALTER VIEW {self.catalog_name(table)} SET TBLPROPERTIES ('comment' = ?)", args=[comment])
+        self.drop_other_versions(table)
         _log.info("replaced %s", table)
 
+    def switch(self, table: str, version: str) -> None:
+        """Let the table's name stand for ``version``. A plain table of that name has to be dropped first."""
+        name, action = self.catalog_name(table), "CREATE"
+        if self.exists(table):
+            if self.version(table) == table:
+                self.spark.sql(f"DROP TABLE {name}")
+            else:
+                action = "ALTER"
+        self.spark.sql(f"{action} VIEW {name} AS SELECT * FROM {self.catalog_name(version)}")
+
+    def drop_other_versions(self, table: str) -> None:
+        """Drop the table's earlier and abandoned versions, with their companions."""
+        database, name = table.split(".")
+        current = self.version(table).split(".")[1].lower()
+        for row in sorted(self.spark.sql(f"SHOW TABLES IN {_quoted(database + self.suffix)}").collect()):
+            found = re.fullmatch(f"({re.escape(name.lower())}{_VERSION})(_.+)?", row.tableName)
+            if found and found[1] != current:
+                other = f"{database}.{row.tableName}"
+                self.spark.sql(f"DROP {'TABLE' if self.version(other) == other else 'VIEW'} {self.catalog_name(other)}")
+
     def create_if_absent(self, rows: DataFrame, table: str, partition_by: str | None = None) -> bool:
         """Create the table from ``rows`` and return true, or leave an existing one alone."""
         if self.exists(table):
@@ -158,35 +199,70 @@ class Warehouse:
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows in new files; the stored ones are not rewritten."""
-        self._insert(rows, table, self.properties(table).get(_PARTITION_PROPERTY), overwrite=False)
-
-    def overwrite_partitions(self, rows: DataFrame, table: str) -> None:
-        """Replace the partitions that ``rows`` fall in, and no others. ``rows`` may read the table."""
-        self._insert(rows, table, self.partition_column(table), overwrite=True)
+        version = self.version(table)
+        self._finish_replacement(version)
+        self._insert(arranged_for_writing(rows, self.properties(version).get(_PARTITION_PROPERTY)), version)
 
     def overwrite_partition(self, rows: DataFrame, table: str, value: object) -> None:
         """Make ``rows``, if there are any, the partition ``value``. Each task writes its own, without a shuffle."""
-        placed = rows.withColumn(self.partition_column(table), F.lit(value))
-        self._insert(placed, table, gather_by=None, overwrite=True)
-
-    def replace_where(self, rows: DataFrame, table: str, scope: Column) -> None:
-        """Replace all partitions that satisfy ``scope``; those for which there are no rows are dropped."""
-        rows = rows.where(scope)
-        filled = partition_values(rows, self.partition_column(table))
-        emptied = self.partitions(table, scope) - filled
-        self.overwrite_partitions(rows, table)
-        self.drop_partitions(table, emptied)
-        _log.info("wrote %d and dropped %d partitions of %s", len(filled), len(emptied), table)
+        version = self.version(table)
+        self._insert(rows.withColumn(self.partition_column(version), F.lit(value)), version, overwrite=True)
+
+    def replace_where(self, rows: DataFrame, table: str, scope: Column, arrange: Arrange | None = None) -> None:
+        """Replace all partitions that satisfy ``scope``; those for which there are no rows are dropped.
+
+        ``rows`` may read the table. They are computed once, into a companion table that stays until all partitions
+        are in place, so the next job can finish a stopped replacement and no row is lost. ``arrange`` deals the rows
+        to the tasks that write the final files.
+        """
+        version = self.version(table)
+        column, pending = self.partition_column(version), self.companion(version, "pending")
+        self._finish_replacement(version)
+        self._create_table(pending, rows.schema, None, {})
+        self._insert(rows.where(scope), pending)
+        emptied = self.partitions(version, scope) - partition_values(self.read(pending), column)
+        note = [_EMPTIED_PROPERTY, json.dumps(list(emptied), default=str)]
+        self.spark.sql(f"ALTER TABLE {self.catalog_name(pending)} SET TBLPROPERTIES (? = ?)", args=note)
+        self._finish_replacement(version, arrange)
+        _log.info("replaced partitions of %s", table)
 
     def drop_partitions(self, table: str, values: Collection) -> None:
         """Drop the partitions of these values; ``None`` stands for the null partition."""
-        name, column = self.catalog_name(table), _quoted(self.partition_column(table))
+        name, column = self.catalog_name(self.version(table)), _quoted(self.partition_column(table))
         for value in values:
             text = _NULL_PARTITION if value is None else str(value)
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({column} = ?)", args=[text])
 
-    def _insert(self, rows: DataFrame, table: str, gather_by: str | None, overwrite: bool) -> None:
-        name = self.catalog_name(table)
+    def _finish_replacement(self, version: str, arrange: Arrange | None = None) -> None:
+        """Apply the pending rows if they are complete, which their note of the emptied partitions shows."""
+        pending = self.companion(version, "pending")
+        if not self.exists(pending):
+            return
+        if emptied := self.properties(pending).get(_EMPTIED_PROPERTY):
+            rows = self.read(pending)
+            arranged = arrange(rows) if arrange else arranged_for_writing(rows, self.partition_column(version))
+            self._insert(arranged, version, overwrite=True)
+            self.drop_partitions(version, json.loads(emptied))
+        self.spark.sql(f"DROP TABLE {self.catalog_name(pending)}")
+
+    def _new_version(self, table: str, schema: StructType, partition_by: str | None, notes: Mapping[str, str]) -> str:
+        version = f"{table}_v{unique_token()}"
+        self.create_database(table.split(".")[0])
+        self._create_table(version, schema, partition_by, notes)
+        return version
+
+    def _create_table(self, table: str, schema: StructType, partition_by: str | None, notes: Mapping[str, str]) -> None:
+        columns = schema.toNullable().toDDL()
+        statement = f"CREATE TABLE {self.catalog_name(table)} ({columns}) USING {_quoted(self.table_format)}"
+        if partition_by:
+            statement += f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_quoted(partition_by)})"
+            notes = {**notes, _PARTITION_PROPERTY: partition_by}
+        if notes:
+            statement += f" TBLPROPERTIES ({', '.join(['? = ?'] * len(notes))})"
+        self.spark.sql(statement, args=[part for note in notes.items() for part in note])
+
+    def _insert(self, rows: DataFrame, version: str, overwrite: bool = False) -> None:
+        name = self.catalog_name(version)
         in_table_order = rows.select([_quoted(column) for column in self.spark.table(name).columns])
-        with settings_applied(self.spark, _USE_ALL_CORES if gather_by else {}):
-            arranged_for_writing(in_table_order, gather_by).write.insertInto(name, overwrite=overwrite)
+        with settings_applied(self.spark, _USE_ALL_CORES):
+            in_table_order.write.insertInto(name, overwrite=overwrite)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.functions.clock import day_of, month_of
+from doorstep.functions.text import row_digest
 from doorstep.operators.changes import counted_changes, is_live, latest_changes, live_orders
 from doorstep.operators.conversations import (
     SUMMARY_COLUMNS,
@@ -15,18 +16,17 @@ from doorstep.operators.conversations import (
     with_order,
 )
 from doorstep.plans.gold import GOLD_TABLE
-from doorstep.plans.monthly_orders import MONTH, count_orders_by_month
+from doorstep.plans.monthly_orders import COUNTED_FROM, MONTH
 from doorstep.schemas import DAY, MESSAGE_COLUMNS
 from doorstep.storage.partitions import in_partitions, partition_values
 from doorstep.storage.warehouse import Warehouse
-from doorstep.streaming.changelog import IS_STORED, Changelog, latest_states
-from doorstep.streaming.feeds import first_deliveries
 from doorstep.streaming.runner import StreamRunner
+from doorstep.streaming.upserts import ID_RANGE, IS_STORED, create_order_table, ranges_of, upsert_batch
 
-CONVERSATION_STATES = "state.conversations"
-GOLD_STATES = "state.gold_orders"
-ORDER_STATES = "state.counted_orders"
-MONTH_STATES = "state.monthly_orders"
+CONVERSATIONS = "silver.conversations"
+ORDER_CONVERSATIONS = "silver.order_conversations"
+ORDER_MONTHS = "silver.order_months"
+RANGE_COUNTS = "silver.monthly_orders_by_id_range"
 LIVE_MONTHLY_ORDERS = "shared.monthly_orders_live"
 
 _STATE_ON_DISK = {
@@ -49,14 +49,18 @@ def track_conversations(runner: StreamRunner, messages: DataFrame) -> list[Strea
     A batch is reduced to one state per order and merged with the stored one, so earlier messages are never
     read again.
     """
-    states = Changelog(runner.warehouse, CONVERSATION_STATES, "order_id", merged_state(), derived_measures())
-    states.create(conversation_states(_empty_batch(messages)))
-    return [runner.for_each_batch(messages, CONVERSATION_STATES, states.merge, condense=conversation_states)]
+    warehouse, measures = runner.warehouse, derived_measures()
+    create_order_table(warehouse, CONVERSATIONS, conversation_states(_empty_batch(messages)), merged_state(), measures)
+
+    def apply(states: DataFrame, batch_id: int) -> None:
+        upsert_batch(warehouse, CONVERSATIONS, states, batch_id, merged_state(), measures)
+
+    return [runner.for_each_batch(messages, CONVERSATIONS, apply, condense=conversation_states)]
 
 
 def current_conversations(warehouse: Warehouse) -> DataFrame:
     """The measures of every conversation that :func:`track_conversations` has seen."""
-    return latest_states(warehouse.read(CONVERSATION_STATES), "order_id").select("order_id", *SUMMARY_COLUMNS)
+    return warehouse.read(CONVERSATIONS).select("order_id", *SUMMARY_COLUMNS)
 
 
 def _winning_change() -> list[Column]:
@@ -80,7 +84,7 @@ def _update_gold(warehouse: Warehouse, changed: DataFrame) -> None:
     """Rewrite the days that the changed orders were on before this batch or are on now."""
     placements = live_orders(changed).union(live_orders(changed, "previous_change"))
     days = partition_values(placements.withColumn(DAY, day_of("creation_time")), DAY)
-    unchanged = warehouse.read(GOLD_TABLE).join(changed, "order_id", "left_anti")
+    unchanged = warehouse.read_for_update(GOLD_TABLE).join(changed, "order_id", "left_anti")
     warehouse.replace_where(unchanged.unionByName(_gold_rows(changed)), GOLD_TABLE, in_partitions(DAY, days))
 
 
@@ -88,44 +92,45 @@ def maintain_gold(runner: StreamRunner, order_events: DataFrame, messages: DataF
     """Keep the gold table current from both feeds, through updates, deletes and redeliveries.
 
     A message may come before its order, so conversations are kept whether or not their order is known. A
-    copy may come at any time, so every distinct message is remembered, on disk and not in memory.
+    copy may come at any time, so Spark's state store keeps a digest of every distinct message, on disk.
     """
-    distinct_messages = first_deliveries(with_order(messages).select(*MESSAGE_COLUMNS))
+    digested = with_order(messages).select(*MESSAGE_COLUMNS, row_digest(MESSAGE_COLUMNS).alias("digest"))
+    distinct_messages = digested.dropDuplicates(["digest"]).drop("digest")
     records = distinct_messages.unionByName(counted_changes(order_events), allowMissingColumns=True)
-    warehouse = runner.warehouse
-    states = Changelog(warehouse, GOLD_STATES, "order_id", [*_winning_change(), *merged_state()])
-    states.create(_gold_deltas(_empty_batch(records)))
-    warehouse.create(GOLD_TABLE, _gold_rows(states.current()).schema, DAY)
+    warehouse, merged = runner.warehouse, [*_winning_change(), *merged_state()]
+    create_order_table(warehouse, ORDER_CONVERSATIONS, _gold_deltas(_empty_batch(records)), merged)
+    warehouse.create(GOLD_TABLE, _gold_rows(warehouse.read(ORDER_CONVERSATIONS)).schema, DAY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _update_gold(warehouse, states.merge(_gold_deltas(batch), batch_id))
-
-    return [runner.with_settings(_STATE_ON_DISK).for_each_batch(records, GOLD_TABLE, apply, mode="update")]
-
+        _update_gold(warehouse, upsert_batch(warehouse, ORDER_CONVERSATIONS, _gold_deltas(batch), batch_id, merged))
 
-def _month_deltas(changed: DataFrame) -> DataFrame:
-    """The changed orders counted in the months that they are in now, and negatively in those they were in."""
-
-    def counts(change: str) -> DataFrame:
-        return count_orders_by_month(live_orders(changed, change).withColumn(MONTH, month_of("creation_time")))
-
-    return counts("change").union(counts("previous_change").withColumn("num_orders", -F.col("num_orders")))
+    return [runner.with_settings(_STATE_ON_DISK).for_each_batch(records, GOLD_TABLE, apply)]
 
 
 def maintain_monthly_counts(runner: StreamRunner, order_events: DataFrame) -> list[StreamingQuery]:
     """Publish, after each batch, the live orders per month. A month that falls to zero loses its row.
 
-    The counts move by what the batch's orders change, so the other orders are not counted again.
+    Spark's state store keeps each order's winning change. Only the ranges of ids that a batch touches are counted
+    again, and the published table sums the ranges.
     """
     warehouse = runner.warehouse
-    orders = Changelog(warehouse, ORDER_STATES, "order_id", _winning_change())
-    months = Changelog(warehouse, MONTH_STATES, MONTH, [F.sum("num_orders").alias("num_orders")])
-    orders.create(latest_changes(_empty_batch(order_events)))
-    months.create(_month_deltas(orders.current()))
-    warehouse.create(LIVE_MONTHLY_ORDERS, months.current().schema)
-
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        months.merge(_month_deltas(orders.merge(changes, batch_id)), batch_id)
-        warehouse.overwrite(months.current().where(F.col("num_orders") > 0), LIVE_MONTHLY_ORDERS)
-
-    return [runner.for_each_batch(order_events, LIVE_MONTHLY_ORDERS, apply, condense=latest_changes)]
+    month = F.when(is_live(), month_of("change.creation_time")).alias(MONTH)
+    months = latest_changes(order_events).select("order_id", month)
+    newest = [F.min_by(MONTH, IS_STORED).alias(MONTH)]
+
+    def counts(orders: DataFrame) -> DataFrame:
+        counted = orders.where(F.col(MONTH) >= F.lit(COUNTED_FROM))
+        return counted.groupBy(MONTH, ID_RANGE).agg(F.count("*").alias("num_orders"))
+
+    def totals() -> DataFrame:
+        return warehouse.read(RANGE_COUNTS).groupBy(MONTH).agg(F.sum("num_orders").alias("num_orders"))
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        upsert_batch(warehouse, ORDER_MONTHS, changed, batch_id, newest)
+        warehouse.replace_where(counts(warehouse.read(ORDER_MONTHS)), RANGE_COUNTS, ranges_of(changed))
+        warehouse.overwrite(totals(), LIVE_MONTHLY_ORDERS)
+
+    create_order_table(warehouse, ORDER_MONTHS, _empty_batch(months), newest)
+    warehouse.create(RANGE_COUNTS, counts(warehouse.read(ORDER_MONTHS)).schema, ID_RANGE)
+    warehouse.create(LIVE_MONTHLY_ORDERS, totals().schema)
+    return [runner.with_settings(_STATE_ON_DISK).for_each_batch(months, LIVE_MONTHLY_ORDERS, apply, mode="update")]

@@ -34,19 +34,24 @@ class FeedFolder:
         """All records so far."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def stream(self) -> DataFrame:
-        """The records as a stream. A batch takes all files that have arrived, so their order does not matter."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
-
-    def publish(self, records: DataFrame, records_per_file: int = 0) -> None:
-        """Add the records as new files; ``records_per_file`` starts another file after that many."""
-        writer = records.select(self.schema.names).write.option("maxRecordsPerFile", records_per_file)
-        writer.mode("append").parquet(self.path)
-
-    def close(self) -> None:
-        """Publish the end marker. Windowed jobs take any later record for too late."""
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        self.publish(self.spark.range(1, numPartitions=1).select(nulls))
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The records as a stream. A batch takes all files that have arrived, so their order does not matter.
+
+        With ``batch_bytes`` a batch takes only that much, the oldest files first. The windowed jobs then need each
+        file to have been written after those with earlier arrivals.
+        """
+        limit = {"maxBytesPerTrigger": str(batch_bytes)} if batch_bytes else {}
+        return self.spark.readStream.schema(self.schema).options(**limit).parquet(self.path)
+
+    def publish(self, records: DataFrame) -> None:
+        """Add the records as new files."""
+        records.select(self.schema.names).write.mode("append").parquet(self.path)
+
+
+def end_marker(spark: SparkSession, schema: StructType) -> DataFrame:
+    """The record that closes a feed. Windowed jobs take any later record for too late."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1, numPartitions=1).select(nulls)
 
 
 def is_end_marker() -> Column:

@@ -11,6 +11,7 @@ from doorstep.sources.payloads import decode_payloads
 from doorstep.streaming.feeds import EVENT_TIME, first_deliveries, is_end_marker, on_time_events
 from doorstep.streaming.runner import ONLY_BATCHES_WITH_DATA, StreamRunner
 
+LANDED_PAYLOADS = "bronze.landed_payloads"
 DECODED_MESSAGES = "bronze.feed_chat_messages"
 REJECTED_PAYLOADS = "quarantine.message_payloads"
 DISTINCT_MESSAGES = "silver.feed_messages"
@@ -18,14 +19,23 @@ UNTIMELY_RECORDS = "quarantine.untimely_messages"
 
 
 def land_payloads(runner: StreamRunner, payloads: DataFrame) -> list[StreamingQuery]:
-    """Append each valid payload to bronze, decoded, however late or repeated; keep the others whole."""
+    """Append each valid payload to bronze, decoded, however late or repeated; keep the others whole.
+
+    One stream parses each payload once and commits both kinds together, into separate folders of one table that is
+    partitioned by day. The bronze messages and the quarantine are views of those folders.
+    """
     decoded = decode_payloads(payloads.where(~is_end_marker()), MESSAGE_SCHEMA)
     is_valid = F.col("reason").isNull()
-    valid = decoded.where(is_valid).drop("payload", "reason").withColumn(DAY, day_of("message_sent_time"))
-    return [
-        runner.append(valid, DECODED_MESSAGES, DAY),
-        runner.append(decoded.where(~is_valid).drop(*MESSAGE_COLUMNS), REJECTED_PAYLOADS),
-    ]
+    placed = {"is_valid": is_valid, DAY: F.when(is_valid, day_of("message_sent_time"))}
+    landed = decoded.withColumns({"payload": F.when(~is_valid, F.col("payload")), **placed})
+    stream = runner.append(landed, LANDED_PAYLOADS, *placed)
+    for view, columns, outcome in (
+        (DECODED_MESSAGES, [*MESSAGE_COLUMNS, DAY], "is_valid"),
+        (REJECTED_PAYLOADS, ["payload", "reason"], "NOT is_valid"),
+    ):
+        source = f"{runner.warehouse.catalog_name(LANDED_PAYLOADS)} WHERE {outcome}"
+        runner.warehouse.create_view(view, f"SELECT feed_offset, received_at, {', '.join(columns)} FROM {source}")
+    return [stream]
 
 
 def deduplicate_messages(runner: StreamRunner, messages: DataFrame) -> list[StreamingQuery]:

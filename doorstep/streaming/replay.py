@@ -1,65 +1,59 @@
 """Feeding archived records through a streaming job, to rebuild its tables or to try it on past data."""
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doorstep.functions.clock import from_epoch_micros
-from doorstep.operators.skew import time_cuts
+from doorstep.operators.skew import time_cuts, with_time_slices
 from doorstep.storage.scratch import new_folder
 from doorstep.storage.warehouse import Warehouse
-from doorstep.streaming.feeds import FeedFolder
+from doorstep.streaming.feeds import FeedFolder, end_marker
 from doorstep.streaming.runner import ONLY_BATCHES_WITH_DATA, StreamRunner, await_all
 
 Job = Callable[..., Sequence[StreamingQuery]]
 
-# A delivery is one batch, all of which a windowed job holds as state for a while.
-MAX_RECORDS_PER_CORE = 500_000
 _MIN_RECORDS_PER_FILE = 2_500
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def _deliveries(archive: DataFrame, clock: str, count: int) -> list[Column]:
-    """One condition per delivery, of which every row meets exactly one. Untimed rows come first."""
-    time, ends = F.col(clock), [from_epoch_micros(F.lit(int(cut))) for cut in time_cuts(archive, clock, count)]
-    if not ends:
-        return [F.lit(True)]
-    inner = [(time > start) & (time <= end) for start, end in pairwise(ends)]
-    return [time.isNull() | (time <= ends[0]), *inner, time > ends[-1]]
+def _write_deliveries(archive: DataFrame, clock: str, cuts: Sequence[float], path: str, records_per_file: int) -> None:
+    """One subfolder per delivery, in a single pass. Untimed rows come first, and the end marker last."""
+    numbered = with_time_slices(archive, clock, "delivery", cuts).withColumn("delivery", F.greatest("delivery", F.lit(0)))
+    closing = end_marker(archive.sparkSession, archive.schema).withColumn("delivery", F.lit(len(cuts)))
+    writer = numbered.union(closing).write.option("maxRecordsPerFile", max(_MIN_RECORDS_PER_FILE, records_per_file))
+    writer.partitionBy("delivery").parquet(path)
 
 
 def replay(
-    warehouse: Warehouse, job: Job, archives: Sequence[DataFrame], min_deliveries: int = 2, clock: str = "received_at"
+    warehouse: Warehouse,
+    job: Job,
+    archives: Sequence[DataFrame],
+    min_deliveries: int = 2,
+    clock: str = "received_at",
+    delivery_records: int = 100_000_000,
 ) -> None:
     """Run ``job(runner, *streams)`` over all rows of the ``archives``, in the order of their ``clock``.
 
-    The archives are cut into as many deliveries as their size calls for. After each the job is started, catches
-    up from its checkpoint and stops, as it would under a scheduler. The last delivery closes the feeds. Files
-    and state are divided so that every core has a part.
+    The archives are written once, cut into deliveries of at most about ``delivery_records``; a windowed job holds one
+    delivery as state for a while. The streams then see one more delivery each time that the job is started, catches
+    up from its checkpoint and stops, as it would under a scheduler. Each record is read from there once.
     """
     spark, folder = warehouse.spark, new_folder(warehouse.spark, "replay")
-    cores = spark.sparkContext.defaultParallelism
-    feeds = [FeedFolder(spark, f"{folder}/feed-{number}", rows.schema) for number, rows in enumerate(archives)]
-    runner = StreamRunner(warehouse, f"{folder}/checkpoints", settings={"spark.sql.shuffle.partitions": str(cores)})
-
     sizes = [archive.count() for archive in archives]
-    count = max(min_deliveries, ceil(sum(sizes) / (cores * MAX_RECORDS_PER_CORE)))
-    *earlier, last = _deliveries(archives[sizes.index(max(sizes))], clock, count)
-
-    def publish(delivery: Column) -> None:
-        for feed, archive, size in zip(feeds, archives, sizes, strict=True):
-            feed.publish(archive.where(delivery), max(_MIN_RECORDS_PER_FILE, size // (count * cores)))
-
-    def catch_up(runner: StreamRunner) -> None:
-        await_all(job(runner, *[feed.stream() for feed in feeds]))
-
-    for delivery in earlier:
-        publish(delivery)
-        catch_up(runner.with_settings(ONLY_BATCHES_WITH_DATA))
-    publish(last)
-    for feed in feeds:
-        feed.close()
-    catch_up(runner)
+    count = max(min_deliveries, ceil(sum(sizes) / delivery_records))
+    cuts = time_cuts(archives[sizes.index(max(sizes))], clock, count) or [0.0]
+    cores = spark.sparkContext.defaultParallelism
+    for number, (archive, size) in enumerate(zip(archives, sizes, strict=True)):
+        _write_deliveries(archive, clock, cuts, f"{folder}/feed-{number}", size // (count * cores))
+
+    # State is never coalesced as shuffles are, so a session that has not chosen its partitions gets one per core.
+    partitions = {_PARTITIONS: spark.conf.get(_PARTITIONS, str(cores))}
+    runner = StreamRunner(warehouse, f"{folder}/checkpoints", settings=partitions)
+    for delivery in range(len(cuts) + 1):
+        so_far = "delivery={" + ",".join(map(str, range(delivery + 1))) + "}"
+        feeds = [FeedFolder(spark, f"{folder}/feed-{n}/{so_far}", rows.schema) for n, rows in enumerate(archives)]
+        settings = ONLY_BATCHES_WITH_DATA if delivery < len(cuts) else {}
+        await_all(job(runner.with_settings(settings), *[feed.stream() for feed in feeds]))

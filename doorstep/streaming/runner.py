@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from doorstep.session import settings_applied
-from doorstep.storage.partitions import arranged_for_writing
 from doorstep.storage.scratch import Scratch
 from doorstep.storage.warehouse import Warehouse
 
@@ -43,14 +42,13 @@ class StreamRunner:
         """Add a job's own settings; those that the caller chose come first."""
         return replace(self, settings={**settings, **self.settings})
 
-    def append(self, rows: DataFrame, table: str, partition_by: str | None = None) -> StreamingQuery:
+    def append(self, rows: DataFrame, table: str, *partition_by: str) -> StreamingQuery:
         """Append the stream to a table through Spark's file sink, whose log hides unfinished batches."""
         self.warehouse.create_database(table.split(".")[0])
-        writer = self._writer(arranged_for_writing(rows, partition_by), table)
+        writer = self._writer(rows.hint("rebalance", *partition_by) if partition_by else rows, table)
         with settings_applied(rows.sparkSession, self.settings):
-            return writer.toTable(
-                self.warehouse.catalog_name(table), format=self.warehouse.table_format, partitionBy=partition_by
-            )
+            name, table_format = self.warehouse.catalog_name(table), self.warehouse.table_format
+            return writer.toTable(name, format=table_format, partitionBy=list(partition_by) or None)
 
     def for_each_batch(
         self,

@@ -2,15 +2,15 @@
 
 import io
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -75,6 +75,29 @@ def fail_once(monkeypatch: pytest.MonkeyPatch, method: str, after: bool = False)
         yield
 
 
+def _count_or_fail(monkeypatch: pytest.MonkeyPatch, owner: type, method: str, calls: list, limit: int) -> None:
+    original = getattr(owner, method)
+
+    def counted(target: object, statement: str, *args: object, **kwargs: object) -> object:
+        if not statement.startswith(("SHOW", "DESCRIBE")):
+            calls.append(statement)
+            if len(calls) > limit:
+                raise OSError("made-up failure")
+        return original(target, statement, *args, **kwargs)
+
+    monkeypatch.setattr(owner, method, counted)
+
+
+def stops_after(monkeypatch: pytest.MonkeyPatch, statements: int, job: Callable[[], object]) -> bool:
+    """Run the job as if its process died after so many changes to the catalog or its tables. False if it finished."""
+    calls = []
+    with monkeypatch.context() as patch, suppress(OSError):
+        _count_or_fail(patch, SparkSession, "sql", calls, statements)
+        _count_or_fail(patch, DataFrameWriter, "insertInto", calls, statements)
+        job()
+    return len(calls) > statements
+
+
 def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
     """The rows without their order, and with fractions rounded."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows

@@ -61,8 +61,9 @@ def test_unknown_names_are_refused():
 
 def test_a_build_stores_both_models_as_described_tables(spark, built):
     for model in PROJECT.models:
-        stored = spark.catalog.getTable(built.catalog_name(PROJECT.table(model.name)))
-        assert (stored.tableType, stored.description) == ("MANAGED", model.description)
+        name = PROJECT.table(model.name)
+        named, stored = (spark.catalog.getTable(built.catalog_name(each)) for each in (name, built.version(name)))
+        assert (stored.tableType, named.description) == ("MANAGED", model.description)
     assert bag(built.read(PUBLISHED)) == bag(built.read(INTERNAL)) == bag([(OCTOBER, 1), (NOVEMBER, 99)])
 
 

@@ -2,14 +2,18 @@
 
 from dataclasses import dataclass, field
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from doorstep.functions.clock import DayRange
 from doorstep.plans import bronze, silver
 from doorstep.plans.bronze import BRONZE_MESSAGES, BRONZE_ORDERS
 from doorstep.plans.daily_run import ExtractFailed, run_daily
-from doorstep.plans.gold import GOLD_TABLE, backfill_gold, build_gold, merge_late_messages
+from doorstep.plans.deliveries import apply_delivery, merge_late_messages
+from doorstep.plans.erasure import erase_customers
+from doorstep.plans.gold import GOLD_TABLE, backfill_gold, build_gold
 from doorstep.schemas import DAY, MESSAGE_SCHEMA, ORDER_FEED_SCHEMA, ORDER_SCHEMA
 from doorstep.storage.warehouse import Warehouse
 from tests.support import (
@@ -23,6 +27,7 @@ from tests.support import (
     frame,
     message,
     order,
+    table,
 )
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = "2022-10-03", "2022-10-04", "2022-10-05", "2022-10-06"
@@ -39,12 +44,12 @@ class MadeUpSource:
     tables: dict
     reads: list = field(default_factory=list)
 
-    def read(self, spark, schema, table):
-        self.reads.append(table)
-        return self.tables[table]
+    def read(self, spark, schema, name):
+        self.reads.append(name)
+        return self.tables[name]
 
-    def read_days(self, spark, schema, table, time_column, days):
-        return self.read(spark, schema, table).where(days.covers(time_column))
+    def read_days(self, spark, schema, name, time_column, days):
+        return self.read(spark, schema, name).where(days.covers(time_column))
 
 
 def source_of(spark, orders=ORDERS, messages=MESSAGES):
@@ -167,3 +172,72 @@ def test_late_messages_change_only_their_orders_day_and_only_once(spark, built,
     assert changed_partitions(before, merged) == {MONDAY}
     merge_late_messages(built, delivery)
     assert files_by_partition(built, GOLD_TABLE) == merged
+
+
+def test_an_upsert_takes_effect_again_after_a_full_or_a_range_extract(spark, built):
+    changes = [change(1, "delete", "09:00"), change(2, "insert", "09:00", order_id=5, created=f"{MONDAY} 09:00")]
+    events, layout = frame(spark, changes, ORDER_FEED_SCHEMA), {"partition_column": "creation_time"}
+    bronze.upsert_orders(built, events)
+    for extract, days in ((bronze.extract_table, {}), (bronze.extract_days, {"days": MONDAY_AND_TUESDAY})):
+        extract(built, source_of(spark), "delivery_orders", **layout, **days)
+        bronze.upsert_orders(built, events)
+        assert bag(built.read(BRONZE_ORDERS).select("order_id")) == bag([(2,), (3,), (4,), (5,)])
+
+
+def test_late_messages_are_cleaned_if_gold_was_built_through_silver(spark, warehouse):
+    run_daily(warehouse, source_of(spark, messages=[message(1, "08:01", order_stage=" at_door ")] * 2), through_silver=True)
+    merge_late_messages(warehouse, frame(spark, [message(1, "08:03", COURIER_ID)], MESSAGE_SCHEMA))
+    measures = "num_messages_customer", "last_message_order_stage", "first_response_time_delay_seconds"
+    assert warehouse.read(GOLD_TABLE).where("order_id = 1").select(*measures).first() == (1, "AT_DOOR", 120)
+
+
+def test_merges_and_backfills_keep_the_stage_rule_of_the_table_and_refuse_another(spark, warehouse):
+    run_daily(warehouse, source_of(spark, messages=[message(1, "08:01", order_stage="ASSIGNED")]))
+    build_gold(warehouse, stage="first")
+    merge_late_messages(warehouse, frame(spark, [message(1, "08:03", order_stage="AT_DOOR")], MESSAGE_SCHEMA))
+    merged = bag(warehouse.read(GOLD_TABLE))
+    backfill_gold(warehouse, MONDAY_AND_TUESDAY)
+    [row] = warehouse.read(GOLD_TABLE).where("order_id = 1").collect()
+    assert (row.num_messages_customer, row.last_message_order_stage) == (2, "ASSIGNED")
+    assert bag(warehouse.read(GOLD_TABLE)) == merged
+    with pytest.raises(ValueError, match="build it whole"):
+        backfill_gold(warehouse, MONDAY_AND_TUESDAY, stage="last")
+
+
+def test_a_stopped_and_repeated_delivery_equals_a_rebuild_and_spares_other_days(spark, warehouse, monkeypatch):
+    layers = (BRONZE_ORDERS, BRONZE_MESSAGES, silver.SILVER_ORDERS, silver.SILVER_MESSAGES, GOLD_TABLE)
+    moved = change(1, "update", "09:00", created=f"{THURSDAY} 09:00", city="bbb")
+    changes = [moved, change(2, "update", "09:00", order_id=2), change(3, "delete", "09:00", order_id=4)]
+    chats = [message(1, f"{MONDAY} 08:01", order_stage=" "), message(1, f"{TUESDAY} 08:01"), message(2, None)]
+    delivery = frame(spark, changes, ORDER_FEED_SCHEMA), frame(spark, [*MESSAGES, *chats], MESSAGE_SCHEMA)
+    run_daily(warehouse, source_of(spark), through_silver=True)
+    before = [files_by_partition(warehouse, name)[WEDNESDAY] for name in layers]
+    with fail_once(monkeypatch, "drop_partitions"):
+        apply_delivery(warehouse, *delivery)
+    apply_delivery(warehouse, *delivery)
+    after = [files_by_partition(warehouse, name) for name in layers]
+    apply_delivery(warehouse, *delivery)
+    assert [files_by_partition(warehouse, name) for name in layers] == after
+    assert [files[WEDNESDAY] for files in after] == before
+
+    rebuilt, orders = Warehouse.isolated(spark), [order(1, f"{THURSDAY} 09:00", "bbb"), order(2, None), ORDERS[2]]
+    run_daily(rebuilt, source_of(spark, orders, [*MESSAGES, *chats]), through_silver=True)
+    for name in (*layers, silver.REJECTED_ORDERS, silver.REJECTED_MESSAGES):
+        assert bag(warehouse.read(name)) == bag(rebuilt.read(name))
+
+
+def test_a_stopped_erasure_is_finished_and_leaves_no_file_with_the_customers_messages(spark, warehouse, monkeypatch):
+    theirs = [message(1, "08:02", 7), message(1, f"{THURSDAY} 08:00", to_id=7), message(None, None, customer_id=7)]
+    source, customers = source_of(spark, messages=MESSAGES + theirs), table(spark, "customer_id long", [(7,), (None,)])
+    run_daily(warehouse, source, through_silver=True)
+    with fail_once(monkeypatch, "switch"):
+        bronze.extract_table(warehouse, source, "chat_messages")
+    before = files_by_partition(warehouse, GOLD_TABLE)
+    with fail_once(monkeypatch, "overwrite"):
+        erase_customers(warehouse, customers)
+    erase_customers(warehouse, customers)
+    assert delays(warehouse) == bag([(1, None), (2, None), (3, None)])
+    assert changed_partitions(before, files_by_partition(warehouse, GOLD_TABLE)) == {MONDAY}
+    assert warehouse.read(BRONZE_MESSAGES).count() == len(MESSAGES)
+    for path in Path(warehouse.root).rglob("*.parquet"):
+        assert not any(7 in row.values() for row in pq.ParquetFile(path).read().to_pylist()), path

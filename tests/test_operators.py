@@ -1,9 +1,11 @@
 """Joins, calendars, percentiles, change events and graph components, against results worked out by hand."""
 
 import random
+import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from doorstep.operators import joins
 from doorstep.operators.calendar import fill_gaps
@@ -11,7 +13,8 @@ from doorstep.operators.changes import order_versions, with_order_version
 from doorstep.operators.components import connected_components
 from doorstep.operators.percentiles import percentile_of, value_places
 from doorstep.schemas import MESSAGE_SCHEMA, ORDER_FEED_SCHEMA
-from tests.support import at, bag, change, components_by_search, frame, message, table
+from doorstep.session import settings_applied
+from tests.support import at, bag, change, components_by_search, explained, frame, message, table
 
 
 @pytest.fixture
@@ -38,13 +41,29 @@ def test_dividing_by_keys_equals_a_semi_and_an_anti_join(skewed, lookup, monkeyp
     assert [bag(part) for part in parts] == [bag(skewed.join(lookup, "key", how)) for how in ("semi", "anti")]
 
 
-def test_narrowing_is_exact_for_few_keys_and_goes_by_blocks_for_many(spark, monkeypatch):
-    keys = {-900, *range(500, 600)}
-    rows, wanted = spark.range(-1000, 1000), table(spark, "id long", [(key,) for key in (*keys, None)])
-    assert {row.id for row in joins.narrow_to_keys(rows, wanted, "id").collect()} == keys
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
-    kept = [row.id for row in joins.narrow_to_keys(rows, wanted, "id").collect()]
-    assert keys <= set(kept) and len(kept) < 1.5 * len(keys)
+@pytest.mark.parametrize("max_broadcast_keys", [0, 1000])
+def test_narrowing_is_exact_for_scattered_keys_of_any_number(spark, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    rows, wanted = (spark.range(count).select("id", F.xxhash64("id").alias("key")) for count in (2000, 100))
+    assert bag(joins.narrow_to_keys(rows, wanted.union(wanted), "key")) == bag(wanted)
+
+
+def test_without_broadcasts_stored_rows_are_shuffled_only_as_digests(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    stored = spark.range(2000).select("id", F.concat(F.lit("wide "), "id").alias("text"))
+    candidates = table(spark, "id long, text string", [(1, "wide 1"), (2, "other")])
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        missing = joins.rows_missing_from(candidates, stored, near_key=["id"])
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", explained(missing))
+        assert bag(missing) == bag([(2, "other")])
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
+def test_rows_that_differ_by_a_microsecond_or_by_the_place_of_a_null_are_told_apart(spark):
+    columns, kept = "id long, a string, b string, time timestamp_ntz", (1, "x", None, at("08:00:00.000001"))
+    others = [(1, None, "x", kept[3]), (1, "x", "", kept[3]), (1, "x", None, at("08:00:00.000002"))]
+    missing = joins.rows_missing_from(table(spark, columns, [kept, *others]), table(spark, columns, [kept]), ["id"])
+    assert bag(missing) == bag(others)
 
 
 def test_missing_rows_are_distinct_and_null_equals_null(spark):
@@ -97,6 +116,12 @@ def test_a_row_meets_the_version_that_was_valid_at_its_time(spark, versions):
     assert bag(found) == bag((at(sent), city) for sent, city in cities)
 
 
+def test_a_row_without_an_order_or_a_time_stays_and_has_no_version(spark, versions):
+    messages = frame(spark, [message(None, "09:00"), message(1, None), message(None, None)], MESSAGE_SCHEMA)
+    found = with_order_version(messages, "message_sent_time", versions)
+    assert bag(found.select("order_id", "valid_from")) == bag([(None, None), (1, None), (None, None)])
+
+
 def test_components_are_whole_for_chains_hubs_and_single_nodes(spark):
     draw = random.Random(3)
     chain = [(node, node + 1) for node in range(300)]

@@ -32,6 +32,7 @@ STATEMENTS = {
     plans.medallion_daily_run: plans_sql.GOLD_SQL,
     plans.gold_from_silver: plans_sql.GOLD_FROM_SILVER_SQL,
     plans.gold_late_message_merge: plans_sql.GOLD_WITH_LATE_MESSAGES_SQL,
+    plans.medallion_incremental_run: plans_sql.INCREMENTAL_GOLD_SQL,
     plans.monthly_order_count: plans_sql.LIMITED_MONTHLY_COUNTS_SQL,
     plans.monthly_orders_build: plans_sql.PUBLISHED_MONTHLY_COUNTS_SQL,
     plans.monthly_orders_target_routing: plans_sql.TARGET_PLACEMENTS_SQL,

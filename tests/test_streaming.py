@@ -1,19 +1,22 @@
 """What the streams do between batches: when they emit, what they set aside, and how they restart."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from doorstep.plans.bronze import BRONZE_ORDERS
 from doorstep.plans.gold import GOLD_TABLE
-from doorstep.schemas import DAY, MESSAGE_FEED_SCHEMA, ORDER_FEED_SCHEMA, PAYLOAD_FEED_SCHEMA
-from doorstep.sources.files import load_table
-from doorstep.streaming import current, ingest, sql, windows
-from doorstep.streaming.changelog import Changelog
+from doorstep.plans.sql import summaries
+from doorstep.schemas import DAY, MESSAGE_FEED_SCHEMA, ORDER_FEED_SCHEMA, ORDER_SCHEMA, PAYLOAD_FEED_SCHEMA
+from doorstep.sources.files import load_table, table_path
+from doorstep.streaming import current, ingest, sql, upserts, windows
 from doorstep.streaming.feeds import FeedFolder
 from doorstep.streaming.replay import replay
 from doorstep.streaming.runner import BATCH, StreamRunner, await_all
-from tests.support import COURIER_ID, assert_matches_sql, at, bag, change, fail_once, frame, message, table
+from tests.support import COURIER_ID, assert_matches_sql, at, bag, change, fail_once, frame, message, order, run_sql
 
 
 class ScheduledJob:
@@ -82,10 +85,11 @@ def test_records_from_before_1970_are_not_taken_for_late(spark, warehouse):
     assert bag(warehouse.read(windows.ALERTS).select("asked_at")) == bag([(at(asked),)])
 
 
-def test_a_batch_that_is_run_again_is_not_counted_twice(warehouse, monkeypatch):
+@pytest.mark.parametrize(("method", "after"), [("drop_partitions", False), ("replace_where", True)])
+def test_a_batch_that_is_run_again_is_not_counted_twice(warehouse, monkeypatch, method, after):
     job = ScheduledJob(warehouse, current.track_conversations, MESSAGE_FEED_SCHEMA)
     job.deliver([arrived(message(1, "08:10")), arrived(message(1, "08:20"))])
-    with fail_once(monkeypatch, "overwrite_partition", after=True):
+    with fail_once(monkeypatch, method, after):
         job.deliver([arrived(message(1, "08:09"))])
     job.restart()
     [measures] = current.current_conversations(warehouse).collect()
@@ -121,27 +125,92 @@ def test_monthly_counts_follow_moves_and_lose_an_emptied_month(warehouse, monkey
     assert bag(warehouse.read(current.LIVE_MONTHLY_ORDERS)) == bag([(date(2022, 11, 1), 1)])
 
 
-@pytest.mark.parametrize(
-    ("job", "feeds", "output", "statement"),
-    [
-        (windows.emit_sessions, ["message_feed"], windows.SESSIONS, sql.FEED_SESSIONS_SQL),
-        (windows.alert_unanswered, ["message_feed"], windows.ALERTS, sql.UNANSWERED_ALERTS_SQL),
-        (windows.match_first_contacts, ["order_feed", "message_feed"], windows.FIRST_CONTACTS, sql.FIRST_CONTACTS_SQL),
-    ],
-    ids=["sessions", "alerts", "first contacts"],
-)
-def test_more_batches_give_the_same_result(spark, warehouse, messy_dir, job, feeds, output, statement):
-    replay(warehouse, job, [load_table(spark, messy_dir, feed) for feed in feeds], min_deliveries=5)
-    assert_matches_sql(warehouse.read(output).drop(BATCH), messy_dir, statement)
+@pytest.mark.parametrize("after", [False, True])
+def test_a_failed_batch_of_the_deduplication_loses_and_doubles_no_message(warehouse, monkeypatch, after):
+    job = ScheduledJob(warehouse, ingest.deduplicate_messages, MESSAGE_FEED_SCHEMA)
+    job.deliver([arrived(message(1, "08:00"))])
+    with fail_once(monkeypatch, "overwrite_partition", after):
+        job.deliver([arrived(message(1, "08:00"), "08:10"), arrived(message(2, "08:10"))])
+    job.restart()
+    assert bag(warehouse.read(ingest.DISTINCT_MESSAGES).select("order_id")) == bag([(1,), (2,)])
+
+
+def test_an_hour_is_counted_once_despite_a_failed_batch(spark, warehouse, monkeypatch):
+    warehouse.overwrite(frame(spark, [order(1, "07:00")], ORDER_SCHEMA), BRONZE_ORDERS)
+    job = ScheduledJob(warehouse, windows.count_city_messages, MESSAGE_FEED_SCHEMA)
+    with fail_once(monkeypatch, "overwrite_partition", after=True):
+        job.deliver([arrived(message(1, sent)) for sent in ("08:00", "08:59", "11:00")])
+    job.restart()
+    assert bag(warehouse.read(windows.CITY_VOLUME).drop(BATCH)) == bag([(at("08:00"), "AAA", 2, 0, 2)])
 
 
-def test_a_changelog_folds_old_versions_and_refuses_to_go_back(spark, warehouse):
-    totals = Changelog(warehouse, "state.totals", "key", [F.sum("n").alias("n")], max_versions=2)
-    batches = [table(spark, "key long, n long", [(0, 1), (number + 1, 1)]) for number in range(4)]
-    totals.create(batches[0])
-    for batch_id in (0, 1, 2, 2, 3):
-        totals.merge(batches[batch_id], batch_id)
-    assert bag(totals.current()) == bag([(0, 4), (1, 1), (2, 1), (3, 1), (4, 1)])
-    assert len(warehouse.partitions("state.totals")) == 2
+def test_a_first_contact_is_reported_once_despite_a_failed_batch(warehouse, monkeypatch):
+    job = ScheduledJob(warehouse, windows.match_first_contacts, ORDER_FEED_SCHEMA, MESSAGE_FEED_SCHEMA)
+    orders = [change(number, "insert", time, number, time) for number, time in enumerate(["08:00", "13:00"], start=1)]
+    with fail_once(monkeypatch, "overwrite_partition", after=True):
+        job.deliver(orders, [arrived(message(1, "08:30")), arrived(message(2, "13:00"))])
+    job.restart()
+    assert bag(warehouse.read(windows.FIRST_CONTACTS).drop(BATCH)) == bag([(1, at("08:00"), at("08:30"))])
+
+
+MESSAGES, BOTH_FEEDS = ["message_feed"], ["order_feed", "message_feed"]
+DECODED_FEED = "SELECT *, message_sent_time::DATE AS p_creation_date FROM message_feed"
+REPLAYS = {
+    ingest.land_payloads: (["message_payloads"], ingest.DECODED_MESSAGES, DECODED_FEED),
+    ingest.deduplicate_messages: (MESSAGES, ingest.DISTINCT_MESSAGES, sql.DISTINCT_ON_TIME_MESSAGES_SQL),
+    windows.count_city_messages: (MESSAGES, windows.CITY_VOLUME, sql.HOURLY_CITY_MESSAGES_SQL),
+    windows.emit_sessions: (MESSAGES, windows.SESSIONS, sql.FEED_SESSIONS_SQL),
+    windows.alert_unanswered: (MESSAGES, windows.ALERTS, sql.UNANSWERED_ALERTS_SQL),
+    windows.match_first_contacts: (BOTH_FEEDS, windows.FIRST_CONTACTS, sql.FIRST_CONTACTS_SQL),
+    current.track_conversations: (MESSAGES, current.CONVERSATIONS, summaries("message_feed")),
+    current.maintain_gold: (BOTH_FEEDS, GOLD_TABLE, sql.GOLD_FROM_FEEDS_SQL),
+    current.maintain_monthly_counts: (["order_feed"], current.LIVE_MONTHLY_ORDERS, sql.LIVE_MONTHLY_COUNTS_SQL),
+}
+
+
+@pytest.mark.parametrize("job", REPLAYS, ids=lambda job: job.__name__)
+def test_more_batches_give_the_same_result(spark, warehouse, messy_dir, job):
+    feeds, output, statement = REPLAYS[job]
+    warehouse.register(BRONZE_ORDERS, table_path(messy_dir, "delivery_orders"))
+    replay(warehouse, job, [load_table(spark, messy_dir, feed) for feed in feeds], min_deliveries=5)
+    assert_matches_sql(warehouse.read(output).select(run_sql(messy_dir, statement).column_names), messy_dir, statement)
+
+
+def test_a_replay_scans_the_archive_equally_often_for_any_number_of_deliveries(spark, warehouse, messy_dir):
+    archive, scanned = load_table(spark, messy_dir, "message_feed"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    for deliveries in (2, 20):
+        scanned.value = 0
+        replay(warehouse, lambda *_: [], [archive.mapInArrow(counted, archive.schema)], deliveries)
+        assert scanned.value == 3 * archive.count()
+
+
+def test_a_backlog_can_be_worked_off_in_bounded_batches_in_order_of_arrival(spark, warehouse):
+    job = ScheduledJob(warehouse, ingest.deduplicate_messages, MESSAGE_FEED_SCHEMA)
+    [feed] = job.feeds
+    for number, sent in enumerate(["08:00", "12:00", "16:00"]):
+        feed.publish(frame(spark, [arrived(message(number, sent))], feed.schema).coalesce(1))
+    await_all(job.job(job.runner, feed.stream(batch_bytes=1)))
+    assert bag(warehouse.read(ingest.DISTINCT_MESSAGES).select("order_id", BATCH)) == bag([(0, 0), (1, 1), (2, 2)])
+
+
+def test_a_small_batch_reads_only_its_own_range_of_a_large_table(spark, warehouse):
+    name, total = "silver.totals", [F.sum("n").alias("n")]
+    orders = spark.range(0, 1 << 27, 1 << 17).select(F.col("id").alias("order_id"), F.lit(1).cast("long").alias("n"))
+    upserts.create_order_table(warehouse, name, orders, total)
+    upserts.upsert_batch(warehouse, name, orders, 1, total)
+    elsewhere = [path for path in warehouse.read(name).inputFiles() if f"{upserts.ID_RANGE}=0/" not in path]
+    assert len(elsewhere) == 31
+    for path in elsewhere:
+        # These files are ruined on purpose, so that reading any of them fails.
+        Path(urlparse(path).path).write_bytes(b"unreadable")
+    for _ in range(2):
+        changed = upserts.upsert_batch(warehouse, name, orders.where("order_id = 0"), 2, total)
+        assert bag(changed.select("order_id", "n")) == bag([(0, 2)])
     with pytest.raises(RuntimeError, match="ahead of the stream"):
-        totals.merge(batches[0], 0)
+        upserts.upsert_batch(warehouse, name, orders.where("order_id = 0"), 0, total)

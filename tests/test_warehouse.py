@@ -2,15 +2,17 @@
 
 from dataclasses import replace
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
+from doorstep.storage.compaction import compact, file_statistics
 from doorstep.storage.partitions import in_partitions
 from doorstep.storage.scratch import Scratch, shared_folder
-from tests.support import bag, changed_partitions, failing_midway, files_by_partition, table
+from tests.support import bag, changed_partitions, failing_midway, files_by_partition, stops_after, table
 
 TABLE = "trial.rows"
 MONDAY, TUESDAY, WEDNESDAY = date(2022, 10, 3), date(2022, 10, 4), date(2022, 10, 5)
@@ -21,6 +23,10 @@ def days(spark, rows):
     return table(spark, "id long, day date", rows)
 
 
+def table_names(warehouse):
+    return {f"trial.{found.name}" for found in warehouse.spark.catalog.listTables(f"trial{warehouse.suffix}")}
+
+
 @pytest.fixture
 def filled(spark, warehouse):
     warehouse.overwrite(days(spark, STORED), TABLE, "day")
@@ -42,7 +48,65 @@ def test_a_failed_overwrite_leaves_the_earlier_table_and_nothing_else(spark, fil
     with pytest.raises(Exception, match="made-up failure"):
         filled.overwrite(failing_midway(days(spark, STORED), "id", 3), TABLE)
     assert bag(filled.read(TABLE)) == bag(STORED)
-    assert [found.name for found in spark.catalog.listTables(f"trial{filled.suffix}")] == ["rows"]
+    assert table_names(filled) == {TABLE, filled.version(TABLE)}
+
+
+def test_an_overwrite_that_dies_at_any_statement_leaves_old_or_new_rows_and_moves_no_folder(spark, filled, monkeypatch):
+    old_files, new_rows, outcomes = filled.read(TABLE).inputFiles(), [(9, MONDAY)], []
+    for statements in count():
+        died = stops_after(monkeypatch, statements, lambda: filled.overwrite(days(spark, new_rows), TABLE, "day"))
+        outcomes.append([bag(STORED), bag(new_rows)].index(bag(spark.table(filled.catalog_name(TABLE)))))
+        assert outcomes[-1] or sorted(filled.read(TABLE).inputFiles()) == sorted(old_files)
+        if outcomes[-1] or not died:
+            break
+    assert outcomes[0] == 0 and outcomes[-1] == 1 and died
+    [file] = filled.read(TABLE).inputFiles()
+    assert filled.version(TABLE).split(".")[1] in Path(file).parts
+    filled.overwrite(days(spark, new_rows), TABLE, "day")
+    assert table_names(filled) == {TABLE, filled.version(TABLE)}
+    assert len(list(Path(filled.root).rglob("*.parquet"))) == 1
+
+
+def test_a_replacement_that_dies_at_any_statement_is_undone_or_finished_by_the_next_job(spark, filled, monkeypatch):
+    scope, expected = in_partitions("day", {MONDAY, None}), bag([(4, MONDAY), *STORED[1:3]])
+    for statements in count():
+        filled.overwrite(days(spark, STORED), TABLE, "day")
+        died = stops_after(monkeypatch, statements, lambda: filled.replace_where(days(spark, [(4, MONDAY)]), TABLE, scope))
+        assert bag(filled.read_for_update(TABLE)) in ([bag(STORED), expected] if died else [expected])
+        if not died:
+            break
+
+
+def test_a_replacement_computes_its_rows_once(spark, filled):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = days(spark, [(5, MONDAY), (6, MONDAY)])
+    filled.replace_where(rows.mapInArrow(counted, rows.schema), TABLE, in_partitions("day", {MONDAY}))
+    assert reads.value == 2
+
+
+def test_compaction_merges_only_crowded_days_and_survives_losing_a_day_midway(spark, filled, monkeypatch):
+    added = [(1, MONDAY), (None, None)]
+    for _ in range(3):
+        filled.append(days(spark, added), TABLE)
+    before = files_by_partition(filled, TABLE)
+    half = file_statistics(filled, TABLE).where("day IS NOT NULL").agg({"bytes": "max"}).first()[0] // 2 + 1
+    assert compact(filled, TABLE, half) == {MONDAY, None}
+    assert len(files_by_partition(filled, TABLE)[str(MONDAY)]) <= 2
+
+    filled.append(days(spark, added), TABLE)
+    assert stops_after(monkeypatch, 3, lambda: compact(filled, TABLE))
+    filled.drop_partitions(TABLE, [MONDAY])
+    compact(filled, TABLE)
+    after = files_by_partition(filled, TABLE)
+    assert bag(filled.read(TABLE)) == bag(STORED + 4 * added)
+    assert {len(files) for files in after.values()} == {1} and after[str(TUESDAY)] == before[str(TUESDAY)]
+    assert not compact(filled, TABLE)
 
 
 def test_replace_where_rewrites_or_drops_only_the_partitions_in_scope(spark, filled):
@@ -62,7 +126,7 @@ def test_partitions_of_a_foreign_table_are_not_replaced(spark, warehouse):
     warehouse.create_database("trial")
     days(spark, STORED).write.partitionBy("day").saveAsTable(warehouse.catalog_name(TABLE))
     with pytest.raises(ValueError, match="not a partitioned table of this warehouse"):
-        warehouse.overwrite_partitions(days(spark, [(5, MONDAY)]), TABLE)
+        warehouse.replace_where(days(spark, [(5, MONDAY)]), TABLE, in_partitions("day", {MONDAY}))
     assert bag(warehouse.read(TABLE)) == bag(STORED)
 
 
@@ -97,7 +161,6 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
         assert kept.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_named_folder_scratch_lies_in_the_warehouse_and_not_on_a_local_disk():
+    context, settings = SimpleNamespace(getCheckpointDir=lambda: None), {"spark.sql.warehouse.dir": "hdfs:///lake"}
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == "hdfs:///lake/scratch"
