@@ -7,13 +7,13 @@ already is skipped, and only one label per document comes out.
 
 1. Every document goes to one tile of its *leader*, the smallest id in any of its buckets. This settles most groups.
 2. A bucket that still holds documents which are neither connected nor compared is cut into blocks, and the blocks
-   meet two at a time. The blocks of its largest group need not meet each other, so a huge group of near copies costs
-   its size times the number of stragglers around it, not its size squared.
+   meet two at a time. Two exact shortcuts keep a crowded bucket from costing its size squared: documents with too
+   many shingles that no other has are let go first, and the blocks of its largest group need not meet each other.
 """
 
 import hashlib
 from collections import namedtuple
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 
@@ -31,7 +31,7 @@ from doorstep.operators.components import connected_components
 from doorstep.operators.joins import lookup_join
 from doorstep.storage.scratch import Scratch, stored
 
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 250_000
 # A document takes the room of this many shingles besides its own, which bounds the documents in a block.
 _DOCUMENT_SHINGLES = 500
 # The smallest ids of a leader go to each of its tiles, so that the tiles agree on their labels.
@@ -40,6 +40,7 @@ _OUTPUT_ROWS = 10_000
 
 # Members with one ``label`` are connected, and those with one ``cell`` or one ``side`` are compared elsewhere.
 _Member = namedtuple("_Member", "tile band doc_id label cell side signature shingles")
+Link = Callable[[DataFrame], DataFrame]
 
 
 def _shingle_sets(batch: pa.RecordBatch, similarity: Similarity) -> list[np.ndarray]:
@@ -66,7 +67,8 @@ def _tile_labels(members: list[_Member], similarity: Similarity) -> np.ndarray:
     sets = [np.frombuffer(member.shingles, np.uint64) for member in members]
     keys, band = similarity.band_keys(signatures), members[0].band
     for row in range(1, len(members)):
-        others = np.flatnonzero((labels[:row] != labels[row]) & (cells[:row] != cells[row]) & (sides[:row] != sides[row]))
+        is_unsettled = (labels[:row] != labels[row]) & (cells[:row] != cells[row]) & (sides[:row] != sides[row])
+        others = np.flatnonzero(is_unsettled)
         shared = keys[others] == keys[row]
         candidates = others[shared.any(axis=1) if band is None else shared.argmax(axis=1) == band]
         waiting, step = similarity.survivors(signatures, row, candidates), 1
@@ -84,8 +86,8 @@ def _label_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> I
     results = []
     for _, tile in groupby(rows, lambda member: member.tile):
         members = list(tile)
-        labels = _tile_labels(members, similarity).tolist()
-        results += {(member.label, label) for member, label in zip(members, labels, strict=True) if member.label != label}
+        labels = zip(members, _tile_labels(members, similarity).tolist(), strict=True)
+        results += {(member.label, label) for member, label in labels if member.label != label}
         if len(results) >= _OUTPUT_ROWS:
             yield list(zip(*results, strict=True))
             results = []
@@ -132,13 +134,20 @@ def _leader_seats(placed: DataFrame) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
-    """The buckets with unsettled pairs: their ``main`` label, its ``main_blocks``, and the ``other_blocks``."""
+    """The buckets with unsettled pairs: their ``main`` label, its ``main_blocks``, and the ``other_blocks``.
+
+    A bucket that fits in one block has no main label. ``smallest`` is the size of its smallest set.
+    """
     groups = members.groupBy("bucket", "label").agg(
-        F.sum("room").alias("room"), F.min("cell").alias("low"), F.max("cell").alias("high")
+        F.sum("room").alias("room"),
+        F.min("size").alias("size"),
+        F.min("cell").alias("low"),
+        F.max("cell").alias("high"),
     )
     main_room = F.when(F.sum("room") > block_shingles, F.max("room")).otherwise(0)
     buckets = groups.groupBy("bucket").agg(
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_open"),
+        F.min("size").alias("smallest"),
         F.when(main_room > 0, F.max_by("label", "room")).alias("main"),
         F.ceil(main_room / block_shingles).alias("main_blocks"),
         F.ceil((F.sum("room") - main_room) / block_shingles).alias("other_blocks"),
@@ -146,6 +155,28 @@ def _open_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
     return buckets.where("is_open")
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        sets = [np.frombuffer(shingles, np.int64) for shingles in batch["shingles"].to_pylist()]
+        yield np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets))), np.concatenate(sets)
+
+
+def _without_loners(members: DataFrame, open_buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The members of the open buckets, less those of crowded ones that cannot reach the threshold with any other.
+
+    At best a document shares all of its shingles that it is not alone in having, with the smallest set that fits.
+    """
+    waiting = lookup_join(members, open_buckets, ["bucket"]).where("is_open")
+    crowd = sets.join(waiting.where("main IS NOT NULL").select("doc_id").distinct(), "doc_id")
+    holders = map_partitions(crowd, _list_shingles, "doc_id long, shingle long").groupBy("shingle")
+    unique = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
+    counted = waiting.join(unique.groupBy("doc_id").agg(F.count("*").alias("own")), "doc_id", "left")
+    shared = F.col("size") - F.col("own")
+    is_hopeless = shared + 0.5 < threshold * (F.col("own") + F.greatest("smallest", shared))
+    is_loner = F.col("main").isNotNull() & F.col("has_one_set") & is_hopeless
+    return counted.where(~is_loner.eqNullSafe(True)).select(members.columns)
+
+
 def _bucket_seats(members: DataFrame, open_buckets: DataFrame) -> DataFrame:
     is_main, others = F.col("label").eqNullSafe(F.col("main")), F.col("other_blocks")
     block = F.when(is_main, others + _block_among("main_blocks")).otherwise(_block_among("other_blocks"))
@@ -161,31 +192,45 @@ def _bucket_seats(members: DataFrame, open_buckets: DataFrame) -> DataFrame:
     )
 
 
-def _components(
-    classes: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int, scratch: Scratch
-) -> DataFrame:
-    """``doc_id`` and ``component_id`` of the classes that share a bucket with another."""
-    members = scratch.store(_bucket_members(classes, similarity, scratch))
-    leaders = members.groupBy("doc_id").agg(F.min("first").alias("leader"))
-    candidates = scratch.store(classes.join(leaders, "doc_id"))
+def _full_sets(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     wanted = texts.join(candidates.select("doc_id", "version", "signature"), ["doc_id", "version"])
-    wanted = wanted.dropDuplicates(["doc_id", "version"])
     schema = "doc_id long, signature binary, shingles binary"
-    sets = scratch.store(map_texts(wanted, partial(_spell_out, similarity), schema))
+    return map_texts(wanted.dropDuplicates(["doc_id", "version"]), partial(_spell_out, similarity), schema)
 
-    room = F.sum(F.col("n_shingles") + _DOCUMENT_SHINGLES).alias("room")
-    placed = scratch.store(_placed_by_leader(candidates.groupBy("doc_id", "leader").agg(room), block_shingles))
-    first_links = scratch.store(_links(_leader_seats(placed), sets, similarity))
-    lowered = first_links.groupBy(F.col("label").alias("doc_id")).agg(
-        F.min("smaller").alias("label"), F.collect_set("smaller").alias("aliases")
+
+def _labelled_by_leader(candidates: DataFrame, link: Link, block_shingles: int, scratch: Scratch) -> DataFrame:
+    """The first step: each candidate with its ``label``, and the ``aliases`` that a pivot got in its several tiles."""
+    sized = candidates.groupBy("doc_id", "leader").agg(
+        F.sum(F.col("n_shingles") + _DOCUMENT_SHINGLES).alias("room"),
+        F.min("n_shingles").alias("size"),
+        (F.count("*") == 1).alias("has_one_set"),
     )
-    labelled = scratch.store(placed.join(lowered, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
+    placed = scratch.store(_placed_by_leader(sized, block_shingles))
+    links = link(_leader_seats(placed)).toDF("doc_id", "label")
+    lowered = links.groupBy("doc_id").agg(F.min("label").alias("label"), F.collect_set("label").alias("aliases"))
+    return placed.join(lowered, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+
 
-    members = scratch.store(members.join(labelled.select("doc_id", "label", "cell", "room"), "doc_id"))
-    seats = _bucket_seats(members, scratch.store(_open_buckets(members, block_shingles)))
+def _components(
+    classes: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int, scratch: Scratch
+) -> DataFrame:
+    """``doc_id`` and ``root``, the smallest id of its component, of the classes that share a bucket with another."""
+    members = scratch.store(_bucket_members(classes, similarity, scratch))
+    candidates = scratch.store(classes.join(members.groupBy("doc_id").agg(F.min("first").alias("leader")), "doc_id"))
+    sets = scratch.store(_full_sets(candidates, texts, similarity))
+    link = partial(_links, sets=sets, similarity=similarity)
+    labelled = scratch.store(_labelled_by_leader(candidates, link, block_shingles, scratch))
+
+    details = labelled.select("doc_id", "label", "cell", "room", "size", "has_one_set")
+    members = scratch.store(members.drop("first").join(details, "doc_id"))
+    open_buckets = scratch.store(_open_buckets(members, block_shingles))
+    if not open_buckets.where("main IS NOT NULL").isEmpty():
+        members = scratch.store(_without_loners(members, open_buckets, sets, similarity.threshold))
+        open_buckets = scratch.store(_open_buckets(members, block_shingles))
     pivots = labelled.where("blocks > 1 AND doc_id <= last_pivot").select("doc_id", F.explode("aliases"))
-    merged = connected_components(_links(seats, sets, similarity).union(pivots)).withColumnRenamed("node", "label")
-    return lookup_join(labelled, merged, ["label"]).select("doc_id", F.coalesce("component_id", "label").alias("root"))
+    merged = connected_components(link(_bucket_seats(members, open_buckets)).union(pivots))
+    rooted = lookup_join(labelled, merged.withColumnRenamed("node", "label"), ["label"])
+    return rooted.select("doc_id", F.coalesce("component_id", "label").alias("root"))
 
 
 def _grouped(documents: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:

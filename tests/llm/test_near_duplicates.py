@@ -24,10 +24,11 @@ def test_groups_are_whole_at_the_threshold_along_chains_and_among_odd_rows(spark
 
 def test_a_group_that_fills_many_tiles_loses_no_link(spark):
     texts = [edited(prose(3 + seed % 2, 100), seed, 1 + seed % 5) for seed in range(400)]
+    texts += [f"{prose(5, 100)} {prose(seed + 10, 5 + seed % 40)}" for seed in range(160)]
     rows = list(zip(random.Random(1).sample(range(1000), len(texts)), texts, strict=True))
     found = near_duplicate_groups(documents_of(spark, rows), Similarity(shingle_words=4), block_shingles=12_000)
     expected = brute_force.duplicate_groups(rows, 4)
-    assert bag(found) == bag(expected) and 50 < sum(kept for *_, kept in expected) < 350
+    assert bag(found) == bag(expected) and 50 < sum(kept for *_, kept in expected) < 450
 
 
 def pair_signatures(shared: int, pairs: int = 1000) -> np.ndarray:
