@@ -150,7 +150,7 @@ def candidate_spans(text: Column) -> Column:
 
 
 def rule_label(candidate: Column) -> Column:
-    """A training label from format checks and cue words, for corpora without annotations; null where they can't tell."""
+    """A training label from format checks and cue words, in place of annotations; null where they can't tell."""
 
     def has(name: str) -> Column:
         return candidate["features"][FEATURES.index(name)] == 1

@@ -69,9 +69,14 @@ def _examples(documents: DataFrame, annotations: Column | None, max_spans: int)
 
 
 def train_span_model(
-    documents: DataFrame, annotations: Column | None = None, max_spans: int = 100_000, trees: int = 12, depth: int = 4
+    documents: DataFrame,
+    annotations: Column | None = None,
+    max_documents: int = 50_000,
+    max_spans: int = 100_000,
+    trees: int = 12,
+    depth: int = 4,
 ) -> SpanModel:
-    """Fit trees on at most ``max_spans`` labelled candidates, chosen by hash from all documents, and calibrate them.
+    """Fit and calibrate trees on at most ``max_spans`` candidates of about ``max_documents``, both chosen by hash.
 
     ``annotations`` is an array of each document's true spans, with ``start``, ``end`` and ``kind``; a document where
     it is null is not used. Without it, the labels come from :func:`rule_label`. A third of the texts are held out from
@@ -79,8 +84,9 @@ def train_span_model(
 
     Unless both parts have true and false examples, as in an empty table, the model gives every span probability zero.
     """
+    sample = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(documents.count(), 1))) < max_documents)
     with Scratch(documents.sparkSession) as scratch:
-        examples = scratch.store(_examples(documents, annotations, max_spans))
+        examples = scratch.store(_examples(sample, annotations, max_spans))
         counts = [row["count"] for row in examples.groupBy("is_held_out", "label").count().collect()]
         if len(counts) < 4:
             return SpanModel()

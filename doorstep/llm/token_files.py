@@ -93,5 +93,6 @@ class ShardReader:
         """The ids of one or more consecutive entries of the index, fetched in a single read."""
         first = int(entries["offset"][0])
         data = self._file.read_at(int(entries["n_bytes"].sum()), first)
-        frames = [data[offset - first : offset - first + size] for offset, size in entries[["offset", "n_bytes"]].tolist()]
+        starts = entries["offset"] - first
+        frames = [data[start:end] for start, end in zip(starts, starts + entries["n_bytes"], strict=True)]
         return [np.frombuffer(self._decompressor.decompress(frame), f"<u{self._id_bytes}") for frame in frames]

@@ -106,7 +106,8 @@ class Encoder:
         """The ids of distinct words. A full memory keeps only the words of the batch at hand."""
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         if len(self._words) > MAX_REMEMBERED_WORDS:
-            self._words, self._ids, asked = self._words.filter(asked >= 0), self._ids.filter(asked >= 0), asked[asked >= 0]
+            self._words, self._ids = self._words.filter(asked >= 0), self._ids.filter(asked >= 0)
+            asked = asked[asked >= 0]
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(places < 0)

@@ -193,7 +193,7 @@ def train_chain(
 
 
 def score_toxicity(documents: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
-    """Per input row: ``doc_id``, ``p_<category>`` for each category, and ``is_toxic`` if the last reaches ``threshold``.
+    """Per input row: ``doc_id``, each ``p_<category>``, and ``is_toxic`` if the last reaches ``threshold``.
 
     Nothing is shuffled. A null or empty text gets the probabilities of a text without telling terms. Ids are only
     carried along, so they may be null or repeated. Texts may have any length, other columns are ignored, and no

@@ -39,7 +39,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 @pytest.mark.parametrize("block_bytes", [2_000, 1 << 20])
 def test_items_of_any_length_are_found_wherever_they_stand_and_however_they_are_cased(spark, block_bytes):
     rows = [(length, f"{prose(length, 30)} {item} {prose(-length, 30)}") for length, item in ITEMS.items()]
-    rows += [(1, ITEMS[24].upper().replace(" ", "!!\n")), (2, f"{ITEMS[13]} {ITEMS[37]}"), (3, f"a yes no {prose(3, 99)}")]
+    rows += [(1, ITEMS[24].upper().replace(" ", "!!\n")), (2, f"{ITEMS[13]} {ITEMS[37]}")]
+    rows += [(3, f"a yes no {prose(3, 99)}")]
     words = ITEMS[59].split()
     halves = [(4, " ".join(words[:25])), (5, " ".join(words[25:50]))]
     items = [*ITEMS.items(), (13, ITEMS[13]), (70, "yes no"), (71, None), (72, ""), (73, "?!"), (None, prose(103, 70))]

@@ -14,7 +14,8 @@ def test_measures_equal_plain_counts_also_for_odd_rows(spark):
     draw = random.Random(1)
     pieces = ["a", "b", "é#", " ", " ", " ", "\n", "\r\n", "\t", "<😀>"]
     rows = [(number, "".join(draw.choices(pieces, k=draw.randrange(300)))) for number in range(150)]
-    rows += [(200, "a a a a a"), (201, "a a a a a a"), (202, "a b c d e x a b c d e"), (203, "x\n \n \nx\nx \n"), *ODD_ROWS]
+    rows += [(200, "a a a a a"), (201, "a a a a a a"), (202, "a b c d e x a b c d e"), (203, "x\n \n \nx\nx \n")]
+    rows += ODD_ROWS
     judged = judge_by_host(documents_of(spark, rows), F.col("source"))
     found = judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert bag(found) == bag((doc_id, *brute_force.quality_measures(text)) for doc_id, text in rows)

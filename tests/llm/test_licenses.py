@@ -16,14 +16,17 @@ def bigrams(text):
     return set(brute_force.windows(re.findall(r"[^\W_]+", text.lower()), 2))
 
 
+def dice_of(one, other):
+    return 2 * len(one & other) / (len(one) + len(other))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_the_bounds_lose_no_match(spark, threshold):
     draw, rows, expected = random.Random(1), [], []
     for number, template in enumerate(TEMPLATES * 4):
         words = edited(" ".join(re.findall(r"[^\W_]+", template.text)), number, number % 2).split()
         rows.append((number, " ".join(words[draw.randrange(len(words) // 2) :] + ["and", "so", "on"][: number % 4])))
-        own = bigrams(rows[-1][1])
-        dice, name = max((2 * len(own & bigrams(t.text)) / (len(own) + len(bigrams(t.text))), t.license) for t in TEMPLATES)
+        dice, name = max((dice_of(bigrams(rows[-1][1]), bigrams(other.text)), other.license) for other in TEMPLATES)
         expected.append((number, name, dice) if dice >= threshold else (number, None, None))
     found = scan_licenses(documents_of(spark, rows), threshold=threshold)
     assert bag(found.select("doc_id", "license", "dice")) == bag(expected)

@@ -44,7 +44,8 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, sur
     agreement = (signatures[::2] == signatures[1::2]).mean(axis=1)
     assert agreement.mean() == pytest.approx(shared / 200, abs=0.005)
     assert agreement.var() == pytest.approx(agreement.mean() * (1 - agreement.mean()) / signatures.shape[1], rel=0.15)
-    assert sum(len(similarity.survivors(signatures, row, np.array([row + 1]))) for row in range(0, 2000, 2)) == surviving
+    survivors = [similarity.survivors(signatures, row, np.array([row + 1])) for row in range(0, 2000, 2)]
+    assert sum(map(len, survivors)) == surviving
 
 
 def test_bands_and_pruning_follow_the_miss_probability():

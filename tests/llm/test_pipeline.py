@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline and the ready-made queries. Rude words are planted in made-up texts."""
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 
@@ -26,7 +27,8 @@ def write_inputs(spark, folder, documents, labels, items):
 def test_each_stage_removes_its_own_cases_and_carries_odd_rows_and_columns_along(spark, tmp_path):
     clean = [(number, prose(number + 200, 100), ["a", "b", None][number % 3]) for number in range(60)]
     rude = [(number, f"{prose(number + 200, 50)} idiot", "a") for number in range(60, 75)]
-    planted = [(80, edited(clean[0][1], 1, 1), "b"), (81, clean[1][1], "a"), (82, f"{prose(82, 50)} {prose(999, 30)}", "a")]
+    planted = [(80, edited(clean[0][1], 1, 1), "b"), (81, clean[1][1], "a")]
+    planted += [(82, f"{prose(82, 50)} {prose(999, 30)}", "a")]
     labels = [(number, int(number >= 60)) for number in range(30, 72)]
     folder = write_inputs(spark, tmp_path, clean + rude + planted + ODD_ROWS, labels, [(1, prose(999, 30))])
     tables = [spark.read.parquet(f"{folder}/documents.parquet")]
@@ -81,8 +83,8 @@ def test_the_quality_query_keeps_nothing_that_is_short_or_repetitive(spark, smal
         assert row.kept == (not row.failed_rules and not row.host_rejected)
 
 
-def test_the_licence_query_finds_the_documents_with_a_notice(spark, small_dir):
-    expected = sql_rows(small_dir, "SELECT doc_id, regexp_matches(text, '(?i)licensed? |license\\.|reserved') FROM documents")
+def test_the_licence_query_finds_the_documents_with_a_notice(spark, small_dir, texts):
+    expected = [(doc_id, bool(re.search("(?i)licen|rights reserved", text))) for doc_id, text in texts]
     assert bag(queries.license_scan(spark, small_dir).selectExpr("doc_id", "license IS NOT NULL")) == bag(expected)
 
 

@@ -20,7 +20,7 @@ def test_exactly_the_later_windows_go_also_among_odd_rows(spark):
     ]
     found = remove_repeated_passages(documents_of(spark, rows)).collect()
     assert bag((*row[:3], row.kept_text) for row in found) == bag(brute_force.without_repeats(rows, 50))
-    assert {row.doc_id: row.removed for row in found if row.doc_id in range(6)} == {1: [], 2: [(1, 51)], 3: [], 4: [], 5: []}
+    assert {row.doc_id: row.removed for row in found if row.removed and row.doc_id in range(6)} == {2: [(1, 51)]}
 
 
 def test_crowded_shards_and_self_overlapping_texts_change_nothing(spark):

@@ -41,7 +41,8 @@ def test_each_format_is_recognised_and_placeholders_are_not():
 
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
-    ledger, history = str(tmp_path / "ledger"), [("app.cfg", 1, ASSIGNED), *[("copy.cfg", n, ASSIGNED) for n in range(50)]]
+    ledger = str(tmp_path / "ledger")
+    history = [("app.cfg", 1, ASSIGNED), *[("copy.cfg", n, ASSIGNED) for n in range(50)]]
 
     def scan(rules):
         versions = table(spark, "file string, commit int, text string", history)

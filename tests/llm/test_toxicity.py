@@ -33,7 +33,8 @@ def test_held_out_documents_of_the_corpus_are_judged_rightly(spark, large_dir):
     documents, labels = (load_table(spark, large_dir, name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 4 == 0
     chain = train_chain(documents, labels.where(~is_held_out), cue_categories(), max_rows=2_500)
-    outcomes = bag(score_toxicity(documents, chain).join(labels.where(is_held_out), "doc_id").select("toxic", "is_toxic"))
+    judged = score_toxicity(documents, chain).join(labels.where(is_held_out), "doc_id")
+    outcomes = bag(judged.select("toxic", "is_toxic"))
     caught = outcomes[1, True]
     assert caught / (caught + outcomes[1, False]) > 0.9 and caught / (caught + outcomes[0, True]) > 0.9
 

@@ -42,4 +42,4 @@ def test_running_totals_and_maxima_cross_block_edges(spark):
     arrays = [[(7 * number) % 301 for number in range(size)] for size in (0, 1, 127, 128, 129, 256, 700)]
     rows = table(spark, "numbers array<int>", zip(arrays))
     found = rows.select(running(F.col("numbers"), lambda a, b: a + b), running(F.col("numbers"), F.greatest)).collect()
-    assert found == [(list(accumulate(numbers, initial=0)), list(accumulate(numbers, max, initial=0))) for numbers in arrays]
+    assert found == [(list(accumulate([0, *numbers])), list(accumulate([0, *numbers], max))) for numbers in arrays]
