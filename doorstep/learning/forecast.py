@@ -63,7 +63,8 @@ def forecast_orders(daily: DataFrame, horizon: DayRange) -> DataFrame:
     unusual_days = [day for day, unusual in zip(found, is_unusual, strict=True) if unusual]
 
     recency = F.pow(F.lit(0.5), F.datediff(F.lit(last), "day") / HALF_LIFE_DAYS)
-    weight = F.sum(F.col("num_orders") * recency * F.when(F.col("day").isin(unusual_days), _UNUSUAL_WEIGHT).otherwise(1))
+    usualness = F.when(F.col("day").isin(unusual_days), _UNUSUAL_WEIGHT).otherwise(1)
+    weight = F.sum(F.col("num_orders") * recency * usualness)
     shares = history.groupBy("city_code").agg((weight / (history.agg(weight).first()[0] or 1)).alias("share"))
     coming_totals = F.lit(fitted(len(totals) + np.arange(len(horizon.days()))).tolist())
     return shares.select("*", F.posexplode(coming_totals).alias("days_ahead", "total")).select(

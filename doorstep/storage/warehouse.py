@@ -160,7 +160,7 @@ class Warehouse:
         """
         version = self._new_version(table, rows.schema, partition_by, properties or {})
         try:
-            self._insert(arranged_for_writing(rows, partition_by), version)
+            self._insert(rows, version, partition_by)
         except BaseException:
             self.spark.sql(f"DROP TABLE {self.catalog_name(version)}")
             raise
@@ -201,7 +201,7 @@ class Warehouse:
         """Add rows in new files; the stored ones are not rewritten."""
         version = self.version(table)
         self._finish_replacement(version)
-        self._insert(arranged_for_writing(rows, self.properties(version).get(_PARTITION_PROPERTY)), version)
+        self._insert(rows, version, self.properties(version).get(_PARTITION_PROPERTY))
 
     def overwrite_partition(self, rows: DataFrame, table: str, value: object) -> None:
         """Make ``rows``, if there are any, the partition ``value``. Each task writes its own, without a shuffle."""
@@ -239,9 +239,10 @@ class Warehouse:
         if not self.exists(pending):
             return
         if emptied := self.properties(pending).get(_EMPTIED_PROPERTY):
-            rows = self.read(pending)
-            arranged = arrange(rows) if arrange else arranged_for_writing(rows, self.partition_column(version))
-            self._insert(arranged, version, overwrite=True)
+            if arrange:
+                self._insert(arrange(self.read(pending)), version, overwrite=True)
+            else:
+                self._insert(self.read(pending), version, self.partition_column(version), overwrite=True)
             self.drop_partitions(version, json.loads(emptied))
         self.spark.sql(f"DROP TABLE {self.catalog_name(pending)}")
 
@@ -261,8 +262,8 @@ class Warehouse:
             statement += f" TBLPROPERTIES ({', '.join(['? = ?'] * len(notes))})"
         self.spark.sql(statement, args=[part for note in notes.items() for part in note])
 
-    def _insert(self, rows: DataFrame, version: str, overwrite: bool = False) -> None:
+    def _insert(self, rows: DataFrame, version: str, gather_by: str | None = None, overwrite: bool = False) -> None:
         name = self.catalog_name(version)
         in_table_order = rows.select([_quoted(column) for column in self.spark.table(name).columns])
-        with settings_applied(self.spark, _USE_ALL_CORES):
-            in_table_order.write.insertInto(name, overwrite=overwrite)
+        with settings_applied(self.spark, _USE_ALL_CORES if gather_by else {}):
+            arranged_for_writing(in_table_order, gather_by).write.insertInto(name, overwrite=overwrite)

@@ -21,7 +21,8 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 
 def _write_deliveries(archive: DataFrame, clock: str, cuts: Sequence[float], path: str, records_per_file: int) -> None:
     """One subfolder per delivery, in a single pass. Untimed rows come first, and the end marker last."""
-    numbered = with_time_slices(archive, clock, "delivery", cuts).withColumn("delivery", F.greatest("delivery", F.lit(0)))
+    sliced = with_time_slices(archive, clock, "delivery", cuts)
+    numbered = sliced.withColumn("delivery", F.greatest("delivery", F.lit(0)))
     closing = end_marker(archive.sparkSession, archive.schema).withColumn("delivery", F.lit(len(cuts)))
     writer = numbered.union(closing).write.option("maxRecordsPerFile", max(_MIN_RECORDS_PER_FILE, records_per_file))
     writer.partitionBy("delivery").parquet(path)

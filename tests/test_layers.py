@@ -185,7 +185,8 @@ def test_an_upsert_takes_effect_again_after_a_full_or_a_range_extract(spark, bui
 
 
 def test_late_messages_are_cleaned_if_gold_was_built_through_silver(spark, warehouse):
-    run_daily(warehouse, source_of(spark, messages=[message(1, "08:01", order_stage=" at_door ")] * 2), through_silver=True)
+    source = source_of(spark, messages=[message(1, "08:01", order_stage=" at_door ")] * 2)
+    run_daily(warehouse, source, through_silver=True)
     merge_late_messages(warehouse, frame(spark, [message(1, "08:03", COURIER_ID)], MESSAGE_SCHEMA))
     measures = "num_messages_customer", "last_message_order_stage", "first_response_time_delay_seconds"
     assert warehouse.read(GOLD_TABLE).where("order_id = 1").select(*measures).first() == (1, "AT_DOOR", 120)

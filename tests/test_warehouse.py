@@ -69,9 +69,10 @@ def test_an_overwrite_that_dies_at_any_statement_leaves_old_or_new_rows_and_move
 
 def test_a_replacement_that_dies_at_any_statement_is_undone_or_finished_by_the_next_job(spark, filled, monkeypatch):
     scope, expected = in_partitions("day", {MONDAY, None}), bag([(4, MONDAY), *STORED[1:3]])
+    moved = days(spark, [(4, MONDAY)])
     for statements in count():
         filled.overwrite(days(spark, STORED), TABLE, "day")
-        died = stops_after(monkeypatch, statements, lambda: filled.replace_where(days(spark, [(4, MONDAY)]), TABLE, scope))
+        died = stops_after(monkeypatch, statements, lambda: filled.replace_where(moved, TABLE, scope))
         assert bag(filled.read_for_update(TABLE)) in ([bag(STORED), expected] if died else [expected])
         if not died:
             break

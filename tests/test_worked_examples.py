@@ -66,7 +66,8 @@ def test_an_untimed_message_opens_a_chat_and_a_missing_stage_is_skipped(result):
 
 
 def test_a_tie_for_the_tenth_slowest_place_goes_to_the_smaller_id(result):
-    orders, chats = [order(n, "08:00") for n in range(11)] * 2, [c for n in range(11) for c in answered_after(n, n // 10)]
+    orders = [order(n, "08:00") for n in range(11)] * 2
+    chats = [chat for n in range(11) for chat in answered_after(n, n // 10)]
     expected = [("AAA", OCTOBER, 1, 10, 1), *[("AAA", OCTOBER, n + 2, n, 0) for n in range(9)]]
     assert result(reports.slowest_conversations_per_city, delivery_orders=orders, chat_messages=chats) == bag(expected)
 
@@ -84,7 +85,8 @@ def test_the_trial_build_keeps_the_earliest_500_dates(result):
 
 
 def test_tied_messages_share_their_stage_so_far(result):
-    chats = [message(1, "08:00", order_stage="B"), message(1, "08:00", COURIER_ID), message(1, "09:00", order_stage="A")]
+    chats = [message(1, "08:00", order_stage="B"), message(1, "08:00", COURIER_ID)]
+    chats += [message(1, "09:00", order_stage="A")]
     assert result(reports.message_timeline, chat_messages=chats) == bag(
         [
             (1, at("08:00"), COURIER, None, COURIER, at("08:00"), "B", "A"),
@@ -109,14 +111,16 @@ def test_a_message_at_the_time_of_the_reply_is_not_before_it(result):
 
 def test_the_courier_goes_first_in_a_tie_and_so_splits_the_customers_turn(result):
     opening, tie = at("08:00:00.9"), at("08:00:02.1")
-    expected = [(1, 1, CUSTOMER, opening, opening, 1, None), (1, 2, COURIER, tie, tie, 1, 2), (1, 3, CUSTOMER, tie, tie, 1, 0)]
+    expected = [(1, 1, CUSTOMER, opening, opening, 1, None)]
+    expected += [(1, 2, COURIER, tie, tie, 1, 2), (1, 3, CUSTOMER, tie, tie, 1, 0)]
     assert result(reports.conversation_turns, chat_messages=CROSSING_MESSAGES) == bag(expected)
 
 
 def test_a_gap_of_exactly_half_an_hour_continues_a_session(result):
     chats = [message(1, "08:00"), message(1, "08:30", COURIER_ID), message(1, "09:00:00.000001", None)]
+    first = (1, 1, at("08:00"), at("08:30"), 2, CUSTOMER)
     resumed = (1, 2, at("09:00:00.000001"), at("09:00:00.000001"), 1, UNIDENTIFIED)
-    assert result(reports.chat_sessions, chat_messages=chats) == bag([(1, 1, at("08:00"), at("08:30"), 2, CUSTOMER), resumed])
+    assert result(reports.chat_sessions, chat_messages=chats) == bag([first, resumed])
 
 
 def test_stages_move_only_when_their_clean_names_differ(result):
@@ -127,13 +131,19 @@ def test_stages_move_only_when_their_clean_names_differ(result):
 
 
 def test_the_week_runs_from_monday_midnight_to_the_last_instant_of_sunday(result):
-    chats = [message(1, "00:00"), message(1, "2022-10-10 00:59", COURIER_ID), message(None, "2022-10-09 23:59:59.999999", None)]
+    chats = [message(1, "00:00"), message(1, "2022-10-10 00:59", COURIER_ID)]
+    chats += [message(None, "2022-10-09 23:59:59.999999", None)]
     found = result(reports.hour_of_week_load, chat_messages=chats)
     assert len(found) == 168 and {row for row in found if any(row[2:])} == {(1, 0, 1, 1, 0, 1), (7, 23, 0, 0, 1, 0)}
 
 
 NEXT_MORNING = "2022-10-04 08:00"
-TOUCHING_CHATS = [message(1, "08:00"), message(1, NEXT_MORNING), message(2, NEXT_MORNING), message(3, f"{NEXT_MORNING}:01")]
+TOUCHING_CHATS = [
+    message(1, "08:00"),
+    message(1, NEXT_MORNING),
+    message(2, NEXT_MORNING),
+    message(3, f"{NEXT_MORNING}:01"),
+]
 
 
 def test_a_conversation_is_still_open_at_its_last_instant(result):
@@ -142,7 +152,7 @@ def test_a_conversation_is_still_open_at_its_last_instant(result):
 
 
 def test_chats_that_only_touch_overlap(result):
-    expected = [(COURIER_ID, 1, at("08:00"), at(NEXT_MORNING), 1), (COURIER_ID, 2, at(NEXT_MORNING), at(NEXT_MORNING), 1)]
+    expected = [(COURIER_ID, n, at(start), at(NEXT_MORNING), 1) for n, start in [(1, "08:00"), (2, NEXT_MORNING)]]
     assert result(reports.courier_overlapping_chats, chat_messages=TOUCHING_CHATS) == bag(expected)
 
 
@@ -189,7 +199,8 @@ def test_a_leading_space_hides_the_app_but_its_case_does_not(result):
 
 def test_the_first_stage_rule_does_not_skip_a_missing_stage(result):
     chats = [message(1, None), message(1, "08:00", order_stage="A"), message(2, "08:00")]
-    assert result(quality.last_stage_variant_diff, chat_messages=chats) == bag([(None, "A", True, 1), (None, None, False, 1)])
+    found = result(quality.last_stage_variant_diff, chat_messages=chats)
+    assert found == bag([(None, "A", True, 1), (None, None, False, 1)])
 
 
 def test_months_agree_if_both_are_missing_but_not_if_a_date_is_unrounded(result):
@@ -201,12 +212,14 @@ def test_months_agree_if_both_are_missing_but_not_if_a_date_is_unrounded(result)
 
 def test_each_message_is_accounted_for_once_also_with_a_repeated_order(result):
     chats = [message(None, "08:00"), message(2, "08:00", None), message(1, "08:00"), message(1, "07:59", None)]
-    found = result(quality.message_accounting, delivery_orders=[order(1, "08:00"), order(1, "09:00")], chat_messages=chats)
+    orders = [order(1, "08:00"), order(1, "09:00")]
+    found = result(quality.message_accounting, delivery_orders=orders, chat_messages=chats)
     assert found == bag([(MONDAY, 4, 1, 1, 1, 1, 1)])
 
 
 def test_a_copy_of_the_opening_message_is_no_second_opening(result):
-    openings = [message(n, sent, chat_started_by_message=True) for n, sent in [(1, None), (1, None), (2, None), (2, "08:00")]]
+    times = [(1, None), (1, None), (2, None), (2, "08:00")]
+    openings = [message(order_id, sent, chat_started_by_message=True) for order_id, sent in times]
     assert result(quality.conversation_consistency_audit, chat_messages=openings) == bag([(2, 1, 1, 2, 0)])
 
 
