@@ -73,10 +73,10 @@ class HammingIndex:
             keys = block.astype(np.intp)
             hits = np.flatnonzero(is_used.take(keys))
             sizes = counts.take(keys.take(hits))
-            rounds = int(sizes.sum(dtype=int)) // max_pairs + 1
-            for turn in range(rounds):
-                some = hits[turn::rounds]
-                owners, places = ranges(offsets.take(keys.take(some)), sizes[turn::rounds])
+            turns = int(sizes.sum(dtype=int)) // max_pairs + 1
+            for turn in range(turns):
+                some = hits[turn::turns]
+                owners, places = ranges(offsets.take(keys.take(some)), sizes[turn::turns])
                 stored = entries.take(places)
                 distances = np.bitwise_count(probes.take(some).take(owners) ^ self._fingerprints.take(stored))
                 near = np.flatnonzero(distances <= self._radius)
