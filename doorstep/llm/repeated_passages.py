@@ -1,8 +1,8 @@
 """Removing passages that an earlier document has too, with sharded Aho-Corasick automata.
 
-1. **Route.** A window's *anchor* is the smallest hash among its shorter runs of words, and its *home* is the first
-   document with that anchor. Equal windows have equal homes, and a window whose anchor no other document has cannot
-   recur. Every document is cut into *excerpts*: stretches of windows with one home.
+1. **Route.** A window's *anchor* is the smallest hash among its shorter runs of words, and its *home* is the part of
+   the first document that has that anchor. Equal windows have equal homes, and a window whose anchor no other document
+   has cannot recur. Every document is cut into *excerpts*: stretches of windows with one home.
 2. **Confirm.** The excerpts' windows are counted. Those found in several documents are chained into *passages*
    wherever one always follows the other, so that each occurrence of a recurring window lies in a whole passage.
 3. **Locate.** The passages are compiled into automata, sharded by home, and all documents stream their excerpts
@@ -31,6 +31,8 @@ from doorstep.storage.scratch import Scratch, stored
 
 # Longer anchors recur less often by chance, but more of them must be shuffled.
 _ANCHOR_SHARE = 0.4
+# A long document is the home of this many words at a time, so that its passages spread over the shards.
+_HOME_WORDS = 4_096
 # These two keep the automata shallow: longer chains are cut into several passages, longer words are hashed.
 _PASSAGE_WINDOWS = 256
 _WORD_BYTES = 64
@@ -52,9 +54,11 @@ def _window_anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _list_anchors(window: int, batch: pa.RecordBatch) -> Columns:
-    texts, _, anchors = _window_anchors(Words(batch["text"]), window)
+    words = Words(batch["text"])
+    texts, firsts, anchors = _window_anchors(words, window)
     changes = run_starts(texts, anchors)
-    return batch["doc_id"].take(texts[changes]), anchors[changes]
+    rows = texts[changes]
+    return batch["doc_id"].take(rows), (firsts[changes] - words.bounds[rows]) // _HOME_WORDS, anchors[changes]
 
 
 def _cut_excerpts(window: int, batch: pa.RecordBatch) -> Columns:
@@ -77,10 +81,10 @@ def _cut_excerpts(window: int, batch: pa.RecordBatch) -> Columns:
 
 def _excerpts(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """``doc_id``, ``version``, first word ``start``, ``home`` and ``text`` of all stretches that may recur."""
-    anchors = scratch.store(map_texts(texts, partial(_list_anchors, window), "doc_id long, anchor long"))
-    holders = anchors.groupBy("anchor").agg(F.min("doc_id").alias("home"), F.max("doc_id").alias("last"))
-    shared = scratch.store(holders.where("home < last").drop("last"))
-    routes = lookup_join(anchors, shared, ["anchor"]).where("home IS NOT NULL")
+    anchors = scratch.store(map_texts(texts, partial(_list_anchors, window), "doc_id long, part int, anchor long"))
+    home = F.when(F.min("doc_id") < F.max("doc_id"), F.xxhash64(F.min("doc_id"), F.min_by("part", "doc_id")))
+    shared = scratch.store(anchors.groupBy("anchor").agg(home.alias("home")).dropna())
+    routes = lookup_join(anchors.drop("part"), shared, ["anchor"]).where("home IS NOT NULL")
     homes = routes.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "home")).alias("homes"))
     schema = "doc_id long, version long, start int, home long, text binary"
     excerpts = map_texts(texts.join(homes, "doc_id"), partial(_cut_excerpts, window), schema)
