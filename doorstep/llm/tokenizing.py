@@ -5,6 +5,7 @@ therefore remembers the ids of the words that it has met, and asks the library o
 """
 
 import json
+import os
 from functools import lru_cache
 from itertools import pairwise
 
@@ -120,4 +121,6 @@ class Encoder:
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
     """One encoder per Python worker, whose memory of words serves all of its tasks."""
+    # Spark gives a task one core, while the library would start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
