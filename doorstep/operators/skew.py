@@ -33,7 +33,7 @@ def find_heavy(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     none. The condition is never null, and fits any table with these key columns.
     """
     fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    rate = min(1.0, SAMPLED_HEAVY_ROWS / MIN_HEAVY_ROWS)
+    rate = SAMPLED_HEAVY_ROWS / max(SAMPLED_HEAVY_ROWS, MIN_HEAVY_ROWS)
     counts = rows.select(fingerprint.alias("fingerprint")).sample(rate, seed=0).groupBy("fingerprint").count()
     average_partition = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
     heavy = counts.where(F.col("count") > F.greatest(average_partition * HEAVY_SHARE, F.lit(MIN_HEAVY_ROWS * rate)))

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the folder that all executors share so that they outlive any of them."""
 
+import os
 import uuid
 from typing import Self
 
@@ -8,13 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.session import settings_applied
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHARED_FOLDER_VARIABLE = "DOORSTEP_SCRATCH_DIR"
 # Once a table is written, the shuffle files that led to it are of no further use.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; if that is unset, one inside the session's warehouse."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``; if that is unset, one inside the session's warehouse.
+
+    A session on a single machine may name it in the environment instead.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.getenv(SHARED_FOLDER_VARIABLE)
     return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch").rstrip("/")
 
 

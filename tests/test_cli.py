@@ -3,14 +3,17 @@
 import os
 import subprocess
 import sys
+from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import doorstep
 from doorstep import cli
+from doorstep.operators.conversations import order_conversations
 from doorstep.plans import sql
-from doorstep.plans.bronze import BRONZE_ORDERS
+from doorstep.plans.bronze import BRONZE_MESSAGES, BRONZE_ORDERS
 from doorstep.plans.gold import GOLD_TABLE
 from doorstep.quality.data_tests import DataTestsFailed
 from doorstep.sources.files import load_table
@@ -19,7 +22,7 @@ from doorstep.streaming.runner import BATCH
 from doorstep.streaming.sql import DISTINCT_ON_TIME_MESSAGES_SQL, FEED_SESSIONS_SQL
 from doorstep.streaming.windows import SESSIONS
 from tests.conftest import QUICK_JVM
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, bag, files_by_partition, table
 
 
 def run(warehouse, *arguments):
@@ -48,6 +51,31 @@ def test_one_month_from_extract_to_gold_and_the_checks(warehouse, messy_dir, cap
         run(warehouse, "check", "--descriptors", "bronze.reporting_order_descriptors")
 
 
+def test_a_delivery_an_erasure_and_a_compaction(spark, warehouse, messy_dir, tmp_path):
+    [customer] = load_table(spark, messy_dir, "chat_messages").select("customer_id").dropna().head(1)
+    spark.createDataFrame([customer]).write.parquet(str(tmp_path / "customers"))
+    run(warehouse, "daily-run", "--source-dir", messy_dir)
+    run(warehouse, "deliver", f"{messy_dir}/order_feed.parquet", f"{messy_dir}/message_feed.parquet")
+    run(warehouse, "erase", tmp_path / "customers")
+    run(warehouse, "compact", BRONZE_MESSAGES)
+    messages = warehouse.read(BRONZE_MESSAGES)
+    assert messages.where(f"{customer.customer_id} IN (customer_id, from_id, to_id)").isEmpty()
+    assert {len(files) for files in files_by_partition(warehouse, BRONZE_MESSAGES).values()} == {1}
+    assert bag(warehouse.read(GOLD_TABLE)) == bag(order_conversations(warehouse.read(BRONZE_ORDERS), messages))
+
+
+def test_a_build_on_a_missing_table_or_column_replaces_nothing(spark, warehouse):
+    warehouse.create_database("partner")
+    listed = table(spark, "order_id long, p_creation_month date", [(1, date(2022, 10, 1))])
+    listed.write.saveAsTable(warehouse.catalog_name("partner.whole"))
+    listed.union(listed).drop("order_id").write.saveAsTable(warehouse.catalog_name("partner.without_ids"))
+    run(warehouse, "build", "--source-schema", "partner", "--source-table", "whole")
+    for name in ("missing", "without_ids"):
+        with pytest.raises(AnalysisException):
+            run(warehouse, "build", "--source-schema", "partner", "--source-table", name)
+    assert warehouse.read("shared.monthly_orders").collect() == [(date(2022, 10, 1), 1)]
+
+
 def test_a_stream_catches_up_and_stops(spark, warehouse, messy_dir, tmp_path):
     load_table(spark, messy_dir, "message_feed").write.parquet(str(tmp_path / "feed"))
     run(warehouse, "stream", "dedup", tmp_path / "feed", "--checkpoints", tmp_path / "checkpoints")
@@ -86,6 +114,7 @@ def test_tables_outlive_their_process_and_a_failed_test_fails_the_build(messy_di
     for arguments in (
         ["daily-run", "--source-dir", messy_dir],
         ["merge-orders", f"{messy_dir}/order_feed.parquet"],
+        ["extract", "delivery_orders", "--source-dir", messy_dir],
         ["seed", "export.csv", "--target", "local-setup"],
     ):
         finished = job(*arguments)

@@ -53,6 +53,16 @@ def test_payloads_go_to_bronze_or_whole_to_the_quarantine_once(warehouse):
     assert bag(warehouse.read(ingest.REJECTED_PAYLOADS)) == bag([(1, at("09:00"), payloads[1], "not one JSON object")])
 
 
+def test_one_stream_lands_the_payloads_and_readers_see_just_its_finished_batches(warehouse):
+    job = ScheduledJob(warehouse, ingest.land_payloads, PAYLOAD_FEED_SCHEMA)
+    for offset in range(2):
+        job.deliver([{"feed_offset": offset, "received_at": at("09:00"), "payload": "{}"}])
+        landed = Path(urlparse(warehouse.read(ingest.DECODED_MESSAGES).inputFiles()[0]).path)
+        landed.with_name("part-of-a-failed-batch.parquet").write_bytes(landed.read_bytes())
+        assert warehouse.read(ingest.DECODED_MESSAGES).count() == offset + 1
+    assert [folder.name for folder in Path(job.runner.checkpoints).iterdir()] == [ingest.LANDED_PAYLOADS]
+
+
 def test_a_copy_is_dropped_across_a_restart_and_untimely_records_are_set_aside(warehouse):
     job, chat = ScheduledJob(warehouse, ingest.deduplicate_messages, MESSAGE_FEED_SCHEMA), message(1, "08:00")
     job.deliver([arrived(chat, "07:59"), arrived(chat), arrived(message(2, "09:00"))])

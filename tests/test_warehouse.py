@@ -11,7 +11,7 @@ import pytest
 
 from doorstep.storage.compaction import compact, file_statistics
 from doorstep.storage.partitions import in_partitions
-from doorstep.storage.scratch import Scratch, shared_folder
+from doorstep.storage.scratch import SHARED_FOLDER_VARIABLE, Scratch, shared_folder
 from tests.support import bag, changed_partitions, failing_midway, files_by_partition, stops_after, table
 
 TABLE = "trial.rows"
@@ -162,6 +162,9 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
         assert kept.count() == 3
 
 
-def test_without_a_named_folder_scratch_lies_in_the_warehouse_and_not_on_a_local_disk():
-    context, settings = SimpleNamespace(getCheckpointDir=lambda: None), {"spark.sql.warehouse.dir": "hdfs:///lake"}
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == "hdfs:///lake/scratch"
+@pytest.mark.parametrize(("master", "expected"), [("yarn", "hdfs:///lake/scratch"), ("local[2]", "/local/disk")])
+def test_only_a_single_machine_falls_back_to_a_local_folder(monkeypatch, master, expected):
+    monkeypatch.setenv(SHARED_FOLDER_VARIABLE, "/local/disk")
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///lake"})
+    assert shared_folder(session) == expected
