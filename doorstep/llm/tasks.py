@@ -43,6 +43,11 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*run_starts(ends // size), len(texts)])]
 
 
+def release_memory() -> None:
+    """Return what Arrow has freed to the system. A worker would otherwise hold its peak through all later jobs."""
+    pa.default_memory_pool().release_unused()
+
+
 def tuples_of(batch: pa.RecordBatch | pa.Table, *columns: str) -> Iterator[tuple]:
     """The named columns, row by row."""
     return zip(*[batch[name].to_pylist() for name in columns], strict=True)
@@ -59,6 +64,7 @@ def map_partitions(
         for columns in work(batches):
             if columns:
                 yield pa.record_batch(list(columns), schema=fields)
+        release_memory()
 
     return rows.mapInArrow(typed, schema)
 

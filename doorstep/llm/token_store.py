@@ -8,8 +8,10 @@ Every task attempt writes shards under names of its own, and only the manifest,
 of the store. A lost executor thus leaves at worst a file that nothing refers to.
 """
 
+import hashlib
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import chain, islice
 from pathlib import Path
 
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from doorstep.llm.columns import keyed_texts
 from doorstep.llm.tasks import Columns, map_partitions, pieces, tuples_of
 from doorstep.llm.token_files import Codec, ShardReader, locate, write_shard
-from doorstep.llm.tokenizing import Encoder, worker_encoder
+from doorstep.llm.tokenizing import worker_encoder
 from doorstep.llm.words import offsets_of, run_starts
 from doorstep.operators.skew import shuffle_partitions
 from doorstep.storage.scratch import Scratch, unique_token
@@ -35,35 +37,45 @@ _MANIFEST = "part int, number int, file string, first_id long, last_id long, n_d
 _DOCUMENTS = "doc_id long, start long, n_tokens long, n_bytes long, ids binary"
 
 
-def _with_end(ids: np.ndarray, end_id: int) -> np.ndarray:
-    return np.append(ids, np.uint32(end_id))
+@dataclass(frozen=True)
+class _Serializer:
+    """Turns texts into arrays of little-endian ids, inside a task. ``definition`` is the tokenizer's JSON."""
 
+    definition: Broadcast
+    end_id: int
+
+    @cached_property
+    def id_bytes(self) -> int:
+        return 2 if max(worker_encoder(self.definition.value).largest_id, self.end_id) < 1 << 16 else 4
+
+    def documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+        """Each row's id and array."""
+        encoder, end = worker_encoder(self.definition.value), np.uint32(self.end_id)
+        for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"], _ENCODED_AT_ONCE)):
+            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"]), strict=True):
+                yield doc_id, np.append(ids, end).astype(f"<u{self.id_bytes}")
+
+
+def _train_dictionary(texts: DataFrame, serializer: _Serializer, sample_size: int, dictionary_bytes: int) -> bytes:
+    def serialized(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        yield [[ids.tobytes() for _, ids in serializer.documents(batches)]]
 
-def _train_codec(texts: DataFrame, encoder: Encoder, end_id: int, sample_size: int, dictionary_bytes: int) -> Codec:
     rank = F.pmod(F.xxhash64("doc_id", "version"), F.lit(max(texts.count(), 1)))
     short = texts.where((rank < 4 * sample_size) & (F.octet_length("text") <= SHORT_TEXT_BYTES))
-    sample = [row.text for row in short.orderBy(rank, "version").limit(sample_size).collect()]
-    plain = Codec(b"", 2 if max(encoder.largest_id(), end_id) < 1 << 16 else 4)
-    arrays = [plain.serialized(_with_end(ids, end_id)) for ids in encoder.encode(pa.array(sample, pa.string()))]
+    sample = map_partitions(short.orderBy(rank, "version").limit(sample_size), serialized, "ids binary").collect()
     try:
-        return Codec(zstandard.train_dictionary(dictionary_bytes, arrays, k=256, d=6).as_bytes(), plain.id_bytes)
+        return zstandard.train_dictionary(dictionary_bytes, [bytes(row.ids) for row in sample], k=256, d=6).as_bytes()
     except zstandard.ZstdError:
         # The sample is too small to learn from.
-        return plain
+        return b""
 
 
 def _write_shards(
-    folder: str, definition: Broadcast, codec: Codec, end_id: int, shard_size: int, batches: Iterator[pa.RecordBatch]
+    folder: str, serializer: _Serializer, dictionary: bytes, shard_size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    encoder, part = worker_encoder(definition.value), TaskContext.get().partitionId()
-    documents = (
-        (doc_id, _with_end(ids, end_id))
-        for batch in batches
-        for piece in pieces(batch["text"], _ENCODED_AT_ONCE)
-        for doc_id, ids in zip(batch["doc_id"][piece].to_pylist(), encoder.encode(batch["text"][piece]), strict=True)
-    )
+    part, documents = TaskContext.get().partitionId(), serializer.documents(batches)
     for number, first in enumerate(documents):
-        file = f"shards/{part:06d}-{number:04d}-{unique_token()}.tokens"
+        file, codec = f"shards/{part:06d}-{number:04d}-{unique_token()}.tokens", Codec(dictionary, serializer.id_bytes)
         index = write_shard(f"{folder}/{file}", codec, chain([first], islice(documents, shard_size - 1)))
         last_id = max(index["doc_id"][index["has_id"]], default=None)
         yield [part], [number], [file], [first[0]], [last_id], [len(index)], [index["n_tokens"].sum()]
@@ -91,20 +103,20 @@ def write_token_store(
     system, root = locate(folder)
     if system.get_file_info(f"{root}/manifest").type != fs.FileType.NotFound:
         raise FileExistsError(f"{folder} holds a token store already")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    codec = _train_codec(texts, Encoder(definition), end_id, sample_size, dictionary_bytes)
+    serializer = _Serializer(spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8")), end_id)
+    dictionary = _train_dictionary(texts, serializer, sample_size, dictionary_bytes)
     system.create_dir(f"{root}/shards")
     with system.open_output_stream(f"{root}/dictionary") as file:
-        file.write(codec.dictionary)
+        file.write(dictionary)
 
     order = F.asc_nulls_last("doc_id"), "version"
-    write = partial(_write_shards, folder, spark.sparkContext.broadcast(definition), codec, end_id, shard_size)
+    write = partial(_write_shards, folder, serializer, dictionary, shard_size)
     with Scratch(spark) as scratch:
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         shards = scratch.store(map_partitions(ordered, write, _MANIFEST))
         start = F.sum("n_tokens").over(Window.orderBy("part", "number")) - F.col("n_tokens")
-        manifest = shards.withColumns({"start": start, "dictionary_sha256": F.lit(codec.dictionary_hash.hex())})
-        manifest.write.parquet(f"{folder}/manifest")
+        fingerprint = F.lit(hashlib.sha256(dictionary).hexdigest())
+        shards.withColumns({"start": start, "dictionary_sha256": fingerprint}).write.parquet(f"{folder}/manifest")
 
 
 def _read_shard(path: str, dictionary: bytes, start: int, wanted: Sequence[int] | None) -> Iterator[Columns]:

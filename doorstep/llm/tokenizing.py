@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from doorstep.llm.tasks import pieces
+from doorstep.llm.tasks import pieces, release_memory
 
 MAX_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 10_000
@@ -79,14 +79,13 @@ class Encoder:
         self._tokenizer.no_padding()
         self._is_wordwise = _is_wordwise(json.loads(definition))
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
+        self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each of the texts, none of which may be null."""
         if not self._is_wordwise or not len(texts):
             return [ids.values.to_numpy() for piece in pieces(texts) for ids in self._ask_library(texts[piece])]
+        release_memory()
         words, counts = zip(*[_cut_words(texts[piece]) for piece in pieces(texts)], strict=True)
         coded = pa.concat_arrays(words).dictionary_encode()
         known, places = self._ids_of(coded.dictionary), coded.indices

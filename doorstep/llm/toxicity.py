@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.columns import whole_text
 from doorstep.llm.logistic import Feature, fit_logistic, scores_of, sigmoid
-from doorstep.llm.tasks import Columns, map_texts, pieces, ship_package
+from doorstep.llm.tasks import Columns, map_texts, pieces, release_memory, ship_package
 from doorstep.llm.words import Words, find_hashes
 from doorstep.storage.scratch import Scratch
 
@@ -82,6 +82,7 @@ class ClassifierChain:
 
         def predict(texts: pa.Array) -> pa.Array:
             columns = np.hstack([self._predict(texts[piece]) for piece in pieces(texts)])
+            release_memory()
             return pa.StructArray.from_arrays(list(columns.round(9)), self.categories)
 
         ship_package(spark.sparkContext)
@@ -114,15 +115,17 @@ def _list_terms(batch: pa.RecordBatch) -> Columns:
 
 
 def _telling_terms(examples: DataFrame, n_categories: int, max_terms: int) -> np.ndarray:
-    """The terms whose presence is most surely tied to any category, by z-score, the surest first."""
+    """The terms that at least double the odds of some category, by their z-score, the surest first."""
     labels = [F.col("labels")[number] for number in range(n_categories)]
     known = [F.sum(F.when(label.isNotNull(), F.col("weight"))) for label in labels]
     positive = [F.sum(label * F.col("weight")) for label in labels]
     rates = [rate or 0.0 for rate in examples.agg(*map(F.try_divide, positive, known)).first()]
-    z_scores = [
-        F.abs(hits - seen * rate) / F.sqrt(seen * rate * (1 - rate) + 0.1)
-        for hits, seen, rate in zip(positive, known, rates, strict=True)
-    ]
+
+    def z_score(hits: Column, seen: Column, rate: float) -> Column:
+        doubles_odds = hits * (1 - rate) >= 2 * rate * (seen - hits)
+        return F.when(doubles_odds, (hits - seen * rate) / F.sqrt(seen * rate * (1 - rate) + 0.1))
+
+    z_scores = map(z_score, positive, known, rates)
     listed = map_texts(examples, _list_terms, "labels array<int>, weight double, terms array<long>")
     uses = listed.select("labels", "weight", F.explode(F.array_distinct("terms")).alias("term"))
     scored = uses.groupBy("term").agg(F.round(F.greatest(F.lit(0.0), *z_scores), 6).alias("z"))
