@@ -10,7 +10,6 @@ is collected to fit the coefficients. See Read and others, "Classifier chains fo
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
