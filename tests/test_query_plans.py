@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from doorstep.operators import skew
 from doorstep.operators.conversations import order_conversations
 from doorstep.operators.joins import lookup_join
 from doorstep.plans import queries as plans
@@ -54,6 +55,16 @@ def test_gold_reduces_messages_before_shuffling_and_reads_only_what_it_needs(spa
     assert not re.search("sender_app_type|to_id|chat_started_by_message|Broadcast", plan)
 
 
+def test_the_search_for_heavy_keys_shuffles_only_a_small_sample(spark, monkeypatch):
+    rows, plans_run = spark.range(300_000).select(F.greatest("id", F.lit(100_000)).alias("key")), []
+    collect = type(rows).collect
+    monkeypatch.setattr(skew, "MIN_HEAVY_ROWS", 1_000)
+    monkeypatch.setattr(type(rows), "collect", lambda found: plans_run.append(explained(found)) or collect(found))
+    assert rows.where(skew.find_heavy(rows, ["key"])).count() == 100_001
+    [plan] = plans_run
+    assert re.search(r"\) Sample.*\n.*\nArguments: 0.0, 0.02,", plan)
+
+
 def test_the_month_filter_reaches_the_scan(spark, small_dir):
     plan = explained(count_orders_by_month(load_table(spark, small_dir, "order_descriptors")))
     assert "GreaterThanOrEqual(p_creation_month,2022-09-01)" in plan and "order_id" not in plan

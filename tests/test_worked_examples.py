@@ -12,7 +12,7 @@ from doorstep.plans import queries as plans
 from doorstep.quality import queries as quality
 from doorstep.reports import queries as reports
 from tests.messy_tables import write_tables
-from tests.support import COURIER_ID, CUSTOMER_ID, at, bag, message, order
+from tests.support import COURIER_ID, at, bag, message, order
 
 MONDAY, TUESDAY = date(2022, 10, 3), date(2022, 10, 4)
 SEPTEMBER, OCTOBER, NOVEMBER = date(2022, 9, 1), date(2022, 10, 1), date(2022, 11, 1)
