@@ -40,7 +40,7 @@ def _write(warehouse: Warehouse, rows: DataFrame, recipe: GoldRecipe) -> None:
 def build_gold(warehouse: Warehouse, preview: bool = False, **choices: str) -> None:
     """Replace the gold table. ``choices`` are fields of :class:`GoldRecipe`; ``preview`` prints a few rows."""
     recipe = GoldRecipe(**choices)
-    orders, messages = warehouse.read(recipe.orders_table), warehouse.read(recipe.messages_table)
+    orders, messages = map(warehouse.read_for_update, (recipe.orders_table, recipe.messages_table))
     _write(warehouse, order_conversations(orders, messages, recipe.stage), recipe)
     if preview:
         warehouse.preview(GOLD_TABLE)
@@ -56,9 +56,9 @@ def backfill_gold(warehouse: Warehouse, days: DayRange, **choices: str) -> None:
     recipe = gold_recipe(warehouse) if exists else GoldRecipe(**choices)
     if recipe._replace(**choices) != recipe:
         raise ValueError(f"{GOLD_TABLE} was built by {recipe}; build it whole to change that")
-    orders = warehouse.read(recipe.orders_table)
+    orders = warehouse.read_for_update(recipe.orders_table)
     orders = orders.where(days.covers(DAY if DAY in orders.columns else "creation_time"))
-    messages = narrow_to_keys(warehouse.read(recipe.messages_table), orders, "order_id")
+    messages = narrow_to_keys(warehouse.read_for_update(recipe.messages_table), orders, "order_id")
     rows = order_conversations(orders, messages, recipe.stage)
     if exists:
         warehouse.replace_where(rows, GOLD_TABLE, days.covers(DAY))
@@ -72,6 +72,6 @@ def refresh_gold(warehouse: Warehouse, order_ids: DataFrame, messages: DataFrame
     ``messages`` must include all those of these orders.
     """
     recipe = gold_recipe(warehouse)
-    orders = narrow_to_keys(warehouse.read(recipe.orders_table), order_ids, "order_id")
+    orders = narrow_to_keys(warehouse.read_for_update(recipe.orders_table), order_ids, "order_id")
     rows = order_conversations(orders, narrow_to_keys(messages, order_ids, "order_id"), recipe.stage)
     replace_rows_of(warehouse, GOLD_TABLE, order_ids, rows)

@@ -85,7 +85,7 @@ class Warehouse:
         return self.spark.table(self.catalog_name(table))
 
     def read_for_update(self, table: str) -> DataFrame:
-        """Finish a :meth:`replace_where` that was stopped, then read. A job that will change the table starts so."""
+        """Finish a :meth:`replace_where` that was stopped, then read. For jobs that change the table or build on it."""
         self._finish_replacement(self.version(table))
         return self.read(table)
 
