@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.llm.columns import whole_text
@@ -94,7 +94,7 @@ def _with_family(batch: pa.RecordBatch) -> Columns:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, categories: Mapping[str, Column], max_rows: int) -> DataFrame:
-    """``doc_id``, ``text``, ``labels``, ``family`` (one MinHash) and ``weight`` of at most ``max_rows`` documents."""
+    """``doc_id``, ``text``, ``labels`` and ``family`` (one MinHash) of at most ``max_rows`` documents."""
     flags = [name for name in labels.columns if name not in ("doc_id", "text")]
     agreed = labels.dropna(subset="doc_id").groupBy("doc_id").agg(*[F.max(name).alias(name) for name in flags])
     chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -102,8 +102,13 @@ def _examples(documents: DataFrame, labels: DataFrame, categories: Mapping[str,
     values = F.array(*[label.cast("int") for label in categories.values()])
     example = F.min(F.struct("text", values.alias("labels"))).alias("example")
     labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(example).select("doc_id", "example.*")
-    related = map_texts(labelled, _with_family, "doc_id long, text string, labels array<int>, family long")
-    return related.withColumn("weight", 1 / F.count("*").over(Window.partitionBy("family", "labels")))
+    return map_texts(labelled, _with_family, "doc_id long, text string, labels array<int>, family long")
+
+
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Add a ``weight`` by which the examples of a family count as one. The sample's bound holds for the broadcast."""
+    weights = examples.groupBy("family", "labels").agg((1 / F.count("*")).alias("weight"))
+    return examples.join(F.broadcast(weights), ["family", "labels"])
 
 
 def _list_terms(batch: pa.RecordBatch) -> Columns:
@@ -179,7 +184,7 @@ def train_chain(
     is never predicted, so empty tables give a chain that rejects nothing.
     """
     with Scratch(documents.sparkSession) as scratch:
-        examples = scratch.store(_examples(documents, labels, categories, max_rows))
+        examples = _weighted(scratch.store(_examples(documents, labels, categories, max_rows)))
         ranked = _telling_terms(examples, len(categories), max_terms)
         vocabulary = np.sort(ranked)
         sample = sorted(examples.drop("text").collect(), key=lambda row: row.doc_id)
