@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 _SCAN_BLOCK = 128
-_MAX_BROADCAST_ROWS = 500_000
 
 
 def whole_text() -> Column:
@@ -67,11 +66,11 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(row_key(), "text").select("row_key.*", whole_text().alias("text"))
 
 
-def matching_documents(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join to ``listed`` ids and versions. Gives ``row_key`` and the whole row as ``document``.
+def keyed_documents(documents: DataFrame) -> DataFrame:
+    """The :func:`row_key`, and the whole row as ``document``, where none of its names can clash with another."""
+    return documents.select(row_key(), F.struct("*").alias("document"))
 
-    If a count shows that the list is short, it is broadcast and no text is shuffled.
-    """
-    keys = listed.select(F.struct("doc_id", "version").alias("row_key"))
-    keys = F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_ROWS else keys
-    return documents.select(row_key(), F.struct("*").alias("document")).join(keys, "row_key", how)
+
+def row_keys(results: DataFrame, *columns: str) -> DataFrame:
+    """The :func:`row_key` of results that stem from :func:`keyed_texts`, and these columns of them."""
+    return results.select(F.struct("doc_id", "version").alias("row_key"), *columns)

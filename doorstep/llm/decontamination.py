@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.columns import keyed_texts, matching_documents, row_key
+from doorstep.llm.columns import keyed_documents, keyed_texts, row_key, row_keys
 from doorstep.llm.simhash import HammingIndex, SlidingSimHash
 from doorstep.llm.tasks import Columns, map_partitions, map_texts, pieces
 from doorstep.llm.words import Words, find_hashes, ranges
@@ -28,6 +28,7 @@ _MAX_WEIGHT = 4
 # A word loses one unit of weight for each of these shares of the benchmark's words that it exceeds.
 _COMMON_SHARES = (0.0005, 0.0015, 0.0045)
 _MIN_COMMON_USES = 5
+_MAX_BROADCAST_LEAKS = 500_000
 _MATCH = "doc_id long, version long, item_id long, start int, end int, similarity double"
 
 
@@ -169,9 +170,9 @@ def find_benchmark_leaks(
     Null and empty texts match nothing, on either side. Ids are only carried along, so they may be null or repeated;
     a repeated item counts once. Texts may have any length, other columns are ignored, and either table may be empty.
     """
-    leaks = _leaks(documents, benchmark, rule, block_bytes)
-    keyed = leaks.select(F.struct("doc_id", "version").alias("row_key"), "matches")
-    return documents.select(row_key()).join(keyed, "row_key", "left").select(
+    leaks = row_keys(_leaks(documents, benchmark, rule, block_bytes), "matches")
+    marked = documents.select(row_key()).join(leaks, "row_key", "left")
+    return marked.select(
         "row_key.doc_id",
         F.col("matches").isNotNull().alias("contaminated"),
         F.coalesce("matches", F.array()).alias("matches"),
@@ -181,6 +182,10 @@ def find_benchmark_leaks(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_bytes: int = 2 << 20
 ) -> DataFrame:
-    """The rows in which :func:`find_benchmark_leaks` finds nothing, with all their columns."""
-    leaks = _leaks(documents, benchmark, rule, block_bytes)
-    return matching_documents(documents, leaks, "left_anti").select("document.*")
+    """The rows in which :func:`find_benchmark_leaks` finds nothing, with all their columns.
+
+    If a count shows that the leaks are few, their keys are broadcast and no text is shuffled.
+    """
+    leaks = row_keys(_leaks(documents, benchmark, rule, block_bytes))
+    leaks = F.broadcast(leaks) if leaks.count() <= _MAX_BROADCAST_LEAKS else leaks
+    return keyed_documents(documents).join(leaks, "row_key", "left_anti").select("document.*")

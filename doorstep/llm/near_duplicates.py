@@ -20,10 +20,10 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.columns import keyed_texts, matching_documents
+from doorstep.llm.columns import keyed_documents, keyed_texts, row_keys
 from doorstep.llm.minhash import Similarity, signatures_of
 from doorstep.llm.tasks import Columns, map_partitions, map_texts, tuples_of
 from doorstep.llm.words import Words
@@ -34,7 +34,7 @@ from doorstep.storage.scratch import Scratch, stored
 BLOCK_SHINGLES = 250_000
 # A document takes the room of this many shingles besides its own, which bounds the documents in a block.
 _DOCUMENT_SHINGLES = 500
-# The smallest ids of a leader go to each of its tiles, so that the tiles agree on their labels.
+# This many small ids of a leader go to each of its tiles, so that the tiles agree on their labels.
 _PIVOTS = 16
 _OUTPUT_ROWS = 10_000
 
@@ -115,17 +115,20 @@ def _block_among(count: str) -> Column:
 
 
 def _placed_by_leader(candidates: DataFrame, block_shingles: int) -> DataFrame:
-    """Add the leader's number of ``blocks``, the id of its ``last_pivot``, and a ``cell`` that names the block."""
-    sizes = candidates.groupBy("leader").agg(F.ceil(F.sum("room") / block_shingles).alias("blocks"))
-    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("leader").orderBy("doc_id")))
-    pivots = ranked.where(F.col("rank") <= _PIVOTS).groupBy("leader").agg(F.max("doc_id").alias("last_pivot"))
-    placed = lookup_join(candidates, sizes.join(pivots, "leader"), ["leader"])
+    """Add the leader's number of ``blocks``, ``is_pivot``, and a ``cell`` that names the document's block."""
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_PIVOTS))
+    leaders = candidates.groupBy("leader").agg(
+        F.ceil(F.sum("room") / block_shingles).alias("blocks"),
+        F.array_compact(F.array(*[F.min(F.when(lot == n, F.col("doc_id"))) for n in range(_PIVOTS)])).alias("pivots"),
+    )
+    is_pivot = (F.col("blocks") > 1) & F.array_contains("pivots", F.col("doc_id"))
+    placed = lookup_join(candidates, leaders, ["leader"]).withColumn("is_pivot", is_pivot).drop("pivots")
     return placed.withColumn("cell", F.xxhash64("leader", _block_among("blocks")))
 
 
 def _leader_seats(placed: DataFrame) -> DataFrame:
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.col("doc_id") <= F.col("last_pivot"), every_block).otherwise(F.array(_block_among("blocks")))
+    blocks = F.when(F.col("is_pivot"), every_block).otherwise(F.array(_block_among("blocks")))
     return placed.withColumn("block", F.explode(blocks)).select(
         F.array("leader", "block").alias("tile"),
         F.lit(None).cast("int").alias("band"),
@@ -227,7 +230,7 @@ def _components(
     if not open_buckets.where("main IS NOT NULL").isEmpty():
         members = scratch.store(_without_loners(members, open_buckets, sets, similarity.threshold))
         open_buckets = scratch.store(_open_buckets(members, block_shingles))
-    pivots = labelled.where("blocks > 1 AND doc_id <= last_pivot").select("doc_id", F.explode("aliases"))
+    pivots = labelled.where("is_pivot").select("doc_id", F.explode("aliases"))
     merged = connected_components(link(_bucket_seats(members, open_buckets)).union(pivots))
     rooted = lookup_join(labelled, merged.withColumnRenamed("node", "label"), ["label"])
     return rooted.select("doc_id", F.coalesce("component_id", "label").alias("root"))
@@ -274,4 +277,5 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, with all their columns. A repeated row stays once."""
     kept = _grouped(documents, similarity, BLOCK_SHINGLES).where("kept")
-    return matching_documents(documents, kept, "left_semi").dropDuplicates(["row_key"]).select("document.*")
+    rows = keyed_documents(documents).join(row_keys(kept), "row_key", "left_semi")
+    return rows.dropDuplicates(["row_key"]).select("document.*")
