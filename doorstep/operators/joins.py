@@ -56,16 +56,24 @@ def mark_listed(rows: DataFrame, listed: DataFrame, columns: Sequence[str]) -> D
     return marked.select(*rows.columns, F.coalesce(*marks, F.lit(False)).alias("is_listed"))
 
 
+def _divided(rows: DataFrame, keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    if count <= MAX_BROADCAST_KEYS:
+        parts = [rows.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti")]
+    else:
+        marked = mark_listed(rows, keys, keys.columns)
+        parts = [marked.where("is_listed"), marked.where("NOT is_listed")]
+    return parts[0].select(rows.columns), parts[1].select(rows.columns)
+
+
 def divide_by_keys(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` is in ``listed``, and all other rows."""
-    marked = mark_listed(rows, listed.select(key), [key])
-    return marked.where("is_listed").drop("is_listed"), marked.where("NOT is_listed").drop("is_listed")
+    """The rows whose ``key`` is in ``listed``, and all other rows. Few keys are broadcast, after a count."""
+    return _divided(rows, listed.select(key), listed.count())
 
 
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Exactly the rows whose ``key`` is in ``wanted``. The keys' range is pushed into the scan."""
-    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
-    return divide_by_keys(rows.where(F.col(key).between(lowest, highest)), wanted, key)[0]
+    count, lowest, highest = wanted.agg(F.count("*"), F.min(key), F.max(key)).first()
+    return _divided(rows.where(F.col(key).between(lowest, highest)), wanted.select(key), count)[0]
 
 
 def rows_missing_from(candidates: DataFrame, stored: DataFrame, near_key: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from doorstep.plans import silver
 from doorstep.plans.bronze import BRONZE_MESSAGES, BRONZE_ORDERS, new_messages, upsert_orders, with_day
 from doorstep.plans.gold import GOLD_TABLE, gold_recipe, refresh_gold
 from doorstep.schemas import DAY
-from doorstep.session import run_together
+from doorstep.session import listing_by_core, run_together
 from doorstep.storage.partitions import in_partitions, partition_values
 from doorstep.storage.scratch import Scratch
 from doorstep.storage.warehouse import Warehouse
@@ -64,12 +64,12 @@ def apply_delivery(
     recipe = gold_recipe(warehouse)
     clean_orders = _is_silver(recipe.orders_table, orders_table, silver.SILVER_ORDERS)
     clean_messages = _is_silver(recipe.messages_table, messages_table, silver.SILVER_MESSAGES)
-    run_together(
-        warehouse.spark,
-        lambda: _land_orders(warehouse, order_events, orders_table, clean_orders),
-        lambda: _land_messages(warehouse, messages, messages_table, clean_messages),
-    )
-    with Scratch(warehouse.spark) as scratch:
+    with listing_by_core(warehouse.spark), Scratch(warehouse.spark) as scratch:
+        run_together(
+            warehouse.spark,
+            lambda: _land_orders(warehouse, order_events, orders_table, clean_orders),
+            lambda: _land_messages(warehouse, messages, messages_table, clean_messages),
+        )
         mentioned = counted_changes(order_events).select("order_id").union(messages.select("order_id"))
         refresh_gold(warehouse, scratch.store(_order_ids(mentioned)), warehouse.read(recipe.messages_table))
 
@@ -80,8 +80,9 @@ def merge_late_messages(warehouse: Warehouse, delivered: DataFrame, messages_tab
     Gold knows when those conversations began and ended, so only the messages of the days between are read again.
     """
     gold_input = gold_recipe(warehouse).messages_table
-    _land_messages(warehouse, delivered, messages_table, _is_silver(gold_input, messages_table, silver.SILVER_MESSAGES))
-    with Scratch(warehouse.spark) as scratch:
+    through_silver = _is_silver(gold_input, messages_table, silver.SILVER_MESSAGES)
+    with listing_by_core(warehouse.spark), Scratch(warehouse.spark) as scratch:
+        _land_messages(warehouse, delivered, messages_table, through_silver)
         held = narrow_to_keys(warehouse.read_for_update(GOLD_TABLE), delivered, "order_id")
         affected = scratch.store(held.select("order_id", "conversation_started_at", "last_message_time"))
         first, last = affected.agg(day_of(F.min("conversation_started_at")), day_of(F.max("last_message_time"))).first()

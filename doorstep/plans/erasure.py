@@ -6,6 +6,7 @@ from doorstep.operators.joins import mark_listed
 from doorstep.plans.bronze import BRONZE_MESSAGES
 from doorstep.plans.gold import GOLD_TABLE, gold_recipe, refresh_gold
 from doorstep.plans.silver import REJECTED_MESSAGES, SILVER_MESSAGES
+from doorstep.session import listing_by_core
 from doorstep.storage.partitions import in_partitions, partition_values
 from doorstep.storage.scratch import Scratch
 from doorstep.storage.warehouse import Warehouse
@@ -41,7 +42,7 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame, messages_table:
     gold_input = gold_recipe(warehouse).messages_table
     if gold_input not in tables or warehouse.version(messages_table) == messages_table:
         raise ValueError(f"{messages_table} must be a table of this warehouse from which {GOLD_TABLE} is built")
-    with Scratch(warehouse.spark) as scratch:
+    with listing_by_core(warehouse.spark), Scratch(warehouse.spark) as scratch:
         listed = scratch.store(customers.select("customer_id").dropna().distinct())
         erased, remaining = _erased_and_remaining(warehouse, gold_input, listed)
         refresh_gold(warehouse, scratch.store(erased.select("order_id").dropna().distinct()), remaining)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,6 +37,12 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs that scan partitioned tables many times: list the folders in one task per core, not one per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return settings_applied(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run the steps at once and return their results. A failure is raised once all steps have ended."""
     with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:
