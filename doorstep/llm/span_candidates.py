@@ -55,6 +55,7 @@ FEATURES = (
     "length",
     "digits",
     "digit_groups",
+    "last_group_digits",
     "first_digit",
     "has_plus",
     "has_brackets",
@@ -90,6 +91,7 @@ def _described(match: Column) -> Column:
         "length": F.length(value),
         "digits": F.length(digits),
         "digit_groups": F.regexp_count(value, F.lit("[0-9]+")),
+        "last_group_digits": F.length(F.regexp_extract(F.reverse(value), "^[0-9]*", 0)),
         "first_digit": F.coalesce(F.left(digits, F.lit(1)).try_cast("int"), F.lit(-1)),
         "has_plus": value.startswith("+"),
         "has_brackets": value.contains(")"),

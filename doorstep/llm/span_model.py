@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.columns import whole_text
 from doorstep.llm.span_candidates import candidate_spans, rule_label
+from doorstep.llm.span_examples import invented_examples
 from doorstep.storage.scratch import Scratch
 
 _HELD_OUT_ONE_IN = 3
@@ -46,21 +47,31 @@ def _margin_sql(model: GBTClassificationModel) -> str:
     return " + ".join(f"{weight}D * {tree}" for weight, tree in zip(model.treeWeights, trees, strict=True))
 
 
-def _examples(documents: DataFrame, annotations: Column | None, max_spans: int) -> DataFrame:
+def _training_texts(documents: DataFrame, annotations: Column | None, max_documents: int) -> DataFrame:
+    """``text`` and ``truth``, which is null where rules have to label the candidates."""
+    sample = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(documents.count(), 1))) < max_documents)
+    text = whole_text().alias("text")
+    if annotations is not None:
+        return sample.select(text, annotations.alias("truth")).where("truth IS NOT NULL")
+    return invented_examples(documents.sparkSession).unionByName(sample.select(text), allowMissingColumns=True)
+
+
+def _examples(texts: DataFrame, max_spans: int) -> DataFrame:
     """The distinct ``candidate`` features, ``label`` and ``is_held_out`` in a bounded sample, with their ``weight``."""
-    columns = [F.xxhash64("text").alias("text_hash"), F.explode(candidate_spans(whole_text())).alias("candidate")]
     candidate = F.col("candidate")
-    if annotations is None:
-        labelled = documents.select(*columns).withColumn("label", rule_label(candidate))
-    else:
 
-        def is_candidate(span: Column) -> Column:
-            same = [span[name] == candidate[name] for name in ("start", "end", "kind")]
-            return same[0] & same[1] & same[2]
-
-        labelled = documents.select(*columns, annotations.alias("truth"))
-        labelled = labelled.withColumn("label", F.exists("truth", is_candidate)).drop("truth")
-    sample = labelled.dropna(subset="label").orderBy(F.xxhash64("text_hash", "candidate")).limit(max_spans)
+    def is_candidate(span: Column) -> Column:
+        same = [span[name] == candidate[name] for name in ("start", "end", "kind")]
+        return same[0] & same[1] & same[2]
+
+    proposed = F.explode(candidate_spans(F.col("text"))).alias("candidate")
+    labelled = texts.withColumn("text_hash", F.xxhash64("text")).select("text_hash", "truth", proposed).select(
+        "text_hash",
+        candidate,
+        F.col("truth").isNull().alias("is_guess"),
+        F.coalesce(F.exists("truth", is_candidate), rule_label(candidate)).alias("label"),
+    )
+    sample = labelled.dropna(subset="label").orderBy("is_guess", F.xxhash64("text_hash", "candidate")).limit(max_spans)
     return sample.groupBy(
         F.struct("candidate.features").alias("candidate"),
         F.col("label").cast("double").alias("label"),
@@ -74,24 +85,26 @@ def train_span_model(
     max_documents: int = 50_000,
     max_spans: int = 100_000,
     trees: int = 12,
-    depth: int = 4,
+    depth: int = 5,
 ) -> SpanModel:
     """Fit and calibrate trees on at most ``max_spans`` candidates of about ``max_documents``, both chosen by hash.
 
     ``annotations`` is an array of each document's true spans, with ``start``, ``end`` and ``kind``; a document where
-    it is null is not used. Without it, the labels come from :func:`rule_label`. A third of the texts are held out from
-    the trees, and an isotonic regression on those turns margins into probabilities.
+    it is null is not used. Without it, the trees learn from :func:`invented_examples`, and from those candidates of
+    the documents that :func:`rule_label` is sure of, so even an empty table gives a working model. A third of the
+    texts are held out from the trees, and an isotonic regression on those turns margins into probabilities.
 
-    Unless both parts have true and false examples, as in an empty table, the model gives every span probability zero.
+    If annotations leave either part without true or false examples, the model gives every span probability zero.
     """
-    sample = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(documents.count(), 1))) < max_documents)
     with Scratch(documents.sparkSession) as scratch:
-        examples = scratch.store(_examples(sample, annotations, max_spans))
+        examples = scratch.store(_examples(_training_texts(documents, annotations, max_documents), max_spans))
         counts = [row["count"] for row in examples.groupBy("is_held_out", "label").count().collect()]
         if len(counts) < 4:
             return SpanModel()
         examples = examples.coalesce(sum(counts) // _EXAMPLES_PER_TASK + 1).sortWithinPartitions(examples.columns)
-        training = examples.where("NOT is_held_out").withColumn("features", array_to_vector("candidate.features"))
+        # Damped weights keep a corpus's commonest formats from taking all splits. Calibration has the true ones.
+        inputs = {"features": array_to_vector("candidate.features"), "weight": F.sqrt("weight")}
+        training = examples.where("NOT is_held_out").withColumns(inputs)
         boosting = GBTClassifier(weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
         margin = _margin_sql(boosting.fit(training))
         held_out = examples.where("is_held_out").withColumn("margin", F.round(F.expr(margin), 2))

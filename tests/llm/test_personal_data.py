@@ -76,7 +76,31 @@ def test_overlapping_spans_are_redacted_once_and_other_text_stays(spark):
     assert [row.redacted_text for row in found.collect()] == list(texts.values())
 
 
-def test_no_rows_give_a_model_that_adds_nothing_and_no_result(spark):
-    nothing = documents_of(spark, [])
-    assert train_span_model(nothing) == SpanModel()
-    assert find_personal_data(nothing, SpanModel()).collect() == []
+def test_an_empty_corpus_gives_a_model_that_tells_unannounced_values_from_other_numbers(spark):
+    personal = {
+        "Ask Sam, (202) 555-0143, about it": "Ask Sam, [PHONE], about it",
+        "Erreichbar unter 020 7946 0958.": "Erreichbar unter [PHONE].",
+        "202.555.0143 after six": "[PHONE] after six",
+        "my cell is 2025550143": "my cell is [PHONE]",
+        "filed as 987-65-4321 last year": "filed as [NATIONAL_ID] last year",
+        "from 2001:db8:85a3::8a2e:370:7334 twice": "from [IP] twice",
+        "or kim.lee (AT) example (DOT) net": "or [EMAIL]",
+        "paid with 4012.8888.8888.1881": "paid with [CARD]",
+    }
+    harmless = [
+        "a debt of 8 250 000 000 euros",
+        "pi is 3.141592653",
+        "at 1700000000 seconds",
+        "tracking 202-555-0143",
+        "on 2021-11-30 09:15:42",
+        "the years 1914-1918",
+        "in 978-3-16-148410-0",
+    ]
+    model = train_span_model(documents_of(spark, []))
+    found = find_personal_data(documents_of(spark, list(enumerate([*personal, *harmless]))), model)
+    assert [row.redacted_text for row in found.collect()] == [*personal.values(), *harmless]
+
+
+def test_no_annotated_rows_give_a_model_that_adds_nothing_and_no_rows_give_no_result(spark):
+    assert train_span_model(annotated(spark, []), F.col("truth")) == SpanModel()
+    assert find_personal_data(documents_of(spark, []), SpanModel()).collect() == []
