@@ -81,6 +81,13 @@ def _write_shards(
         yield [part], [number], [file], [first[0]], [last_id], [len(index)], [index["n_tokens"].sum()]
 
 
+def require_no_store(folder: str) -> None:
+    """Raise if the folder holds a store. A long job can ask before it starts."""
+    system, root = locate(folder)
+    if system.get_file_info(f"{root}/manifest").type != fs.FileType.NotFound:
+        raise FileExistsError(f"{folder} holds a token store already")
+
+
 def write_token_store(
     documents: DataFrame,
     folder: str,
@@ -99,10 +106,9 @@ def write_token_store(
     ordered by a hash of their text. Texts may have any length, other columns are ignored, and no rows give an empty
     store.
     """
+    require_no_store(folder)
     spark, texts = documents.sparkSession, keyed_texts(documents)
     system, root = locate(folder)
-    if system.get_file_info(f"{root}/manifest").type != fs.FileType.NotFound:
-        raise FileExistsError(f"{folder} holds a token store already")
     serializer = _Serializer(spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8")), end_id)
     dictionary = _train_dictionary(texts, serializer, sample_size, dictionary_bytes)
     system.create_dir(f"{root}/shards")
@@ -112,7 +118,9 @@ def write_token_store(
     order = F.asc_nulls_last("doc_id"), "version"
     write = partial(_write_shards, folder, serializer, dictionary, shard_size)
     with Scratch(spark) as scratch:
-        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+        # Copies of one row may come in any order, so the partition that they were read in spreads them over tasks.
+        spread = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+        ordered = spread.sortWithinPartitions(*order)
         shards = scratch.store(map_partitions(ordered, write, _MANIFEST))
         start = F.sum("n_tokens").over(Window.orderBy("part", "number")) - F.col("n_tokens")
         fingerprint = F.lit(hashlib.sha256(dictionary).hexdigest())

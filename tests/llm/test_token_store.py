@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from doorstep.llm import tokenizing
 from doorstep.llm.token_files import Codec, ShardReader, write_shard
 from doorstep.llm.token_store import read_token_store, write_token_store
+from doorstep.session import settings_applied
 from tests.llm.corpus import ODD_ROWS, documents_of, prose
 from tests.support import bag
 
@@ -83,6 +84,15 @@ def test_the_dictionary_shrinks_short_documents_and_no_other_is_accepted(store,
         ShardReader(shard, b"another")
 
 
+def test_the_copies_of_one_row_are_written_by_several_tasks(spark, tokenizer_file, tmp_path):
+    documents = spark.range(2_400, numPartitions=16).selectExpr("IF(id % 2 = 0, 1000, id) AS doc_id", "'a b' AS text")
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_store(documents, str(tmp_path), tokenizer_file, END)
+    assert max(row.n_documents for row in spark.read.parquet(f"{tmp_path}/manifest").collect()) < 600
+    found = sorted((row.start, row.doc_id) for row in read_token_store(spark, str(tmp_path)).collect())
+    assert found == list(zip(range(0, 7_200, 3), sorted(row.doc_id for row in documents.collect()), strict=True))
+
+
 def test_a_store_is_never_overwritten(spark, store, tokenizer_file):
     with pytest.raises(FileExistsError):
         write_token_store(documents_of(spark, []), str(store), tokenizer_file, END)
