@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.flow import Source, capped_targets, cheapest_flow
-from doorstep.operators.skew import shuffle_partitions
+from doorstep.operators.skew import find_heavy, shuffle_partitions
 from doorstep.storage.scratch import stored
 
 MAX_PATTERNS = 100_000
@@ -49,6 +49,22 @@ def cycling_weights(documents: DataFrame, weights: Sequence[float]) -> dict[Sour
     return dict(zip(sorted(sources, key=lambda source: (source is None, source)), cycle(weights)))
 
 
+def _sliced(rows: DataFrame) -> DataFrame:
+    """Add a ``slice`` that never falls as ``rank`` rises, and that is small enough for one task.
+
+    Rows of one rank are interchangeable. If they are very many, each input partition's share is a slice of its own.
+    """
+    stretch = F.shiftright("rank", 64 - (4 * shuffle_partitions(rows)).bit_length())
+    is_heavy = find_heavy(rows, ["rank"])
+    if is_heavy is None:
+        return rows.withColumn("slice", stretch)
+    heavy_ranks = [row.rank for row in rows.where(is_heavy).select("rank").distinct().collect()]
+    passed = F.size(F.filter(F.lit(heavy_ranks), lambda heavy: heavy < F.col("rank")))
+    share = F.when(is_heavy, F.spark_partition_id()).otherwise(-1)
+    # Stored, so that every later pass finds each row in the same share.
+    return stored(rows.withColumn("slice", F.array(stretch, passed, share)))
+
+
 def _on_tape(rows: DataFrame, slices: DataFrame) -> DataFrame:
     """Add ``middle``, the position of each document's middle on its pattern's tape. A window sees one slice."""
 
@@ -56,7 +72,7 @@ def _on_tape(rows: DataFrame, slices: DataFrame) -> DataFrame:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
     start = size_before(Window.partitionBy("pattern").orderBy("slice")).alias("slice_start")
-    within = size_before(Window.partitionBy("pattern", "slice").orderBy("rank", "size"))
+    within = size_before(Window.partitionBy("pattern", "slice").orderBy("rank"))
     placed = rows.join(slices.select("pattern", "slice", start), ["pattern", "slice"])
     return placed.withColumn("middle", F.col("slice_start") + within + F.shiftright("size", 1))
 
@@ -84,13 +100,13 @@ def mix_sources(
     """
     spark = documents.sparkSession
     members = F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array(F.lit(None)))))
-    slice_bits = (4 * shuffle_partitions(documents)).bit_length()
-    rows = documents.select(
+    sized = documents.select(
         F.struct("*").alias("document"),
         F.to_json(members).alias("pattern"),
         F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
-        F.xxhash64(F.lit(seed), identity).alias("rank"),
-    ).withColumn("slice", F.shiftright("rank", 64 - slice_bits))
+        identity.alias("identity"),
+    )
+    rows = _sliced(sized.withColumn("rank", F.xxhash64(F.lit(seed), "identity", "size")).drop("identity"))
     slices = stored(rows.groupBy("pattern", "slice").agg(F.sum("size").alias("size")))
 
     totals = dict(sorted(_few(slices.groupBy("pattern").agg(F.sum("size")))))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from doorstep.llm import mixing
 from doorstep.llm.flow import COST_STEPS_PER_EPOCH, capped_targets, cheapest_flow
+from doorstep.operators import skew
 from doorstep.session import settings_applied
-from tests.support import table
+from tests.support import bag, table
 
 
 def test_the_excess_of_capped_sources_is_shared_until_none_is_above_its_cap():
@@ -69,6 +70,22 @@ def test_draws_meet_the_targets_and_depend_on_the_seed_but_not_on_the_partitioni
     assert drawn(documents, weights, seed=1) != draws
 
 
+def test_the_copies_of_one_row_are_spread_over_tasks_without_changing_the_draw(spark, monkeypatch):
+    ids = spark.range(3_000, numPartitions=25).selectExpr("IF(id % 2 = 0, 0, id) AS id")
+    documents = ids.selectExpr("id", "array('web') AS sources", "1 + id % 7 AS size")
+
+    def draws_and_largest_task():
+        mix = mixing.mix_sources(documents, F.col("sources"), F.col("size"), F.col("id"), {"web": 1}, budget=1.5)
+        with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            rows = mix.draws.select("document.id", F.size("drawn_for"), F.spark_partition_id()).collect()
+        return bag(row[:2] for row in rows), max(Counter(row[2] for row in rows).values())
+
+    spread, largest = draws_and_largest_task()
+    monkeypatch.setattr(skew, "MIN_HEAVY_ROWS", 1_000_000)
+    together, largest_together = draws_and_largest_task()
+    assert spread == together and largest < 1_000 and largest_together >= 1_500
+
+
 def test_weights_cycle_by_code_point_and_too_many_sources_are_refused(spark, monkeypatch):
     documents = table(spark, "source string", zip(["s2", None, "s10", "Z", "s2"]))
     assert mixing.cycling_weights(documents, [3, 1, 2]) == {"Z": 3, "s10": 1, "s2": 2, None: 3}
