@@ -3,15 +3,30 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return the columns that they were given. How a stage treats null, empty and repeated rows is stated by the
 operator that it calls.
+
+``run`` works in the shared scratch folder. To keep the token files, call ``export`` or submit this file::
+
+    spark-submit corpus_pipeline.py INPUT_DIR STORE_DIR
 """
 
+import argparse
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.llm.columns import row_key
 from doorstep.llm.decontamination import drop_contaminated
 from doorstep.llm.minhash import Similarity
 from doorstep.llm.near_duplicates import drop_near_duplicates
-from doorstep.llm.queries import stored_token_digests, toxicity_chain, training_mix, word_count
+from doorstep.llm.queries import (
+    END_OF_DOCUMENT,
+    stored_token_digests,
+    tokenizer_file,
+    toxicity_chain,
+    training_mix,
+    word_count,
+)
+from doorstep.llm.token_store import require_no_store, write_token_store
 from doorstep.llm.toxicity import drop_toxic
 from doorstep.sources.files import load_table
 from doorstep.storage.scratch import Scratch, stored
@@ -51,11 +66,44 @@ STAGES = [
 ]
 
 
+def _document_tables(spark: SparkSession, sf_dir: str, scratch: Scratch) -> Iterator[tuple[str, DataFrame]]:
+    """The folder's documents, then the stored result of each stage but the last, by name."""
+    docs = load_table(spark, sf_dir, "documents")
+    yield "documents", docs
+    for name, stage in STAGES[:-1]:
+        docs = scratch.store(stage(spark, docs, sf_dir))
+        yield name, docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each one's result is written as Parquet and read again."""
-    docs = load_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
+    _, last = STAGES[-1]
     with Scratch(spark) as scratch:
-        for _, stage in earlier:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir))
+        *_, (_, mixed) = _document_tables(spark, sf_dir, scratch)
+        return stored(last(spark, mixed, sf_dir))
+
+
+def export(spark: SparkSession, input_dir: str, store_dir: str, tokenizer_dir: str | None = None) -> dict[str, int]:
+    """Run the pipeline into a new token store in ``store_dir``, and return the rows before and after each stage."""
+    require_no_store(store_dir)
+    tokenizer = tokenizer_file(tokenizer_dir)
+    with Scratch(spark) as scratch:
+        tables = dict(_document_tables(spark, input_dir, scratch))
+        *_, mixed = tables.values()
+        write_token_store(mixed, store_dir, tokenizer, END_OF_DOCUMENT)
+        return {name: docs.count() for name, docs in tables.items()}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """:func:`export` from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and mix a corpus, and write its token ids.")
+    parser.add_argument("input_dir", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("store_dir", help="the new token store's folder, as a URI that all executors can write to")
+    parser.add_argument("--tokenizer-dir", help="the tokenizer's folder (default: TOKENIZER_DIR)")
+    options = parser.parse_args(arguments)
+    for name, rows in export(SparkSession.builder.getOrCreate(), **vars(options)).items():
+        print(f"{name}: {rows} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -61,12 +61,16 @@ def toxicity_chain(documents: DataFrame, sf_dir: str) -> ClassifierChain:
     return train_chain(documents, labels, cue_categories())
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The production tokenizer, in this folder or else in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def stored_token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write a token store in the shared folder, and describe each document as it is read back from there."""
     spark = documents.sparkSession
     folder = new_folder(spark, "tokens")
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_store(documents, folder, tokenizer, END_OF_DOCUMENT)
+    write_token_store(documents, folder, tokenizer_file(tokenizer_dir), END_OF_DOCUMENT)
     return read_token_store(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "n_bytes"
     )

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from doorstep.llm import queries
+from doorstep.llm.token_store import read_token_store
 from doorstep.storage.scratch import stored
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents_of, edited, prose
@@ -46,6 +47,17 @@ def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [], [])).collect() == []
 
 
+def test_the_command_keeps_its_store_reports_each_stage_and_refuses_a_used_folder_at_once(spark, tmp_path, capsys):
+    rows = [(1, prose(1, 40)), (2, prose(1, 40)), (3, prose(3, 40)), (4, prose(4, 40))]
+    folder, store = write_inputs(spark, tmp_path, rows, [], [(1, prose(4, 20))]), str(tmp_path / "store")
+    corpus_pipeline.main([folder, store])
+    reported = dict(re.findall(r"(\w+): (\d+) rows", capsys.readouterr().out))
+    assert reported == dict(documents="4", toxicity="4", near_duplicates="3", decontamination="2", source_mix="3")
+    assert sorted(row.doc_id for row in read_token_store(spark, store).collect()) in ([1, 1, 3], [1, 3, 3])
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main([str(tmp_path / "never read"), store])
+
+
 @pytest.fixture(scope="module")
 def texts(small_dir):
     return sql_rows(small_dir, "SELECT doc_id, text FROM documents ORDER BY doc_id")
