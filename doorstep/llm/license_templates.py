@@ -11,6 +11,16 @@ class Template(NamedTuple):
     text: str
 
 
+# The conditions from which the Creative Commons licences are put together.
+_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+
+
+def _creative_commons(conditions: str) -> list[str]:
+    """The short and the full name of the licence with these conditions."""
+    in_full = "-".join(_CONDITIONS[condition] for condition in conditions.split("-"))
+    return [f"CC {conditions} 4.0", f"a Creative Commons {in_full} 4.0 International License"]
+
+
 # For each licence, its kind of terms and the names under which notices cite it.
 _NAMES = {
     "MIT": ("permissive", ["the MIT License"]),
@@ -18,22 +28,22 @@ _NAMES = {
     "Apache-2.0": ("permissive", ["the Apache License, Version 2.0", "the Apache 2.0 License"]),
     "BSD-2-Clause": ("permissive", ["the BSD 2-Clause License"]),
     "BSD-3-Clause": ("permissive", ["the BSD 3-Clause License"]),
-    "CC-BY-4.0": ("permissive", ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"]),
+    "BSL-1.0": ("permissive", ["the Boost Software License, Version 1.0"]),
     "CC0-1.0": ("public_domain", ["CC0 1.0 Universal"]),
     "Unlicense": ("public_domain", []),
     "MPL-2.0": ("copyleft", ["the Mozilla Public License, version 2.0"]),
+    "EPL-2.0": ("copyleft", ["the Eclipse Public License 2.0"]),
     "GPL-2.0": ("copyleft", ["the GNU General Public License, version 2"]),
     "GPL-3.0": ("copyleft", ["the GNU General Public License, version 3"]),
+    "LGPL-2.1": ("copyleft", ["the GNU Lesser General Public License, version 2.1"]),
     "LGPL-3.0": ("copyleft", ["the GNU Lesser General Public License, version 3"]),
     "AGPL-3.0": ("copyleft", ["the GNU Affero General Public License, version 3"]),
-    "CC-BY-SA-4.0": (
-        "copyleft",
-        ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    ),
-    "CC-BY-NC-4.0": (
-        "non_commercial",
-        ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    ),
+    "CC-BY-4.0": ("permissive", _creative_commons("BY")),
+    "CC-BY-SA-4.0": ("copyleft", _creative_commons("BY-SA")),
+    "CC-BY-ND-4.0": ("no_derivatives", _creative_commons("BY-ND")),
+    "CC-BY-NC-4.0": ("non_commercial", _creative_commons("BY-NC")),
+    "CC-BY-NC-SA-4.0": ("non_commercial", _creative_commons("BY-NC-SA")),
+    "CC-BY-NC-ND-4.0": ("non_commercial", _creative_commons("BY-NC-ND")),
     "LicenseRef-Proprietary": ("proprietary", []),
 }
 _NOTICES = ["Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}."]
@@ -75,6 +85,7 @@ in compliance with the License.""",
 
 TEMPLATES = (
     *(Template(name, _NAMES[name][0], text) for name, text in _WORDINGS.items()),
+    *(Template(name, terms, f"SPDX-License-Identifier: {name}") for name, (terms, _) in _NAMES.items()),
     *(
         Template(name, terms, notice.format(citation))
         for name, (terms, citations) in _NAMES.items()

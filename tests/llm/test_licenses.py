@@ -50,5 +50,20 @@ def test_licences_are_found_inside_documents_and_mere_mentions_are_not(spark):
     assert not re.search("Exchange|Python|Arrow", explained(scanned))
 
 
+def test_tags_are_read_and_a_restricted_licence_is_not_taken_for_its_permissive_sibling(spark):
+    notice = "This work is licensed under a Creative Commons {} 4.0 International License."
+    cases = {
+        notice.format("Attribution"): ("CC-BY-4.0", "permissive"),
+        notice.format("Attribution-NoDerivatives"): ("CC-BY-ND-4.0", "no_derivatives"),
+        "Licensed under CC BY-NC-SA 4.0.": ("CC-BY-NC-SA-4.0", "non_commercial"),
+        "Released under the GNU Lesser General Public License, version 2.1.": ("LGPL-2.1", "copyleft"),
+        f"// SPDX-License-Identifier: GPL-2.0-or-later\n{prose(6, 80)}": ("GPL-2.0", "copyleft"),
+        "# SPDX-License-Identifier: MIT": ("MIT", "permissive"),
+        "# SPDX-License-Identifier: SSPL-1.0": (None, None),
+    }
+    scanned = scan_licenses(documents_of(spark, list(enumerate(cases))))
+    assert scanned.select("license", "terms").collect() == list(cases.values())
+
+
 def test_no_rows_give_none(spark):
     assert scan_licenses(documents_of(spark, [])).collect() == []
