@@ -3,6 +3,9 @@
 Spark sums the documents' sizes per membership pattern. A min-cost flow over these few totals decides how many tokens
 each pattern gives to each source. The documents of a pattern are then laid end to end in a seeded order, once per
 epoch; the sources take consecutive stretches of that tape, and with them every document whose middle lies there.
+
+The tape is never sorted. Sums over slices of it lead to the few *borders*, the documents in which a stretch ends, and
+every other document is then decided by comparing its rank with theirs, without a shuffle.
 """
 
 import json
@@ -15,10 +18,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.flow import Source, capped_targets, cheapest_flow
-from doorstep.operators.skew import find_heavy, shuffle_partitions
-from doorstep.storage.scratch import stored
+from doorstep.operators.skew import shuffle_partitions
+from doorstep.storage.scratch import Scratch, stored
 
 MAX_PATTERNS = 100_000
+_SLICES_PER_TASK = 4
+_ROUTES = "pattern string, tape long, stretches array<struct<source: string, end: long>>"
+_QUOTAS = "source string, source_size long, target double"
 
 
 @dataclass(frozen=True)
@@ -49,32 +55,76 @@ def cycling_weights(documents: DataFrame, weights: Sequence[float]) -> dict[Sour
     return dict(zip(sorted(sources, key=lambda source: (source is None, source)), cycle(weights)))
 
 
-def _sliced(rows: DataFrame) -> DataFrame:
-    """Add a ``slice`` that never falls as ``rank`` rises, and that is small enough for one task.
+def _size_before(order: str, *keys: str) -> Column:
+    """The ``size`` of the earlier rows that have the same pattern and ``keys``."""
+    up_to_here = Window.partitionBy("pattern", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("size").over(up_to_here) - F.col("size")
+
 
-    Rows of one rank are interchangeable. If they are very many, each input partition's share is a slice of its own.
+def _routes_and_quotas(
+    slices: DataFrame, weights: Mapping[Source, float], budget: float, max_epochs: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each pattern's length of ``tape`` and the ``stretches`` that sources take of it; and each source's target."""
+    totals = dict(sorted(_few(slices.groupBy("pattern").agg(F.sum("size")))))
+    sizes = {tuple(json.loads(name)): total for name, total in totals.items()}
+    source_sizes = Counter()
+    for pattern, total in sizes.items():
+        source_sizes.update(dict.fromkeys(pattern, total))
+    caps = {source: max_epochs * total for source, total in source_sizes.items()}
+    targets = capped_targets(weights, caps, budget * sum(sizes.values()))
+    flows = cheapest_flow(sizes, {source: round(target) for source, target in targets.items()}, max_epochs)
+
+    stretches = [list(zip(given, accumulate(given.values()), strict=True)) for given in flows.values()]
+    routes = list(zip(totals, totals.values(), stretches, strict=True))
+    quotas = [(source, total, targets[source]) for source, total in source_sizes.items()]
+    return slices.sparkSession.createDataFrame(routes, _ROUTES), slices.sparkSession.createDataFrame(quotas, _QUOTAS)
+
+
+def _borders(ranks: DataFrame, slices: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per pattern, its ``borders``: the ``rank``, ``start`` and ``end`` on the tape, and the number of ``copies``.
+
+    A stretch ends in one slice and in one rank of it, so there are no more of either than ``routes`` has stretches.
     """
-    stretch = F.shiftright("rank", 64 - (4 * shuffle_partitions(rows)).bit_length())
-    is_heavy = find_heavy(rows, ["rank"])
-    if is_heavy is None:
-        return rows.withColumn("slice", stretch)
-    heavy_ranks = [row.rank for row in rows.where(is_heavy).select("rank").distinct().collect()]
-    passed = F.size(F.filter(F.lit(heavy_ranks), lambda heavy: heavy < F.col("rank")))
-    share = F.when(is_heavy, F.spark_partition_id()).otherwise(-1)
-    # Stored, so that every later pass finds each row in the same share.
-    return stored(rows.withColumn("slice", F.array(stretch, passed, share)))
+    start, end = F.col("start"), F.col("start") + F.col("size")
+    is_cut = F.exists("cuts", lambda cut: (start <= cut) & (cut < end))
+    cuts = routes.select("pattern", F.transform("stretches.end", lambda stop: F.try_mod(stop, "tape")).alias("cuts"))
+    cut_slices = slices.withColumn("start", _size_before("slice")).join(F.broadcast(cuts), "pattern").where(is_cut)
+    return (
+        ranks.join(F.broadcast(cut_slices.drop("size")), ["pattern", "slice"])
+        .groupBy("pattern", "slice", "start", "cuts", "rank")
+        .agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+        .withColumn("start", start + _size_before("rank", "slice"))
+        .where(is_cut)
+        .groupBy("pattern")
+        .agg(F.collect_list(F.struct("rank", "start", end.alias("end"), "copies")).alias("borders"))
+    )
 
 
-def _on_tape(rows: DataFrame, slices: DataFrame) -> DataFrame:
-    """Add ``middle``, the position of each document's middle on its pattern's tape. A window sees one slice."""
+def _end_to_end(copies: DataFrame) -> DataFrame:
+    """Move each ``position`` on by the copies before it. A window sees only one input partition's share of them."""
+    keys = ["pattern", "rank", "share"]
+    # Stored, so that both passes find each row in the same share.
+    shared = stored(copies.withColumn("share", F.spark_partition_id()))
+    shares = shared.groupBy(keys).agg(F.sum("size").alias("size"))
+    placed = shared.join(shares.select(*keys, _size_before("share", "rank").alias("share_start")), keys)
+    position = F.col("position") + F.col("share_start") + _size_before("size", "rank", "share")
+    return placed.withColumn("position", position).select(copies.columns)
 
-    def size_before(window: Window) -> Column:
-        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
-    start = size_before(Window.partitionBy("pattern").orderBy("slice")).alias("slice_start")
-    within = size_before(Window.partitionBy("pattern", "slice").orderBy("rank"))
-    placed = rows.join(slices.select("pattern", "slice", start), ["pattern", "slice"])
-    return placed.withColumn("middle", F.col("slice_start") + within + F.shiftright("size", 1))
+def _on_tape(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add each row's route, and a ``position`` on the tape that lies in the same stretches as its middle."""
+
+    def reached(border: Column) -> Column:
+        middle = border["start"] + F.shiftright("size", 1)
+        return F.when(border["rank"] < F.col("rank"), border["end"]).when(border["rank"] == F.col("rank"), middle)
+
+    position = F.coalesce(F.array_max(F.transform("borders", reached)), F.lit(0))
+    placed = rows.join(F.broadcast(routes), "pattern").withColumn("position", position)
+    repeated_borders = F.filter("borders", lambda border: border["copies"] > 1)["rank"]
+    if routes.where(F.size(repeated_borders) > 0).isEmpty():
+        return placed
+    is_copy = F.array_contains(repeated_borders, F.col("rank")).eqNullSafe(True)
+    return placed.where(~is_copy).union(_end_to_end(placed.where(is_copy)))
 
 
 def mix_sources(
@@ -98,7 +148,6 @@ def mix_sources(
     that have no weight, is not drawn. A null size is zero. Repeated rows are separate documents, all columns are
     carried along untouched, and no rows give none. More than ``MAX_PATTERNS`` patterns are refused.
     """
-    spark = documents.sparkSession
     members = F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array(F.lit(None)))))
     sized = documents.select(
         F.struct("*").alias("document"),
@@ -106,32 +155,17 @@ def mix_sources(
         F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
         identity.alias("identity"),
     )
-    rows = _sliced(sized.withColumn("rank", F.xxhash64(F.lit(seed), "identity", "size")).drop("identity"))
-    slices = stored(rows.groupBy("pattern", "slice").agg(F.sum("size").alias("size")))
-
-    totals = dict(sorted(_few(slices.groupBy("pattern").agg(F.sum("size")))))
-    sizes = {tuple(json.loads(name)): total for name, total in totals.items()}
-    source_sizes = Counter()
-    for pattern, total in sizes.items():
-        source_sizes.update(dict.fromkeys(pattern, total))
-    caps = {source: max_epochs * total for source, total in source_sizes.items()}
-    targets = capped_targets(weights, caps, budget * sum(sizes.values()))
-    flows = cheapest_flow(sizes, {source: round(target) for source, target in targets.items()}, max_epochs)
-
-    stretches = [list(zip(given, accumulate(given.values()), strict=True)) for given in flows.values()]
-    routes = spark.createDataFrame(
-        list(zip(totals, totals.values(), stretches, strict=True)),
-        "pattern string, tape long, stretches array<struct<source: string, end: long>>",
-    )
+    rows = sized.withColumn("rank", F.xxhash64(F.lit(seed), "identity", "size")).drop("identity")
+    leading_bits = F.shiftright("rank", 64 - (_SLICES_PER_TASK * shuffle_partitions(rows)).bit_length())
+    with Scratch(documents.sparkSession) as scratch:
+        ranks = scratch.store(rows.drop("document").withColumn("slice", leading_bits))
+        slices = scratch.store(ranks.groupBy("pattern", "slice").agg(F.sum("size").alias("size")))
+        routes, quotas = _routes_and_quotas(slices, weights, budget, max_epochs)
+        routes = stored(routes.join(_borders(ranks, slices, routes), "pattern", "left"))
 
     def taker(epoch: Column) -> Column:
-        position = epoch * F.col("tape") + F.col("middle")
+        position = epoch * F.col("tape") + F.col("position")
         return F.slice(F.filter("stretches", lambda stretch: position < stretch["end"]), 1, 1)
 
     drawn_for = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), taker))["source"]
-    draws = _on_tape(rows, slices).join(F.broadcast(routes), "pattern")
-    quotas = [(source, total, targets[source]) for source, total in source_sizes.items()]
-    return Mix(
-        draws.select("document", "size", drawn_for.alias("drawn_for")),
-        spark.createDataFrame(quotas, "source string, source_size long, target double"),
-    )
+    return Mix(_on_tape(rows, routes).select("document", "size", drawn_for.alias("drawn_for")), quotas)

@@ -1,6 +1,7 @@
 """Targets, the flow against all ways to fill small quotas, and the draw of documents."""
 
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -9,9 +10,8 @@ from pyspark.sql import functions as F
 
 from doorstep.llm import mixing
 from doorstep.llm.flow import COST_STEPS_PER_EPOCH, capped_targets, cheapest_flow
-from doorstep.operators import skew
 from doorstep.session import settings_applied
-from tests.support import bag, table
+from tests.support import bag, explained, table
 
 
 def test_the_excess_of_capped_sources_is_shared_until_none_is_above_its_cap():
@@ -70,20 +70,31 @@ def test_draws_meet_the_targets_and_depend_on_the_seed_but_not_on_the_partitioni
     assert drawn(documents, weights, seed=1) != draws
 
 
-def test_the_copies_of_one_row_are_spread_over_tasks_without_changing_the_draw(spark, monkeypatch):
+def drawn_from_a_sorted_tape(documents, budget):
+    """Each row's id and number of copies, for a single source and two epochs."""
+    rows = documents.orderBy(F.xxhash64(F.lit(0), "id", "size")).collect()
+    tape, start = sum(row.size for row in rows), 0
+    for row in rows:
+        yield row.id, sum(epoch * tape + start + row.size // 2 < round(budget * tape) for epoch in range(2))
+        start += row.size
+
+
+@pytest.mark.parametrize("budget", [0.01, 1.0, 1.5])
+def test_the_copies_of_one_row_are_spread_over_tasks_without_changing_the_draw(spark, budget):
     ids = spark.range(3_000, numPartitions=25).selectExpr("IF(id % 2 = 0, 0, id) AS id")
-    documents = ids.selectExpr("id", "array('web') AS sources", "1 + id % 7 AS size")
-
-    def draws_and_largest_task():
-        mix = mixing.mix_sources(documents, F.col("sources"), F.col("size"), F.col("id"), {"web": 1}, budget=1.5)
-        with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-            rows = mix.draws.select("document.id", F.size("drawn_for"), F.spark_partition_id()).collect()
-        return bag(row[:2] for row in rows), max(Counter(row[2] for row in rows).values())
-
-    spread, largest = draws_and_largest_task()
-    monkeypatch.setattr(skew, "MIN_HEAVY_ROWS", 1_000_000)
-    together, largest_together = draws_and_largest_task()
-    assert spread == together and largest < 1_000 and largest_together >= 1_500
+    documents = ids.selectExpr("id", "array('web') AS sources", "7 - id % 7 AS size")
+    mix = mixing.mix_sources(documents, F.col("sources"), F.col("size"), F.col("id"), {"web": 1}, budget)
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = mix.draws.select("document.id", F.size("drawn_for"), F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in rows) == bag(drawn_from_a_sorted_tape(documents, budget))
+    assert max(Counter(row[2] for row in rows).values()) < 1_000
+
+
+def test_distinct_documents_are_drawn_without_a_shuffle(spark):
+    documents = spark.range(2_000).selectExpr("id", "array('web') AS sources", "1 + id % 50 AS size")
+    mix = mixing.mix_sources(documents, F.col("sources"), F.col("size"), F.col("id"), {"web": 1}, budget=1.3)
+    assert bag(mix.draws.select("document.id", F.size("drawn_for"))) == bag(drawn_from_a_sorted_tape(documents, 1.3))
+    assert not re.search(r"\bExchange", explained(mix.documents()))
 
 
 def test_weights_cycle_by_code_point_and_too_many_sources_are_refused(spark, monkeypatch):
