@@ -24,6 +24,7 @@ _SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.)\s+"
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n[^\p{L}\p{N}]*+"
 _TEMPLATE_ROWS = "array<struct<license string, terms string, text string, bigrams array<string>, quotes array<string>>>"
 _ROUNDING = 1e-9
+_SHORT_WORD = 3
 
 
 def normalised_words(text: Column) -> Column:
@@ -53,14 +54,28 @@ def _with_bigrams(spark: SparkSession, templates: Sequence[Template]) -> list[di
 
 
 def _key_words(bigrams: Sequence[str], ratio: float) -> set[str]:
-    """Words, the longest first, without all of which a text has less than ``ratio`` of these bigrams."""
+    """Words, the longest first, without all of which a text has less than ``ratio`` of these bigrams.
+
+    A short word is too common to rule texts out, so its bigrams stand in for it.
+    """
     left, chosen = [bigram.split() for bigram in bigrams], set()
     while len(left) >= ratio * len(bigrams):
-        chosen.add(max((word for pair in left for word in pair), key=lambda word: (len(word), word)))
-        left = [pair for pair in left if chosen.isdisjoint(pair)]
+        longest = max((word for pair in left for word in pair), key=lambda word: (len(word), word))
+        chosen |= {longest} if len(longest) > _SHORT_WORD else {" ".join(pair) for pair in left if longest in pair}
+        left = [pair for pair in left if longest not in pair]
     return chosen
 
 
+def _has_any(words: Column, keys: Sequence[str]) -> Column:
+    """Whether one of the words, or a bigram of them, is among the keys."""
+
+    def starts_key(word: Column, at: Column) -> Column:
+        is_key = word.isin(keys) | F.concat_ws(" ", word, F.get(words, at + 1)).isin(keys)
+        return word.isin(sorted({key.split()[0] for key in keys})) & is_key
+
+    return F.size(F.filter(words, starts_key)) > 0
+
+
 def _passages(text: Column) -> Column:
     def runs(paragraphs: Column) -> Column:
         def from_here(_: Column, at: Column) -> Column:
@@ -111,7 +126,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     known = _constant(prepared)
 
     def has_key_word(text: Column) -> Column:
-        return F.exists(normalised_words(text), lambda word: word.isin(key_words))
+        return let(normalised_words(text), lambda words: _has_any(words, key_words))
 
     def nearest(passage: Column) -> Column:
         return let(_bigrams(passage), lambda bigrams: _best_match(bigrams, known, ratio))
