@@ -1,17 +1,22 @@
 """Recognising licences in documents, by the Dice coefficient of word bigrams with known wordings.
 
-A licence is usually a small part of a document, so each sentence, line, run of paragraphs and the whole text is
-compared on its own. Two bounds, neither of which can lose a match, spare most comparisons. A coefficient of ``t``
-needs ``t / (2 - t)`` of either side's bigrams to be shared, so that
+A licence is usually a small part of a document, so the text is cut into *pieces* at every end of a line or sentence,
+and each *passage*, a run of any number of consecutive pieces, is compared on its own. Three bounds, none of which can
+lose a match, spare most comparisons. A coefficient of ``t`` needs ``t / (2 - t)`` of either side's bigrams to be
+shared, so that
 
-* a passage is compared only with templates whose size is within that ratio of its own, and
-* a document is cut into passages only if it has one of the few long words without which no template can be reached.
+* a passage is compared only with templates whose size is within that ratio of its own,
+* it is compared only if that share of its bigrams occurs in templates at all, and
+* a document is cut into pieces only if it has one of the few long words without which no template can be reached.
+
+One pass over the pieces keeps the distinct bigrams seen last, the latest first. Every passage that ends at the present
+piece is a prefix of that list, so the work grows linearly with the text, even where its lines repeat.
 
 Everything is one expression of built-in functions: there is no shuffle and no Python on the executors.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +24,10 @@ from pyspark.sql import functions as F
 from doorstep.llm.columns import let, whole_text, word_runs
 from doorstep.llm.license_templates import TEMPLATES, Template
 
-MAX_PARAGRAPHS = 5
-_SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.)\s+"
-_BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n[^\p{L}\p{N}]*+"
+_PIECE_END = r"(?<=[.!?])(?<!\b[vV]\.)\s+|\R"
 _TEMPLATE_ROWS = "array<struct<license string, terms string, text string, bigrams array<string>, quotes array<string>>>"
+_RECENT = "array<struct<bigram string, piece int, known boolean>>"
+_MATCHES = "array<struct<dice double, license string, terms string, quotes array<string>, shared array<string>>>"
 _ROUNDING = 1e-9
 _SHORT_WORD = 3
 
@@ -76,16 +81,58 @@ def _has_any(words: Column, keys: Sequence[str]) -> Column:
     return F.size(F.filter(words, starts_key)) > 0
 
 
-def _passages(text: Column) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def from_here(_: Column, at: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.size(paragraphs) - at, F.lit(MAX_PARAGRAPHS)))
-            return F.transform(lengths, lambda length: F.concat_ws("\n", F.slice(paragraphs, at + 1, length)))
+def _pieces(text: Column, known: Sequence[str]) -> Column:
+    """Per piece, each ``bigram`` that ends in it, with the ``piece`` where it starts and whether it is ``known``."""
+
+    def tagged(bigrams: Column, piece: Column) -> Column:
+        def entry(bigram: Column) -> Column:
+            return F.struct(bigram.alias("bigram"), piece.alias("piece"), bigram.isin(known).alias("known"))
+
+        return F.transform(bigrams, entry)
+
+    def linked(pieces: Column) -> Column:
+        def entries(words: Column, at: Column) -> Column:
+            link = F.array_compact(F.array(F.concat(F.element_at(F.get(pieces, at - 1), -1), F.lit(" "), words[0])))
+            inner = F.array_distinct(word_runs(words, 2))
+            return let(inner, lambda own: F.concat(tagged(own, at), tagged(F.array_except(link, own), at - 1)))
+
+        return F.transform(pieces, entries)
+
+    worded = F.transform(F.split(text, _PIECE_END), normalised_words)
+    return let(F.filter(worded, lambda words: F.size(words) > 0), linked)
+
+
+def _passages(recent: Column, ratio: float) -> Column:
+    """The bigrams of each passage that ends at the latest piece, if at least ``ratio`` of them are known."""
+
+    def prefixes(known_places: Column) -> Column:
+        def is_passage(size: Column) -> Column:
+            is_whole = ~recent[size - 1]["piece"].eqNullSafe(F.get(recent, size)["piece"])
+            return is_whole & (F.get(known_places, F.ceil(size * ratio).cast("int") - 1) < size)
+
+        sizes = F.sequence(F.lit(1), F.least(F.size(recent), F.size(known_places) / ratio).cast("int"))
+        return F.transform(F.filter(sizes, is_passage), lambda size: F.slice(recent, 1, size)["bigram"])
+
+    places = F.array_compact(F.transform(recent["known"], lambda known, at: F.when(known, at)))
+    return F.when(F.array_contains(recent["known"], True), let(places, prefixes)).otherwise(F.array())
+
 
-        return F.flatten(F.transform(paragraphs, from_here))
+def _scan(pieces: Column, max_bigrams: int, matches_in: Callable[[Column], Column]) -> Column:
+    """The distinct matches that ``matches_in`` finds among the recent bigrams after each piece."""
 
-    parts = F.split(text, _SENTENCE_END), F.split(text, "\n"), let(F.split(text, _BLANK_LINE), runs), F.array(text)
-    return F.array_distinct(F.concat(*parts))
+    def found(state: Column) -> Column:
+        return F.concat(state["found"], F.array_except(matches_in(state["recent"]), state["found"]))
+
+    def step(state: Column, piece: Column) -> Column:
+        def without(bigrams: Column) -> Column:
+            return F.filter(state["recent"], lambda entry: ~F.array_contains(bigrams, entry["bigram"]))
+
+        # The one bigram beyond the largest size tells whether a passage ends there.
+        recent = F.slice(F.concat(piece, let(piece["bigram"], without)), 1, max_bigrams + 1)
+        return F.struct(recent.alias("recent"), found(state).alias("found"))
+
+    start = F.struct(F.array().cast(_RECENT).alias("recent"), F.array().cast(_MATCHES).alias("found"))
+    return F.aggregate(pieces, start, step, found)
 
 
 def _best_match(bigrams: Column, templates: Column, ratio: float) -> Column:
@@ -95,17 +142,35 @@ def _best_match(bigrams: Column, templates: Column, ratio: float) -> Column:
         return F.size(template["bigrams"]).between(F.size(bigrams) * ratio, F.size(bigrams) / ratio)
 
     def compared(template: Column) -> Column:
-        shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-        dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-        return F.struct(dice.alias("dice"), *[template[name].alias(name) for name in ("license", "terms", "quotes")])
+        def match(shared: Column) -> Column:
+            dice = 2 * F.size(shared) / (F.size(bigrams) + F.size(template["bigrams"]))
+            names = [template[name].alias(name) for name in ("license", "terms", "quotes")]
+            return F.struct(dice.alias("dice"), *names, shared.alias("shared"))
+
+        return let(F.array_intersect(template["bigrams"], bigrams), match)
 
     return F.array_max(F.transform(F.filter(templates, fits), compared))
 
 
+def _best_of(names: Column, matches: Column) -> Column:
+    return F.transform(names, lambda name: F.array_max(F.filter(matches, lambda match: match["license"] == name)))
+
+
+def _without_fragments(matches: Column) -> Column:
+    """Drop the matches that rest only on bigrams of a nearer one, like a GPL header cut off before its version."""
+
+    def unexplained(best: Column) -> Column:
+        def explains(other: Column, match: Column) -> Column:
+            return (other["dice"] > match["dice"]) & (F.size(F.array_except(match["shared"], other["shared"])) == 0)
+
+        return F.filter(matches, lambda match: ~F.exists(best, lambda other: explains(other, match)))
+
+    return let(_best_of(F.array_distinct(matches["license"]), matches), unexplained)
+
+
 def _best_per_license(matches: Column) -> Column:
-    names = F.array_except(matches["license"], F.flatten(matches["quotes"]))
-    best = F.transform(names, lambda name: F.array_max(F.filter(matches, lambda match: match["license"] == name)))
-    return F.sort_array(F.transform(best, lambda match: match.dropFields("quotes")), asc=False)
+    best = _best_of(F.array_except(matches["license"], F.flatten(matches["quotes"])), matches)
+    return F.sort_array(F.transform(best, lambda match: match.dropFields("quotes", "shared")), asc=False)
 
 
 def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
@@ -113,7 +178,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
 
     A passage matches its nearest template if their coefficient reaches ``threshold``. ``matches`` has the best match
     of each licence, the best first; without any, it is empty and the other three columns are null. A licence is left
-    out beside one whose wording contains its own, as BSD's three clauses contain its two.
+    out beside one whose wording contains its own, as BSD's three clauses contain its two. So is a match that has
+    nothing of its template but bigrams that a nearer match has too.
 
     A null or empty text has no licence. Ids are only carried along, so they may be null or repeated. Texts may have
     any length, other columns are ignored, and no rows give none.
@@ -123,16 +189,19 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     ratio = threshold / (2 - threshold) * (1 - _ROUNDING)
     prepared = _with_bigrams(documents.sparkSession, templates)
     key_words = sorted({word for template in prepared for word in _key_words(template["bigrams"], ratio)})
+    known_bigrams = sorted({bigram for template in prepared for bigram in template["bigrams"]})
+    max_bigrams = int(max((len(template["bigrams"]) for template in prepared), default=0) / ratio)
     known = _constant(prepared)
 
     def has_key_word(text: Column) -> Column:
         return let(normalised_words(text), lambda words: _has_any(words, key_words))
 
-    def nearest(passage: Column) -> Column:
-        return let(_bigrams(passage), lambda bigrams: _best_match(bigrams, known, ratio))
+    def matches_in(recent: Column) -> Column:
+        nearest = F.transform(_passages(recent, ratio), lambda bigrams: _best_match(bigrams, known, ratio))
+        return F.filter(nearest, lambda match: match["dice"] >= threshold)
 
-    passages = F.when(has_key_word(whole_text()), F.filter(_passages(whole_text()), has_key_word)).otherwise(F.array())
-    reached = F.filter(F.transform(passages, nearest), lambda match: match["dice"] >= threshold)
+    pieces = F.when(has_key_word(whole_text()), _pieces(whole_text(), known_bigrams)).otherwise(F.array())
+    reached = let(_scan(pieces, max_bigrams, matches_in), _without_fragments)
     scanned = documents.select("doc_id", F.explode(F.array(let(reached, _best_per_license))).alias("matches"))
     best = F.get("matches", 0)
     return scanned.select("doc_id", *[best[name].alias(name) for name in ("license", "terms", "dice")], "matches")

@@ -2,6 +2,8 @@
 
 import random
 import re
+import textwrap
+from itertools import combinations
 
 import pytest
 
@@ -65,5 +67,45 @@ def test_tags_are_read_and_a_restricted_licence_is_not_taken_for_its_permissive_
     assert scanned.select("license", "terms").collect() == list(cases.values())
 
 
+def test_every_template_is_found_in_a_long_text_without_blank_lines_however_it_is_wrapped(spark):
+    before, after = (textwrap.fill(prose(seed, 150), 70) for seed in (7, 8))
+    cases = [(template.text, template.license) for template in TEMPLATES]
+    long = [(text, name) for text, name in cases if "\n" in text]
+    cases += [(gap.join(text.split()), name) for text, name in long for gap in (" ", "\n", "\r\n\r\n")]
+    rows = [(number, f"{before}\n{text}\n{after}") for number, (text, _) in enumerate(cases)]
+    found = scan_licenses(documents_of(spark, rows)).select("matches.license", "dice").collect()
+    assert found == [([name], 1.0) for _, name in cases]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_the_best_match_is_that_of_all_runs_of_lines(spark, threshold):
+    draw, rows, expected = random.Random(2), [], []
+    known = [(bigrams(template.text), template.license) for template in TEMPLATES]
+    for number, template in enumerate(TEMPLATES[:12] * 4):
+        # Made up for the test: wordings with replaced words, broken into lines of which some repeat.
+        wording = edited(" ".join(re.findall(r"[^\W_]+", template.text)), number, number // 12)
+        words = f"{prose(number, 25)} {wording} {prose(-number, 25)}".split()
+        lines = "".join(word + draw.choice("      \n") for word in words).splitlines()
+        lines = [line for line in lines for _ in range(draw.choice([1, 1, 1, 3]))]
+        runs = {frozenset(bigrams(" ".join(lines[a:b]))) for a, b in combinations(range(len(lines) + 1), 2)}
+        nearest = [max((dice_of(run, other), name) for other, name in known) for run in runs]
+        best = {name: dice for dice, name in sorted(nearest) if dice >= threshold}
+        if "BSD-3-Clause" in best:
+            best.pop("BSD-2-Clause", None)
+        dice, name = max(((dice, name) for name, dice in best.items()), default=(None, None))
+        rows.append((number, "\n".join(lines)))
+        expected.append((number, name, dice))
+    found = scan_licenses(documents_of(spark, rows), threshold=threshold)
+    assert bag(found.select("doc_id", "license", "dice")) == bag(expected)
+
+
+def test_a_passage_may_span_any_number_of_repeated_lines(spark):
+    grant = next(template.text for template in TEMPLATES if template.license == "BSD-3-Clause")
+    # Made up for the test: one line repeated between two clauses.
+    stretched = grant.replace("\n2.", "\nAll rights reserved." * 5_000 + "\n2.")
+    scanned = scan_licenses(documents_of(spark, [(1, f"{prose(9, 200)}\n{stretched}\n{prose(10, 200)}")]))
+    assert [match.license for match in scanned.first().matches] == ["LicenseRef-Proprietary", "BSD-3-Clause"]
+
+
 def test_no_rows_give_none(spark):
     assert scan_licenses(documents_of(spark, [])).collect() == []
