@@ -6,14 +6,19 @@ item's are candidates, and the exact weighted Jaccard similarity of their word s
 Item sizes are rounded down to a ladder whose steps are a quarter apart, and an item is indexed by all of its windows
 of the rounded size. A few passes thus serve any mix of lengths, and a verbatim item always has a window at distance
 zero. Verification uses the item's full length. Words that many items use weigh less in both steps.
+
+Items below the ladder are looked up exactly, by their sequence of words. In scripts that are written without spaces,
+each character counts as a word, so that an item is found wherever it starts and ends.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +35,15 @@ _COMMON_SHARES = (0.0005, 0.0015, 0.0045)
 _MIN_COMMON_USES = 5
 _MAX_BROADCAST_LEAKS = 500_000
 _MATCH = "doc_id long, version long, item_id long, start int, end int, similarity double"
+_UNSPACED_SCRIPTS = "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tibetan Javanese Balinese Tai_Tham"
+_UNSPACED = "[ーｰ" + "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS.split()) + "]"
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """Windows within ``radius`` of 64 bits are verified, and match from a similarity of ``threshold`` on.
 
-    An item with fewer than ``min_item_words`` is no evidence of a leak, and matches nothing.
+    An item with fewer than ``min_item_words`` is too short to be recognised after an edit, and must match exactly.
     """
 
     radius: int = 11
@@ -45,7 +52,7 @@ class MatchRule:
     min_item_words: int = 6
 
     def window_size(self, item_words: int) -> int:
-        """The step of the ladder for an item of this length, or zero if it is too short."""
+        """The step of the ladder for an item of this length, or zero if it must match exactly."""
         size, next_size = 0, max(self.min_item_words, self.shingle_words)
         while next_size <= item_words:
             size, next_size = next_size, next_size + max(1, next_size // 4)
@@ -66,9 +73,14 @@ class _Weights:
         return result
 
 
+def _words(texts: pa.Array) -> Words:
+    """The folded words, with each character of a script without spaces as a word of its own."""
+    return Words.folded(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
 def _word_weights(items: DataFrame) -> _Weights:
     """At most 2,000 words can exceed the smallest share, so the result is small for any benchmark."""
-    words = map_texts(items, lambda batch: [Words.folded(batch["text"]).hashes.view(int)], "word long")
+    words = map_texts(items, lambda batch: [_words(batch["text"]).hashes.view(int)], "word long")
     uses = words.groupBy("word").count()
     shares = uses.withColumn("share", F.col("count") / uses.agg(F.sum("count")).scalar())
     common = shares.where((F.col("share") > min(_COMMON_SHARES)) & (F.col("count") >= _MIN_COMMON_USES)).collect()
@@ -79,10 +91,14 @@ def _word_weights(items: DataFrame) -> _Weights:
 
 class _WeightedTexts:
     def __init__(self, texts: pa.Array, weights: _Weights) -> None:
-        self.words = Words.folded(texts)
+        self.words = _words(texts)
         self._weights = weights.of(self.words.hashes)
         self.simhash = SlidingSimHash(self.words.hashes, self._weights)
 
+    def sequence(self, start: int, length: int) -> bytes:
+        """The hashes of so many words, in their order."""
+        return self.words.hashes[start : start + length].tobytes()
+
     def shingles(self, start: int, end: int, length: int) -> dict[tuple, int]:
         """The distinct shingles among these words, each with the sum of its words' weights."""
         hashes, weights = self.words.hashes[start:end].tolist(), self._weights[start:end].tolist()
@@ -95,7 +111,7 @@ def _weighted_jaccard(one: dict[tuple, int], other: dict[tuple, int]) -> float:
 
 
 class _ItemIndex:
-    """One block of the benchmark, with a Hamming index for each window size."""
+    """One block of the benchmark, with a Hamming index for each window size and a lookup for each shorter length."""
 
     def __init__(self, items: list[tuple[int, str]], weights: _Weights, rule: MatchRule) -> None:
         self._ids, texts = zip(*items, strict=True)
@@ -107,6 +123,25 @@ class _ItemIndex:
             owners, firsts = ranges(words.bounds[:-1], np.where(sizes == size, words.counts - size + 1, 0))
             index = HammingIndex(self._items.simhash.fingerprints(size)[firsts], rule.radius)
             self._by_size[size] = index, owners, firsts - words.bounds[owners]
+        short = np.flatnonzero((sizes == 0) & (words.counts > 0))
+        self._short_items = defaultdict(list)
+        for item in short:
+            self._short_items[self._items.sequence(words.bounds[item], words.counts[item])].append(item)
+        self._short_hashes = {
+            length: np.unique(words.run_hashes(words.bounds[short[words.counts[short] == length]], length))
+            for length in set(words.counts[short].tolist())
+        }
+
+    def _exact_matches(self, texts: _WeightedTexts) -> Iterator[tuple[int, int, int, int]]:
+        """The text, the short item, and the words of that text where it first stands."""
+        for length, known in self._short_hashes.items():
+            rows, firsts = texts.words.windows(length)
+            hits, places = find_hashes(texts.words.run_hashes(firsts, length), known)
+            earliest = hits[np.unique(rows[hits] * len(known) + places, return_index=True)[1]]
+            for row, first in zip(rows[earliest], firsts[earliest], strict=True):
+                start = first - texts.words.bounds[row]
+                for item in self._short_items.get(texts.sequence(first, length), ()):
+                    yield row, item, start, start + length
 
     def _candidates(self, texts: _WeightedTexts) -> Iterator[tuple[int, int, int, int]]:
         """The text, the item, and the words that the whole item would cover there."""
@@ -121,7 +156,7 @@ class _ItemIndex:
     def matches(self, batch: pa.RecordBatch) -> Columns:
         """The best verified window of each text for each item; of equally good ones, the first."""
         texts, length = _WeightedTexts(batch["text"], self._weights), self._rule.shingle_words
-        best: dict[tuple[int, int], tuple[int, int, float]] = {}
+        best = {(row, item): (start, end, 1.0) for row, item, start, end in self._exact_matches(texts)}
         for row, item, start, end in sorted(set(self._candidates(texts))):
             wanted = self._items.shingles(*self._items.words.bounds[item : item + 2], length)
             similarity = _weighted_jaccard(wanted, texts.shingles(start, end, length))
@@ -167,7 +202,7 @@ def find_benchmark_leaks(
     and punctuation do not count. The benchmark is broadcast in blocks of about ``block_bytes``, with one pass over
     the documents for each; no text is shuffled, and the blocks change no result.
 
-    Null and empty texts match nothing, on either side. Ids are only carried along, so they may be null or repeated;
+    Null and wordless texts match nothing, on either side. Ids are only carried along, so they may be null or repeated;
     a repeated item counts once. Texts may have any length, other columns are ignored, and either table may be empty.
     """
     leaks = row_keys(_leaks(documents, benchmark, rule, block_bytes), "matches")

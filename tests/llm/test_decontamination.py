@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from doorstep.llm.decontamination import find_benchmark_leaks
+from doorstep.llm.decontamination import drop_contaminated, find_benchmark_leaks
 from doorstep.llm.simhash import HammingIndex, SlidingSimHash
 from tests.llm.corpus import ODD_ROWS, documents_of, edited, prose
 from tests.support import bag, table
@@ -51,6 +51,7 @@ def test_items_of_any_length_are_found_wherever_they_stand_and_however_they_are_
         **{length: [(length, 30, 30 + length, 1.0)] for length in ITEMS},
         1: [(24, 0, 24, 1.0)],
         2: [(13, 0, 13, 1.0), (37, 13, 50, 1.0)],
+        3: [(70, 1, 3, 1.0)],
         9008: [(None, 0, 70, 1.0)],
     }
 
@@ -63,6 +64,30 @@ def test_edited_items_are_found_but_not_their_words_in_another_order(spark):
     assert len(flagged) >= 95 and 100 not in flagged
 
 
+def test_short_items_match_exactly_by_whole_words_within_one_document(spark):
+    words = "red tram stops at dawn".split()
+    items = [(length, " ".join(words[:length])) for length in range(1, 6)] + [(6, "Red, tram!")]
+    texts = ["So: RED tram stops at dawn; red tram", "a red", "tram stops at dawn", "bored tram stops", "reds", None]
+    documents, benchmark = documents_of(spark, list(enumerate(texts))).coalesce(1), benchmark_of(spark, items)
+    found = find_benchmark_leaks(documents, benchmark).where("contaminated").collect()
+    assert {row.doc_id: row.matches for row in found} == {
+        0: [*[(length, 1, 1 + length, 1.0) for length in range(1, 6)], (6, 1, 3, 1.0)],
+        1: [(1, 1, 2, 1.0)],
+    }
+    assert sorted(row.doc_id for row in drop_contaminated(documents, benchmark).collect()) == [2, 3, 4, 5]
+
+
+def test_items_in_scripts_without_spaces_are_found_in_running_text(spark):
+    # The questions and the texts around them are made up for the test.
+    items = ["一辆红色电车每天早上几点离开车站", "赤い電車は何時にターミナルを出ますか", "รถรางสีแดงออกกี่โมง", "蓝色bus"]
+    rows = [(number, f"请问{item}谢谢") for number, item in enumerate(items)] + [(9, "请问一辆蓝色电车在哪里")]
+    found = find_benchmark_leaks(documents_of(spark, rows), benchmark_of(spark, list(enumerate(items)))).collect()
+    lengths = [*map(len, items[:3]), 3]
+    assert {row.doc_id: row.matches for row in found if row.contaminated} == {
+        number: [(number, 2, 2 + length, 1.0)] for number, length in enumerate(lengths)
+    }
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     found = find_benchmark_leaks(documents_of(spark, [(1, ITEMS[24])]), benchmark_of(spark, []))
     assert found.collect() == [(1, False, [])]
