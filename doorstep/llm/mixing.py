@@ -1,11 +1,14 @@
 """Mixing overlapping sources to target weights.
 
-Spark sums the documents' sizes per membership pattern. A min-cost flow over these few totals decides how many tokens
+Spark sums the documents' sizes per membership pattern. A min-cost flow over these totals decides how many tokens
 each pattern gives to each source. The documents of a pattern are then laid end to end in a seeded order, once per
 epoch; the sources take consecutive stretches of that tape, and with them every document whose middle lies there.
 
 The tape is never sorted. Sums over slices of it lead to the few *borders*, the documents in which a stretch ends, and
 every other document is then decided by comparing its rank with theirs, without a shuffle.
+
+Up to ``MAX_PATTERNS`` totals are collected, and their routes broadcast. More stay in tables: aggregates give the
+targets, a source that shares no document simply takes its target, and only overlapping sources need the flow.
 """
 
 import json
@@ -13,11 +16,13 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, cycle
+from math import fsum, ldexp
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.flow import Source, capped_targets, cheapest_flow
+from doorstep.operators.joins import lookup_join
 from doorstep.operators.skew import shuffle_partitions
 from doorstep.storage.scratch import Scratch, stored
 
@@ -25,34 +30,68 @@ MAX_PATTERNS = 100_000
 _SLICES_PER_TASK = 4
 _ROUTES = "pattern string, tape long, stretches array<struct<source: string, end: long>>"
 _QUOTAS = "source string, source_size long, target double"
+_WEIGHTS = "source string, weight double"
+
+# A table of weights has one row per ``source``, with its ``weight``.
+Weights = Mapping[Source, float] | DataFrame
 
 
 @dataclass(frozen=True)
 class Mix:
     """``draws`` has, per input row, the row as ``document``, its ``size``, and ``drawn_for``: a source per copy taken.
 
-    ``quotas`` has each ``source`` with its ``source_size`` and ``target``. There are at most ``MAX_PATTERNS``.
+    ``quotas`` has each ``source`` with its ``source_size`` and ``target``. If they ``are_few``, they are broadcast.
     """
 
     draws: DataFrame
     quotas: DataFrame
+    are_few: bool
 
     def documents(self) -> DataFrame:
         """The mixed corpus: each input row as often as it was drawn."""
         return self.draws.select("document", F.explode("drawn_for")).select("document.*")
 
+    def draws_with_quota(self, source: Column) -> DataFrame:
+        """The draws, each beside the quota of ``source``, which is one of its document's sources."""
+        quotas = self.quotas.withColumn("pattern", _pattern(F.array("source")))
+        draws = self.draws.withColumn("pattern", _pattern(F.array(source)))
+        return _joined(draws, quotas, ["pattern"], self.are_few).drop("pattern")
+
+
+def _pattern(sources: Column) -> Column:
+    return F.to_json(F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array(F.lit(None))))))
+
 
-def _few(rows: DataFrame) -> list[Row]:
+def _joined(rows: DataFrame, lookup: DataFrame, keys: list[str], are_few: bool) -> DataFrame:
+    """The inner join to a ``lookup`` with one row per key."""
+    if are_few:
+        return rows.join(F.broadcast(lookup), keys)
+    return lookup_join(rows, lookup.withColumn("is_listed", F.lit(True)), keys).where("is_listed").drop("is_listed")
+
+
+def _if_few(rows: DataFrame) -> list[Row] | None:
+    """All the rows, or ``None`` if there are too many to collect."""
     collected = rows.limit(MAX_PATTERNS + 1).collect()
-    if len(collected) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} sources or combinations of them; mix coarser sources")
-    return collected
+    return collected if len(collected) <= MAX_PATTERNS else None
+
 
+def cycling_weights(documents: DataFrame, weights: Sequence[float]) -> Weights:
+    """Deal ``weights`` out in turn to the values of ``source``, in code point order with null last.
 
-def cycling_weights(documents: DataFrame, weights: Sequence[float]) -> dict[Source, float]:
-    """Deal ``weights`` out in turn to the values of ``source``, in code point order with null last."""
-    sources = [row.source for row in _few(documents.select("source").distinct())]
-    return dict(zip(sorted(sources, key=lambda source: (source is None, source)), cycle(weights)))
+    The result is a table if there are more than ``MAX_PATTERNS`` sources.
+    """
+    sources = documents.select("source").distinct()
+    if (few := _if_few(sources)) is not None:
+        names = sorted((row.source for row in few), key=lambda source: (source is None, source))
+        return dict(zip(names, cycle(weights)))
+    order, n_parts = F.asc_nulls_last("source"), shuffle_partitions(sources)
+    with Scratch(documents.sparkSession) as scratch:
+        parts = scratch.store(sources.repartitionByRange(n_parts, order).withColumn("part", F.spark_partition_id()))
+        counts = dict(parts.groupBy("part").count().collect())
+        firsts = F.lit([0, *accumulate(counts.get(part, 0) for part in range(n_parts))])
+        turn = F.get(firsts, "part") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
+        weight = F.get(F.lit([float(weight) for weight in weights]), F.try_mod(turn, F.lit(len(weights))).cast("int"))
+        return stored(parts.select("source", weight.cast("double").alias("weight")))
 
 
 def _size_before(order: str, *keys: str) -> Column:
@@ -61,26 +100,72 @@ def _size_before(order: str, *keys: str) -> Column:
     return F.sum("size").over(up_to_here) - F.col("size")
 
 
-def _routes_and_quotas(
-    slices: DataFrame, weights: Mapping[Source, float], budget: float, max_epochs: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each pattern's length of ``tape`` and the ``stretches`` that sources take of it; and each source's target."""
-    totals = dict(sorted(_few(slices.groupBy("pattern").agg(F.sum("size")))))
+def _flow_routes(totals: Mapping[str, int], targets: Mapping[Source, float], max_epochs: int) -> list[tuple]:
+    """Each pattern's length of ``tape`` and the ``stretches`` that sources take of it."""
+    totals = dict(sorted(totals.items()))
     sizes = {tuple(json.loads(name)): total for name, total in totals.items()}
-    source_sizes = Counter()
-    for pattern, total in sizes.items():
-        source_sizes.update(dict.fromkeys(pattern, total))
-    caps = {source: max_epochs * total for source, total in source_sizes.items()}
-    targets = capped_targets(weights, caps, budget * sum(sizes.values()))
     flows = cheapest_flow(sizes, {source: round(target) for source, target in targets.items()}, max_epochs)
-
     stretches = [list(zip(given, accumulate(given.values()), strict=True)) for given in flows.values()]
-    routes = list(zip(totals, totals.values(), stretches, strict=True))
-    quotas = [(source, total, targets[source]) for source, total in source_sizes.items()]
-    return slices.sparkSession.createDataFrame(routes, _ROUTES), slices.sparkSession.createDataFrame(quotas, _QUOTAS)
+    return list(zip(totals, totals.values(), stretches, strict=True))
 
 
-def _borders(ranks: DataFrame, slices: DataFrame, routes: DataFrame) -> DataFrame:
+def _few_routes_and_quotas(
+    spark: SparkSession, totals: Mapping[str, int], weights: Mapping[Source, float], budget: float, max_epochs: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each pattern's route and each source's target, from collected totals."""
+    source_sizes = Counter()
+    for name, total in sorted(totals.items()):
+        source_sizes.update(dict.fromkeys(json.loads(name), total))
+    caps = {source: max_epochs * total for source, total in source_sizes.items()}
+    targets = capped_targets(weights, caps, budget * sum(totals.values()))
+    routes = _flow_routes(totals, targets, max_epochs)
+    quotas = [(source, total, targets[source]) for source, total in source_sizes.items()]
+    return spark.createDataFrame(routes, _ROUTES), spark.createDataFrame(quotas, _QUOTAS)
+
+
+def _capped_target(sources: DataFrame, cap: Column, total: float) -> Column:
+    """:func:`capped_targets` for a table. The tokens per unit of ``weight`` rise until no further source is capped."""
+    weight, level = F.col("weight"), 0.0
+    # Weights are summed as whole numbers per binary exponent, since a sum of floats would depend on the partitioning.
+    exponent = (F.floor(F.log2(weight)) - 54).alias("exponent")
+    units = (weight / F.pow(2.0, exponent)).cast("long").cast("decimal(28, 0)")
+    while True:
+        is_open = cap > level * weight
+        sums = F.sum(F.when(is_open, units)).alias("units"), F.sum(F.when(~is_open, cap)).alias("caps")
+        groups = sources.where(weight > 0).groupBy(exponent).agg(*sums).collect()
+        left = total - sum(group.caps or 0 for group in groups)
+        weight_left = fsum(ldexp(group.units or 0, group.exponent) for group in groups)
+        if not weight_left or left / weight_left <= level:
+            return F.when(weight > 0, F.least(cap, F.when(is_open, left * weight / weight_left))).otherwise(0.0)
+        level = left / weight_left
+
+
+def _many_routes_and_quotas(
+    totals: DataFrame, weights: Weights, budget: float, max_epochs: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each pattern's route and each source's target. Only the patterns of overlapping sources are collected."""
+    spark, totals = totals.sparkSession, scratch.store(totals)
+    if isinstance(weights, Mapping):
+        weights = spark.createDataFrame(zip(weights, map(float, weights.values()), strict=True), _WEIGHTS)
+    members, key = F.from_json("pattern", "array<string>"), _pattern(F.array("source")).alias("key")
+    arcs = totals.select("*", (F.size(members) > 1).alias("is_shared"), F.explode(members).alias("source"))
+    sizes = arcs.groupBy("source").agg(F.sum("tape").alias("source_size"), F.bool_or("is_shared").alias("overlaps"))
+    weighted = weights.select(key, F.col("weight").cast("double"))
+    sources = scratch.store(sizes.select("*", key).join(weighted, "key", "left"))
+    total = budget * (totals.agg(F.sum("tape")).first()[0] or 0)
+    quotas = sources.withColumn("target", _capped_target(sources, max_epochs * F.col("source_size"), total))
+
+    linked = arcs.select("pattern", "tape", key).join(quotas.where(F.col("overlaps")), "key")
+    linked = linked.select("pattern", "tape", "source", "target").collect()
+    tapes = {row.pattern: row.tape for row in linked + totals.where(F.size(members) == 0).collect()}
+    flowing = _flow_routes(tapes, {row.source: row.target for row in linked}, max_epochs)
+    stretch = F.struct("source", F.bround("target").cast("long").alias("end"))
+    alone = quotas.where(~F.col("overlaps")).select("key", "source_size", F.array(stretch))
+    routes = spark.createDataFrame(flowing, _ROUTES).union(alone)
+    return scratch.store(routes), stored(quotas.select("source", "source_size", "target"))
+
+
+def _borders(ranks: DataFrame, slices: DataFrame, routes: DataFrame, are_few: bool) -> DataFrame:
     """Per pattern, its ``borders``: the ``rank``, ``start`` and ``end`` on the tape, and the number of ``copies``.
 
     A stretch ends in one slice and in one rank of it, so there are no more of either than ``routes`` has stretches.
@@ -88,9 +173,9 @@ def _borders(ranks: DataFrame, slices: DataFrame, routes: DataFrame) -> DataFram
     start, end = F.col("start"), F.col("start") + F.col("size")
     is_cut = F.exists("cuts", lambda cut: (start <= cut) & (cut < end))
     cuts = routes.select("pattern", F.transform("stretches.end", lambda stop: F.try_mod(stop, "tape")).alias("cuts"))
-    cut_slices = slices.withColumn("start", _size_before("slice")).join(F.broadcast(cuts), "pattern").where(is_cut)
+    cut_slices = _joined(slices.withColumn("start", _size_before("slice")), cuts, ["pattern"], are_few).where(is_cut)
     return (
-        ranks.join(F.broadcast(cut_slices.drop("size")), ["pattern", "slice"])
+        _joined(ranks, cut_slices.drop("size"), ["pattern", "slice"], are_few)
         .groupBy("pattern", "slice", "start", "cuts", "rank")
         .agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
         .withColumn("start", start + _size_before("rank", "slice"))
@@ -111,7 +196,7 @@ def _end_to_end(copies: DataFrame) -> DataFrame:
     return placed.withColumn("position", position).select(copies.columns)
 
 
-def _on_tape(rows: DataFrame, routes: DataFrame) -> DataFrame:
+def _on_tape(rows: DataFrame, routes: DataFrame, are_few: bool) -> DataFrame:
     """Add each row's route, and a ``position`` on the tape that lies in the same stretches as its middle."""
 
     def reached(border: Column) -> Column:
@@ -119,7 +204,7 @@ def _on_tape(rows: DataFrame, routes: DataFrame) -> DataFrame:
         return F.when(border["rank"] < F.col("rank"), border["end"]).when(border["rank"] == F.col("rank"), middle)
 
     position = F.coalesce(F.array_max(F.transform("borders", reached)), F.lit(0))
-    placed = rows.join(F.broadcast(routes), "pattern").withColumn("position", position)
+    placed = _joined(rows, routes, ["pattern"], are_few).withColumn("position", position)
     repeated_borders = F.filter("borders", lambda border: border["copies"] > 1)["rank"]
     if routes.where(F.size(repeated_borders) > 0).isEmpty():
         return placed
@@ -132,7 +217,7 @@ def mix_sources(
     sources: Column,
     size: Column,
     identity: Column,
-    weights: Mapping[Source, float],
+    weights: Weights,
     budget: float = 1.0,
     max_epochs: int = 2,
     seed: int = 0,
@@ -146,12 +231,11 @@ def mix_sources(
 
     Null is a source like any other, and a null array means that source. A document with no source, or only with ones
     that have no weight, is not drawn. A null size is zero. Repeated rows are separate documents, all columns are
-    carried along untouched, and no rows give none. More than ``MAX_PATTERNS`` patterns are refused.
+    carried along untouched, and no rows give none. There may be any number of sources.
     """
-    members = F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array(F.lit(None)))))
     sized = documents.select(
         F.struct("*").alias("document"),
-        F.to_json(members).alias("pattern"),
+        _pattern(sources).alias("pattern"),
         F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
         identity.alias("identity"),
     )
@@ -160,12 +244,18 @@ def mix_sources(
     with Scratch(documents.sparkSession) as scratch:
         ranks = scratch.store(rows.drop("document").withColumn("slice", leading_bits))
         slices = scratch.store(ranks.groupBy("pattern", "slice").agg(F.sum("size").alias("size")))
-        routes, quotas = _routes_and_quotas(slices, weights, budget, max_epochs)
-        routes = stored(routes.join(_borders(ranks, slices, routes), "pattern", "left"))
+        totals = slices.groupBy("pattern").agg(F.sum("size").alias("tape"))
+        few = _if_few(totals) if isinstance(weights, Mapping) else None
+        if are_few := few is not None:
+            routes, quotas = _few_routes_and_quotas(documents.sparkSession, dict(few), weights, budget, max_epochs)
+        else:
+            routes, quotas = _many_routes_and_quotas(totals, weights, budget, max_epochs, scratch)
+        routes = stored(routes.join(_borders(ranks, slices, routes, are_few), "pattern", "left"))
 
     def taker(epoch: Column) -> Column:
         position = epoch * F.col("tape") + F.col("position")
         return F.slice(F.filter("stretches", lambda stretch: position < stretch["end"]), 1, 1)
 
     drawn_for = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), taker))["source"]
-    return Mix(_on_tape(rows, routes).select("document", "size", drawn_for.alias("drawn_for")), quotas)
+    draws = _on_tape(rows, routes, are_few).select("document", "size", drawn_for.alias("drawn_for"))
+    return Mix(draws, quotas, are_few)

@@ -81,7 +81,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     sized = stored(load_table(spark, sf_dir, "documents").select(row_key(), "source", word_count().alias("size")))
     mix = training_mix(sized, F.col("size"), F.col("row_key"))
     copies = F.size("drawn_for")
-    return mix.draws.join(F.broadcast(mix.quotas), F.col("document.source").eqNullSafe(F.col("source"))).select(
+    return mix.draws_with_quota(F.col("document.source")).select(
         "document.row_key.doc_id",
         "size",
         "source_size",

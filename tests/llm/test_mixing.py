@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.llm import mixing
+from doorstep.llm import mixing, queries
 from doorstep.llm.flow import COST_STEPS_PER_EPOCH, capped_targets, cheapest_flow
 from doorstep.session import settings_applied
 from tests.support import bag, explained, table
@@ -97,9 +97,41 @@ def test_distinct_documents_are_drawn_without_a_shuffle(spark):
     assert not re.search(r"\bExchange", explained(mix.documents()))
 
 
-def test_weights_cycle_by_code_point_and_too_many_sources_are_refused(spark, monkeypatch):
+def test_weights_cycle_by_code_point_for_any_number_of_sources(spark, monkeypatch):
     documents = table(spark, "source string", zip(["s2", None, "s10", "Z", "s2"]))
     assert mixing.cycling_weights(documents, [3, 1, 2]) == {"Z": 3, "s10": 1, "s2": 2, None: 3}
     monkeypatch.setattr(mixing, "MAX_PATTERNS", 3)
-    with pytest.raises(ValueError, match="more than 3"):
-        mixing.cycling_weights(documents, [1])
+    assert dict(mixing.cycling_weights(documents, [3, 1, 2]).collect()) == {"Z": 3, "s10": 1, "s2": 2, None: 3}
+
+
+@pytest.mark.parametrize("budget", [0.7, 1.6, 5.0])
+def test_patterns_that_stay_in_tables_give_the_same_mix_as_collected_ones(spark, monkeypatch, budget):
+    patterns = [["a"], ["a", "b"], ["b", "c"], ["c"], None, [], ["unweighted"], *[[f'é"{n}'] for n in range(12)]]
+    rows = [(n, patterns[n % 19], 1 + n % 19 + n % 7) for n in range(400)] + [(400, ["hot"], 3)] * 200
+    documents = table(spark, "id long, sources array<string>, size long", [*rows, (401, ["empty"], None)])
+    weights = {"a": 3, "b": 0.1, "c": 2, None: 1, "hot": 0.7, "empty": 1, **{f'é"{n}': n / 3 for n in range(12)}}
+
+    def mixed():
+        mix = mixing.mix_sources(documents, F.col("sources"), F.col("size"), F.col("id"), weights, budget)
+        draws = Counter((row.document.id, *row.drawn_for) for row in mix.draws.collect())
+        return draws, {(row.source, row.source_size): row.target for row in mix.quotas.collect()}
+
+    draws, targets = mixed()
+    monkeypatch.setattr(mixing, "MAX_PATTERNS", 1)
+    assert mixed() == (draws, pytest.approx(targets))
+
+
+def test_a_source_per_host_is_mixed(spark, tmp_path):
+    hosts = mixing.MAX_PATTERNS + 1
+    source = f"IF(id % {hosts} = 0, NULL, concat('host', id % {hosts})) AS source"
+    documents = spark.range(hosts + 500).selectExpr("id AS doc_id", "repeat('word ', 1 + id % 11) AS text", source)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    rows, caps, taken = queries.source_mix(spark, str(tmp_path)).collect(), Counter(), Counter()
+    for row in rows:
+        caps[row.source] += 2 * (1 + row.doc_id % 11)
+        taken[row.source] += row.taken
+    weights = {name: (3, 1, 2)[turn % 3] for turn, name in enumerate([*sorted(caps.keys() - {None}), None])}
+    targets = capped_targets(weights, caps, 1.5 * caps.total() / 2)
+    assert sorted(row.doc_id for row in rows) == list(range(hosts + 500))
+    assert max(abs(row.target - targets[row.source]) for row in rows) < 1e-6
+    assert max(abs(taken[name] - target) for name, target in targets.items()) <= 11 / 2 + 1
