@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.text import row_digest
 from doorstep.operators.skew import find_heavy
+from doorstep.storage.partitions import arranged_for_writing
 
 # Two million 64-bit keys make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
+# A Bloom filter of so many 64-bit words is no larger, however many keys it stands for.
+FILTER_WORDS = 1_000_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], keep_unused: bool = False) -> DataFrame:
@@ -56,18 +59,41 @@ def mark_listed(rows: DataFrame, listed: DataFrame, columns: Sequence[str]) -> D
     return marked.select(*rows.columns, F.coalesce(*marks, F.lit(False)).alias("is_listed"))
 
 
-def _divided(rows: DataFrame, keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+def sift_by_keys(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``listed``, and the rest, whose key is certainly not. No row is shuffled.
+
+    The keys are broadcast as a Bloom filter of bounded size. The more there are, the more other rows pass it too.
+    """
+    # Equal values hash alike only if their types are equal too.
+    hashed = F.xxhash64(F.col(key).cast(rows.select(key).union(listed.select(key)).schema[0].dataType))
+    word, one = F.pmod(hashed, F.lit(FILTER_WORDS)), F.lit(1).cast("long")
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, place) for place in places])
+    words = listed.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (F.col("filter_word") == word) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi"), rows.join(F.broadcast(words), passes, "left_anti")
+
+
+def _divided(rows: DataFrame, keys: DataFrame, count: int, gather_by: str | None = None) -> tuple[DataFrame, DataFrame]:
     if count <= MAX_BROADCAST_KEYS:
         parts = [rows.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti")]
     else:
-        marked = mark_listed(rows, keys, keys.columns)
-        parts = [marked.where("is_listed"), marked.where("NOT is_listed")]
+        candidates, others = sift_by_keys(rows, keys, *keys.columns)
+        marked = mark_listed(candidates, keys, keys.columns)
+        cleared = marked.where("NOT is_listed").select(rows.columns)
+        parts = [marked.where("is_listed"), others.union(arranged_for_writing(cleared, gather_by))]
     return parts[0].select(rows.columns), parts[1].select(rows.columns)
 
 
-def divide_by_keys(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` is in ``listed``, and all other rows. Few keys are broadcast, after a count."""
-    return _divided(rows, listed.select(key), listed.count())
+def divide_by_keys(
+    rows: DataFrame, listed: DataFrame, key: str, gather_by: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is in ``listed``, and all other rows. Few keys are broadcast, after a count.
+
+    With many keys, only the rows that pass :func:`sift_by_keys` are shuffled and joined. Those that turn out to be
+    unlisted are brought together again by the column ``gather_by``, if one is given.
+    """
+    return _divided(rows, listed.select(key), listed.count(), gather_by)
 
 
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from doorstep.plans.bronze import BRONZE_MESSAGES, BRONZE_ORDERS, DEFAULT_SCHEMA, bronze_table, extract_table
 from doorstep.plans.gold import build_gold
 from doorstep.plans.silver import SILVER_MESSAGES, SILVER_ORDERS, refine_messages, refine_orders
-from doorstep.session import run_together
+from doorstep.session import run_together, small_splits
 from doorstep.sources.base import TableSource
 from doorstep.storage.scratch import unique_token
 from doorstep.storage.warehouse import Warehouse
@@ -76,10 +76,13 @@ def run_daily(
     spark, run_id = warehouse.spark, run_id or unique_token()
     run_together(spark, *[partial(_extract_once, warehouse, source, extract, run_id) for extract in extracts])
     if through_silver:
-        run_together(
-            spark,
-            lambda: refine_orders(warehouse, warehouse.read(orders_table)),
-            lambda: refine_messages(warehouse, warehouse.read(messages_table)),
-        )
+        times = {bronze_table(table, schema): time for schema, table, time in extracts}
+        orders, messages = map(warehouse.read, (orders_table, messages_table))
+        with small_splits(spark):
+            run_together(
+                spark,
+                lambda: refine_orders(warehouse, orders, by_day=times.get(orders_table) == "creation_time"),
+                lambda: refine_messages(warehouse, messages, by_day=times.get(messages_table) == "message_sent_time"),
+            )
         orders_table, messages_table = SILVER_ORDERS, SILVER_MESSAGES
     build_gold(warehouse, orders_table=orders_table, messages_table=messages_table)

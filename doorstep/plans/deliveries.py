@@ -14,7 +14,7 @@ from doorstep.plans import silver
 from doorstep.plans.bronze import BRONZE_MESSAGES, BRONZE_ORDERS, new_messages, upsert_orders, with_day
 from doorstep.plans.gold import GOLD_TABLE, gold_recipe, refresh_gold
 from doorstep.schemas import DAY
-from doorstep.session import listing_by_core, run_together
+from doorstep.session import listing_by_core, run_together, small_splits
 from doorstep.storage.partitions import in_partitions, partition_values
 from doorstep.storage.scratch import Scratch
 from doorstep.storage.warehouse import Warehouse
@@ -37,9 +37,8 @@ def _days_of(messages: DataFrame) -> Column:
 def _land_messages(warehouse: Warehouse, delivered: DataFrame, table: str, through_silver: bool) -> None:
     with Scratch(warehouse.spark) as scratch:
         warehouse.append(scratch.store(new_messages(delivered, warehouse.read_for_update(table))), table)
-        if through_silver:
-            order_ids = scratch.store(_order_ids(delivered))
-            silver.refresh_messages(warehouse, warehouse.read(table), order_ids, _days_of(delivered))
+    if through_silver:
+        silver.refresh_messages(warehouse, warehouse.read(table), delivered, _days_of(delivered))
 
 
 def _land_orders(warehouse: Warehouse, events: DataFrame, table: str, through_silver: bool) -> None:
@@ -64,7 +63,7 @@ def apply_delivery(
     recipe = gold_recipe(warehouse)
     clean_orders = _is_silver(recipe.orders_table, orders_table, silver.SILVER_ORDERS)
     clean_messages = _is_silver(recipe.messages_table, messages_table, silver.SILVER_MESSAGES)
-    with listing_by_core(warehouse.spark), Scratch(warehouse.spark) as scratch:
+    with listing_by_core(warehouse.spark), small_splits(warehouse.spark), Scratch(warehouse.spark) as scratch:
         run_together(
             warehouse.spark,
             lambda: _land_orders(warehouse, order_events, orders_table, clean_orders),

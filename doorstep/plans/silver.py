@@ -9,11 +9,13 @@ from doorstep.functions.clock import day_of
 from doorstep.functions.senders import sender_type
 from doorstep.functions.text import clean_code
 from doorstep.operators.changes import order_versions
-from doorstep.operators.joins import divide_by_keys, narrow_to_keys
+from doorstep.operators.joins import divide_by_keys, narrow_to_keys, sift_by_keys
 from doorstep.operators.orders import earliest_order_rows
-from doorstep.schemas import DAY, MESSAGE_COLUMNS
+from doorstep.schemas import DAY, MESSAGE_COLUMNS, ORDER_SCHEMA
 from doorstep.session import run_together
 from doorstep.storage.merges import replace_rows_of
+from doorstep.storage.partitions import arranged_for_writing, as_they_lie, in_partitions, partition_values
+from doorstep.storage.scratch import Scratch
 from doorstep.storage.warehouse import Warehouse
 
 SILVER_ORDERS = "silver.orders"
@@ -22,20 +24,28 @@ ORDER_HISTORY = "silver.order_history"
 REJECTED_ORDERS = "quarantine.orders"
 REJECTED_MESSAGES = "quarantine.messages"
 
+# Messages that cleaning can make equal agree in these columns already.
+_INSTANT = ("order_id", "message_sent_time")
 
-def _one_row_per_order(orders: DataFrame) -> DataFrame:
+
+def _each_alone(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select(*columns, F.lit(1).cast("long").alias("source_rows"))
+
+
+def _one_row_per_order(orders: DataFrame, may_repeat: bool = True) -> DataFrame:
     cleaned = orders.withColumn("city_code", clean_code("city_code"))
-    return earliest_order_rows(cleaned).withColumn(DAY, day_of("creation_time"))
+    merged = earliest_order_rows(cleaned) if may_repeat else _each_alone(cleaned, *ORDER_SCHEMA.names)
+    return merged.withColumn(DAY, day_of("creation_time"))
 
 
-def _one_row_per_message(messages: DataFrame) -> DataFrame:
-    return (
-        messages.withColumns({name: clean_code(name) for name in ("sender_app_type", "order_stage")})
-        .groupBy(*MESSAGE_COLUMNS)
-        .agg(F.count("*").alias("source_rows"))
-        .select(*MESSAGE_COLUMNS, sender_type().alias("user_type"), "source_rows")
-        .withColumn(DAY, day_of("message_sent_time"))
-    )
+def _one_row_per_message(messages: DataFrame, may_repeat: bool = True) -> DataFrame:
+    cleaned = messages.withColumns({name: clean_code(name) for name in ("sender_app_type", "order_stage")})
+    if may_repeat:
+        merged = cleaned.groupBy(*MESSAGE_COLUMNS).agg(F.count("*").alias("source_rows"))
+    else:
+        merged = _each_alone(cleaned, *MESSAGE_COLUMNS)
+    labelled = merged.select(*MESSAGE_COLUMNS, sender_type().alias("user_type"), "source_rows")
+    return labelled.withColumn(DAY, day_of("message_sent_time"))
 
 
 def _rejection_reason(*required: str) -> Column:
@@ -47,39 +57,60 @@ def _rejected(raw: DataFrame, reason: Column) -> DataFrame:
     return raw.where(reason.isNotNull()).withColumn("reason", reason).hint("rebalance")
 
 
+def _write_clean(
+    warehouse: Warehouse, accepted: DataFrame, clean: Callable[..., DataFrame], table: str, merge_key: Column | None
+) -> None:
+    """``merge_key`` is given for rows that lie together by day, and is equal wherever ``clean`` merges rows.
+
+    A row that is alone with its key is then cleaned and written where it is read. Only the others are shuffled.
+    """
+    if merge_key is None:
+        warehouse.overwrite(clean(accepted), table, DAY)
+        return
+    keyed = accepted.withColumn("merge_key", merge_key)
+    with Scratch(warehouse.spark) as scratch:
+        repeated = scratch.store(keyed.groupBy("merge_key").count().where("count > 1").select("merge_key"))
+        alike, alone = sift_by_keys(keyed, repeated, "merge_key")
+        rows = clean(alone, may_repeat=False).unionByName(arranged_for_writing(clean(alike), DAY))
+        warehouse.overwrite(rows, table, DAY, arrange=as_they_lie)
+
+
 def _refine(
     warehouse: Warehouse,
     raw: DataFrame,
     reason: Column,
-    clean: Callable[[DataFrame], DataFrame],
+    clean: Callable[..., DataFrame],
     table: str,
     quarantine: str,
+    merge_key: Column | None,
 ) -> None:
     run_together(
         warehouse.spark,
-        lambda: warehouse.overwrite(clean(raw.where(reason.isNull())), table, DAY),
+        lambda: _write_clean(warehouse, raw.where(reason.isNull()), clean, table, merge_key),
         lambda: warehouse.overwrite(_rejected(raw, reason), quarantine),
     )
 
 
-def refine_orders(warehouse: Warehouse, orders: DataFrame) -> None:
+def refine_orders(warehouse: Warehouse, orders: DataFrame, by_day: bool = False) -> None:
     """Replace the silver orders: per id the earliest row, with a clean city code.
 
     ``source_rows`` counts the rows that were merged. Rows without an id or a time go to the quarantine
-    with a reason.
+    with a reason. ``by_day`` tells that the rows are stored by the day of their time, which spares most a shuffle.
     """
-    reason = _rejection_reason("order_id", "creation_time")
-    _refine(warehouse, orders, reason, _one_row_per_order, SILVER_ORDERS, REJECTED_ORDERS)
+    reason, merge_key = _rejection_reason("order_id", "creation_time"), F.col("order_id") if by_day else None
+    _refine(warehouse, orders, reason, _one_row_per_order, SILVER_ORDERS, REJECTED_ORDERS, merge_key)
 
 
-def refine_messages(warehouse: Warehouse, messages: DataFrame) -> None:
+def refine_messages(warehouse: Warehouse, messages: DataFrame, by_day: bool = False) -> None:
     """Replace the silver messages: app and stage cleaned, equal rows merged and the sender labelled.
 
     ``source_rows`` counts the rows that were merged. Rows without an order id or a time go to the
-    quarantine with a reason; those of unknown orders stay, since the order may yet arrive.
+    quarantine with a reason; those of unknown orders stay, since the order may yet arrive. ``by_day`` is as in
+    :func:`refine_orders`.
     """
     reason = _rejection_reason("order_id", "message_sent_time")
-    _refine(warehouse, messages, reason, _one_row_per_message, SILVER_MESSAGES, REJECTED_MESSAGES)
+    merge_key = F.xxhash64(*_INSTANT) if by_day else None
+    _refine(warehouse, messages, reason, _one_row_per_message, SILVER_MESSAGES, REJECTED_MESSAGES, merge_key)
 
 
 def refresh_orders(warehouse: Warehouse, bronze: DataFrame, order_ids: DataFrame) -> None:
@@ -90,13 +121,40 @@ def refresh_orders(warehouse: Warehouse, bronze: DataFrame, order_ids: DataFrame
     replace_rows_of(warehouse, SILVER_ORDERS, order_ids, _one_row_per_order(raw.where(reason.isNull())))
 
 
-def refresh_messages(warehouse: Warehouse, bronze: DataFrame, order_ids: DataFrame, days: Column) -> None:
-    """Likewise for :func:`refine_messages`, after changes on ``days`` to messages of the listed orders or of none."""
+def _recounted_messages(accepted: DataFrame, stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The silver messages whose ``source_rows`` in ``accepted`` are not the ``stored_rows`` that silver has noted.
+
+    Only the instants of the ``changed`` messages are searched, and the few others that pass their filter on both sides.
+    """
+    now = _one_row_per_message(accepted, may_repeat=False).withColumn("stored_rows", F.lit(0))
+    before = stored.withColumnRenamed("source_rows", "stored_rows").withColumn("source_rows", F.lit(0))
+    both, instant = now.unionByName(before), F.xxhash64(*_INSTANT).alias("instant")
+    # Equal values hash alike only if their types are equal too.
+    instants = changed.to(both.select(*_INSTANT).schema.toNullable()).select(instant)
+    near, _ = sift_by_keys(both.select("*", instant), instants, "instant")
+    counts = [F.sum(name).alias(name) for name in ("source_rows", "stored_rows")]
+    return near.groupBy(*MESSAGE_COLUMNS, "user_type", DAY).agg(*counts).where("source_rows <> stored_rows")
+
+
+def refresh_messages(warehouse: Warehouse, bronze: DataFrame, changed: DataFrame, days: Column) -> None:
+    """Likewise for :func:`refine_messages`, after bronze has gained or lost only ``changed`` messages, all on ``days``.
+
+    A day that only gains messages keeps its files, and these are appended. One in which a stored row changes is
+    rewritten.
+    """
     raw, reason = bronze.where(days), _rejection_reason("order_id", "message_sent_time")
     others = warehouse.read(REJECTED_MESSAGES).where(~days.eqNullSafe(True))
     warehouse.overwrite(others.unionByName(_rejected(raw, reason)), REJECTED_MESSAGES)
-    accepted = narrow_to_keys(raw.where(reason.isNull()), order_ids, "order_id")
-    replace_rows_of(warehouse, SILVER_MESSAGES, order_ids, _one_row_per_message(accepted), days)
+    accepted, stored = raw.where(reason.isNull()), warehouse.read_for_update(SILVER_MESSAGES).where(days)
+    with Scratch(warehouse.spark) as scratch:
+        recounted = scratch.store(_recounted_messages(accepted, stored, changed))
+        stale_days = partition_values(recounted.where("stored_rows > 0"), DAY)
+        is_stale = in_partitions(DAY, stale_days)
+        if stale_days:
+            order_ids = scratch.store(recounted.where(is_stale).select("order_id").distinct())
+            rows = _one_row_per_message(narrow_to_keys(accepted.where(is_stale), order_ids, "order_id"))
+            replace_rows_of(warehouse, SILVER_MESSAGES, order_ids, rows, is_stale)
+        warehouse.append(recounted.where(~is_stale), SILVER_MESSAGES)
 
 
 def write_order_history(warehouse: Warehouse, events: DataFrame) -> None:

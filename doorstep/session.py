@@ -43,6 +43,15 @@ def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
     return settings_applied(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """For tasks that write partitions straight from a scan: read no more than can be sorted without spilling.
+
+    A split size that the session names is kept.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    return settings_applied(spark, {setting: spark.conf.get(setting, "32m")})
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run the steps at once and return their results. A failure is raised once all steps have ended."""
     with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:

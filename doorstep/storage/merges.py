@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from doorstep.operators.joins import divide_by_keys
 from doorstep.schemas import DAY
-from doorstep.storage.partitions import in_partitions, partition_values
+from doorstep.session import small_splits
+from doorstep.storage.partitions import arranged_for_writing, as_they_lie, in_partitions, partition_values
 from doorstep.storage.scratch import Scratch
 from doorstep.storage.warehouse import Warehouse
 
@@ -15,13 +16,15 @@ def replace_rows_of(
 ) -> None:
     """Make ``rows`` the only rows of the listed orders, on all days or on the given ``days``.
 
-    A day is rewritten only if its rows change, so doing this a second time writes nothing.
+    A day is rewritten only if its rows change, so doing this a second time writes nothing. The rows that stay lie
+    together by day already, and are copied without a shuffle.
     """
     stored = warehouse.read_for_update(table)
-    leaving, staying = divide_by_keys(stored if days is None else stored.where(days), order_ids, "order_id")
-    with Scratch(warehouse.spark) as scratch:
+    leaving, staying = divide_by_keys(stored if days is None else stored.where(days), order_ids, "order_id", DAY)
+    with small_splits(warehouse.spark), Scratch(warehouse.spark) as scratch:
         entering = scratch.store(rows.select(stored.columns))
         signed = entering.withColumn("gain", F.lit(1)).union(leaving.withColumn("gain", F.lit(-1)))
         differing = signed.groupBy(stored.columns).agg(F.sum("gain").alias("gain")).where("gain <> 0")
         if changed_days := partition_values(differing, DAY):
-            warehouse.replace_where(staying.union(entering), table, in_partitions(DAY, changed_days))
+            merged = staying.union(arranged_for_writing(entering, DAY))
+            warehouse.replace_where(merged, table, in_partitions(DAY, changed_days), as_they_lie)

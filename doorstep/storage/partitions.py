@@ -25,3 +25,8 @@ def arranged_for_writing(rows: DataFrame, column: str | None) -> DataFrame:
     A rebalance, unlike a repartition, lets Spark split a busy day over many tasks.
     """
     return rows.hint("rebalance", column) if column else rows
+
+
+def as_they_lie(rows: DataFrame) -> DataFrame:
+    """The arrangement for rows that are together by partition already: each task writes its own."""
+    return rows

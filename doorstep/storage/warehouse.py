@@ -152,15 +152,20 @@ class Warehouse:
         table: str,
         partition_by: str | None = None,
         properties: Mapping[str, str] | None = None,
+        arrange: Arrange | None = None,
     ) -> None:
         """Replace the table, its columns and its properties.
 
         Whenever this fails, the name still stands for the earlier rows or already for the new ones, whole. A finished
-        version that has not taken effect stays until the next overwrite. ``rows`` may read the table.
+        version that has not taken effect stays until the next overwrite. ``rows`` may read the table. ``arrange``
+        deals the rows to the tasks that write them.
         """
         version = self._new_version(table, rows.schema, partition_by, properties or {})
         try:
-            self._insert(rows, version, partition_by)
+            if arrange:
+                self._insert(arrange(rows), version)
+            else:
+                self._insert(rows, version, partition_by)
         except BaseException:
             self.spark.sql(f"DROP TABLE {self.catalog_name(version)}")
             raise
