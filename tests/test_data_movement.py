@@ -31,9 +31,21 @@ def rows_shuffled(spark, job):
         context.removeJobTag(tag)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for found in jobs for stage in found.stageIds}
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    tracker, store, stages = context.statusTracker(), core.statusStore(), set()
+    for job_id in core.statusTracker().getJobIdsForTag(tag):
+        # A long session forgets stages, skipped ones first. Those ran no task; every task that ran must be counted.
+        known = filter(None, map(tracker.getStageInfo, tracker.getJobInfo(job_id).stageIds))
+        tasks = {stage.stageId: stage.numCompletedTasks for stage in known if stage.numCompletedTasks}
+        assert sum(tasks.values()) >= store.job(job_id).numCompletedTasks()
+        stages.update(tasks)
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_shuffled_rows_are_counted_exactly_among_more_stages_than_spark_remembers(spark):
+    rows = spark.range(10)._jdf.javaRDD()
+    for _ in range(20):
+        rows = rows.repartition(1)
+    assert rows_shuffled(spark, lambda: [rows.count() for _ in range(60)]) == 200
 
 
 @pytest.mark.parametrize("max_broadcast_keys", [0, 100])
